@@ -36,10 +36,10 @@ def parse_document(text: Column) -> Column:
 
 def _without_other_infinities(text: Column) -> Column:
     """Escape a letter of INF and +Infinity: the same text inside a string, an error outside of one."""
+    escaped = text
     for token in ("INF", "+I"):
-        escaped = token[:-1] + "\\u" + format(ord(token[-1]), "04X")
-        text = F.replace(text, F.lit(token), F.lit(escaped))
-    return text
+        escaped = F.replace(escaped, F.lit(token), F.lit(token[:-1] + "\\u" + format(ord(token[-1]), "04X")))
+    return F.when(text.contains("INF") | text.contains("+I"), escaped).otherwise(text)
 
 
 def as_string(value: Column) -> Column:

@@ -127,7 +127,8 @@ def train_with_early_stopping(
     scaler = fit_scaler(train, features)
     # Another seed than the one that chose `train`, so that the two choices are unrelated.
     watched = stratified_split(train, keys, label, watch_share, settings.seed + 1) == VALIDATION
-    trainee = Trainee.fresh(scaler, settings, held_out=1 if scaler.row_count > 1 else None)
+    base_rate = (train.where(F.col(label) == 1).count() + 1) / (scaler.row_count + 2)
+    trainee = Trainee.fresh(scaler, settings, held_out=1 if scaler.row_count > 1 else None).starting_at(base_rate)
     with trainer_for(train, features, label, part=watched.cast("int"), weight=weight) as trainer:
         return trainer.run_until_converged(trainee, settings.epochs)
 

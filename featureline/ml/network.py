@@ -103,6 +103,17 @@ class Model:
     scale: np.ndarray
     network: Network
 
+    def as_plain(self) -> dict[str, list]:
+        """The model as lists of names and numbers, which JSON keeps exactly."""
+        arrays = {"mean": self.mean, "scale": self.scale, "parameters": self.network.parameters}
+        named = {"features": list(self.features), "sizes": list(self.network.sizes)}
+        return named | {name: values.tolist() for name, values in arrays.items()}
+
+    @classmethod
+    def from_plain(cls, plain: dict[str, list]) -> "Model":
+        network = Network(tuple(plain["sizes"]), np.array(plain["parameters"]))
+        return cls(plain["features"], np.array(plain["mean"]), np.array(plain["scale"]), network)
+
     def standardized(self, rows: np.ndarray, columns: Sequence[str]) -> np.ndarray:
         """The network's inputs, from rows whose values are named by `columns`."""
         return (rows.take([columns.index(name) for name in self.features], axis=1) - self.mean) / self.scale

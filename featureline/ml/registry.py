@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.errors import NotFoundError
-from featureline.functions.arrays import count_leading
 from featureline.functions.time import moment
 from featureline.ml.network import Model, Network
 from featureline.operators.asof import History, fold_as_of
+from featureline.operators.search import with_count_below
 from featureline.sources.files import Folder, child
 from featureline.sources.tables import ddl, small_table
 
@@ -123,8 +123,8 @@ class ModelRegistry:
             return joined.withColumn("model_version", F.col("model_version.model_version"))
         times = F.array(*[moment(move.set_at) for move in moves])
         versions = F.lit([move.model_version for move in moves]).cast("array<bigint>")
-        passed = count_leading(times, len(moves), lambda set_at: set_at <= F.col(time))
-        return df.withColumn("model_version", F.get(versions, passed - 1))
+        placed = with_count_below(df, "_moves", times, len(moves), F.col(time), inclusive=True)
+        return placed.withColumn("model_version", F.get(versions, F.col("_moves") - 1)).drop("_moves")
 
     def publish(self, model: Model, name: str, run_id: str | None = None) -> int:
         """Store feature order, scaler and weights as the next version, and return its number.

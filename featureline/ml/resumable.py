@@ -5,10 +5,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from featureline.ml.network import Model, Network
+from featureline.ml.network import Model
 from featureline.ml.training import Trainee, Trainer
 from featureline.sources.files import Folder
 
+_MOMENTS = ("first_moment", "second_moment")
+
 
 @dataclass(frozen=True)
 class Step:
@@ -45,25 +47,10 @@ def train_resumably(trainer: Trainer, start: Trainee, epochs: int, folder: Folde
 
 
 def _state(trainee: Trainee) -> dict:
-    model = trainee.model
-    return {
-        "epoch": trainee.epoch,
-        "features": list(model.features),
-        "mean": model.mean.tolist(),
-        "scale": model.scale.tolist(),
-        "sizes": list(model.network.sizes),
-        "parameters": model.network.parameters.tolist(),
-        "first_moment": trainee.first_moment.tolist(),
-        "second_moment": trainee.second_moment.tolist(),
-    }
+    moments = {name: getattr(trainee, name).tolist() for name in _MOMENTS}
+    return {"epoch": trainee.epoch, "model": trainee.model.as_plain(), **moments}
 
 
 def _restored(trainee: Trainee, saved: dict) -> Trainee:
-    network = Network(tuple(saved["sizes"]), np.array(saved["parameters"]))
-    return replace(
-        trainee,
-        model=Model(saved["features"], np.array(saved["mean"]), np.array(saved["scale"]), network),
-        epoch=saved["epoch"],
-        first_moment=np.array(saved["first_moment"]),
-        second_moment=np.array(saved["second_moment"]),
-    )
+    moments = {name: np.array(saved[name]) for name in _MOMENTS}
+    return replace(trainee, epoch=saved["epoch"], model=Model.from_plain(saved["model"]), **moments)

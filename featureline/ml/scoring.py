@@ -37,6 +37,12 @@ def logits_of(models: Sequence[Model]) -> Column:
     return logits(*features)
 
 
+def per_version(scored: DataFrame, versions: Sequence[int]) -> DataFrame:
+    """Unpack the array `logits`, which has an element per version, into rows of `model_version` and `logit`."""
+    unpacked = scored.select(*scored.drop("logits").columns, F.posexplode_outer("logits").alias("_index", "logit"))
+    return unpacked.withColumn("model_version", F.get(F.lit(list(versions)), "_index").cast("long")).drop("_index")
+
+
 def logit_by_version(models: Mapping[int, Model], version: Column) -> Column:
     """The logit of the model that each row's `version` names; null for a row that names none of them."""
     if not models:

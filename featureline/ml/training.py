@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 # Adam's decay rates for the mean and the mean square of the gradient, and the guard of its division.
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
+# Held-out logits are bounded by this, so that a single wild outlier cannot decide when training stops.
+_MAX_HELD_OUT_LOGIT = 15.0
 
 
 @dataclass(frozen=True)
@@ -56,15 +58,22 @@ class Trainee:
             raise ValueError("the features to train on must be finite")
         return cls(model, settings.learning_rate, held_out)
 
+    def starting_at(self, base_rate: float) -> "Trainee":
+        """With the output bias at the log-odds of a rate, so that no epochs are spent on learning the rate."""
+        parameters = np.append(self.model.network.parameters[:-1], math.log(base_rate / (1 - base_rate)))
+        return replace(self, model=self._model_with(parameters))
+
     def stepped(self, gradient: np.ndarray) -> "Trainee":
         epoch = self.epoch + 1
         first = BETA_1 * self.first_moment + (1 - BETA_1) * gradient
         second = BETA_2 * self.second_moment + (1 - BETA_2) * gradient**2
         direction = first / (1 - BETA_1**epoch) / (np.sqrt(second / (1 - BETA_2**epoch)) + EPSILON)
-        network = Network(self.model.network.sizes, self.model.network.parameters - self.learning_rate * direction)
-        model = replace(self.model, network=network)
+        model = self._model_with(self.model.network.parameters - self.learning_rate * direction)
         return replace(self, model=model, epoch=epoch, first_moment=first, second_moment=second)
 
+    def _model_with(self, parameters: np.ndarray) -> Model:
+        return replace(self.model, network=replace(self.model.network, parameters=parameters))
+
 
 @dataclass(frozen=True, eq=False)
 class Measurement:
@@ -102,7 +111,8 @@ class Trainer:
             for model, held_out in jobs:
                 inputs, out = model.standardized(rows, features), parts == held_out
                 loss, gradient = model.network.loss_and_gradient(inputs[~out], labels[~out], weights[~out])
-                out_loss = summed_log_loss(model.network.logits(inputs[out]), labels[out], weights[out])
+                out_logits = model.network.logits(inputs[out]).clip(-_MAX_HELD_OUT_LOGIT, _MAX_HELD_OUT_LOGIT)
+                out_loss = summed_log_loss(out_logits, labels[out], weights[out])
                 found += [[weights[~out].sum(), loss, weights[out].sum(), out_loss], gradient]
             return np.concatenate(found)
 
@@ -122,11 +132,11 @@ class Trainer:
         return histories
 
     def run_until_converged(
-        self, trainee: Trainee, max_epochs: int, patience: int = 5, min_gain: float = 1e-4
+        self, trainee: Trainee, max_epochs: int, patience: int = 5, min_gain: float = 0.002
     ) -> tuple[Model, int]:
-        """Train until the held-out loss has not gained `min_gain` for `patience` epochs.
+        """Train until the held-out loss has not fallen by the share `min_gain` for `patience` epochs.
 
-        Returns the best model after any step, and the number of epochs run. Without held-out rows the
+        Returns the model of the last such gain, and the number of epochs run. Without held-out rows the
         training loss decides.
         """
         best, best_loss = trainee, math.inf
@@ -134,7 +144,7 @@ class Trainer:
             (measured,) = self.measure([trainee])
             loss = measured.loss if measured.held_out_loss is None else measured.held_out_loss
             log.info("after %d epochs: loss %.5f, deciding loss %.5f", trainee.epoch, measured.loss, loss)
-            if trainee.epoch and loss < best_loss - min_gain:
+            if trainee.epoch and loss < best_loss * (1 - min_gain):
                 best, best_loss = trainee, loss
             if trainee.epoch >= min(max_epochs, best.epoch + patience):
                 return best.model, trainee.epoch

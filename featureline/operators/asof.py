@@ -64,23 +64,23 @@ def _in_slices(timeline: DataFrame, slicing: Slicing, folds: Mapping[str, Callab
     holds a large share of all rows is aggregated before the shuffle, and its spine rows can go to any of
     the slices that start there.
     """
-    keys = slicing.keys
-    placed = timeline.withColumns({"_before": slicing.cuts_before(), "_through": slicing.cuts_through()})
-    before, through, is_spine = F.col("_before"), F.col("_through"), F.col(_IS_SPINE)
-    scatter = F.pmod(F.hash(F.spark_partition_id(), _SPINE_ROW), F.greatest(through - before, F.lit(1)))
-    members = placed.where(is_spine | (before == through)).withColumn(SLICE, through - scatter)
+    keys, placed, tied = slicing.keys, slicing.place(timeline), slicing.tied_cuts()
+    scatter = F.when(tied > 0, 1 + F.pmod(F.hash(F.spark_partition_id(), _SPINE_ROW), tied)).otherwise(0)
+    members = placed.where(F.col(_IS_SPINE) | (tied == 0)).withColumn(SLICE, F.col(SLICE) + scatter)
 
-    in_order = Window.partitionBy(*keys).orderBy("_first")
+    # A slice's history opens the slices after it, up to the next one that has history of its own.
+    in_order = Window.partitionBy(*keys).orderBy(SLICE)
     openings = (
-        placed.where(slicing.is_cut() & ~is_spine)
-        .groupBy(*keys, (before + 1).alias("_first"))
+        placed.where(slicing.is_cut() & ~F.col(_IS_SPINE))
+        .groupBy(*keys, SLICE)
         .agg(*[fold(name).alias(name) for name, fold in folds.items()])
         .withColumns({name: fold(name).over(in_order) for name, fold in folds.items()})
-        .withColumn("_last", F.coalesce(F.lead("_first").over(in_order) - 1, slicing.last_slice()))
-        .where("_first <= _last")
-        .select(*keys, F.explode(F.sequence("_first", "_last")).alias(SLICE), F.lit(False).alias(_IS_SPINE), *folds)
+        .withColumn("_last", F.coalesce(F.lead(SLICE).over(in_order), slicing.last_slice()))
+        .where(F.col(SLICE) < F.col("_last"))
+        .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_last")))
+        .select(*keys, SLICE, F.lit(False).alias(_IS_SPINE), *folds)
     )
-    return union_by_name(members.drop("_before", "_through"), openings)
+    return union_by_name(members, openings)
 
 
 def newest_row(time: str, tiebreak: Sequence[str], columns: Sequence[str]) -> Column:

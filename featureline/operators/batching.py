@@ -120,7 +120,7 @@ def assign_batches(
 
     starts = open_batches.select(F.col(consumer).alias(consumer), F.lit(0).alias(SLICE), *OPEN_BATCH_TYPES)
     if slicing := plan_slices(rows, [consumer], ["t", identity]):
-        rows = rows.withColumn(SLICE, slicing.cuts_before())
+        rows = slicing.place(rows)
         divided = _slice_starts(rows.where(slicing.is_cut()), starts.where(slicing.is_cut()), consumer, rule)
         starts = starts.where(~slicing.is_cut()).unionByName(divided)
     else:

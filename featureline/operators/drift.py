@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from featureline.functions.numeric import probability_band
 from featureline.operators.running import running_sums, value_distribution
+from featureline.scratch import materialize
 
 # Shares are raised to this floor, so that an empty bin does not make the stability index infinite.
 MIN_SHARE = 0.0001
@@ -51,27 +52,22 @@ def quantile_drift(baseline: DataFrame, observed: DataFrame, by: Sequence[str],
 
     # Unused bins at the end are empty on both sides, and add nothing to the index.
     expected = F.transform(F.lit(list(range(bins))), lambda number: rows_through(number) - rows_through(number - 1))
-    per_feature = (
+    per_feature = materialize(
         value_distribution(baseline, ["feature"], "value")
         .where(is_cut)
         .groupBy("feature", "total_rows")
         .agg(cut_points.alias("_points"))
         .select("feature", F.col("_points.value").alias("_cuts"), expected.alias("_expected"))
-        .collect()
     )
-
-    def of_feature(name: str, kind: str) -> Column:
-        pairs = [F.lit(item) for row in per_feature for item in (row.feature, row[name])]
-        return F.create_map(*pairs).cast(f"map<string, array<{kind}>>")[F.col("feature")]
-
     cuts_below = " + ".join(f"IF(get(_cuts, {i}) < value, 1, 0)" for i in range(bins - 1))
+    # What is broadcast is one row of at most `bins` numbers for each feature.
     return (
-        observed.withColumn("_cuts", of_feature("_cuts", "double"))
+        observed.join(F.broadcast(per_feature.drop("_expected")), "feature", "left")
         .withColumn("_bin", F.expr(cuts_below))
         .groupBy(*by, "feature")
         .agg(F.count("*").alias("observed"), _bin_counts(bins).alias("_counts"))
-        .withColumn("psi", stability_index(of_feature("_expected", "bigint"), F.col("_counts")))
-        .drop("_counts")
+        .join(F.broadcast(per_feature.drop("_cuts")), "feature", "left")
+        .select(*by, "feature", "observed", stability_index(F.col("_expected"), F.col("_counts")).alias("psi"))
     )
 
 

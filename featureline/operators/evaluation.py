@@ -1,14 +1,14 @@
 """The quality of a binary classifier. Labels are 1 and 0; rows with any other label count as unlabelled."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureline.functions.arrays import count_leading
 from featureline.functions.numeric import log_loss, sigmoid
 from featureline.operators.running import running_sums, with_rank
+from featureline.operators.search import with_count_below
 
 
 def _class_counts(label: str) -> list[Column]:
@@ -44,39 +44,33 @@ def classifier_quality(scored: DataFrame, keys: Sequence[str], logit: str, label
     )
 
 
-def bounded_auc(scored: DataFrame, scores: Mapping[int, Column], label: str, width: float = 0.004) -> DataFrame:
-    """Enclose the AUC of several scores of the same rows within `width`, in two passes and without a sort.
+def bounded_auc(scored: DataFrame, keys: Sequence[str], logit: str, label: str, width: float = 0.008) -> DataFrame:
+    """Enclose the AUC of each of a few groups within `width`, in two passes and without a sort.
 
-    Per `score_id`, the key in `scores`: `rows`, `positives`, `auc_estimate`, `auc_low` and `auc_high`.
+    Per group: `labelled`, `positives`, `auc_estimate`, `auc_low` and `auc_high`.
 
-    A quantile sketch of the positives' scores gives cut points. Each cut point is a bin of its own, where
+    A quantile sketch of the positives' logits gives cut points. Each cut point is a bin of its own, where
     pairs tie, and so is each stretch between two. Only pairs inside a stretch are undecided, and no stretch
-    holds more than `width` of the positives, however the scores are distributed.
+    holds more than `width` of the positives, however the logits are distributed.
     """
     steps = math.ceil(2 / width)
-    shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(1, steps))})")
-    sketches = [F.percentile_approx(score, shares, 2 * steps) for score in scores.values()]
-    cut_lists = scored.where(F.col(label) == 1).agg(*[F.to_json(F.array_distinct(s)) for s in sketches]).first()
-
-    def bin_of(score: Column, cut_list: str | None) -> Column:
-        cuts = F.from_json(F.lit(cut_list or "[]"), "array<double>")
-        below = F.array(count_leading(cuts, steps, lambda cut: cut < score))
-        return F.transform(below, lambda n: 2 * n + F.get(cuts, n).eqNullSafe(score).cast("int"))[0]
-
-    binned = [
-        F.struct(F.lit(score_id).cast("long").alias("score_id"), bin_of(score, cut_list).alias("bin"))
-        for (score_id, score), cut_list in zip(scores.items(), cut_lists)
-    ]
-    negatives = F.col("negatives")
-    on_cut = F.pmod("bin", F.lit(2)) == 1
+    shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
+    points = scored.where(F.col(label) == 1).groupBy(*keys).agg(F.percentile_approx(logit, shares, 4 * steps).alias("p"))
+    # All groups use all cut points: those of the others only make a group's stretches shorter.
+    pooled = F.sort_array(F.array_distinct(F.flatten(F.collect_list("p"))))
+    text, count = points.agg(F.to_json(pooled), F.size(pooled)).first()
+    cuts = F.from_json(F.lit(text), "array<double>")
+
+    negatives, on_cut = F.col("negatives"), F.col("on_cut")
+    upwards = Window.partitionBy(*keys).orderBy("stretch", "on_cut")
     return (
-        scored.select(label, F.inline(F.array(*binned)))
-        .groupBy("score_id", "bin")
+        with_count_below(scored, "stretch", cuts, count, F.col(logit))
+        .groupBy(*keys, "stretch", F.get(cuts, "stretch").eqNullSafe(F.col(logit)).alias("on_cut"))
         .agg(*_class_counts(label))
-        .withColumn("below", F.sum(negatives).over(Window.partitionBy("score_id").orderBy("bin")) - negatives)
-        .groupBy("score_id")
+        .withColumn("below", F.sum(negatives).over(upwards) - negatives)
+        .groupBy(*keys)
         .agg(
-            F.sum(F.col("positives") + negatives).alias("rows"),
+            F.sum(F.col("positives") + negatives).alias("labelled"),
             F.sum("positives").alias("positives"),
             _pair_share(F.col("below") + negatives / 2).alias("auc_estimate"),
             _pair_share(F.col("below") + F.when(on_cut, negatives / 2).otherwise(0)).alias("auc_low"),

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureline.operators.slicing import plan_slices
+from featureline.operators.slicing import SLICE, plan_slices
 
 _SALT = "_salt"
 
@@ -22,11 +22,11 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     slicing = plan_slices(left, keys)
     if slicing is None:
         return left.join(right, list(keys), how)
-    last_salt = slicing.cuts_through() - slicing.cuts_before()
+    last_salt = slicing.tied_cuts()
     # The partition id separates exact copies, and unlike a random number it is the same in a retried task.
     scatter = F.xxhash64(F.spark_partition_id(), *left.columns)
-    salted = left.withColumn(_SALT, F.pmod(scatter, last_salt + 1).cast("int"))
-    copied = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    salted = slicing.place(left).withColumn(_SALT, F.pmod(scatter, last_salt + 1).cast("int")).drop(SLICE)
+    copied = slicing.place(right).withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))).drop(SLICE)
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 

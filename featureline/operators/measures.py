@@ -11,8 +11,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureline.functions.arrays import count_leading
 from featureline.functions.time import moment
+from featureline.operators.search import with_count_below
 
 
 @dataclass(frozen=True)
@@ -92,12 +92,10 @@ def aggregate_at_times(
     if not ordered:
         raise ValueError("at least one moment is needed")
     grid = F.array(*[moment(value) for value in ordered])
-    first_seen = count_leading(grid, len(ordered), lambda value: value < F.col(time))
+    counting = rows.dropna(subset=list(keys)).where(F.col(time) <= moment(ordered[-1]))
     in_order = Window.partitionBy(*keys).orderBy("_first")
     accumulated = (
-        rows.dropna(subset=list(keys))
-        .where(F.col(time) <= moment(ordered[-1]))
-        .withColumn("_first", first_seen)
+        with_count_below(counting, "_first", grid, len(ordered), F.col(time))
         .groupBy(*keys, "_first")
         .agg(*partial_sums(measures))
         .withColumns({name: F.sum(name).over(in_order) for name in summands(measures)})

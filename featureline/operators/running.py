@@ -21,7 +21,7 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], count
     if slicing is None:
         return _window_sums(df, keys, order, counts)
 
-    sliced = df.withColumn(SLICE, slicing.cuts_before())
+    sliced = slicing.place(df)
     slice_sums = sliced.where(slicing.is_cut()).groupBy(*keys, SLICE).agg(*[F.sum(c).alias(c) for c in counts])
     offsets = _window_sums(slice_sums, keys, [SLICE], counts).select(
         *keys,

@@ -7,20 +7,21 @@ shuffle partitions, not the size of the data.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from featureline.functions.arrays import count_leading
+from featureline.operators.search import with_count_below
 
 MIN_SLICE_ROWS_SETTING = "spark.featureline.minSliceRows"
 SLICE = "_slice"
 
 _DEFAULT_MIN_SLICE_ROWS = 50_000
-_SLICES_PER_PARTITION = 2
+# Slices are hashed to partitions, so there must be clearly more of them for the partitions to come out even.
+_SLICES_PER_PARTITION, _MIN_SLICES = 2, 64
 _SAMPLES_PER_SLICE = 32
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -30,7 +31,7 @@ _EXACT_TIMES = {
 
 @dataclass(frozen=True)
 class Slicing:
-    """The sorted cut points of all oversized groups. Its methods are expressions on a row of the data."""
+    """The cut points of all oversized groups, as one sorted array."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -39,23 +40,24 @@ class Slicing:
     key_hashes: Sequence[int]
 
     def is_cut(self) -> Column:
-        """Whether the row's group is divided."""
-        return F.xxhash64(_packed(self.keys)).isin(list(self.key_hashes))
+        """Whether a row's group is divided."""
+        return _key_hash(self.keys).isin(list(self.key_hashes))
 
-    def cuts_before(self) -> Column:
-        """The number of cuts below the row, which numbers its slice; 0 in undivided groups."""
-        return self._count(lambda cut: cut < _position(self.keys, self.order))
+    def place(self, df: DataFrame) -> DataFrame:
+        """Add each row's `SLICE`: the number of cuts below it, or 0 in an undivided group."""
+        position = F.when(self.is_cut(), _position(self.keys, self.order))
+        return with_count_below(df, SLICE, self.cuts["position"], self.cut_count, position)
 
-    def cuts_through(self) -> Column:
-        """The number of cuts at or below the row. A value shared by very many rows is cut several times."""
-        return self._count(lambda cut: cut <= _position(self.keys, self.order))
+    def tied_cuts(self) -> Column:
+        """How many cuts lie exactly on a placed row. A position that very many rows share is cut repeatedly."""
+        next_cut = F.get(self.cuts, SLICE)
+        on_it = self.is_cut() & (next_cut["position"] == _position(self.keys, self.order))
+        return F.when(on_it, next_cut["repeats"]).otherwise(0)
 
     def last_slice(self) -> Column:
-        """The number of the last slice of the row's group."""
-        return self._count(lambda cut: cut["key"] <= _packed(self.keys))
-
-    def _count(self, holds: Callable[[Column], Column]) -> Column:
-        return F.when(self.is_cut(), count_leading(self.cuts, self.cut_count, holds)).otherwise(0)
+        """The highest slice of a placed row's group."""
+        next_cut = F.get(self.cuts, SLICE)
+        return F.col(SLICE) + F.when(next_cut["key"] == _position(self.keys), next_cut["remaining"]).otherwise(0)
 
 
 def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Slicing | None:
@@ -65,36 +67,38 @@ def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     """
     conf = df.sparkSession.conf
     rows = df.count()
-    slice_rows = max(
-        int(conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))),
-        math.ceil(rows / (_SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))),
-    )
+    slices = max(_SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MIN_SLICES)
+    slice_rows = max(math.ceil(rows / slices), int(conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))))
     if rows < 2 * slice_rows:
         return None
 
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = df.select(_position(keys, order).alias("cut")).sample(stride / slice_rows, seed=0)
-    place = F.row_number().over(Window.partitionBy("cut.key").orderBy("cut.at"))
-    cuts, count, hashes = (
-        sample.withColumn("ends_slice", F.pmod(place, F.lit(stride)) == 0)
-        .where("ends_slice")
-        .agg(
-            F.to_json(F.sort_array(F.collect_list("cut")), _EXACT_TIMES),
-            F.count("*"),
-            F.collect_set(F.xxhash64("cut.key")),
+    columns = {"position": _position(keys, order), "key": _position(keys), "key_hash": _key_hash(keys)}
+    sample = df.select(*[value.alias(name) for name, value in columns.items()]).sample(stride / slice_rows, seed=0)
+    in_order = Window.partitionBy("key").orderBy("position")
+    cuts = (
+        sample.withColumn("place", F.row_number().over(in_order))
+        .where(F.pmod("place", F.lit(stride)) == 0)
+        .select(
+            "position",
+            "place",
+            "key",
+            "key_hash",
+            F.count("*").over(in_order.rangeBetween(0, 0)).cast("int").alias("repeats"),
+            ((F.max("place").over(Window.partitionBy("key")) - F.col("place")) / stride + 1).cast("int").alias("remaining"),
         )
-        .first()
     )
+    listed = F.to_json(F.sort_array(F.collect_list(F.struct("*"))), _EXACT_TIMES)
+    text, count, hashes = cuts.agg(listed, F.count("*"), F.collect_set("key_hash")).first()
     if count == 0:
         return None
     # Through JSON, cuts of any column types become a single constant in the plan.
-    constant = F.from_json(F.lit(cuts), ArrayType(sample.schema["cut"].dataType), _EXACT_TIMES)
-    return Slicing(keys, order, constant, count, hashes)
+    return Slicing(keys, order, F.from_json(F.lit(text), ArrayType(cuts.schema), _EXACT_TIMES), count, hashes)
 
 
-def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(_packed(keys).alias("key"), _packed(order).alias("at"))
+def _position(keys: Sequence[str], order: Sequence[str] = ()) -> Column:
+    return F.struct(*keys, *order) if keys or order else F.lit(0)
 
 
-def _packed(names: Sequence[str]) -> Column:
-    return F.struct(*names) if names else F.lit(0)
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0)

@@ -14,6 +14,7 @@ from featureline.operators.drift import (
 )
 from featureline.operators.messages import check_messages, log_rows
 from featureline.operators.reshape import feature_values, finite_feature_values
+from featureline.plans.catalog import job
 from featureline.plans.credit import FEATURES, JSON_NAMES, PRODUCTION
 from featureline.plans.inputs import stream_bodies
 from featureline.plans.logs.landing import logged_predictions
@@ -33,11 +34,13 @@ def _served_values(spark: SparkSession, data_dir: str, log_dir: str | None) -> D
     return finite_feature_values(logged_predictions(spark, data_dir, log_dir), FEATURES, ["log_date"])
 
 
+@job
 def feature_drift_daily(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Measure each input's daily drift from the training data, as the stability index over training deciles."""
     return quantile_drift(_training_values(spark, data_dir), _served_values(spark, data_dir, log_dir), ["log_date"])
 
 
+@job
 def feature_distribution_distance(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Compare each feature's served and training distributions by their exact Kolmogorov-Smirnov distance."""
     distances = distribution_distance(_training_values(spark, data_dir), _served_values(spark, data_dir, log_dir))
@@ -52,12 +55,14 @@ def feature_distribution_distance(spark: SparkSession, data_dir: str, log_dir: s
     )
 
 
+@job
 def score_drift_daily(spark: SparkSession, data_dir: str, log_dir: str | None = None, *, days: int = 7) -> DataFrame:
     """Detect shifts in each model's served scores by comparing every day with the days before it."""
     logged = logged_predictions(spark, data_dir, log_dir)
     return trailing_score_drift(logged, ["model_name"], "log_date", "prediction_prob", days)
 
 
+@job
 def logged_feature_quantiles(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Estimate daily quantiles of every logged input, each within half a percent of its true rank."""
     values = _served_values(spark, data_dir, log_dir)
@@ -65,12 +70,14 @@ def logged_feature_quantiles(spark: SparkSession, data_dir: str, log_dir: str |
     return profile.selectExpr("log_date", "feature", "rows AS observed", "min_value", *QUANTILES, "max_value")
 
 
+@job
 def distinct_inputs_approx(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Estimate how many different applications were scored per day and so far; the log holds no applicant key."""
     counts = distinct_rows_to_date(logged_predictions(spark, data_dir, log_dir), "log_date", FEATURES)
     return counts.toDF("log_date", "predictions", "distinct_inputs", "distinct_inputs_to_date")
 
 
+@job
 def stream_drift_monitor(
     spark: SparkSession,
     data_dir: str,

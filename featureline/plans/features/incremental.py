@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.operators.measures import finish, merged_sums, partial_sums
+from featureline.plans.catalog import job
 from featureline.plans.credit import APPLICANT, BUREAU_FEATURES
 from featureline.plans.inputs import load, stream
 from featureline.scratch import scratch_folder
@@ -51,6 +52,7 @@ class BureauSums(KeyedTable):
         return sums.groupBy(APPLICANT).agg(*merged_sums(BUREAU_FEATURES), F.max(self._last).alias(self._last))
 
 
+@job
 def merge_bureau_delivery(spark: SparkSession, data_dir: str, features_dir: str, *, delivery: int) -> DataFrame:
     """Merge the bureau export in `data_dir`, one numbered delivery, into the stored features, and return them."""
     table = BureauSums(spark, child(features_dir, "delivered_bureau_sums"))
@@ -58,6 +60,7 @@ def merge_bureau_delivery(spark: SparkSession, data_dir: str, features_dir: str,
     return table.features()
 
 
+@job
 def stream_bureau_features(
     spark: SparkSession,
     data_dir: str,

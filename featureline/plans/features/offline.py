@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from featureline.functions.time import moment
 from featureline.operators.audit import audit_keys
 from featureline.operators.measures import aggregate_at_times, aggregate_entities
-from featureline.operators.messages import timestamp_text
 from featureline.operators.reshape import union_by_name
+from featureline.plans.catalog import job
 from featureline.plans.credit import APPLICANT, APPLICATION_FEATURES, BUREAU_FEATURES, EVENT_TIME, EXPORT_TIME
 from featureline.plans.inputs import TABLES, load
 from featureline.scratch import scratch_folder
@@ -45,6 +45,7 @@ def _publish(features: DataFrame, features_dir: str | None, view: str) -> DataFr
     return table.read(table.replace(features))
 
 
+@job
 def build_application_features(
     spark: SparkSession, data_dir: str, features_dir: str | None = None, *, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
@@ -55,6 +56,7 @@ def build_application_features(
     return _publish(application_features(spark, data_dir, as_of), features_dir, "application")
 
 
+@job
 def build_bureau_features(
     spark: SparkSession, data_dir: str, features_dir: str | None = None, *, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
@@ -65,6 +67,7 @@ def build_bureau_features(
     return _publish(bureau_features(spark, data_dir, as_of), features_dir, "bureau")
 
 
+@job
 def bureau_features_backfill(
     spark: SparkSession, data_dir: str, features_dir: str | None = None, *, as_of: Sequence[datetime] = MONTH_STARTS
 ) -> DataFrame:
@@ -75,14 +78,17 @@ def bureau_features_backfill(
     """
     dated = aggregate_at_times(load(spark, data_dir, "bureau"), [APPLICANT], "reported_at", BUREAU_FEATURES, as_of)
     table = feature_table(spark, features_dir or scratch_folder(spark, "features"), "dated_bureau")
+    labels = {time: time.isoformat().replace(":", "") for time in as_of}
+    label_of = F.map_from_arrays(F.array(*map(moment, labels)), F.lit(list(labels.values())))
     table.replace_partitions(
         dated.withColumnRenamed("reported_at", EVENT_TIME),
-        {"as_of": F.replace(timestamp_text(F.col(EVENT_TIME)), F.lit(":"))},
-        emptied=[f"as_of={time.isoformat().replace(':', '')}" for time in as_of],
+        {"as_of": label_of[F.col(EVENT_TIME)]},
+        emptied=[f"as_of={label}" for label in labels.values()],
     )
     return table.read()
 
 
+@job
 def raw_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the applicant keys of the three raw exports: nulls, repeats, skew and missing counterparts."""
     counterparts = {**dict.fromkeys(APPLICATION_EXPORTS, ("bureau",)), "bureau": APPLICATION_EXPORTS}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.functions.time import moment
+from featureline.plans.catalog import job
 from featureline.plans.credit import (
     APPLICANT,
     APPLICATION_FEATURES,
@@ -26,6 +27,7 @@ from featureline.streaming.upserts import start_upserts
 QUARTER_ENDS = (datetime(2017, 4, 1), datetime(2017, 7, 1), datetime(2017, 10, 1), datetime(2018, 1, 1))
 
 
+@job
 def feature_store_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -53,6 +55,7 @@ def feature_store_refresh(
     return current[0].join(current[1], APPLICANT, "full")
 
 
+@job
 def feature_view_scan(
     spark: SparkSession, data_dir: str, *, start: datetime = QUARTER_ENDS[0], end: datetime = QUARTER_ENDS[2]
 ) -> DataFrame:
@@ -60,6 +63,7 @@ def feature_view_scan(
     return APPLICATION_VIEW.scan(load(spark, data_dir, "application_updates", *APPLICATION_VIEW.types), start, end)
 
 
+@job
 def snapshot_changes(
     spark: SparkSession, data_dir: str, *, old: datetime = QUARTER_ENDS[1], new: datetime = QUARTER_ENDS[3]
 ) -> DataFrame:
@@ -67,6 +71,7 @@ def snapshot_changes(
     return UPDATES_VIEW.changes(load(spark, data_dir, "application_updates"), old, new)
 
 
+@job
 def materialize_incremental(
     spark: SparkSession, data_dir: str, online_dir: str | None = None, *, ends: Sequence[datetime] = QUARTER_ENDS
 ) -> DataFrame:
@@ -82,6 +87,7 @@ def materialize_incremental(
     return table.read()
 
 
+@job
 def online_store_backfill(
     spark: SparkSession, data_dir: str, online_dir: str | None = None, *, end: datetime = QUARTER_ENDS[-1]
 ) -> DataFrame:
@@ -102,6 +108,7 @@ def online_store_backfill(
     )
 
 
+@job
 def stream_online_features(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from featureline.operators.messages import check_messages, log_rows
+from featureline.plans.catalog import job
 from featureline.plans.credit import FEATURES, JSON_NAMES
 from featureline.plans.inputs import load_bodies, stream, stream_bodies
 from featureline.scratch import scratch_folder
@@ -38,6 +39,7 @@ def logged_predictions(spark: SparkSession, data_dir: str, log_dir: str | None =
     return rows.selectExpr("*", "date(logged_at) AS log_date")
 
 
+@job
 def land_prediction_logs(
     spark: SparkSession,
     data_dir: str,
@@ -52,12 +54,14 @@ def land_prediction_logs(
     return worker.log().select("delivery_id", "pos", *LOG_COLUMNS)
 
 
+@job
 def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the deliveries that cannot be landed, each with its reason and its original body."""
     rejected = checked_deliveries(spark, data_dir).where("reason IS NOT NULL")
     return rejected.select("delivery_id", "message_id", "reason", "body")
 
 
+@job
 def log_table_compaction(
     spark: SparkSession,
     data_dir: str,
@@ -80,6 +84,7 @@ def log_table_compaction(
     return read_compacted(table).select("delivery_id", "pos", "message_id", *LOG_COLUMNS)
 
 
+@job
 def log_flush_batches(
     spark: SparkSession,
     data_dir: str,
@@ -96,6 +101,7 @@ def log_flush_batches(
     return batcher.labels()
 
 
+@job
 def log_relay_once(
     spark: SparkSession,
     data_dir: str,

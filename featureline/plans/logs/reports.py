@@ -8,15 +8,18 @@ from featureline.functions.time import MICROS_PER_SECOND, epoch_micros
 from featureline.ml.registry import ModelRegistry
 from featureline.ml.scoring import score_table
 from featureline.operators.messages import input_field_usage
+from featureline.plans.catalog import job
 from featureline.plans.credit import FEATURES, PRODUCTION
 from featureline.plans.logs.landing import checked_deliveries, logged_predictions
 
 
+@job
 def log_input_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which input fields are logged per day and model, including those outside the known ten."""
     return input_field_usage(checked_deliveries(spark, data_dir))
 
 
+@job
 def log_daily_summary(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Summarize the log per day and model: volume, redeliveries, scores and logging delay."""
     score = F.when(F.col("prediction_prob").between(0, 1), F.col("prediction_prob"))
@@ -37,6 +40,7 @@ def log_daily_summary(spark: SparkSession, data_dir: str, log_dir: str | None =
     )
 
 
+@job
 def log_replay(
     spark: SparkSession, data_dir: str, log_dir: str | None = None, registry_dir: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from featureline.functions.numeric import is_finite
 from featureline.operators.drift import approximate_quantiles
 from featureline.operators.traffic import cumulative_counters, trailing_traffic
+from featureline.plans.catalog import job
 from featureline.plans.inputs import load, stream
 from featureline.plans.monitoring.servers import STEP
 from featureline.scratch import scratch_folder
@@ -17,12 +18,14 @@ from featureline.streaming.windows import RevisedWindows
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
+@job
 def request_counters(spark: SparkSession, data_dir: str, *, step: timedelta = STEP) -> DataFrame:
     """Turn the access log into cumulative success and failure counters per instance and route."""
     calls = load(spark, data_dir, "request_timings").drop("latency_ms").distinct()
     return cumulative_counters(calls, ["instance", "route"], step)
 
 
+@job
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily latency percentiles per route, each within a tenth of a percent of its true rank."""
     calls = (
@@ -35,6 +38,7 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return latencies.selectExpr("call_date", "route", "rows AS calls", *PERCENTILES, "max_value AS max_ms")
 
 
+@job
 def stream_request_windows(
     spark: SparkSession,
     data_dir: str,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from featureline.operators.load_tests import efficient_frontier, measure_load_tests, rank_configurations
+from featureline.plans.catalog import job
 from featureline.plans.inputs import load
 from featureline.scratch import scratch_folder
 from featureline.sources.files import child
@@ -13,17 +14,20 @@ DEFAULT_CONFIGURATION = {"max_batch_size": 16, "queue_delay_us": 0, "instance_co
 LOAD = "concurrency"
 
 
+@job
 def sweep_throughput_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure throughput and the exact p99 latency of every tested configuration and load."""
     return measure_load_tests(load(spark, data_dir, "sweep_timings"), [*DEFAULT_CONFIGURATION, LOAD])
 
 
+@job
 def sweep_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tested settings that no other beats on both throughput and p99 latency."""
     measured = sweep_throughput_latency(spark, data_dir).select(*DEFAULT_CONFIGURATION, LOAD, "throughput", "p99_us")
     return efficient_frontier(measured, gain="throughput", cost="p99_us")
 
 
+@job
 def server_config_report(
     spark: SparkSession, data_dir: str, results_dir: str | None = None, *, max_p99_us: float = 1500
 ) -> DataFrame:

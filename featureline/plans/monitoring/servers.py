@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from featureline.operators import counters
 from featureline.operators.reshape import union_by_name
 from featureline.operators.views import between
+from featureline.plans.catalog import job
 from featureline.plans.inputs import load, stream
 from featureline.scratch import scratch_folder
 from featureline.streaming.windows import RevisedWindows
@@ -44,6 +45,7 @@ def _milliseconds_per_second(samples: DataFrame, series: Sequence[str]) -> DataF
     return rates.select(*series, "step_ts", (F.col("rate") / 1000).alias("ms_per_second"))
 
 
+@job
 def serving_dashboard(
     spark: SparkSession, data_dir: str, *, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
@@ -67,6 +69,7 @@ def serving_dashboard(
     return between(panels, "step_ts", start, end).select("panel", "instance", "le", "step_ts", "value")
 
 
+@job
 def counter_increase(
     spark: SparkSession, data_dir: str, *, window: timedelta = timedelta(seconds=60), step: timedelta = STEP
 ) -> DataFrame:
@@ -74,12 +77,14 @@ def counter_increase(
     return counters.increase_at_steps(load(spark, data_dir, "metric_samples"), SERIES, window, step)
 
 
+@job
 def load_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the fleet's median and 95th percentile load ratio over time from the histogram buckets."""
     buckets = _load_ratio_buckets(load(spark, data_dir, "metric_samples"))
     return counters.histogram_quantiles(buckets, ["step_ts"], {"p50": 0.5, "p95": 0.95})
 
 
+@job
 def server_health_ratios(
     spark: SparkSession,
     data_dir: str,
@@ -107,6 +112,7 @@ def server_health_ratios(
     )
 
 
+@job
 def scrape_gaps_and_resets(
     spark: SparkSession, data_dir: str, *, max_gap: timedelta = timedelta(seconds=60)
 ) -> DataFrame:
@@ -114,11 +120,13 @@ def scrape_gaps_and_resets(
     return counters.gaps_and_resets(load(spark, data_dir, "metric_samples"), SERIES, max_gap)
 
 
+@job
 def metric_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the metric history into hourly rows for long-term reports, without losing any counter growth."""
     return counters.hourly_rollup(load(spark, data_dir, "metric_samples"), SERIES)
 
 
+@job
 def stream_counter_rates(
     spark: SparkSession,
     data_dir: str,

@@ -13,6 +13,7 @@ from featureline.operators.asof import History, fold_as_of
 from featureline.operators.joins import salted_join
 from featureline.operators.reshape import assemble_features, fill_missing
 from featureline.operators.retrieval import AggregatedFeatures, DatedFeatures, features_as_of, look_up, side_by_side
+from featureline.plans.catalog import job
 from featureline.plans.credit import (
     APPLICANT,
     APPLICATION_FEATURES,
@@ -35,11 +36,13 @@ def _matched_updates(spark: SparkSession, data_dir: str, ttl: timedelta | None)
     return asof.point_in_time_join(decisions, updates, [APPLICANT], EVENT_TIME, tiebreak=["update_id"], ttl=ttl)
 
 
+@job
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each loan decision the applicant's newest application features at that moment, never later ones."""
     return _matched_updates(spark, data_dir, None).select(*_SPINE, "update_id", "feature_ts", *APPLICATION_FEATURES)
 
 
+@job
 def point_in_time_join_ttl(spark: SparkSession, data_dir: str, *, ttl: timedelta = timedelta(days=90)) -> DataFrame:
     """Fetch application features as of each decision if they are at most `ttl` old; tell expired from absent."""
     matched = _matched_updates(spark, data_dir, ttl)
@@ -56,6 +59,7 @@ def _with_features(decisions: DataFrame, data_dir: str, wanted: Sequence[str]) -
     return features_as_of(decisions, [APPLICANT], EVENT_TIME, sources, wanted)
 
 
+@job
 def historical_features(
     spark: SparkSession, data_dir: str, *, features: Sequence[str] = QUALIFIED_FEATURES
 ) -> DataFrame:
@@ -77,6 +81,7 @@ def labelled_decision_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble_features(_with_features(labelled, data_dir, QUALIFIED_FEATURES), FEATURES)
 
 
+@job
 def label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join application feature rows to labels on the applicant alone, and fill gaps with zero.
 
@@ -96,12 +101,14 @@ def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return side_by_side({name: rows.drop(EVENT_TIME) for name, rows in views.items()}, [APPLICANT])
 
 
+@job
 def online_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the current features of both views for each decision's applicant; unknown applicants get nulls."""
     lookups = load(spark, data_dir, "loan_decisions", "decision_id", APPLICANT)
     return look_up(lookups, [APPLICANT], current_features(spark, data_dir))
 
 
+@job
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the decisions for which training sees another application update than serving could have had.
 
@@ -133,6 +140,7 @@ def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report by month how many decisions each view covers, and how old its features were when they were used."""
     sources = {"application": ("application_updates", EVENT_TIME), "bureau": ("bureau", "reported_at")}

@@ -1,7 +1,7 @@
 SELECT sk_id_curr,
-       coalesce(nullif(f.amt_income_total, 'NaN'), 0) AS amt_income_total,
-       coalesce(nullif(f.amt_credit, 'NaN'), 0) AS amt_credit,
-       coalesce(nullif(f.amt_annuity, 'NaN'), 0) AS amt_annuity,
+       if(NOT isnan(f.amt_income_total), f.amt_income_total, 0) AS amt_income_total,
+       if(NOT isnan(f.amt_credit), f.amt_credit, 0) AS amt_credit,
+       if(NOT isnan(f.amt_annuity), f.amt_annuity, 0) AS amt_annuity,
        coalesce(f.days_birth, 0) AS days_birth,
        coalesce(f.days_employed, 0) AS days_employed,
        coalesce(target, 0) AS target

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureline.ml.registry import ModelRegistry
-from featureline.ml.scoring import band_migration, logits_of, neutralization_effects, score_table
+from featureline.ml.scoring import band_migration, logits_of, neutralization_effects, per_version, score_table
 from featureline.operators.evaluation import classifier_quality, cutoff_table, gains_table
 from featureline.operators.reshape import union_by_name
+from featureline.plans.catalog import job
 from featureline.plans.credit import APPLICANT, LABEL, PRODUCTION
 from featureline.plans.training.dataset import applicants, labelled_inputs, with_inputs
 
 
+@job
 def score_applicants(
     spark: SparkSession,
     data_dir: str,
@@ -33,20 +35,21 @@ def _scored_by_production(spark: SparkSession, data_dir: str, registry_dir: str
     return score_table(labelled_inputs(spark, data_dir), stored.model, stored.version)
 
 
+@job
 def model_evaluation(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Measure the exact AUC and the log loss of every stored version on all labelled applicants."""
     rows, scored = labelled_inputs(spark, data_dir), []
     registry = ModelRegistry(spark, registry_dir or data_dir)
     for group in registry.load_in_groups():
-        versions = F.lit([stored.version for stored in group]).cast("array<bigint>")
-        logits = F.map_from_arrays(versions, logits_of([stored.model for stored in group]))
-        scored.append(rows.select(LABEL, F.explode(logits).alias("model_version", "logit")))
+        logits = rows.select(LABEL, logits_of([stored.model for stored in group]).alias("logits"))
+        scored.append(per_version(logits, [stored.version for stored in group]))
     quality = classifier_quality(union_by_name(*scored), ["model_version"], "logit", LABEL)
     report = quality.selectExpr("model_version", "rows AS applicants", "positives AS defaults", "log_loss", "auc")
     every_version = registry.versions().select("model_version")
     return every_version.join(report, "model_version", "left").fillna(0, ["applicants", "defaults"])
 
 
+@job
 def score_deciles(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Compare predicted with observed defaults in ten equal groups of labelled applicants, riskiest first."""
     deciles = gains_table(_scored_by_production(spark, data_dir, registry_dir), "logit", LABEL, tiebreak=APPLICANT)
@@ -54,12 +57,14 @@ def score_deciles(spark: SparkSession, data_dir: str, registry_dir: str | None =
     return deciles.withColumnsRenamed(names)
 
 
+@job
 def roc_curve(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Tabulate the promoted model's ROC curve and precision per percent, to choose where to refuse a loan."""
     curve = cutoff_table(_scored_by_production(spark, data_dir, registry_dir), "probability", LABEL)
     return curve.withColumnsRenamed({"cutoff": "cutoff_percent", "precision": "flagged_default_rate"})
 
 
+@job
 def version_comparison(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Show how applicants would move between risk bands if the newest version replaced the promoted one."""
     registry = ModelRegistry(spark, registry_dir or data_dir)
@@ -68,6 +73,7 @@ def version_comparison(spark: SparkSession, data_dir: str, registry_dir: str | N
     return moves.withColumnsRenamed({"old_band": "prod_band", "new_band": "newest_band", "rows": "applicants"})
 
 
+@job
 def feature_importance(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Measure how much the promoted model relies on each feature, by neutralizing one at a time."""
     promoted = ModelRegistry(spark, registry_dir or data_dir).load_alias(PRODUCTION)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from featureline.functions.numeric import sigmoid
 from featureline.functions.time import month_start
 from featureline.ml.registry import ModelRegistry
-from featureline.ml.scoring import logit_by_version, logits_of
+from featureline.ml.scoring import logit_by_version, logits_of, per_version
 from featureline.operators.evaluation import bounded_auc, classifier_quality
 from featureline.operators.reshape import union_by_name
+from featureline.plans.catalog import job
 from featureline.plans.credit import EVENT_TIME, LABEL, PRODUCTION
 from featureline.plans.retrieval.decisions import decision_inputs, labelled_decision_inputs
 from featureline.scratch import materialize
@@ -29,12 +30,14 @@ def _as_scored_then(inputs: DataFrame, registry: ModelRegistry) -> DataFrame:
     return union_by_name(*scored)
 
 
+@job
 def decision_backtest(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Rescore every past loan decision with the features and the production model of its moment."""
     scored = _as_scored_then(decision_inputs(spark, data_dir), ModelRegistry(spark, registry_dir or data_dir))
     return scored.select("decision_id", "model_version", "logit", sigmoid(F.col("logit")).alias("probability"))
 
 
+@job
 def monthly_model_quality(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Follow the quality of the model in production by month and sales channel, as outcomes become known."""
     inputs = decision_inputs(spark, data_dir, "channel", LABEL)
@@ -44,15 +47,15 @@ def monthly_model_quality(spark: SparkSession, data_dir: str, registry_dir: str
     return quality.withColumnsRenamed({"rows": "decisions", "positives": "defaults"})
 
 
+@job
 def model_auc_approx(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
-    """Enclose the AUC of every stored version over all labelled decisions within 0.004, without sorting them."""
+    """Enclose the AUC of every stored version over all labelled decisions within 0.008, without sorting them."""
     rows, estimates = labelled_decision_inputs(spark, data_dir), []
     registry = ModelRegistry(spark, registry_dir or data_dir)
     for group in registry.load_in_groups():
         scored = materialize(rows.select(LABEL, logits_of([stored.model for stored in group]).alias("logits")))
-        scores = {stored.version: F.col("logits")[i] for i, stored in enumerate(group)}
-        estimates.append(bounded_auc(scored, scores, LABEL))
-    names = {"score_id": "model_version", "rows": "decisions", "positives": "defaults"}
-    report = union_by_name(*estimates).withColumnsRenamed(names)
+        unpacked = per_version(scored, [stored.version for stored in group])
+        estimates.append(bounded_auc(unpacked, ["model_version"], "logit", LABEL))
+    report = union_by_name(*estimates).withColumnsRenamed({"labelled": "decisions", "positives": "defaults"})
     every_version = registry.versions().select("model_version")
     return every_version.join(report, "model_version", "left").fillna(0, ["decisions", "defaults"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from featureline.ml.registry import ModelRegistry
 from featureline.operators.messages import timestamp_text
 from featureline.operators.requests import accepted_and_rejected, check_requests, field_problems, typed_records
+from featureline.plans.catalog import job
 from featureline.plans.credit import FEATURES, JSON_NAMES, PRODUCTION
 from featureline.plans.inputs import load_bodies
 from featureline.scratch import scratch_folder
@@ -17,6 +18,7 @@ def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_requests(load_bodies(spark, data_dir, "predict_requests"), JSON_NAMES)
 
 
+@job
 def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every request against the ten-field input schema, and say why the bad ones are rejected.
 
@@ -38,12 +40,14 @@ def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read().drop("records", "body")
 
 
+@job
 def request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the bodies of accepted requests into one typed row per record, keeping the list order."""
     accepted, _ = accepted_and_rejected(_checked(spark, data_dir))
     return typed_records(accepted, JSON_NAMES).select("request_id", "pos", "received_at", "caller", *FEATURES)
 
 
+@job
 def request_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which callers send which fields wrongly, so that rejected requests can be fixed at their source."""
     return (
@@ -58,6 +62,7 @@ def request_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def log_envelopes(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Pack each accepted request and its scores into the JSON message that the log worker consumes."""
     promoted = ModelRegistry(spark, registry_dir or data_dir).load_alias(PRODUCTION)

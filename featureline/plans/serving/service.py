@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.ml.registry import ModelRegistry
+from featureline.plans.catalog import job
 from featureline.plans.credit import APPLICANT, FEATURES, JSON_NAMES, PRODUCTION
 from featureline.plans.inputs import stream, stream_bodies
 from featureline.plans.retrieval.decisions import current_features
@@ -29,6 +30,7 @@ _SCORE_TYPES = {
 }
 
 
+@job
 def serve_prediction_requests(
     spark: SparkSession,
     data_dir: str,
@@ -49,6 +51,7 @@ def serve_prediction_requests(
     return service.scored_records()
 
 
+@job
 def requests_to_log_table(
     spark: SparkSession,
     data_dir: str,
@@ -74,6 +77,7 @@ def requests_to_log_table(
     )
 
 
+@job
 def stream_decision_scoring(
     spark: SparkSession,
     data_dir: str,

@@ -14,6 +14,7 @@ from featureline.operators.reshape import assemble_features, union_by_name
 from featureline.operators.retrieval import DatedFeatures, features_at
 from featureline.operators.scaling import fit_scaler, scaler_statistics
 from featureline.operators.split import stratified_split
+from featureline.plans.catalog import job
 from featureline.plans.credit import (
     APPLICANT,
     APPLICATION_VIEW,
@@ -71,6 +72,7 @@ def labelled_inputs(spark: SparkSession, data_dir: str, features_dir: str | None
     return with_inputs(labels(spark, data_dir), data_dir, features_dir)
 
 
+@job
 def build_training_set(
     spark: SparkSession,
     data_dir: str,
@@ -90,17 +92,20 @@ def build_training_set(
     return inputs.select(APPLICANT, *FEATURES, LABEL, split.alias("split"))
 
 
+@job
 def feature_profile(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Profile the training features by class before the zero fill, to show what the fill hides."""
     unfilled = with_features(labels(spark, data_dir), data_dir, features_dir)
     return profile_features(unfilled, FEATURES, [LABEL]).withColumnRenamed("rows", "applicants")
 
 
+@job
 def scaler_fit(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Fit the mean and population standard deviation of each feature over all labelled applicants."""
     return scaler_statistics(labelled_inputs(spark, data_dir, features_dir), FEATURES)
 
 
+@job
 def standardize_features(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Standardize the inputs of all applicants with statistics learned from the labelled ones alone."""
     inputs = materialize(with_inputs(applicants(spark, data_dir), data_dir, features_dir))

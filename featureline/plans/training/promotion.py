@@ -13,6 +13,7 @@ from featureline.ml.resumable import train_resumably
 from featureline.ml.scoring import score_table
 from featureline.ml.training import Settings, Trainee, trainer_for
 from featureline.operators.split import split_parts
+from featureline.plans.catalog import job
 from featureline.plans.credit import APPLICANT, EXPORT_TIME, FEATURES, LABEL, MODEL_NAME, PRODUCTION
 from featureline.plans.features.online import feature_store_refresh
 from featureline.plans.training.dataset import applicants, build_training_set, labelled_inputs, with_inputs
@@ -36,6 +37,7 @@ def promote(registry: ModelRegistry, outcome: Outcome, run_id: str | None = None
     return version
 
 
+@job
 def train_and_promote(
     spark: SparkSession,
     data_dir: str,
@@ -63,6 +65,7 @@ def train_and_promote(
     return scored.select(APPLICANT, LABEL, "split", "model_version", "probability", val_auc)
 
 
+@job
 def continue_training(
     spark: SparkSession,
     data_dir: str,
@@ -88,6 +91,7 @@ def continue_training(
     return small_table(spark, map(astuple, steps), types)
 
 
+@job
 def raw_files_to_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the whole chain: raw exports, feature tables, training, promotion and scores for the test export.
 

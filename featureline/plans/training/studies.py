@@ -22,6 +22,7 @@ from featureline.ml.scoring import logit_of
 from featureline.ml.training import Settings
 from featureline.operators.scaling import fit_scaler
 from featureline.operators.split import TRAIN, VALIDATION, split_parts
+from featureline.plans.catalog import job
 from featureline.plans.credit import APPLICANT, EVENT_TIME, FEATURES, LABEL
 from featureline.plans.logs.landing import logged_predictions
 from featureline.plans.retrieval.decisions import labelled_decision_inputs
@@ -34,6 +35,7 @@ CONVERGING = Settings(learning_rate=0.01, epochs=200)
 VALIDATION_START = datetime(2017, 10, 1)
 
 
+@job
 def training_history(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Trace the standard training run: the loss before each step and the validation AUC after it."""
     rows = materialize(build_training_set(spark, data_dir, features_dir))
@@ -45,6 +47,7 @@ def training_history(spark: SparkSession, data_dir: str, features_dir: str | Non
     )
 
 
+@job
 def train_until_converged(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Train until rows held out of the train split stop improving, and score every labelled applicant."""
     rows = materialize(build_training_set(spark, data_dir, features_dir))
@@ -53,6 +56,7 @@ def train_until_converged(spark: SparkSession, data_dir: str, features_dir: str
     return rows.select(APPLICANT, LABEL, "split", probability, F.lit(epochs_run).alias("epochs_run"))
 
 
+@job
 def hyperparameter_search(
     spark: SparkSession,
     data_dir: str,
@@ -90,6 +94,7 @@ def hyperparameter_search(
     return small_table(spark, report, types)
 
 
+@job
 def cross_validated_scores(
     spark: SparkSession, data_dir: str, features_dir: str | None = None, *, folds: int = 5
 ) -> DataFrame:
@@ -99,6 +104,7 @@ def cross_validated_scores(
     return scored.select(APPLICANT, LABEL, "fold", sigmoid(F.col("logit")).alias("probability"))
 
 
+@job
 def logistic_baseline(
     spark: SparkSession, data_dir: str, features_dir: str | None = None, *, penalty: float = 0.0005
 ) -> DataFrame:
@@ -114,6 +120,7 @@ def _decisions_split_by_time(spark: SparkSession, data_dir: str, validation_star
     return materialize(labelled_decision_inputs(spark, data_dir).withColumn("split", split))
 
 
+@job
 def retrain_out_of_time(
     spark: SparkSession, data_dir: str, *, validation_start: datetime = VALIDATION_START
 ) -> DataFrame:
@@ -123,6 +130,7 @@ def retrain_out_of_time(
     return rows.select("decision_id", LABEL, "split", sigmoid(logit_of(model)).alias("probability"))
 
 
+@job
 def retrain_from_prediction_logs(
     spark: SparkSession, data_dir: str, log_dir: str | None = None, *, validation_start: datetime = VALIDATION_START
 ) -> DataFrame:
