@@ -153,6 +153,9 @@ class ModelRegistry:
         set_at = max(_now(), last_time or datetime.min)
         self._append(_ALIASES, [((last_change or 0) + 1, alias, version, set_at)])
 
+    def has_run(self, run_id: str) -> bool:
+        return not self.runs().where(F.col("run_id") == run_id).isEmpty()
+
     def record_runs(self, runs: Sequence[Run]) -> None:
         rows = [
             (run.run_id, run.experiment, _now(), {k: str(v) for k, v in run.settings.items()}, run.metrics, run.curves)

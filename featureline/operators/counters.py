@@ -40,6 +40,7 @@ def _in_blocks(samples: DataFrame, series: Sequence[str], reach: int, step: int)
     """Usable samples with their time `t` in microseconds, once for each block that holds a step they reach.
 
     A block is the steps from `_start` to `_end`, and a sample reaches the steps up to `reach` after it.
+    The rows are partitioned by `_block`, so whatever is keyed by it, among others, needs no further shuffle.
     """
     length = -(-_LOOKBACKS_PER_BLOCK * max(reach, step) // step) * step
     t = F.col("t")
@@ -48,6 +49,8 @@ def _in_blocks(samples: DataFrame, series: Sequence[str], reach: int, step: int)
         usable_samples(samples, series)
         .select(*series, epoch_micros(F.col("ts")).alias("t"), "value")
         .withColumn("_end", F.explode(ends))
+        .withColumn("_block", F.xxhash64(*series, "_end"))
+        .repartition("_block")
         .withColumn("_start", F.col("_end") - (length - step))
     )
 
@@ -58,7 +61,7 @@ def _steps_until(last: Column, step: int) -> Column:
 
 def value_at_steps(samples: DataFrame, series: Sequence[str], lookback: timedelta, step: timedelta) -> DataFrame:
     """Per series and `step_ts`: the `value` of the newest sample at or before it, if at most `lookback` old."""
-    in_order = Window.partitionBy(*series, "_end").orderBy("t")
+    in_order = Window.partitionBy("_block", *series, "_end").orderBy("t")
     return (
         _in_blocks(samples, series, micros(lookback), micros(step))
         .withColumn("_until", F.least(F.lead("t").over(in_order) - 1, F.col("t") + micros(lookback)))
@@ -74,14 +77,14 @@ def increase_at_steps(samples: DataFrame, series: Sequence[str], window: timedel
     window, and `rate` the increase per second.
     """
     length = micros(window)
-    in_order = Window.partitionBy(*series, "_end").orderBy("t")
+    in_order = Window.partitionBy("_block", *series, "_end").orderBy("t")
     previous_in_window = F.col("_previous_t") > F.col("_step") - length
     return (
         _in_blocks(samples, series, length - 1, micros(step))
         .withColumn("_previous_t", F.lag("t").over(in_order))
         .withColumn("_growth", growth(F.col("value"), F.lag("value").over(in_order)))
         .withColumn("_step", _steps_until(F.col("t") + (length - 1), micros(step)))
-        .groupBy(*series, "_end", "_step")
+        .groupBy("_block", *series, "_step")
         .agg(
             F.count("*").cast("int").alias("sample_count"),
             F.sum(F.when(previous_in_window, F.col("_growth"))).alias("delta"),

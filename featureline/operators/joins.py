@@ -19,6 +19,9 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
+    # Both sides must recognize an oversized key by its hash, which depends on its type.
+    common = left.select(*keys).union(right.select(*keys)).schema
+    left, right = (side.withColumns({c.name: F.col(c.name).cast(c.dataType) for c in common}) for side in (left, right))
     slicing = plan_slices(left, keys)
     if slicing is None:
         return left.join(right, list(keys), how)

@@ -31,7 +31,8 @@ def promote(registry: ModelRegistry, outcome: Outcome, run_id: str | None = None
     """
     run = outcome.as_run("train_and_promote")
     run = replace(run, run_id=run_id or run.run_id)
-    registry.record_runs([run])
+    if not registry.has_run(run.run_id):
+        registry.record_runs([run])
     version = registry.publish(outcome.model, MODEL_NAME, run.run_id)
     registry.set_alias(PRODUCTION, version)
     return version

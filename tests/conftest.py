@@ -4,6 +4,7 @@ import pytest
 
 from featureline.operators.slicing import MIN_SLICE_ROWS_SETTING
 from featureline.session import build_session
+from tests.odd_tables import write_empty_copy, write_odd_copy
 from tests.support import sample_tables, settings
 
 
@@ -34,6 +35,16 @@ def medium_dir():
     return sample_tables("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(small_dir, tmp_path_factory):
+    return write_odd_copy(small_dir, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(small_dir, tmp_path_factory):
+    return write_empty_copy(small_dir, tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["whole groups", "sliced groups"])
 def slicing(request, spark):
     """Runs a test twice: as is, and with even small groups treated as oversized."""
