@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from featureline.ml.batches import as_matrix
+from featureline.scratch import cached
 
 # No task adds up more partial sums than this, and no more than this are collected.
 FAN_IN = 64
@@ -66,8 +67,5 @@ def row_passes(df: DataFrame, columns: Sequence[Column], work_per_row: float = 1
         useful = min(cores, math.ceil(rows.count() * work_per_row / _MIN_TASK_ROWS))
         if useful > partitions:
             rows, partitions = rows.repartition(useful), useful
-    rows.persist()
-    try:
+    with cached(rows):
         yield RowPasses(rows, partitions)
-    finally:
-        rows.unpersist()

@@ -106,21 +106,24 @@ def neutralization_effects(df: DataFrame, model: Model, label: str) -> DataFrame
     @F.arrow_udf("array<double>")
     def variants(*columns: pa.Array) -> pa.Array:
         rows = as_matrix(columns)
-        replaced = np.eye(len(model.features) + 1, len(model.features), dtype=bool)
-        return as_lists(np.column_stack([model.logits(np.where(r, model.mean, rows), model.features) for r in replaced]))
+        # Each mask replaces one feature, and the last one none.
+        masks = np.eye(len(model.features) + 1, len(model.features), dtype=bool)
+        logits = [model.logits(np.where(mask, model.mean, rows), model.features) for mask in masks]
+        return as_lists(np.column_stack(logits))
 
     base, target = F.col("logits")[len(model.features)], F.col(label)
-    effects = (
-        df.select(label, variants(*model.features).alias("logits"))
-        .select(label, base.alias("base"), F.posexplode_outer(F.slice("logits", 1, len(model.features))))
-        .groupBy("pos")
-        .agg(
-            F.avg(F.abs(sigmoid(F.col("col")) - sigmoid(F.col("base")))).alias("mean_abs_change"),
-            F.avg(log_loss(F.col("col"), target)).alias("log_loss"),
-            F.avg(log_loss(F.col("base"), target)).alias("base_log_loss"),
+
+    def effect(name: str, logit: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.avg(F.abs(sigmoid(logit) - sigmoid(base))).alias("mean_abs_change"),
+            F.avg(log_loss(logit, target)).alias("log_loss"),
+            F.avg(log_loss(base, target)).alias("base_log_loss"),
         )
-    )
-    return effects.select(F.get(F.lit(list(model.features)), "pos").alias("feature"), *effects.columns[1:])
+
+    effects = F.array(*[effect(name, F.col("logits")[i]) for i, name in enumerate(model.features)])
+    scored = df.select(label, variants(*model.features).alias("logits"))
+    return scored.agg(effects.alias("effects")).select(F.inline_outer("effects"))
 
 
 def _all_features(models: Sequence[Model]) -> list[str]:

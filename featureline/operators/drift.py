@@ -120,7 +120,12 @@ def approximate_quantiles(
     sketch = F.percentile_approx(value, list(quantiles.values()), round(2 / rank_error))
     return (
         df.groupBy(*by)
-        .agg(F.count(value).alias("rows"), F.min(value).alias("min_value"), F.max(value).alias("max_value"), sketch.alias("_q"))
+        .agg(
+            F.count(value).alias("rows"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            sketch.alias("_q"),
+        )
         .withColumns({name: F.col("_q")[i] for i, name in enumerate(quantiles)})
         .drop("_q")
     )

@@ -55,9 +55,10 @@ def bounded_auc(scored: DataFrame, keys: Sequence[str], logit: str, label: str,
     """
     steps = math.ceil(2 / width)
     shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
-    points = scored.where(F.col(label) == 1).groupBy(*keys).agg(F.percentile_approx(logit, shares, 4 * steps).alias("p"))
+    quantiles = F.percentile_approx(logit, shares, 4 * steps)
+    points = scored.where(F.col(label) == 1).groupBy(*keys).agg(quantiles.alias("points"))
     # All groups use all cut points: those of the others only make a group's stretches shorter.
-    pooled = F.sort_array(F.array_distinct(F.flatten(F.collect_list("p"))))
+    pooled = F.sort_array(F.array_distinct(F.flatten(F.collect_list("points"))))
     text, count = points.agg(F.to_json(pooled), F.size(pooled)).first()
     cuts = F.from_json(F.lit(text), "array<double>")
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from featureline.operators.slicing import SLICE, plan_slices
 
+# The most keys that are broadcast to cut a table down before a join.
+MAX_BROADCAST_KEYS = 500_000
+
 _SALT = "_salt"
 
 
@@ -33,6 +36,17 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def reachable_rows(table: DataFrame, lookups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As much of `table` as a join with `lookups` needs.
+
+    Few lookups pick their rows while the table is scanned, so that it is not shuffled for their sake.
+    Many lookups need the table as it is.
+    """
+    if lookups.count() > MAX_BROADCAST_KEYS:
+        return table
+    return table.join(F.broadcast(lookups.select(*keys)), list(keys), "left_semi")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A join in which null is a key like any other, as it is in a grouping. The left side's keys are kept."""
     renamed = {key: f"_right_{key}" for key in keys}

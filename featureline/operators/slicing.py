@@ -31,7 +31,11 @@ _EXACT_TIMES = {
 
 @dataclass(frozen=True)
 class Slicing:
-    """The cut points of all oversized groups, as one sorted array."""
+    """The cut points of all oversized groups, as one sorted array.
+
+    A cut has a `position` (its keys and ordering columns), its `key`, the number of `repeats` of that
+    position among the cuts, and the number of cuts `remaining` in its group, itself included.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -50,14 +54,16 @@ class Slicing:
 
     def tied_cuts(self) -> Column:
         """How many cuts lie exactly on a placed row. A position that very many rows share is cut repeatedly."""
-        next_cut = F.get(self.cuts, SLICE)
-        on_it = self.is_cut() & (next_cut["position"] == _position(self.keys, self.order))
-        return F.when(on_it, next_cut["repeats"]).otherwise(0)
+        on_it = self.is_cut() & (self._of_next_cut("position") == _position(self.keys, self.order))
+        return F.when(on_it, self._of_next_cut("repeats")).otherwise(0)
 
     def last_slice(self) -> Column:
         """The highest slice of a placed row's group."""
-        next_cut = F.get(self.cuts, SLICE)
-        return F.col(SLICE) + F.when(next_cut["key"] == _position(self.keys), next_cut["remaining"]).otherwise(0)
+        in_group = self._of_next_cut("key") == _position(self.keys)
+        return F.col(SLICE) + F.when(in_group, self._of_next_cut("remaining")).otherwise(0)
+
+    def _of_next_cut(self, field: str) -> Column:
+        return F.get(self.cuts[field], SLICE)
 
 
 def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Slicing | None:
@@ -72,22 +78,7 @@ def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     if rows < 2 * slice_rows:
         return None
 
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    columns = {"position": _position(keys, order), "key": _position(keys), "key_hash": _key_hash(keys)}
-    sample = df.select(*[value.alias(name) for name, value in columns.items()]).sample(stride / slice_rows, seed=0)
-    in_order = Window.partitionBy("key").orderBy("position")
-    cuts = (
-        sample.withColumn("place", F.row_number().over(in_order))
-        .where(F.pmod("place", F.lit(stride)) == 0)
-        .select(
-            "position",
-            "place",
-            "key",
-            "key_hash",
-            F.count("*").over(in_order.rangeBetween(0, 0)).cast("int").alias("repeats"),
-            ((F.max("place").over(Window.partitionBy("key")) - F.col("place")) / stride + 1).cast("int").alias("remaining"),
-        )
-    )
+    cuts = _sampled_cuts(df, keys, order, slice_rows)
     listed = F.to_json(F.sort_array(F.collect_list(F.struct("*"))), _EXACT_TIMES)
     text, count, hashes = cuts.agg(listed, F.count("*"), F.collect_set("key_hash")).first()
     if count == 0:
@@ -96,6 +87,21 @@ def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     return Slicing(keys, order, F.from_json(F.lit(text), ArrayType(cuts.schema), _EXACT_TIMES), count, hashes)
 
 
+def _sampled_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
+    """Evenly spaced rows of a sample, about `slice_rows` apart in each group. Smaller groups yield none."""
+    stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    columns = {"position": _position(keys, order), "key": _position(keys), "key_hash": _key_hash(keys)}
+    group = Window.partitionBy("key")
+    return (
+        df.select(*[value.alias(name) for name, value in columns.items()])
+        .sample(stride / slice_rows, seed=0)
+        .withColumn("place", F.row_number().over(group.orderBy("position")))
+        .where(F.pmod("place", F.lit(stride)) == 0)
+        .withColumn("repeats", F.count("*").over(group.orderBy("position").rangeBetween(0, 0)).cast("int"))
+        .withColumn("remaining", F.row_number().over(group.orderBy(F.desc("place"))))
+    )
+
+
 def _position(keys: Sequence[str], order: Sequence[str] = ()) -> Column:
     return F.struct(*keys, *order) if keys or order else F.lit(0)
 

@@ -1,12 +1,13 @@
 """Figures from an access log. Calls have a time `ts`, an HTTP `status` and a `latency_ms`, one row each."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureline.functions.numeric import finite_or_null
+from featureline.functions.numeric import finite_or_null, is_finite
 from featureline.functions.time import ceil_to, epoch_micros, from_epoch_micros, micros, multiples_between
 from featureline.operators.running import running_sums
 
@@ -16,20 +17,44 @@ def has_failed() -> Column:
     return ~F.coalesce(F.col("status").between(200, 399), F.lit(False))
 
 
+def _step_of_call(step: timedelta) -> Column:
+    """The first step at or after a call: the first scrape that would count it."""
+    return from_epoch_micros(ceil_to(epoch_micros(F.col("ts")), micros(step))).alias("step_ts")
+
+
 def cumulative_counters(calls: DataFrame, keys: Sequence[str], step: timedelta) -> DataFrame:
     """Per key and `step_ts` that has `calls`: the `success_total` and `failure_total` of all calls so far."""
-    per_step = calls.groupBy(*keys, ceil_to(epoch_micros(F.col("ts")), micros(step)).alias("_step")).agg(
+    per_step = calls.groupBy(*keys, _step_of_call(step)).agg(
         F.count("*").alias("calls"), F.count_if(has_failed()).alias("failures")
     )
-    return running_sums(per_step, keys, ["_step"], ["calls", "failures"]).select(
+    return running_sums(per_step, keys, ["step_ts"], ["calls", "failures"]).select(
         *keys,
-        from_epoch_micros(F.col("_step")).alias("step_ts"),
+        "step_ts",
         "calls",
         (F.col("running_calls") - F.col("running_failures")).alias("success_total"),
         F.col("running_failures").alias("failure_total"),
     )
 
 
+def cumulative_histogram(calls: DataFrame, keys: Sequence[str], step: timedelta, bounds: Sequence[float]) -> DataFrame:
+    """Per key, `step_ts` that has calls and bound `le`: the `calls_total` so far that took at most that long.
+
+    An infinite bound is added. Calls without a finite latency are left out. The buckets are columns
+    until the very end, so no more rows are shuffled than for a single counter.
+    """
+    latency = F.col("latency_ms")
+    buckets = {f"bucket_{i}": float(bound) for i, bound in enumerate(sorted({*bounds, math.inf}))}
+    per_step = (
+        calls.where(is_finite(latency))
+        .groupBy(*keys, _step_of_call(step))
+        .agg(*[F.count_if(latency <= bound).alias(name) for name, bound in buckets.items()])
+    )
+    totals = F.map_from_arrays(F.lit(list(buckets.values())), F.array(*[f"running_{name}" for name in buckets]))
+    return running_sums(per_step, keys, ["step_ts"], list(buckets)).select(
+        *keys, "step_ts", F.explode(totals).alias("le", "calls_total")
+    )
+
+
 def trailing_traffic(calls: DataFrame, keys: Sequence[str], window: timedelta, step: timedelta) -> DataFrame:
     """Per key and `step_ts`: calls, failures and finite latencies in the window that ends there, start excluded."""
     t, latency = F.col("_t"), finite_or_null(F.col("latency_ms"))

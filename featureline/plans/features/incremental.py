@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from featureline.operators.measures import finish, merged_sums, partial_sums
 from featureline.plans.catalog import job
 from featureline.plans.credit import APPLICANT, BUREAU_FEATURES
-from featureline.plans.inputs import load, stream
+from featureline.plans.features.offline import undated_credits
+from featureline.plans.inputs import stream
 from featureline.scratch import scratch_folder
 from featureline.sources.files import child
 from featureline.sources.versioned import KeyedTable
@@ -52,11 +53,16 @@ class BureauSums(KeyedTable):
         return sums.groupBy(APPLICANT).agg(*merged_sums(BUREAU_FEATURES), F.max(self._last).alias(self._last))
 
 
+def online_bureau_sums(spark: SparkSession, online_dir: str) -> BureauSums:
+    """The table that `stream_bureau_features` keeps current."""
+    return BureauSums(spark, child(online_dir, "bureau_sums"), "reported_at")
+
+
 @job
 def merge_bureau_delivery(spark: SparkSession, data_dir: str, features_dir: str, *, delivery: int) -> DataFrame:
     """Merge the bureau export in `data_dir`, one numbered delivery, into the stored features, and return them."""
     table = BureauSums(spark, child(features_dir, "delivered_bureau_sums"))
-    table.merge_delivery(load(spark, data_dir, "bureau"), delivery)
+    table.merge_delivery(undated_credits(spark, data_dir), delivery)
     return table.features()
 
 
@@ -70,7 +76,7 @@ def stream_bureau_features(
     interval: timedelta | None = None,
 ) -> DataFrame:
     """Keep every applicant's bureau features current as credit reports stream in. No applicant expires."""
-    table = BureauSums(spark, child(online_dir or scratch_folder(spark, "online"), "bureau_sums"), "reported_at")
+    table = online_bureau_sums(spark, online_dir or scratch_folder(spark, "online"))
     credits = stream(spark, data_dir, "bureau", files_per_batch)
     start_upserts(credits, table.sums_of, table, child(table.path, "checkpoint"), interval).awaitTermination()
     return table.features()

@@ -28,9 +28,14 @@ def application_features(spark: SparkSession, data_dir: str, as_of: datetime = E
     return union_by_name(*exports).withColumn(EVENT_TIME, moment(as_of))
 
 
+def undated_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bureau export without its report times, which not every export has."""
+    return load(spark, data_dir, "bureau", *[name for name in TABLES["bureau"] if name != "reported_at"])
+
+
 def bureau_features(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
     """Each applicant's whole credit history in five figures, stamped with the time at which they hold."""
-    credits = load(spark, data_dir, "bureau", *[name for name in TABLES["bureau"] if name != "reported_at"])
+    credits = undated_credits(spark, data_dir)
     return aggregate_entities(credits, [APPLICANT], BUREAU_FEATURES).withColumn(EVENT_TIME, moment(as_of))
 
 

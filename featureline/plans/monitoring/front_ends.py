@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from featureline.functions.numeric import is_finite
 from featureline.operators.drift import approximate_quantiles
-from featureline.operators.traffic import cumulative_counters, trailing_traffic
+from featureline.operators.traffic import cumulative_counters, cumulative_histogram, trailing_traffic
 from featureline.plans.catalog import job
 from featureline.plans.inputs import load, stream
 from featureline.plans.monitoring.servers import STEP
@@ -16,6 +16,7 @@ from featureline.scratch import scratch_folder
 from featureline.streaming.windows import RevisedWindows
 
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+LATENCY_BOUNDS_MS = (5.0, 10.0, 25.0, 100.0, 500.0, 1000.0)
 
 
 @job
@@ -25,6 +26,15 @@ def request_counters(spark: SparkSession, data_dir: str, *, step: timedelta = ST
     return cumulative_counters(calls, ["instance", "route"], step)
 
 
+@job
+def request_latency_histogram(
+    spark: SparkSession, data_dir: str, *, step: timedelta = STEP, bounds_ms: Sequence[float] = LATENCY_BOUNDS_MS
+) -> DataFrame:
+    """Turn the access log into the cumulative latency buckets that a front end exports, per instance and route."""
+    calls = load(spark, data_dir, "request_timings").drop("status").distinct()
+    return cumulative_histogram(calls, ["instance", "route"], step, bounds_ms)
+
+
 @job
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily latency percentiles per route, each within a tenth of a percent of its true rank."""

@@ -24,8 +24,10 @@ from featureline.plans.credit import (
     QUALIFIED_FEATURES,
     UPDATES_VIEW,
 )
+from featureline.plans.features.incremental import online_bureau_sums
 from featureline.plans.features.offline import application_features, bureau_features
 from featureline.plans.inputs import load
+from featureline.sources.online import OnlineTable
 
 _SPINE = ("decision_id", APPLICANT, EVENT_TIME)
 
@@ -92,20 +94,26 @@ def label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_missing(joined, [*APPLICATION_FEATURES, LABEL])
 
 
-def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per known applicant: the newest application update and the whole credit history."""
-    views = {
-        "application": UPDATES_VIEW.latest(load(spark, data_dir, "application_updates")),
-        "bureau": bureau_features(spark, data_dir),
-    }
-    return side_by_side({name: rows.drop(EVENT_TIME) for name, rows in views.items()}, [APPLICANT])
+def current_features(spark: SparkSession, data_dir: str, online_dir: str | None = None) -> DataFrame:
+    """One row per known applicant: the newest application update and the whole credit history.
+
+    They are read from the online tables in `online_dir`, or else computed from their sources.
+    """
+    if online_dir:
+        application = OnlineTable(spark, online_dir, UPDATES_VIEW).read()
+        bureau = online_bureau_sums(spark, online_dir).features()
+    else:
+        application = UPDATES_VIEW.latest(load(spark, data_dir, "application_updates"))
+        bureau = bureau_features(spark, data_dir)
+    views = {"application": application.drop(EVENT_TIME), "bureau": bureau.select(APPLICANT, *BUREAU_FEATURES)}
+    return side_by_side(views, [APPLICANT])
 
 
 @job
-def online_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def online_lookup(spark: SparkSession, data_dir: str, online_dir: str | None = None) -> DataFrame:
     """Fetch the current features of both views for each decision's applicant; unknown applicants get nulls."""
     lookups = load(spark, data_dir, "loan_decisions", "decision_id", APPLICANT)
-    return look_up(lookups, [APPLICANT], current_features(spark, data_dir))
+    return look_up(lookups, [APPLICANT], current_features(spark, data_dir, online_dir))
 
 
 @job

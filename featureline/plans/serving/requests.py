@@ -62,11 +62,21 @@ def request_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _answered(spark: SparkSession, data_dir: str, registry_dir: str | None) -> DataFrame:
+    promoted = ModelRegistry(spark, registry_dir or data_dir).load_alias(PRODUCTION)
+    return answer_requests(_checked(spark, data_dir).where("accepted"), JSON_NAMES, promoted)
+
+
+@job
+def score_requests(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """Answer recorded requests in batch, each accepted one with the JSON response that the service would send."""
+    return _answered(spark, data_dir, registry_dir).select("request_id", "model_version", "response")
+
+
 @job
 def log_envelopes(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Pack each accepted request and its scores into the JSON message that the log worker consumes."""
-    promoted = ModelRegistry(spark, registry_dir or data_dir).load_alias(PRODUCTION)
-    return answer_requests(_checked(spark, data_dir).where("accepted"), JSON_NAMES, promoted).select(
+    return _answered(spark, data_dir, registry_dir).select(
         "request_id",
         F.size("probabilities").alias("entry_count"),
         timestamp_text(F.col("received_at")).alias("timestamp_text"),

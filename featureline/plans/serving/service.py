@@ -82,6 +82,7 @@ def stream_decision_scoring(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    online_dir: str | None = None,
     registry_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
@@ -90,7 +91,7 @@ def stream_decision_scoring(
     """Score a stream of loan decisions on their applicants' current features, as they were at start-up."""
     out_dir = out_dir or scratch_folder(spark, "decisions")
     promoted = ModelRegistry(spark, registry_dir or data_dir).load_alias(PRODUCTION)
-    current = materialize(current_features(spark, data_dir).select(APPLICANT, *FEATURES))
+    current = materialize(current_features(spark, data_dir, online_dir).select(APPLICANT, *FEATURES))
     lookups = stream(spark, data_dir, "loan_decisions", files_per_batch).select("decision_id", APPLICANT)
     scores = BatchFolders(spark, child(out_dir, "scores"), _SCORE_TYPES)
     checkpoint = child(out_dir, "checkpoint")

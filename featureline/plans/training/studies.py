@@ -40,11 +40,18 @@ def training_history(spark: SparkSession, data_dir: str, features_dir: str | Non
     """Trace the standard training run: the loss before each step and the validation AUC after it."""
     rows = materialize(build_training_set(spark, data_dir, features_dir))
     outcome = train_and_validate(*split_parts(rows), LABEL, Settings())
-    return small_table(
-        spark,
-        [(e.number, outcome.train_rows, v.rows, e.loss, v.auc) for e, v in zip(outcome.epochs, outcome.validations)],
-        {"epoch": "int", "train_rows": "bigint", "validation_rows": "bigint", "train_loss": "double", "val_auc": "double"},
-    )
+    report = [
+        (epoch.number, outcome.train_rows, after.rows, epoch.loss, after.auc)
+        for epoch, after in zip(outcome.epochs, outcome.validations)
+    ]
+    types = {
+        "epoch": "int",
+        "train_rows": "bigint",
+        "validation_rows": "bigint",
+        "train_loss": "double",
+        "val_auc": "double",
+    }
+    return small_table(spark, report, types)
 
 
 @job

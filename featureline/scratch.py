@@ -1,9 +1,13 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,13 +17,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if root is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="featureline-")
         atexit.register(shutil.rmtree, root, ignore_errors=True)
-    if context.getCheckpointDir() is None:
+    if in_use is None or not urlparse(in_use).path.startswith(urlparse(root).path):
         context.setCheckpointDir(root)
     return root
 
@@ -33,3 +38,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder and return it without its lineage."""
     scratch_root(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors for the duration of the block. It keeps its lineage, so lost parts are redone."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()

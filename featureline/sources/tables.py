@@ -1,5 +1,6 @@
 """Input tables: `<name>.parquet` or `<name>.csv` in a folder, each a single file or a folder of files."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -13,7 +14,8 @@ from featureline.sources.files import Folder, child
 
 CSV_LINE_BREAKS_SETTING = "spark.featureline.csvLineBreaks"
 
-_ROW_GROUP_BYTES = 128 << 20
+# The usual size of a Parquet row group, and the least compressed text that is worth a task of its own.
+_ROW_GROUP_BYTES, _MIN_TASK_BYTES = 128 << 20, 64 << 10
 
 
 def ddl(types: Mapping[str, str]) -> str:
@@ -71,12 +73,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[st
 
 
 def spread_if_few_files(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Deal the rows of `df` out to all cores if the table that it reads could not keep them busy.
+    """Deal the rows of `df` out to more cores if the table that it reads could not keep them busy.
 
     It is meant for costly work on each row. Parquet files split only between row groups, so a table of few,
     small files is read by few tasks. A table with a file or a row group for every core is never shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     sizes = Folder(df.sparkSession, folder).file_sizes(f"{name}.parquet", limit=cores)
-    few = 0 < len(sizes) < cores and sum(sizes) < cores * _ROW_GROUP_BYTES
-    return df.repartition(cores) if few else df
+    reading = sum(math.ceil(size / _ROW_GROUP_BYTES) for size in sizes)
+    useful = min(cores, sum(sizes) // _MIN_TASK_BYTES)
+    return df.repartition(useful) if useful > reading else df

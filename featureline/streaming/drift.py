@@ -33,7 +33,8 @@ class DriftMonitor:
     def start(self, log_rows: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         dated = log_rows.withColumn("hour_start", hour_start(F.col("logged_at")))
         values = finite_feature_values(dated, sorted(self.model.features), ["hour_start"])
-        hours = self._judged(values.groupBy(*_KEYS).agg(F.count("*").alias("observed"), F.avg("value").alias("mean_value")))
+        means = values.groupBy(*_KEYS).agg(F.count("*").alias("observed"), F.avg("value").alias("mean_value"))
+        hours = self._judged(means)
         self._hours.prepare(hours.schema)
         return start_batches(hours, self._hours.revise, self._checkpoint, interval, "update")
 

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from featureline.operators.batching import assign_batches, furthest_open_batches, open_batches
 from featureline.operators.messages import readable_messages
-from featureline.scratch import materialize
+from featureline.scratch import cached
 from featureline.sources.files import child
 from featureline.sources.versioned import KeyedTable
 from featureline.streaming.sinks import BatchFolders, append_once, start_batches
 
+_ARRIVAL = ("arrived_at", "delivery_id")
 _LABEL_TYPES = {
     "delivery_id": "bigint",
     "worker": "string",
@@ -49,7 +50,7 @@ class FlushBatcher:
         # The open batches follow from the stored labels, so a stop between the two writes is repaired by a replay.
         if not self._labels.has(batch_id):
             earlier = self._open.read() if self._open.current_version() else None
-            arrival = ["arrived_at", "delivery_id"]
-            labelled = assign_batches(materialize(batch), "worker", arrival, self.size, self.max_age, earlier)
-            self._labels.append_once(labelled, batch_id)
+            with cached(batch):
+                labelled = assign_batches(batch, "worker", _ARRIVAL, self.size, self.max_age, earlier)
+                self._labels.append_once(labelled, batch_id)
         append_once(self._open, open_batches(self._labels.read(batch_id), "worker"), batch_id)

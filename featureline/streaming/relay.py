@@ -1,7 +1,7 @@
 """A relay that turns at-least-once deliveries into a durable stream with each message once.
 
-A redelivery may come any time later, so no watermark could bound a state store of seen ids. The relay looks
-them up in its own output instead, where it reads one column, and only where the ids of the batch can lie.
+A redelivery may come any time later, so no watermark could bound a state store of seen ids. The relay keeps
+them in a table instead, of which a micro-batch reads only the parts where its own ids can lie.
 """
 
 from datetime import timedelta
@@ -12,16 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from featureline.operators.messages import first_deliveries
 from featureline.sources.files import child
-from featureline.streaming.sinks import BatchFolders, start_batches
+from featureline.sources.versioned import VersionedTable
+from featureline.streaming.sinks import BatchFolders, append_once, start_batches
 
 MESSAGE_TYPES = {"message_id": "bigint", "delivery_id": "bigint", "arrived_at": "timestamp_ntz", "body": "string"}
 
 
 class MessageRelay:
-    """The relay whose message stream and checkpoint lie in `path`."""
+    """The relay whose message stream, seen ids and checkpoint lie in `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._messages = BatchFolders(spark, child(path, "messages"), MESSAGE_TYPES)
+        self._seen = VersionedTable(spark, child(path, "seen"))
         self._checkpoint = child(path, "checkpoint")
 
     def start(self, deliveries: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
@@ -33,9 +35,13 @@ class MessageRelay:
         return self._messages.read_stream()
 
     def _pass_on(self, batch: DataFrame, batch_id: int) -> None:
+        least, greatest = batch.agg(F.min("message_id"), F.max("message_id")).first()
+        if least is None:
+            return
         fresh = first_deliveries(batch, ["message_id"], ["arrived_at", "delivery_id"])
-        if batch_id > 0:
-            least, greatest = batch.agg(F.min("message_id"), F.max("message_id")).first()
-            known = self._messages.read().select("message_id").where(F.col("message_id").between(least, greatest))
-            fresh = fresh.join(known.withColumn("_known", F.lit(True)), "message_id", "left").where("_known IS NULL")
+        if self._seen.current_version():
+            seen = self._seen.read_span(least, greatest).where(F.col("message_id").between(least, greatest))
+            fresh = fresh.join(seen, "message_id", "left_anti")
         self._messages.append_once(fresh, batch_id)
+        # The ids follow from the stored messages, so a stop between the two writes is repaired by a replay.
+        append_once(self._seen, self._messages.read(batch_id).select("message_id"), batch_id, (least, greatest))

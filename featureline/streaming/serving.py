@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from featureline.functions.numeric import is_missing, sigmoid
 from featureline.ml.registry import StoredModel
 from featureline.ml.scoring import record_logits, score_table
+from featureline.operators.joins import reachable_rows
 from featureline.operators.messages import log_message, timestamp_text
 from featureline.operators.requests import SINGLE_ROUTE, check_requests
 from featureline.operators.reshape import fill_missing
@@ -52,14 +53,15 @@ def answer_requests(checked: DataFrame, fields: Mapping[str, str], stored: Store
     }
     single, several = F.struct(probabilities[0].alias("probability")), F.struct("probabilities")
     response = F.when(F.col("route") == SINGLE_ROUTE, F.to_json(single)).otherwise(F.to_json(several))
-    scored = checked.withColumn("_logits", record_logits(stored.model, records, list(fields)))
+    logits = record_logits(stored.model, records, list(fields))
+    scored = checked.withColumn("probabilities", F.transform(logits, sigmoid))
     outputs = {
         "body": F.when(~accepted, F.col("body")),
         "model_version": F.when(accepted, version),
         "response": F.when(accepted, response),
         "message": log_message(records, probabilities, fields, envelope),
     }
-    return scored.withColumn("probabilities", F.transform("_logits", sigmoid)).withColumns(outputs).select(*JOURNAL_TYPES)
+    return scored.withColumns(outputs).select(*JOURNAL_TYPES)
 
 
 class ScoringService:
@@ -119,6 +121,6 @@ def start_key_scoring(
     """Append `score_keys` of a stream to `scores`. Each micro-batch salts its own oversized keys."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scores.append_once(score_keys(batch, keys, current, stored), batch_id)
+        scores.append_once(score_keys(batch, keys, reachable_rows(current, batch, keys), stored), batch_id)
 
     return start_batches(lookups, handle, checkpoint, interval)

@@ -84,7 +84,8 @@ def record(**changes) -> dict:
 
 def entry(**changes) -> dict:
     """A made-up, valid log entry."""
-    return {"timestamp": "2018-01-31T23:59:59", "inputs": record(), "prediction_prob": 0.25, "model_name": "m"} | changes
+    valid = {"timestamp": "2018-01-31T23:59:59", "inputs": record(), "prediction_prob": 0.25, "model_name": "m"}
+    return valid | changes
 
 
 # Made-up bodies for the test.

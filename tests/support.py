@@ -73,7 +73,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     # A sum that lands between two 32-bit floats can go to either, depending on the order of its terms.
     assert_same_rows(actual, expected, 2e-7 if pa.float32() in actual.schema.types else 1e-9)
 

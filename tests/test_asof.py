@@ -75,7 +75,8 @@ def sources(spark):
 
 
 def test_features_come_in_the_order_asked_and_views_match_on_their_own(spark, sources):
-    fetched = features_as_of(spine_at(spark, -1, 10, 20), ["key"], "ts", sources, ["summed:mean", "dated:b", "summed:n"])
+    wanted = ["summed:mean", "dated:b", "summed:n"]
+    fetched = features_as_of(spine_at(spark, -1, 10, 20), ["key"], "ts", sources, wanted)
     assert fetched.columns == ["id", "key", "ts", "mean", "b", "n"]
     assert_same_rows(fetched.drop("key", "ts"), [(0, None, None, None), (1, 2.0, 3, 1), (2, 4.0, None, 2)])
 

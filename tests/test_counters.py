@@ -79,7 +79,8 @@ def test_gaps_and_resets_are_found_across_hours(samples, points):
 def test_hours_add_up_to_the_whole_growth(samples, points):
     pairs = list(pairwise(value for _, value in points))
     totals = counters.hourly_rollup(samples, ["series"]).selectExpr("sum(sample_count)", "sum(growth)", "sum(resets)")
-    assert as_rows(totals) == [(len(points), sum(b if b < a else b - a for a, b in pairs), sum(b < a for a, b in pairs))]
+    whole_growth, resets = sum(b if b < a else b - a for a, b in pairs), sum(b < a for a, b in pairs)
+    assert as_rows(totals) == [(len(points), whole_growth, resets)]
 
 
 def test_histogram_quantiles(spark):

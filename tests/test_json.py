@@ -21,6 +21,7 @@ from featureline.sources.versioned import VersionedTable
 from tests.odd_tables import entry, record
 from tests.support import as_rows, assert_same_rows, at, frame, run_sql
 
+ISO_TIME = re.compile(r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?")
 ODD_DOCUMENTS = [
     *[None, "", " ", "null", "42", '"text"', "[]", " [ ] ", "{}", "[{}]", "[null]", "[[]]", "[1]", "NaN"],
     *["{bad", "[] []", "[],[]", "[]]", "[]],[[]", "{} x", "{},", "[{},]", "{'a': 1}", "[] // note", "\f[]"],
@@ -28,7 +29,8 @@ ODD_DOCUMENTS = [
 ODD_VALUES = [
     *["1", "-0", "1.5", "1E2", "1e-400", "1e999", "0.1234567890123456789012345678901234567890123", "9" * 45],
     *["NaN", "Infinity", "-Infinity", "+Infinity", "-INF", "+INF", "INF", "-NaN", "nan", "+1", "01", "1.", ".5"],
-    *["null", "true", "false", "[1]", '{"a": 1}', '"INF"', '"+Infinity"', '"NaN"', '"1.5"', '" -2e3 "', '"+7"', '"007"'],
+    *["null", "true", "false", "[1]", '{"a": 1}', '"INF"', '"+Infinity"', '"NaN"'],
+    *['"1.5"', '" -2e3 "', '"+7"', '"007"'],
     *['""', '"1d"', '"12,500"', '"1 2"', '"1e999"', '"1\\n"', '"\\t1"', '"0x10"', '"１"', '".5"', '"5."', '"a\tb"'],
     *['"2018-02-28T00:00:00.1"', '"2018-02-29T00:00:00"', '"2018-01-01T24:00:00"', '"2018-01-01T00:00:60"'],
     *['"2018-01-01 00:00:00"', '"2018-01-01T00:00:00Z"', '"2018-01-01T00:00:00."', '"2018-01-01T00:00:00.1234567"'],
@@ -41,7 +43,8 @@ def variations(templates):
     chance = random.Random(3)
     texts = [json.dumps(template) for template in templates]
     bodies = [text.replace('"?"', value) for text in texts for value in ODD_VALUES]
-    bodies += [re.sub(r'("\w+"): "\?"', rf"\1: {a}, \1: {b}", text) for text in texts for a, b in (("null", 2), (2, "[]"))]
+    for first, last in (("null", "2"), ("2", "[]")):
+        bodies += [re.sub(r'("\w+"): "\?"', rf"\1: {first}, \1: {last}", text) for text in texts]
     for body in chance.sample(bodies, 100) * 5:
         place = chance.randrange(len(body))
         bodies.append(body[:place] + chance.choice('[]{},:"\\ -+.e0') + body[place + chance.randrange(2) :])
@@ -84,7 +87,7 @@ def test_requests_are_judged_like_the_plain_version(spark):
 def judge_message(body):
     def time_of(text):
         try:
-            return re.fullmatch(r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?", text) and datetime.fromisoformat(text)
+            return ISO_TIME.fullmatch(text) and datetime.fromisoformat(text)
         except ValueError:
             return None
 
@@ -159,4 +162,5 @@ def test_envelopes_read_back_to_the_requests_and_their_scores(spark, odd_dir):
         logged = json.loads(envelope.message)[row["pos"]]
         assert logged["inputs"] == {name: row[feature] for feature, name in JSON_NAMES.items()}
         assert logged["timestamp"] == envelope.timestamp_text == row["logged_at"].isoformat()
-        assert (logged["model_name"], logged["prediction_prob"]) == (row["model_name"], pytest.approx(row["prediction_prob"]))
+        assert logged["model_name"] == row["model_name"]
+        assert logged["prediction_prob"] == pytest.approx(row["prediction_prob"])

@@ -55,12 +55,13 @@ def test_gradient_equals_finite_differences():
     generator = np.random.default_rng(0)
     x, y, network = generator.normal(size=(500, 3)), generator.integers(0, 2, 500), Network.random(3, (5, 4), 0)
     loss, gradient = network.loss_and_gradient(x, y, np.full(500, 1 / 500))
-    nudged = [
-        plain_loss(network.sizes, network.parameters + step, x, y) - plain_loss(network.sizes, network.parameters - step, x, y)
-        for step in np.eye(len(gradient)) * 1e-7
-    ]
-    assert loss == pytest.approx(plain_loss(network.sizes, network.parameters, x, y))
-    assert gradient == pytest.approx(np.array(nudged) / 2e-7, abs=1e-7)
+
+    def loss_at(step):
+        return plain_loss(network.sizes, network.parameters + step, x, y)
+
+    slopes = [(loss_at(step) - loss_at(-step)) / 2e-7 for step in np.eye(len(gradient)) * 1e-7]
+    assert loss == pytest.approx(loss_at(0))
+    assert gradient == pytest.approx(slopes, abs=1e-7)
 
 
 def test_a_row_gets_the_very_same_logit_wherever_it_stands():
@@ -79,16 +80,15 @@ def test_scoring_follows_the_models_own_feature_order(spark, model):
 def test_extreme_inputs_get_a_probability_and_unusable_ones_none(spark, model):
     values = [1e30, 1.7e308, -1.7e308, None, math.nan, math.inf]
     scored = score_table(frame(spark, "a double, b double, c double", [(v, v, 0.0) for v in values]), model, 1)
-    assert [row.probability in (0, 1) if i < 3 else row.probability for i, row in enumerate(scored.collect())] == [
-        *[True] * 3,
-        *[None] * 3,
-    ]
+    probabilities = [row.probability for row in scored.collect()]
+    assert set(probabilities[:3]) <= {0, 1} and probabilities[3:] == [None] * 3
 
 
 def test_a_record_scores_the_same_alone_and_in_a_list(spark, model):
     one, other = [1.0, 2.0, 3.0], [4.0, 5.0, 6.0]
     lists = frame(spark, "records array<array<double>>", [[[one]], [None], [[]], [[other, one, other]]]).coalesce(1)
-    (alone,), nothing, empty, several = [r[0] for r in lists.select(record_logits(model, F.col("records"), NAMES)).collect()]
+    scored = lists.select(record_logits(model, F.col("records"), NAMES))
+    (alone,), nothing, empty, several = [row[0] for row in scored.collect()]
     assert (nothing, empty, several[1]) == (None, [], alone)
     assert several[0] == several[2] != alone
 

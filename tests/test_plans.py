@@ -8,12 +8,13 @@ from featureline.plans.catalog import all_jobs
 from tests.support import settings
 
 JOBS = all_jobs()
+AS_FOR_LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
 
 
 @pytest.fixture
 def plan_of(spark, small_dir, capsys):
     def explain(name: str) -> str:
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        with settings(spark, AS_FOR_LARGE_TABLES):
             JOBS[name](spark, small_dir).explain()
         return capsys.readouterr().out
 

@@ -67,7 +67,8 @@ def test_quantiles_are_exact(spark, slicing):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_one(spark, slicing, how):
-    left = frame(spark, "key int, a int", [(1, 0)] * 200 + [(None, i) for i in range(200)] + [(i, i) for i in range(99)])
+    copies, unkeyed, ordinary = [(1, 0)] * 200, [(None, i) for i in range(200)], [(i, i) for i in range(99)]
+    left = frame(spark, "key int, a int", copies + unkeyed + ordinary)
     right = frame(spark, "key int, b int", [(1, 1), (1, 1), (1, 2), (None, 3), (5, 4), (500, 5)])
     assert_same_rows(salted_join(left, right, ["key"], how), left.join(right, "key", how))
 
