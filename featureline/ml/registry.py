@@ -19,6 +19,7 @@ from featureline.functions.time import moment
 from featureline.ml.network import Model, Network
 from featureline.operators.asof import History, fold_as_of
 from featureline.operators.search import with_count_below
+from featureline.scratch import materialize
 from featureline.sources.files import Folder, child
 from featureline.sources.tables import ddl, small_table
 
@@ -119,7 +120,8 @@ class ModelRegistry:
         moves = self._moves(alias).orderBy("set_at", "change_id").take(MAX_INLINE_MOVES + 1)
         if not 0 < len(moves) <= MAX_INLINE_MOVES:
             latest = {"model_version": F.struct("set_at", "change_id", "model_version")}
-            joined = fold_as_of(df, [], time, [History(self._moves(alias), F.col("set_at"), maxima=latest)])
+            history = History(self._moves(alias), F.col("set_at"), maxima=latest)
+            joined = fold_as_of(materialize(df), [], time, [history])
             return joined.withColumn("model_version", F.col("model_version.model_version"))
         times = F.array(*[moment(move.set_at) for move in moves])
         versions = F.lit([move.model_version for move in moves]).cast("array<bigint>")

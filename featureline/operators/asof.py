@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureline.operators.reshape import union_by_name
+from featureline.operators.reshape import union_by_name, without_nulls
 from featureline.operators.slicing import SLICE, Slicing, plan_slices
 
 _AT = "_at"
@@ -33,7 +33,8 @@ def fold_as_of(spine: DataFrame, keys: Sequence[str], time: str, histories: Sequ
     """Add to each spine row the maxima and sums over its key's history rows at or before its time.
 
     Every spine row comes back exactly once. Null keys and null times match nothing, and without a
-    matching row the added columns are null.
+    matching row the added columns are null. Keys and times are read in advance to find oversized keys, so
+    inputs that are costly to compute should be materialized.
     """
     folds = {name: F.max for history in histories for name in history.maxima}
     folds |= {name: F.sum for history in histories for name in history.sums}
@@ -54,7 +55,7 @@ def fold_as_of(spine: DataFrame, keys: Sequence[str], time: str, histories: Sequ
 def _events(history: History, keys: Sequence[str]) -> DataFrame:
     values = [value.alias(name) for name, value in {**history.maxima, **history.sums}.items()]
     events = history.rows.select(*keys, history.time.alias(_AT), F.lit(False).alias(_IS_SPINE), *values)
-    return events.where(" AND ".join(f"`{name}` IS NOT NULL" for name in [*keys, _AT]))
+    return without_nulls(events, *keys, _AT)
 
 
 def _in_slices(timeline: DataFrame, slicing: Slicing, folds: Mapping[str, Callable[[str], Column]]) -> DataFrame:

@@ -1,12 +1,13 @@
 """Equi-joins that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featureline.operators.reshape import union_by_name
 from featureline.operators.slicing import SLICE, plan_slices
 
 # The most keys that are broadcast to cut a table down before a join.
@@ -15,36 +16,41 @@ MAX_BROADCAST_KEYS = 500_000
 _SALT = "_salt"
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which the left rows of an oversized key are spread over several tasks.
+def salted_join(left: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left joins on the same keys, in which the left rows of an oversized key go to several tasks.
 
-    Only the right rows of such keys are copied, once per task. `left` is read more than once.
+    `left` is shuffled once for all `tables`, after a first reading of its keys. Of the tables, only the
+    rows of oversized keys are copied, once per task.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    # Both sides must recognize an oversized key by its hash, which depends on its type.
-    common = left.select(*keys).union(right.select(*keys)).schema
-    left, right = (side.withColumns({c.name: F.col(c.name).cast(c.dataType) for c in common}) for side in (left, right))
-    slicing = plan_slices(left, keys)
-    if slicing is None:
-        return left.join(right, list(keys), how)
-    last_salt = slicing.tied_cuts()
-    # The partition id separates exact copies, and unlike a random number it is the same in a retried task.
-    scatter = F.xxhash64(F.spark_partition_id(), *left.columns)
-    salted = slicing.place(left).withColumn(_SALT, F.pmod(scatter, last_salt + 1).cast("int")).drop(SLICE)
-    copied = slicing.place(right).withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))).drop(SLICE)
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
-
-
-def reachable_rows(table: DataFrame, lookups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """As much of `table` as a join with `lookups` needs.
-
-    Few lookups pick their rows while the table is scanned, so that it is not shuffled for their sake.
-    Many lookups need the table as it is.
+    # All sides must recognize an oversized key by its hash, which depends on its type.
+    common = union_by_name(*[side.select(*keys) for side in (left, *tables)]).schema
+    typed = {key.name: F.col(key.name).cast(key.dataType) for key in common}
+    left, *tables = (side.withColumns(typed) for side in (left, *tables))
+
+    on = list(keys)
+    if slicing := plan_slices(left, keys):
+        last_salt = slicing.tied_cuts()
+        # The partition id separates exact copies, and unlike a random number it is the same in a retried task.
+        one_salt = F.pmod(F.hash(F.spark_partition_id(), *left.columns), last_salt + 1)
+        every_salt = F.explode(F.sequence(F.lit(0), last_salt))
+        left = slicing.place(left).withColumn(_SALT, one_salt).drop(SLICE)
+        tables = [slicing.place(table).withColumn(_SALT, every_salt).drop(SLICE) for table in tables]
+        on.append(_SALT)
+    return reduce(lambda joined, table: joined.join(table, on, how), tables, left).drop(_SALT)
+
+
+def reachable_rows(tables: Mapping[str, DataFrame], lookups: DataFrame, keys: Sequence[str]) -> Mapping[str, DataFrame]:
+    """As much of each table as a join with `lookups` needs.
+
+    Few lookups pick their rows while a table is scanned, so that it is not shuffled for their sake.
+    Many lookups need the tables as they are.
     """
     if lookups.count() > MAX_BROADCAST_KEYS:
-        return table
-    return table.join(F.broadcast(lookups.select(*keys)), list(keys), "left_semi")
+        return tables
+    wanted = F.broadcast(lookups.select(*keys))
+    return {name: table.join(wanted, list(keys), "left_semi") for name, table in tables.items()}
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from featureline.functions.time import MICROS_PER_SECOND, epoch_micros
 from featureline.operators.asof import History, fold_as_of
 from featureline.operators.joins import null_safe_join
+from featureline.operators.reshape import without_nulls
 from featureline.operators.running import interpolated_quantile, value_distribution, with_rank
 from featureline.scratch import materialize
 
@@ -81,7 +82,7 @@ def efficient_frontier(measured: DataFrame, gain: str, cost: str) -> DataFrame:
     Among all rows of no higher cost, such a row has the highest gain, and the lowest cost with that gain.
     That is an as-of join along the cost, so rows are never compared in pairs.
     """
-    rows = materialize(measured.dropna(subset=[gain, cost]))
+    rows = materialize(without_nulls(measured, gain, cost))
     merit = F.struct(F.col(gain).alias("gain"), (-F.col(cost)).alias("saving"))
     with_best = fold_as_of(rows, [], cost, [History(rows, F.col(cost), maxima={"_best": merit})])
     return with_best.where(F.col("_best") == merit).drop("_best")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureline.functions.time import moment
+from featureline.operators.reshape import without_nulls
 from featureline.operators.search import with_count_below
 
 
@@ -92,7 +93,7 @@ def aggregate_at_times(
     if not ordered:
         raise ValueError("at least one moment is needed")
     grid = F.array(*[moment(value) for value in ordered])
-    counting = rows.dropna(subset=list(keys)).where(F.col(time) <= moment(ordered[-1]))
+    counting = without_nulls(rows, *keys).where(F.col(time) <= moment(ordered[-1]))
     in_order = Window.partitionBy(*keys).orderBy("_first")
     accumulated = (
         with_count_below(counting, "_first", grid, len(ordered), F.col(time))

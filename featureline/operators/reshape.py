@@ -16,6 +16,11 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def without_nulls(df: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have a value in all the columns. Unlike `dropna`, this keeps NaN and reaches the scan."""
+    return df.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns)) if columns else df
+
+
 def fill_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace null and NaN by 0 in numeric columns, keeping their types."""
     return df.fillna(0, subset=list(columns))

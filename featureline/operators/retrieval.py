@@ -4,7 +4,6 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,20 +97,17 @@ def features_at(
     return joined.select(*entities.columns, *names)
 
 
-def side_by_side(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Join tables of one row per key into one that has every key, with `<view>_found` before each view."""
+def look_up(lookups: DataFrame, keys: Sequence[str], views: Mapping[str, DataFrame]) -> DataFrame:
+    """Add `<view>_found` and the columns of each view, a table of one row per key, to every lookup.
+
+    Unknown and null keys are not found and get nulls.
+    """
     marked = [
         table.select(*keys, F.lit(True).alias(f"{view}_found"), *table.drop(*keys).columns)
-        for view, table in tables.items()
+        for view, table in views.items()
     ]
-    return reduce(lambda a, b: a.join(b, list(keys), "full"), marked)
-
-
-def look_up(lookups: DataFrame, keys: Sequence[str], current: DataFrame) -> DataFrame:
-    """Add a row of `side_by_side` to each lookup. Unknown and null keys get nulls and are not found."""
-    flags = [name for name, kind in current.dtypes if name.endswith("_found") and kind == "boolean"]
-    found = salted_join(lookups, current, keys, "left").fillna(False, subset=flags)
-    return found.select(*lookups.columns, *current.drop(*keys).columns)
+    found = salted_join(lookups, marked, keys, "left").fillna(False, subset=[f"{view}_found" for view in views])
+    return found.select(*lookups.columns, *found.drop(*lookups.columns).columns)
 
 
 def _choose(spine: DataFrame, sources: Sources, wanted: Sequence[str]) -> tuple[list[str], Sources]:

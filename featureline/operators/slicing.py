@@ -67,13 +67,14 @@ class Slicing:
 
 
 def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Slicing | None:
-    """Choose cut points along `order` for the oversized groups of `df`; None if there are none.
+    """Choose cut points along `order` for the oversized groups of `df`.
 
+    There is nothing to gain, and the result is None, if together they would not fill an average partition.
     This reads the named columns up to twice, so `df` should be stored rather than costly to compute.
     """
     conf = df.sparkSession.conf
-    rows = df.count()
-    slices = max(_SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MIN_SLICES)
+    rows, partitions = df.count(), int(conf.get("spark.sql.shuffle.partitions"))
+    slices = max(_SLICES_PER_PARTITION * partitions, _MIN_SLICES)
     slice_rows = max(math.ceil(rows / slices), int(conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))))
     if rows < 2 * slice_rows:
         return None
@@ -81,7 +82,7 @@ def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     cuts = _sampled_cuts(df, keys, order, slice_rows)
     listed = F.to_json(F.sort_array(F.collect_list(F.struct("*"))), _EXACT_TIMES)
     text, count, hashes = cuts.agg(listed, F.count("*"), F.collect_set("key_hash")).first()
-    if count == 0:
+    if count * slice_rows * partitions <= rows:
         return None
     # Through JSON, cuts of any column types become a single constant in the plan.
     return Slicing(keys, order, F.from_json(F.lit(text), ArrayType(cuts.schema), _EXACT_TIMES), count, hashes)

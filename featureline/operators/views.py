@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from featureline.functions.time import moment
 from featureline.operators.asof import newest_row
+from featureline.operators.reshape import without_nulls
 from featureline.sources.tables import conform, require_columns
 
 
 def between(rows: DataFrame, time: str, start: datetime | None, end: datetime | None) -> DataFrame:
     """The rows dated from `start` to `end`, both included and both optional. Null times lie in no range."""
-    rows = rows.where(F.col(time).isNotNull())
+    rows = without_nulls(rows, time)
     if start is not None:
         rows = rows.where(F.col(time) >= moment(start))
     return rows if end is None else rows.where(F.col(time) <= moment(end))
@@ -52,7 +53,7 @@ class FeatureView:
 
     def latest(self, source: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The newest row of each non-null key in a time range, chosen before any value is narrowed."""
-        rows = self._dated(source, start, end).dropna(subset=list(self.keys))
+        rows = without_nulls(self._dated(source, start, end), *self.keys)
         return conform(latest_per_key(rows, list(self.keys), self.time, self.precedence), self.types, self.name)
 
     def changes(self, source: DataFrame, old_time: datetime, new_time: datetime) -> DataFrame:
@@ -75,8 +76,7 @@ class FeatureView:
             for name in self.fields
         ]
         return (
-            self.scan(source, end=new_time)
-            .dropna(subset=list(self.keys))
+            without_nulls(self.scan(source, end=new_time), *self.keys)
             .groupBy(*self.keys)
             .agg(F.max(F.when(F.col(self.time) <= moment(old_time), row)).alias("old"), F.max(row).alias("new"))
             .select(*self.keys, F.inline(F.array(*compared)))

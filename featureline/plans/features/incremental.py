@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.operators.measures import finish, merged_sums, partial_sums
+from featureline.operators.reshape import without_nulls
 from featureline.plans.catalog import job
 from featureline.plans.credit import APPLICANT, BUREAU_FEATURES
 from featureline.plans.features.offline import undated_credits
@@ -29,7 +30,7 @@ class BureauSums(KeyedTable):
 
     def sums_of(self, credits: DataFrame) -> DataFrame:
         """What some credit reports add to the table. Reports without an applicant are left out."""
-        keyed = credits.dropna(subset=[APPLICANT])
+        keyed = without_nulls(credits, APPLICANT)
         return keyed.groupBy(APPLICANT).agg(*partial_sums(BUREAU_FEATURES), F.max(self._marker).alias(self._last))
 
     def merged_deliveries(self) -> list[int]:

@@ -11,8 +11,8 @@ from featureline.functions.time import epoch_micros, micros, month_start
 from featureline.operators import asof
 from featureline.operators.asof import History, fold_as_of
 from featureline.operators.joins import salted_join
-from featureline.operators.reshape import assemble_features, fill_missing
-from featureline.operators.retrieval import AggregatedFeatures, DatedFeatures, features_as_of, look_up, side_by_side
+from featureline.operators.reshape import assemble_features, fill_missing, without_nulls
+from featureline.operators.retrieval import AggregatedFeatures, DatedFeatures, features_as_of, look_up
 from featureline.plans.catalog import job
 from featureline.plans.credit import (
     APPLICANT,
@@ -90,12 +90,12 @@ def label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is de-duplicated: an applicant with m feature rows and k label rows gives m times k rows.
     """
     labels = load(spark, data_dir, "application_train", APPLICANT, LABEL)
-    joined = salted_join(application_features(spark, data_dir).drop(EVENT_TIME), labels, [APPLICANT])
+    joined = salted_join(application_features(spark, data_dir).drop(EVENT_TIME), [labels], [APPLICANT])
     return fill_missing(joined, [*APPLICATION_FEATURES, LABEL])
 
 
-def current_features(spark: SparkSession, data_dir: str, online_dir: str | None = None) -> DataFrame:
-    """One row per known applicant: the newest application update and the whole credit history.
+def current_features(spark: SparkSession, data_dir: str, online_dir: str | None = None) -> dict[str, DataFrame]:
+    """Per view, one row per known applicant: the newest application update, and the whole credit history.
 
     They are read from the online tables in `online_dir`, or else computed from their sources.
     """
@@ -105,8 +105,7 @@ def current_features(spark: SparkSession, data_dir: str, online_dir: str | None
     else:
         application = UPDATES_VIEW.latest(load(spark, data_dir, "application_updates"))
         bureau = bureau_features(spark, data_dir)
-    views = {"application": application.drop(EVENT_TIME), "bureau": bureau.select(APPLICANT, *BUREAU_FEATURES)}
-    return side_by_side(views, [APPLICANT])
+    return {"application": application.drop(EVENT_TIME), "bureau": bureau.select(APPLICANT, *BUREAU_FEATURES)}
 
 
 @job
@@ -123,7 +122,7 @@ def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     Serving knows an update only once it is both in force and loaded. So the updates enter the timeline
     twice, at their event time and at the later of their two times.
     """
-    updates = load(spark, data_dir, "application_updates").dropna(subset=[EVENT_TIME])
+    updates = without_nulls(load(spark, data_dir, "application_updates"), EVENT_TIME)
     update = F.struct(*UPDATES_VIEW.precedence)
     histories = [
         History(updates, F.col(EVENT_TIME), maxima={"offline": update}),
@@ -156,7 +155,7 @@ def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         History(load(spark, data_dir, table, APPLICANT, time), F.col(time), maxima={view: F.col(time)})
         for view, (table, time) in sources.items()
     ]
-    decisions = load(spark, data_dir, "loan_decisions", APPLICANT, EVENT_TIME).dropna(subset=[EVENT_TIME])
+    decisions = without_nulls(load(spark, data_dir, "loan_decisions", APPLICANT, EVENT_TIME), EVENT_TIME)
     age = (epoch_micros(F.col(EVENT_TIME)) - epoch_micros(F.col("feature_ts"))) / micros(timedelta(days=1))
     return (
         fold_as_of(decisions, [APPLICANT], EVENT_TIME, histories)

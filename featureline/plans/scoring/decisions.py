@@ -11,7 +11,7 @@ from featureline.functions.time import month_start
 from featureline.ml.registry import ModelRegistry
 from featureline.ml.scoring import logit_by_version, logits_of, per_version
 from featureline.operators.evaluation import bounded_auc, classifier_quality
-from featureline.operators.reshape import union_by_name
+from featureline.operators.reshape import union_by_name, without_nulls
 from featureline.plans.catalog import job
 from featureline.plans.credit import EVENT_TIME, LABEL, PRODUCTION
 from featureline.plans.retrieval.decisions import decision_inputs, labelled_decision_inputs
@@ -41,8 +41,8 @@ def decision_backtest(spark: SparkSession, data_dir: str, registry_dir: str | No
 def monthly_model_quality(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Follow the quality of the model in production by month and sales channel, as outcomes become known."""
     inputs = decision_inputs(spark, data_dir, "channel", LABEL)
-    scored = _as_scored_then(inputs, ModelRegistry(spark, registry_dir or data_dir)).dropna(subset=["model_version"])
-    dated = scored.withColumn("month_start", month_start(F.col(EVENT_TIME)))
+    scored = _as_scored_then(inputs, ModelRegistry(spark, registry_dir or data_dir))
+    dated = without_nulls(scored, "model_version").withColumn("month_start", month_start(F.col(EVENT_TIME)))
     quality = classifier_quality(dated, ["month_start", "channel"], "logit", LABEL)
     return quality.withColumnsRenamed({"rows": "decisions", "positives": "defaults"})
 

@@ -7,7 +7,6 @@ has stored so far; run again on the same folders, it takes up only what is new.
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featureline.ml.registry import ModelRegistry
 from featureline.plans.catalog import job
@@ -91,7 +90,7 @@ def stream_decision_scoring(
     """Score a stream of loan decisions on their applicants' current features, as they were at start-up."""
     out_dir = out_dir or scratch_folder(spark, "decisions")
     promoted = ModelRegistry(spark, registry_dir or data_dir).load_alias(PRODUCTION)
-    current = materialize(current_features(spark, data_dir, online_dir).select(APPLICANT, *FEATURES))
+    current = {view: materialize(rows) for view, rows in current_features(spark, data_dir, online_dir).items()}
     lookups = stream(spark, data_dir, "loan_decisions", files_per_batch).select("decision_id", APPLICANT)
     scores = BatchFolders(spark, child(out_dir, "scores"), _SCORE_TYPES)
     checkpoint = child(out_dir, "checkpoint")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.operators.audit import profile_features
-from featureline.operators.reshape import assemble_features, union_by_name
+from featureline.operators.reshape import assemble_features, union_by_name, without_nulls
 from featureline.operators.retrieval import DatedFeatures, features_at
 from featureline.operators.scaling import fit_scaler, scaler_statistics
 from featureline.operators.split import stratified_split
@@ -36,7 +36,7 @@ from featureline.scratch import materialize
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant of the train export once, with target 1 if any of the applicant's rows says so, else 0."""
-    rows = load(spark, data_dir, "application_train", APPLICANT, LABEL).dropna(subset=[APPLICANT])
+    rows = without_nulls(load(spark, data_dir, "application_train", APPLICANT, LABEL), APPLICANT)
     return rows.groupBy(APPLICANT).agg(F.max(F.col(LABEL).eqNullSafe(1)).cast("int").alias(LABEL))
 
 
@@ -46,7 +46,7 @@ def applicants(spark: SparkSession, data_dir: str, *exports: str) -> DataFrame:
         load(spark, data_dir, export, APPLICANT).withColumn("in_fit", F.lit(export == "application_train"))
         for export in exports or APPLICATION_EXPORTS
     ]
-    return union_by_name(*keys).dropna().groupBy(APPLICANT).agg(F.max("in_fit").alias("in_fit"))
+    return without_nulls(union_by_name(*keys), APPLICANT).groupBy(APPLICANT).agg(F.max("in_fit").alias("in_fit"))
 
 
 def with_features(

@@ -41,7 +41,9 @@ def open_table(spark: SparkSession, folder: str, name: str, types: Mapping[str,
     """All columns of a table. `types` only serves to type a CSV export, which is used if there is no Parquet."""
     files = Folder(spark, folder)
     if files.exists(f"{name}.parquet"):
-        return spark.read.parquet(child(folder, f"{name}.parquet"))
+        # Read as plain Parquet, a Delta table would also yield the rows of its earlier versions.
+        is_delta = files.exists(f"{name}.parquet/_delta_log")
+        return spark.read.format("delta" if is_delta else "parquet").load(child(folder, f"{name}.parquet"))
     if files.exists(f"{name}.csv"):
         line_breaks = spark.conf.get(CSV_LINE_BREAKS_SETTING, "true").lower() == "true"
         return read_csv(spark, child(folder, f"{name}.csv"), types, line_breaks=line_breaks)

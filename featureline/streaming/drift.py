@@ -34,15 +34,15 @@ class DriftMonitor:
         dated = log_rows.withColumn("hour_start", hour_start(F.col("logged_at")))
         values = finite_feature_values(dated, sorted(self.model.features), ["hour_start"])
         means = values.groupBy(*_KEYS).agg(F.count("*").alias("observed"), F.avg("value").alias("mean_value"))
-        hours = self._judged(means)
+        hours = self._with_alerts(means)
         self._hours.prepare(hours.schema)
         return start_batches(hours, self._hours.revise, self._checkpoint, interval, "update")
 
     def results(self) -> DataFrame:
-        """All hours, judged by this monitor's model and limits even if they were stored under others."""
-        return self._judged(self._hours.latest())
+        """All hours, measured against this monitor's model and limits even if they were stored under others."""
+        return self._with_alerts(self._hours.latest())
 
-    def _judged(self, hours: DataFrame) -> DataFrame:
+    def _with_alerts(self, hours: DataFrame) -> DataFrame:
         position = F.array_position(F.lit(list(self.model.features)), F.col("feature")).cast("int") - 1
         mean, scale = (F.get(F.lit(values.tolist()), position) for values in (self.model.mean, self.model.scale))
         shift = (F.col("mean_value") - mean) / scale

@@ -101,18 +101,20 @@ class ScoringService:
         )
 
 
-def score_keys(lookups: DataFrame, keys: Sequence[str], current: DataFrame, stored: StoredModel) -> DataFrame:
+def score_keys(
+    lookups: DataFrame, keys: Sequence[str], views: Mapping[str, DataFrame], stored: StoredModel
+) -> DataFrame:
     """Score each lookup on its key's current features, and count in `filled_features` the gaps taken as 0."""
     features = stored.model.features
     gaps = sum((is_missing(F.col(name)).cast("int") for name in features), F.lit(0))
-    found = look_up(lookups, keys, current).withColumn("filled_features", gaps)
+    found = look_up(lookups, keys, reachable_rows(views, lookups, keys)).withColumn("filled_features", gaps)
     return score_table(fill_missing(found, features), stored.model, stored.version)
 
 
 def start_key_scoring(
     lookups: DataFrame,
     keys: Sequence[str],
-    current: DataFrame,
+    views: Mapping[str, DataFrame],
     stored: StoredModel,
     scores: BatchFolders,
     checkpoint: str,
@@ -121,6 +123,6 @@ def start_key_scoring(
     """Append `score_keys` of a stream to `scores`. Each micro-batch salts its own oversized keys."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scores.append_once(score_keys(batch, keys, reachable_rows(current, batch, keys), stored), batch_id)
+        scores.append_once(score_keys(batch, keys, views, stored), batch_id)
 
     return start_batches(lookups, handle, checkpoint, interval)

@@ -1,4 +1,4 @@
-"""Requests and log messages are judged as a strict JSON parser would judge them.
+"""Requests and log messages are checked as with a strict JSON parser.
 
 All bodies here are made up for the test, and many are corrupted on purpose.
 """
@@ -58,7 +58,7 @@ def parsed(body):
         return None
 
 
-def judge_request(route, body):
+def plain_request(route, body):
     def number(value):
         if isinstance(value, str) and re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *", value):
             value = float(value)
@@ -75,16 +75,16 @@ def judge_request(route, body):
     return "bad_field" if any(None in values for values in records) else None, records
 
 
-def test_requests_are_judged_like_the_plain_version(spark):
+def test_requests_are_checked_like_the_plain_version(spark):
     bodies = variations([record(AMT_CREDIT="?"), [record(), record(bureau_credit_count="?")], record(extra="?")])
     requests = [(route, body) for route in ("/predict", "/predict/batch") for body in bodies]
     requests += [("/Predict", json.dumps(record())), (None, None)]
     df = frame(spark, "id int, route string, body string", [(i, *request) for i, request in enumerate(requests)])
     for number, reason, records in as_rows(check_requests(df, JSON_NAMES).select("id", "reason", "records")):
-        assert (reason, records) == judge_request(*requests[number]), requests[number]
+        assert (reason, records) == plain_request(*requests[number]), requests[number]
 
 
-def judge_message(body):
+def plain_message(body):
     def time_of(text):
         try:
             return ISO_TIME.fullmatch(text) and datetime.fromisoformat(text)
@@ -107,14 +107,14 @@ def judge_message(body):
     return None, rows
 
 
-def test_messages_are_judged_like_the_plain_version(spark):
+def test_messages_are_checked_like_the_plain_version(spark):
     templates = [[entry(), entry(**{name: "?"})] for name in (*entry(), "request_id")]
     bodies = variations([*templates, [entry(inputs=record(DAYS_BIRTH="?"))]])
     checked = check_messages(frame(spark, "id int, body string", enumerate(bodies)))
     for number, reason in as_rows(checked.select("id", "reason")):
-        assert reason == judge_message(bodies[number])[0], bodies[number]
+        assert reason == plain_message(bodies[number])[0], bodies[number]
     rows = log_rows(checked, JSON_NAMES).select("id", "pos", "logged_at", "model_name", "prediction_prob", *FEATURES)
-    assert_same_rows(rows, [(i, *row) for i, body in enumerate(bodies) for row in judge_message(body)[1]], tolerance=0)
+    assert_same_rows(rows, [(i, *row) for i, body in enumerate(bodies) for row in plain_message(body)[1]], tolerance=0)
 
 
 def test_input_fields_beyond_the_features_are_kept_as_json(spark):

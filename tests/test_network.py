@@ -17,6 +17,7 @@ from featureline.ml.scoring import logit_of, record_logits, score_table
 from featureline.ml.training import Settings, Trainee, trainer_for
 from featureline.operators.reshape import assemble_features
 from featureline.operators.scaling import fit_scaler
+from featureline.scratch import materialize
 from featureline.sources.files import Folder
 from tests.plain_network import plain_adam, plain_logits, plain_loss
 from tests.support import assert_same_rows, frame
@@ -108,6 +109,14 @@ def test_training_equals_plain_adam_however_rows_are_spread(spark, monkeypatch,
     assert (outcome.train_rows, outcome.final.rows, outcome.final.auc) == (900, 0, None)
 
 
+def test_training_survives_the_loss_of_all_cached_rows(spark, model):
+    with trainer_for(materialize(as_frame(spark, *sample(300))), NAMES, "y") as trainer:
+        (before,) = trainer.measure([Trainee(model, 0.01)])
+        spark.catalog.clearCache()
+        (after,) = trainer.measure([Trainee(model, 0.01)])
+    assert after.gradient == pytest.approx(before.gradient)
+
+
 def test_candidates_do_not_influence_each_other(spark):
     train, validation = as_frame(spark, *sample(300)), as_frame(spark, *sample(100, seed=1))
     together = compare_settings(train, validation, "y", [Settings((3, 2), 0.1, 4), SMALL])[1]

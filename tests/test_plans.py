@@ -29,6 +29,7 @@ def plan_of(spark, small_dir, capsys):
         ("decision_backtest", 1),
         ("snapshot_changes", 1),
         ("build_training_set", 3),
+        ("online_lookup", 3),
         ("counter_increase", 2),
         ("log_envelopes", 0),
         ("log_replay", 0),

@@ -70,9 +70,9 @@ def test_salted_join_equals_a_plain_one(spark, slicing, how):
     copies, unkeyed, ordinary = [(1, 0)] * 200, [(None, i) for i in range(200)], [(i, i) for i in range(99)]
     left = frame(spark, "key int, a int", copies + unkeyed + ordinary)
     right = frame(spark, "key int, b int", [(1, 1), (1, 1), (1, 2), (None, 3), (5, 4), (500, 5)])
-    assert_same_rows(salted_join(left, right, ["key"], how), left.join(right, "key", how))
+    assert_same_rows(salted_join(left, [right], ["key"], how), left.join(right, "key", how))
 
 
 def test_salted_join_matches_keys_of_different_widths(spark, slicing):
     left, right = frame(spark, "key bigint", [[1]] * 200), frame(spark, "key int, b int", [(1, 7)])
-    assert_same_rows(salted_join(left, right, ["key"]), [(1, 7)] * 200)
+    assert_same_rows(salted_join(left, [right], ["key"]), [(1, 7)] * 200)
