@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
+from featureline.errors import NotFoundError, SchemaError, WriteConflictError
 from featureline.plans.catalog import Job, all_jobs
 from featureline.session import build_session
 
@@ -86,7 +87,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("featureline").setLevel(logging.INFO)
 
-    result = function(build_session(f"featureline {function.__name__}"), **arguments)
+    try:
+        result = function(build_session(f"featureline {function.__name__}"), **arguments)
+    except (NotFoundError, SchemaError, WriteConflictError) as refusal:
+        raise SystemExit(f"{function.__name__}: {refusal}") from refusal
     if output:
         result.write.parquet(output)
     else:

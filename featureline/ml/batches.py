@@ -1,7 +1,7 @@
 """Conversions between Arrow columns and NumPy matrices, used inside tasks."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,3 +25,13 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     """A column that holds each row of the matrix as an array, with null for NaN."""
     offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, as_doubles(matrix.ravel()))
+
+
+def packed(values: np.ndarray) -> pa.RecordBatch:
+    """One row that holds the raw doubles of an array, row by row."""
+    return pa.record_batch({"doubles": [values.tobytes()]})
+
+
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The flat arrays in rows made by `packed`, without copying them."""
+    return (np.frombuffer(value.as_buffer()) for batch in batches for value in batch.column(0))

@@ -1,4 +1,8 @@
-"""Repeated passes over a data set, each of which adds up one vector per batch of rows."""
+"""Repeated passes over a data set, each of which adds up one vector per block of rows.
+
+Turning rows into Arrow columns costs as much as working out their gradient. So they are packed once
+into blocks of raw doubles, which every pass then hands to NumPy as they are.
+"""
 
 import math
 from collections.abc import Callable, Iterator, Sequence
@@ -9,48 +13,41 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from featureline.ml.batches import as_matrix
+from featureline.ml.batches import as_matrix, packed, unpacked
 from featureline.scratch import cached
 
 # No task adds up more partial sums than this, and no more than this are collected.
 FAN_IN = 64
 # A task costs about as much to start as this many rows cost to work through a network.
 _MIN_TASK_ROWS = 8192
+_PACKED = "doubles binary"
 
 
 @dataclass(frozen=True)
 class RowPasses:
-    """Cached rows of doubles. Create it with `row_passes`."""
+    """Cached blocks of rows that are `width` doubles wide. Create it with `row_passes`."""
 
-    rows: DataFrame
+    blocks: DataFrame
+    width: int
     partitions: int
 
-    def total(self, of_batch: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """The sum of `of_batch` over all rows, which it is given as matrices of a few thousand at a time."""
-        empty = of_batch(np.empty((0, len(self.rows.columns))))
-
-        def of_rows(batch: pa.RecordBatch) -> np.ndarray:
-            return of_batch(as_matrix(batch.columns))
-
-        def of_sums(batch: pa.RecordBatch) -> np.ndarray:
-            return sum(np.frombuffer(part) for part in batch.column(0).to_pylist())
-
-        sums, count = _sum_per_partition(self.rows, of_rows), self.partitions
+    def total(self, of_rows: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The sum of the vector `of_rows` over all rows, which it is given as matrices of a few thousand."""
+        width = self.width
+        sums, count = _sum_per_partition(self.blocks, lambda block: of_rows(block.reshape(-1, width))), self.partitions
         while count > FAN_IN:
             count = math.ceil(count / FAN_IN)
-            sums = _sum_per_partition(sums.repartition(count), of_sums)
-        return sum((np.frombuffer(row.total).reshape(empty.shape) for row in sums.collect()), empty)
+            sums = _sum_per_partition(sums.repartition(count), lambda partial: partial)
+        return sum((np.frombuffer(row.doubles) for row in sums.collect()), of_rows(np.empty((0, width))))
 
 
-def _sum_per_partition(df: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+def _sum_per_partition(df: DataFrame, of_doubles: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            total = of_batch(batch) if total is None else total + of_batch(batch)
-        if total is not None:
-            yield pa.record_batch({"total": [total.tobytes()]})
+        terms = map(of_doubles, unpacked(batches))
+        if (first := next(terms, None)) is not None:
+            yield packed(sum(terms, first))
 
-    return df.mapInArrow(add_up, "total binary")
+    return df.mapInArrow(add_up, _PACKED)
 
 
 @contextmanager
@@ -67,5 +64,6 @@ def row_passes(df: DataFrame, columns: Sequence[Column], work_per_row: float = 1
         useful = min(cores, math.ceil(rows.count() * work_per_row / _MIN_TASK_ROWS))
         if useful > partitions:
             rows, partitions = rows.repartition(useful), useful
-    with cached(rows):
-        yield RowPasses(rows, partitions)
+    blocks = rows.mapInArrow(lambda batches: (packed(as_matrix(batch.columns)) for batch in batches), _PACKED)
+    with cached(blocks):
+        yield RowPasses(blocks, len(columns), partitions)

@@ -22,7 +22,7 @@ def logit_of(model: Model) -> Column:
     def logit(*columns: pa.Array) -> pa.Array:
         return as_doubles(model.logits(as_matrix(columns), model.features))
 
-    return logit(*model.features)
+    return logit(*_inputs(model.features))
 
 
 def logits_of(models: Sequence[Model]) -> Column:
@@ -34,7 +34,7 @@ def logits_of(models: Sequence[Model]) -> Column:
         rows = as_matrix(columns)
         return as_lists(np.column_stack([model.logits(rows, features) for model in models]))
 
-    return logits(*features)
+    return logits(*_inputs(features))
 
 
 def per_version(scored: DataFrame, versions: Sequence[int]) -> DataFrame:
@@ -58,7 +58,7 @@ def logit_by_version(models: Mapping[int, Model], version: Column) -> Column:
                 result[chosen] = model.logits(rows[chosen], features)
         return as_doubles(result)
 
-    return logit(version, *features)
+    return logit(version, *_inputs(features))
 
 
 def record_logits(model: Model, records: Column, features: Sequence[str]) -> Column:
@@ -122,9 +122,13 @@ def neutralization_effects(df: DataFrame, model: Model, label: str) -> DataFrame
         )
 
     effects = F.array(*[effect(name, F.col("logits")[i]) for i, name in enumerate(model.features)])
-    scored = df.select(label, variants(*model.features).alias("logits"))
+    scored = df.select(label, variants(*_inputs(model.features)).alias("logits"))
     return scored.agg(effects.alias("effects")).select(F.inline_outer("effects"))
 
 
+def _inputs(features: Sequence[str]) -> list[Column]:
+    return [F.expr(f"double(`{name}`)") for name in features]
+
+
 def _all_features(models: Sequence[Model]) -> list[str]:
     return sorted({name for model in models for name in model.features})

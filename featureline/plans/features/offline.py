@@ -44,10 +44,18 @@ def feature_table(spark: SparkSession, features_dir: str, view: str) -> Versione
     return VersionedTable(spark, child(features_dir, f"{view}_features"))
 
 
-def _publish(features: DataFrame, features_dir: str | None, view: str) -> DataFrame:
+def published_as_of(table: VersionedTable) -> datetime:
+    """The time with which the rows of a feature table are stamped."""
+    notes = table.snapshot().notes
+    if "as_of" not in notes:
+        raise NotFoundError(f"no feature table has been published at {table.path}")
+    return datetime.fromisoformat(notes["as_of"])
+
+
+def _publish(features: DataFrame, features_dir: str | None, view: str, as_of: datetime) -> DataFrame:
     spark = features.sparkSession
     table = feature_table(spark, features_dir or scratch_folder(spark, "features"), view)
-    return table.read(table.replace(features))
+    return table.read(table.replace(features, {"as_of": as_of.isoformat()}))
 
 
 @job
@@ -58,7 +66,7 @@ def build_application_features(
 
     Repeated rows and null keys stay. If the write fails, the previous table remains current.
     """
-    return _publish(application_features(spark, data_dir, as_of), features_dir, "application")
+    return _publish(application_features(spark, data_dir, as_of), features_dir, "application", as_of)
 
 
 @job
@@ -69,7 +77,20 @@ def build_bureau_features(
 
     Every row counts, and null keys form one group. If the write fails, the previous table remains current.
     """
-    return _publish(bureau_features(spark, data_dir, as_of), features_dir, "bureau")
+    return _publish(bureau_features(spark, data_dir, as_of), features_dir, "bureau", as_of)
+
+
+@job
+def read_feature_table(spark: SparkSession, features_dir: str, view: str, *, version: int | None = None) -> DataFrame:
+    """Read the stored feature table of a view, as it is now or as it was in an earlier version."""
+    return feature_table(spark, features_dir, view).read(version)
+
+
+@job
+def restore_feature_table(spark: SparkSession, features_dir: str, view: str, *, version: int) -> DataFrame:
+    """Undo a bad run by publishing an earlier version of a view's feature table again, and return it."""
+    table = feature_table(spark, features_dir, view)
+    return table.read(table.restore(version))
 
 
 @job

@@ -39,8 +39,9 @@ def feature_store_refresh(
 ) -> DataFrame:
     """Publish both feature tables, load them into the online tables, and return those side by side.
 
-    Rows stamped up to `end` are loaded, by default up to a day after `as_of`. Each stage is all or
-    nothing and can be repeated, so after a failure the job is simply run again.
+    Rows stamped from the previous run's end up to `end` are loaded, by default up to a day after `as_of`;
+    so a new export needs a later `as_of`. Each stage is all or nothing and can be repeated, so after a
+    failure the job is simply run again.
     """
     online_dir = online_dir or scratch_folder(spark, "online")
     published = [

@@ -17,5 +17,7 @@ WITH variants AS (
     WHERE s.feature <> 'none' AND b.feature = 'none'
     GROUP BY ALL
 )
-SELECT *, (row_number() OVER (ORDER BY log_loss DESC, feature))::INTEGER AS importance_rank
-FROM effects
+SELECT feature, mean_abs_change, log_loss, base_log_loss,
+       (row_number() OVER (ORDER BY log_loss DESC, feature))::INTEGER AS importance_rank
+FROM {{feature_names}} f
+LEFT JOIN effects USING (feature)

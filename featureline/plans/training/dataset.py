@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureline.errors import NotFoundError
 from featureline.operators.audit import profile_features
 from featureline.operators.reshape import assemble_features, union_by_name, without_nulls
 from featureline.operators.retrieval import DatedFeatures, features_at
@@ -29,6 +30,7 @@ from featureline.plans.features.offline import (
     application_features,
     bureau_features,
     feature_table,
+    published_as_of,
 )
 from featureline.plans.inputs import load
 from featureline.scratch import materialize
@@ -50,18 +52,28 @@ def applicants(spark: SparkSession, data_dir: str, *exports: str) -> DataFrame:
 
 
 def with_features(
-    entities: DataFrame, data_dir: str, features_dir: str | None = None, as_of: datetime = EXPORT_TIME
+    entities: DataFrame, data_dir: str, features_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
-    """Add the ten features as of a time, gaps and all, to one row per applicant."""
-    spark, sources = entities.sparkSession, {}
-    for view, compute in ((APPLICATION_VIEW, application_features), (BUREAU_VIEW, bureau_features)):
-        rows = feature_table(spark, features_dir, view.name).read() if features_dir else compute(spark, data_dir, as_of)
-        sources[view.name] = DatedFeatures(rows, view.time, list(view.fields))
-    return features_at(entities, [APPLICANT], as_of, sources, QUALIFIED_FEATURES)
+    """Add the ten features, gaps and all, to one row per applicant.
+
+    They are fetched as of a time, by default the one at which the feature tables hold. An earlier time is
+    refused: it would match nothing, and the zero fill would hide that.
+    """
+    spark, views = entities.sparkSession, (APPLICATION_VIEW, BUREAU_VIEW)
+    if features_dir:
+        stored = [feature_table(spark, features_dir, view.name) for view in views]
+        stamp, tables = max(map(published_as_of, stored)), [table.read() for table in stored]
+    else:
+        stamp = as_of or EXPORT_TIME
+        tables = [application_features(spark, data_dir, stamp), bureau_features(spark, data_dir, stamp)]
+    if as_of and as_of < stamp:
+        raise NotFoundError(f"the features in {features_dir} hold from {stamp}, not yet at {as_of}")
+    sources = {view.name: DatedFeatures(rows, view.time, list(view.fields)) for view, rows in zip(views, tables)}
+    return features_at(entities, [APPLICANT], as_of or stamp, sources, QUALIFIED_FEATURES)
 
 
 def with_inputs(
-    entities: DataFrame, data_dir: str, features_dir: str | None = None, as_of: datetime = EXPORT_TIME
+    entities: DataFrame, data_dir: str, features_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Add the model's inputs, the ten features as doubles with gaps as 0, to one row per applicant."""
     return assemble_features(with_features(entities, data_dir, features_dir, as_of), FEATURES)
@@ -78,7 +90,7 @@ def build_training_set(
     data_dir: str,
     features_dir: str | None = None,
     *,
-    as_of: datetime = EXPORT_TIME,
+    as_of: datetime | None = None,
     validation_share: float = 0.2,
     seed: int = 42,
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Training jobs that end in a new model version."""
+"""Jobs that publish or promote a model version."""
 
 import uuid
 from dataclasses import astuple, replace
@@ -14,7 +14,7 @@ from featureline.ml.scoring import score_table
 from featureline.ml.training import Settings, Trainee, trainer_for
 from featureline.operators.split import split_parts
 from featureline.plans.catalog import job
-from featureline.plans.credit import APPLICANT, EXPORT_TIME, FEATURES, LABEL, MODEL_NAME, PRODUCTION
+from featureline.plans.credit import APPLICANT, FEATURES, LABEL, MODEL_NAME, PRODUCTION
 from featureline.plans.features.online import feature_store_refresh
 from featureline.plans.training.dataset import applicants, build_training_set, labelled_inputs, with_inputs
 from featureline.scratch import materialize, scratch_folder
@@ -45,7 +45,7 @@ def train_and_promote(
     features_dir: str | None = None,
     registry_dir: str | None = None,
     *,
-    as_of: datetime = EXPORT_TIME,
+    as_of: datetime | None = None,
     epochs: int = Settings.epochs,
     learning_rate: float = Settings.learning_rate,
 ) -> DataFrame:
@@ -66,6 +66,17 @@ def train_and_promote(
     return scored.select(APPLICANT, LABEL, "split", "model_version", "probability", val_auc)
 
 
+@job
+def set_model_alias(spark: SparkSession, registry_dir: str, *, version: int, alias: str = PRODUCTION) -> DataFrame:
+    """Promote a stored model version or roll back to one, and return the alias moves, latest first.
+
+    Batch jobs use the version from their next run on, and streams from their next start.
+    """
+    registry = ModelRegistry(spark, registry_dir)
+    registry.set_alias(alias, version)
+    return registry.alias_history().orderBy(F.desc("change_id"))
+
+
 @job
 def continue_training(
     spark: SparkSession,

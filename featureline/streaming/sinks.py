@@ -53,13 +53,13 @@ def run_after(
     """Run a consumer of what `producer` writes, and wait for both.
 
     Without an `interval`, the consumer starts when the producer has worked off its input. With one, they
-    run side by side until both are stopped or either fails; the other is then left running.
+    run side by side, and the producer carries on if the consumer stops or fails.
     """
     if interval is None:
         producer.awaitTermination()
-    queries = [start_consumer(), producer]
-    while not all([query.awaitTermination(1) for query in queries]):
-        continue
+    consumer = start_consumer()
+    producer.awaitTermination()
+    consumer.awaitTermination()
 
 
 def append_once(table: VersionedTable, rows: DataFrame, batch_id: int, span: Sequence[int] | None = None) -> None:

@@ -1,10 +1,14 @@
 """The command line."""
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from featureline.cli import build_parser, main, utc_time
+from featureline.ml.registry import ModelRegistry
+from featureline.plans.catalog import all_jobs
+from featureline.plans.features.offline import read_feature_table
 from featureline.plans.sql import read_statements
 from tests.support import assert_matches_sql
 
@@ -36,3 +40,26 @@ def test_a_job_runs_and_stores_its_result(spark, small_dir, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "result"))
     assert_matches_sql(stored, read_statements()["build_bureau_features"], small_dir)
     assert (tmp_path / "bureau_features").is_dir()
+
+
+def test_a_refusal_ends_with_its_reason(spark, tmp_path):
+    with pytest.raises(SystemExit, match="neither bureau.parquet nor bureau.csv"):
+        main(["build_bureau_features", str(tmp_path)])
+
+
+def test_tables_and_models_can_be_rolled_back(spark, small_dir, empty_dir, tmp_path):
+    features = str(tmp_path / "features")
+    for export in (small_dir, empty_dir):
+        main(["build_bureau_features", export, "--features-dir", features])
+    main(["restore_feature_table", features, "bureau", "--version", "1"])
+    assert read_feature_table(spark, features, "bureau", version=2).isEmpty()
+    assert not read_feature_table(spark, features, "bureau").isEmpty()
+
+    registry = ModelRegistry(spark, small_dir).copy_to(str(tmp_path / "registry"))
+    main(["set_model_alias", registry.path, "--version", "2"])
+    assert registry.resolve("prod") == 2
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []

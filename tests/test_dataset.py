@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from featureline.errors import NotFoundError
 from featureline.operators.measures import (
     aggregate_at_times,
     aggregate_entities,
@@ -113,5 +114,7 @@ def test_training_set(spark, request, tables):
 
 
 def test_published_feature_tables_give_the_same_training_set(spark, odd_dir, tmp_path):
-    feature_store_refresh(spark, odd_dir, str(tmp_path))
+    feature_store_refresh(spark, odd_dir, str(tmp_path), as_of=at(1))
     assert_same_rows(build_training_set(spark, odd_dir, str(tmp_path)), build_training_set(spark, odd_dir))
+    with pytest.raises(NotFoundError, match="not yet"):
+        build_training_set(spark, odd_dir, str(tmp_path), as_of=at(0))
