@@ -74,6 +74,7 @@ def _add_command(commands: Any, name: str, function: Job) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="featureline", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, function in all_jobs().items():
@@ -82,6 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     arguments = vars(build_parser().parse_args(argv))
     function, output = arguments.pop("job"), arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")

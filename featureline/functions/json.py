@@ -7,6 +7,8 @@ Of a name given twice in one object, the last counts.
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from featureline.functions.numeric import finite_or_null
+
 _READER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
@@ -61,7 +63,7 @@ def as_finite_number_or_numeral(value: Column) -> Column:
     """A finite JSON number, or a string that spells one in decimal between optional spaces; else null."""
     numeral = F.regexp_substr(F.to_json(value), F.lit(_QUOTED_DECIMAL))
     spelled = F.btrim(numeral, F.lit('" ')).cast("double")
-    return F.coalesce(as_finite_number(value), F.when(F.abs(spelled) < float("inf"), spelled))
+    return F.coalesce(as_finite_number(value), finite_or_null(spelled))
 
 
 def as_json_text(value: Column) -> Column:

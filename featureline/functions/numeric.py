@@ -21,6 +21,11 @@ def is_missing(value: Column) -> Column:
     return value.isNull() | F.isnan(value)
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The nearest number from `low` to `high`; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def sigmoid(logit: Column) -> Column:
     """The probability of a logit. Extreme logits give exactly 0 or 1."""
     return 1.0 / (1.0 + F.exp(-logit))
@@ -33,4 +38,4 @@ def log_loss(logit: Column, label: Column) -> Column:
 
 def probability_band(probability: Column, bands: int) -> Column:
     """Which of `bands` equal parts of 0 to 1 holds the probability, from 0; 1 falls in the last."""
-    return F.least(F.floor(probability * bands), F.lit(bands - 1)).cast("int")
+    return F.floor(F.least(probability * bands, F.lit(bands - 1))).cast("int")

@@ -16,15 +16,10 @@ def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]).astype(float, copy=False)
 
 
-def as_doubles(values: np.ndarray) -> pa.Array:
-    """A column of doubles, with null for NaN."""
-    return pa.array(values, pa.float64(), mask=np.isnan(values))
-
-
 def as_lists(matrix: np.ndarray) -> pa.Array:
-    """A column that holds each row of the matrix as an array, with null for NaN."""
+    """A column that holds each row of the matrix as an array."""
     offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, as_doubles(matrix.ravel()))
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
 def packed(values: np.ndarray) -> pa.RecordBatch:

@@ -10,6 +10,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureline.functions.numeric import clamp
 from featureline.ml.logistic import fit_logistic
 from featureline.ml.network import Model
 from featureline.ml.registry import MODELS_PER_PASS, Run
@@ -22,6 +23,8 @@ from featureline.operators.split import VALIDATION, stratified_folds, stratified
 
 log = logging.getLogger(__name__)
 
+_MAX_SERVED_DEVIATIONS = 10.0
+
 
 @dataclass(frozen=True)
 class Validation:
@@ -50,6 +53,7 @@ class Outcome:
         return self.validations[-1]
 
     def as_run(self, experiment: str) -> Run:
+        """The record of this run for the registry."""
         metrics = {"val_auc": self.final.auc, "val_loss": self.final.loss}
         curves = {"train_loss": [e.loss for e in self.epochs], "val_auc": [v.auc for v in self.validations]}
         return Run(experiment, asdict(self.settings), metrics, curves)
@@ -140,12 +144,14 @@ def resemblance_weights(labelled: DataFrame, served: DataFrame, max_ratio: float
     estimate the ratio of the densities. The ratio is bounded so that a few rows cannot take over the loss.
     """
     features = feature_order(labelled)
+    scaler = fit_scaler(labelled, features)
+    # Callers can send any number, and one absurd value must not decide the fit.
+    tamed = scaler.clip(served, _MAX_SERVED_DEVIATIONS)
     pooled = union_by_name(
-        labelled.select(*features, F.lit(0).alias("_served")), served.select(*features, F.lit(1).alias("_served"))
+        labelled.select(*features, F.lit(0).alias("_served")), tamed.select(*features, F.lit(1).alias("_served"))
     )
-    scaler = fit_scaler(pooled, features)
     fit = fit_logistic(pooled, scaler, "_served", penalty=0.001)
     if fit is None:
         return F.lit(1.0)
     ratio = F.exp(logit_of(fit.model)) * ((1 - fit.positive_rate) / fit.positive_rate)
-    return F.least(F.greatest(ratio, F.lit(1 / max_ratio)), F.lit(max_ratio))
+    return clamp(ratio, 1 / max_ratio, max_ratio)

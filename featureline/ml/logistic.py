@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from featureline.ml.network import Model, Network, probabilities, summed_log_loss
 from featureline.ml.passes import RowPasses, row_passes
+from featureline.ml.training import behind_scaler
 from featureline.operators.scaling import Scaler
 
 _MAX_PASSES = 100
@@ -45,7 +46,7 @@ def fit_logistic(df: DataFrame, scaler: Scaler, label: str, penalty: float) -> L
     ridge = np.append(np.full(width, penalty), 0.0)
 
     def model_at(point: np.ndarray) -> Model:
-        return Model(list(scaler.features), np.array(scaler.mean), np.array(scaler.scale), Network((width, 1), point))
+        return behind_scaler(Network((width, 1), point), scaler)
 
     point, step, lowest = np.append(np.zeros(width), np.log(rate / (1 - rate))), 0.0, np.inf
     with row_passes(df, [*map(F.col, scaler.features), F.col(label)], work_per_row=0.1) as passes:

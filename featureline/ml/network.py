@@ -18,10 +18,12 @@ BLOCK_ROWS = 384
 
 
 def summed_log_loss(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
+    """The weighted binary cross-entropy of all rows, finite for any finite logit."""
     return float(weights @ (np.logaddexp(0.0, logits) - labels * logits))
 
 
 def probabilities(logits: np.ndarray) -> np.ndarray:
+    """The sigmoid, in a form that cannot overflow."""
     return np.exp(-np.logaddexp(0.0, -logits))
 
 
@@ -52,6 +54,7 @@ class Network:
             start = end + units
 
     def logits(self, inputs: np.ndarray) -> np.ndarray:
+        """One logit per row of standardized inputs."""
         *hidden, (output_weights, output_bias) = self.layers()
         padded = np.zeros((len(inputs) + -len(inputs) % BLOCK_ROWS, self.sizes[0]))
         padded[: len(inputs)] = inputs

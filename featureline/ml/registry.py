@@ -81,12 +81,15 @@ class ModelRegistry:
         self._folder = Folder(spark, path)
 
     def versions(self) -> DataFrame:
+        """One row per version, with its feature order, scaler and weights."""
         return self._read(_VERSIONS)
 
     def alias_history(self) -> DataFrame:
+        """One row per move of an alias."""
         return self._read(_ALIASES)
 
     def runs(self) -> DataFrame:
+        """One row per recorded run. A version names the run that made it by `run_id`."""
         return self._read(_RUNS)
 
     def version_numbers(self) -> list[int]:
@@ -100,9 +103,11 @@ class ModelRegistry:
         return move.model_version
 
     def load(self, version: int) -> StoredModel:
+        """A version by its number; one that does not exist is refused."""
         return self._load([version])[0]
 
     def load_alias(self, alias: str) -> StoredModel:
+        """The version that an alias names at this moment."""
         return self.load(self.resolve(alias))
 
     def load_in_groups(self, versions: Sequence[int] | None = None) -> Iterator[list[StoredModel]]:
@@ -159,6 +164,7 @@ class ModelRegistry:
         return not self.runs().where(F.col("run_id") == run_id).isEmpty()
 
     def record_runs(self, runs: Sequence[Run]) -> None:
+        """Add the runs to the record, all or none."""
         rows = [
             (run.run_id, run.experiment, _now(), {k: str(v) for k, v in run.settings.items()}, run.metrics, run.curves)
             for run in runs

@@ -1,6 +1,6 @@
 """Applying models to tables and streams. Only the features cross into Python, in Arrow batches.
 
-A row with a null, NaN or infinite feature gets a null logit.
+A row with a null, NaN or infinite feature gets the logit NaN, which no aggregate skips unnoticed.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureline.functions.numeric import log_loss, probability_band, sigmoid
-from featureline.ml.batches import as_doubles, as_lists, as_matrix
+from featureline.ml.batches import as_lists, as_matrix
 from featureline.ml.network import Model
+from featureline.operators.reshape import union_by_name
 
 
 def logit_of(model: Model) -> Column:
@@ -20,7 +21,7 @@ def logit_of(model: Model) -> Column:
 
     @F.arrow_udf("double")
     def logit(*columns: pa.Array) -> pa.Array:
-        return as_doubles(model.logits(as_matrix(columns), model.features))
+        return pa.array(model.logits(as_matrix(columns), model.features))
 
     return logit(*_inputs(model.features))
 
@@ -52,11 +53,11 @@ def logit_by_version(models: Mapping[int, Model], version: Column) -> Column:
     @F.arrow_udf("double")
     def logit(*columns: pa.Array) -> pa.Array:
         rows, versions = as_matrix(columns[1:]), columns[0].to_numpy(zero_copy_only=False)
-        result = np.full(len(rows), np.nan)
+        result = np.zeros(len(rows))
         for number, model in models.items():
             if (chosen := versions == number).any():
                 result[chosen] = model.logits(rows[chosen], features)
-        return as_doubles(result)
+        return pa.array(result, mask=~np.isin(versions, list(models)))
 
     return logit(version, *_inputs(features))
 
@@ -73,7 +74,7 @@ def record_logits(model: Model, records: Column, features: Sequence[str]) -> Col
         rows = lists.flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(features))
         ends = np.cumsum(lists.value_lengths().fill_null(0))
         offsets = pa.array(np.append(0, ends), pa.int32())
-        return pa.ListArray.from_arrays(offsets, as_doubles(model.logits(rows, features)), mask=lists.is_null())
+        return pa.ListArray.from_arrays(offsets, pa.array(model.logits(rows, features)), mask=lists.is_null())
 
     return logits(records)
 
@@ -84,6 +85,18 @@ def score_table(df: DataFrame, model: Model, version: int) -> DataFrame:
     return scored.withColumn("probability", sigmoid(F.col("logit")))
 
 
+def score_by_version(df: DataFrame, groups: Sequence[Mapping[int, Model]]) -> DataFrame:
+    """Add the `logit` of the model that each row's `model_version` names; null if that is null.
+
+    The models come in groups, and a task is sent only the group that its rows need.
+    """
+    version = F.col("model_version")
+    first, *others = groups or [{}]
+    rest = df.where(version.isNull() | version.isin(list(first))) if others else df
+    parts = [(rest, first), *((df.where(version.isin(list(models))), models) for models in others)]
+    return union_by_name(*[rows.withColumn("logit", logit_by_version(models, version)) for rows, models in parts])
+
+
 def band_migration(df: DataFrame, old: Model, new: Model, bands: int = 10) -> DataFrame:
     """Per `old_band` and `new_band` of probability: the `rows`, and their mean and greatest absolute change."""
     scored = df.select(logits_of([old, new]).alias("logits"))

@@ -37,6 +37,16 @@ class Settings:
     seed: int = 42
 
 
+def behind_scaler(network: Network, scaler: Scaler) -> Model:
+    """The model that feeds a network with standardized features. A scaler of unusable data is refused."""
+    if not scaler.row_count:
+        raise ValueError("there are no rows to train on")
+    mean, scale = np.array([scaler.mean, scaler.scale], dtype=float)
+    if unusable := [name for name, total in zip(scaler.features, mean + scale) if not math.isfinite(total)]:
+        raise ValueError(f"the features to train on must be finite: {', '.join(unusable)}")
+    return Model(list(scaler.features), mean, scale, network)
+
+
 @dataclass(frozen=True, eq=False)
 class Trainee:
     """A model in training with its optimizer state. Rows of the part `held_out` never reach its gradient."""
@@ -50,13 +60,9 @@ class Trainee:
 
     @classmethod
     def fresh(cls, scaler: Scaler, settings: Settings, held_out: int | None = None) -> "Trainee":
-        if not scaler.row_count:
-            raise ValueError("there are no rows to train on")
+        """A randomly initialized network behind a fitted scaler."""
         network = Network.random(len(scaler.features), settings.hidden, settings.seed)
-        model = Model(list(scaler.features), np.array(scaler.mean), np.array(scaler.scale), network)
-        if not np.isfinite([model.mean, model.scale]).all():
-            raise ValueError("the features to train on must be finite")
-        return cls(model, settings.learning_rate, held_out)
+        return cls(behind_scaler(network, scaler), settings.learning_rate, held_out)
 
     def starting_at(self, base_rate: float) -> "Trainee":
         """With the output bias at the log-odds of a rate, so that no epochs are spent on learning the rate."""
@@ -64,6 +70,7 @@ class Trainee:
         return replace(self, model=self._model_with(parameters))
 
     def stepped(self, gradient: np.ndarray) -> "Trainee":
+        """The trainee after one Adam step with bias correction."""
         epoch = self.epoch + 1
         first = BETA_1 * self.first_moment + (1 - BETA_1) * gradient
         second = BETA_2 * self.second_moment + (1 - BETA_2) * gradient**2

@@ -36,29 +36,35 @@ def _bin_counts(bins: int) -> Column:
     return F.expr(f"array({', '.join(f'count_if(_bin = {number})' for number in range(bins))})")
 
 
-def quantile_drift(baseline: DataFrame, observed: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
-    """Per group and feature: the `observed` count and the `psi` over bins cut at the baseline's exact quantiles.
+def _quantile_bins(baseline: DataFrame, bins: int) -> DataFrame:
+    """Per feature: the distinct `_cuts` at its exact quantiles, and the `_expected` rows of each bin.
 
-    Equal quantiles make one cut point, and a value equal to a cut point falls in the bin below it.
+    Equal quantiles leave unused bins at the end. They are empty on both sides and add nothing to the index.
     """
-    # A value holds rank ceil(k * n / bins) exactly if its rows carry the running count past k / bins.
-    passed = f"least({bins} * {{}} DIV total_rows, {bins - 1})"
-    is_cut = f"{passed.format('running_rows')} > {passed.format('(running_rows - rows)')}"
-    cut_points = F.sort_array(F.collect_list(F.struct("value", "running_rows")))
+
+    def quantiles_within(rows: Column) -> Column:
+        return F.least(F.call_function("div", bins * rows, F.col("total_rows")), F.lit(bins - 1))
 
     def rows_through(number: Column) -> Column:
-        reached = F.coalesce(F.get("_points.running_rows", number), "total_rows")
-        return F.when(number < 0, 0).otherwise(reached)
+        return F.when(number < 0, 0).otherwise(F.coalesce(F.get("points.running_rows", number), "total_rows"))
 
-    # Unused bins at the end are empty on both sides, and add nothing to the index.
+    so_far = F.col("running_rows")
     expected = F.transform(F.lit(list(range(bins))), lambda number: rows_through(number) - rows_through(number - 1))
-    per_feature = materialize(
+    return (
         value_distribution(baseline, ["feature"], "value")
-        .where(is_cut)
+        .where(quantiles_within(so_far) > quantiles_within(so_far - F.col("rows")))
         .groupBy("feature", "total_rows")
-        .agg(cut_points.alias("_points"))
-        .select("feature", F.col("_points.value").alias("_cuts"), expected.alias("_expected"))
+        .agg(F.sort_array(F.collect_list(F.struct("value", "running_rows"))).alias("points"))
+        .select("feature", F.col("points.value").alias("_cuts"), expected.alias("_expected"))
     )
+
+
+def quantile_drift(baseline: DataFrame, observed: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
+    """Per group and feature: the `observed` count and the `psi` over bins cut at the baseline's exact quantiles.
+
+    Equal quantiles make one cut point, and a value equal to a cut point falls in the bin below it.
+    """
+    per_feature = materialize(_quantile_bins(baseline, bins))
     cuts_below = " + ".join(f"IF(get(_cuts, {i}) < value, 1, 0)" for i in range(bins - 1))
     # What is broadcast is one row of at most `bins` numbers for each feature.
     return (

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureline.functions.numeric import log_loss, sigmoid
+from featureline.functions.numeric import log_loss, probability_band, sigmoid
 from featureline.operators.running import running_sums, with_rank
 from featureline.operators.search import with_count_below
 
@@ -83,6 +83,7 @@ def bounded_auc(scored: DataFrame, keys: Sequence[str], logit: str, label: str,
 def gains_table(scored: DataFrame, logit: str, label: str, tiebreak: str, groups: int = 10) -> DataFrame:
     """Cut the rows, by falling logit, into groups of equal size and compare predicted with observed positives."""
     ranked = with_rank(scored.select(logit, label, tiebreak), [-F.col(logit), F.col(tiebreak)])
+    # These windows see only the few rows of the finished table.
     in_order = Window.orderBy("group")
     everyone = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
@@ -102,10 +103,11 @@ def gains_table(scored: DataFrame, logit: str, label: str, tiebreak: str, groups
 def cutoff_table(scored: DataFrame, probability: str, label: str, steps: int = 100) -> DataFrame:
     """The confusion counts and rates when rows of at least `cutoff / steps` are flagged, for every cutoff.
 
-    Rows are counted once, under the highest cutoff that flags them, and the counts are accumulated.
+    Rows are counted once, under the highest cutoff that flags them, and only those `steps` counts are
+    then accumulated.
     """
     score = F.col(probability)
-    guess = F.floor(score * steps)
+    guess = probability_band(score, steps)
     # The product can be off by one rounding, so the comparison that defines a cutoff has the last word.
     highest = F.when(score >= (guess + 1) / steps, guess + 1).when(score >= guess / steps, guess).otherwise(guess - 1)
     flagged = scored.select(F.least(highest, F.lit(steps - 1)).alias("cutoff"), label)

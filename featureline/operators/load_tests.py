@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureline.functions.time import MICROS_PER_SECOND, epoch_micros
@@ -62,7 +62,7 @@ def rank_configurations(measured: DataFrame, default: Mapping[str, int], load: s
     ranked = with_rank(peaks, [-F.col("throughput"), *map(F.col, default)])
     base = ranked.where(F.array(*default) == F.lit(list(default.values()))).first()
 
-    def change(figure: str):
+    def change(figure: str) -> Column:
         return F.try_divide(figure, F.lit(base and base[figure]).cast("double")) - 1
 
     return ranked.select(

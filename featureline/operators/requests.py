@@ -64,13 +64,10 @@ def field_problems(checked: DataFrame, fields: Mapping[str, str], keep: Sequence
     The problem is 'missing', 'null' or 'invalid'. Records are counted inside their request's row, so that
     counting the requests afterwards needs no distinct aggregate.
     """
-    sent = F.col("_sent")
-    counts = {
-        "missing": F.size(F.filter(sent, F.isnull)),
-        "null": F.size(F.filter(sent, lambda value: F.is_variant_null(value))),
-        "bad": F.size(F.filter("records", lambda record: F.get(record, "_index").isNull())),
-    }
-    counts["invalid"] = counts.pop("bad") - counts["missing"] - counts["null"]
+    missing = F.size(F.filter("_sent", F.isnull))
+    null = F.size(F.filter("_sent", F.is_variant_null))
+    bad = F.size(F.filter("records", lambda record: F.get(record, "_index").isNull()))
+    counts = {"missing": missing, "null": null, "invalid": bad - missing - null}
     features = F.map_from_arrays(F.lit(list(fields)), F.lit(list(fields.values())))
     return (
         checked.where(F.col("reason") == "bad_field")

@@ -30,15 +30,18 @@ class DatedFeatures:
         return replace(self, features=wanted, tiebreak=self.tiebreak or self.features)
 
     def history(self, view: str) -> History:
+        """What the view contributes to a timeline."""
         newest = newest_row(self.time, self.tiebreak, self.features)
         return History(self.rows, F.col(self.time), maxima={f"_{view}": newest})
 
     def values(self, view: str, at: Column) -> dict[str, Column]:
+        """The features, from the columns that its history has added to a spine row of time `at`."""
         row = F.col(f"_{view}")
         fresh = is_fresh(row[self.time], at, self.ttl)
         return {name: F.when(fresh, row[name]) for name in self.features}
 
     def snapshot(self, keys: Sequence[str], at: datetime) -> DataFrame:
+        """One row per key with the features at one moment."""
         rows = between(self.rows, self.time, None if self.ttl is None else at - self.ttl, at)
         needed = dict.fromkeys([*keys, self.time, *self.tiebreak, *self.features])
         return latest_per_key(rows.select(*needed), keys, self.time, self.tiebreak).select(*keys, *self.features)

@@ -34,6 +34,7 @@ class BureauSums(KeyedTable):
         return keyed.groupBy(APPLICANT).agg(*partial_sums(BUREAU_FEATURES), F.max(self._marker).alias(self._last))
 
     def merged_deliveries(self) -> list[int]:
+        """The numbers of the deliveries that the table holds, in the order of their merging."""
         return self.snapshot().notes.get("deliveries", [])
 
     def merge_delivery(self, credits: DataFrame, delivery: int) -> bool:
@@ -48,6 +49,7 @@ class BureauSums(KeyedTable):
         return True
 
     def features(self) -> DataFrame:
+        """Each applicant's five features, and the greatest marker as `last_<marker>`."""
         return finish(self.read(), BUREAU_FEATURES).select(APPLICANT, *BUREAU_FEATURES, self._last)
 
     def _add_up(self, sums: DataFrame) -> DataFrame:

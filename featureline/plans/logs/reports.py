@@ -50,7 +50,8 @@ def log_replay(
     """
     promoted = ModelRegistry(spark, registry_dir or data_dir).load_alias(PRODUCTION)
     logged = logged_predictions(spark, data_dir, log_dir).select("delivery_id", "pos", "prediction_prob", *FEATURES)
-    return score_table(logged, promoted.model, promoted.version).select(
+    scored = score_table(logged, promoted.model, promoted.version)
+    return scored.withColumn("probability", finite_or_null(F.col("probability"))).select(
         "delivery_id",
         "pos",
         F.col("prediction_prob").alias("logged_probability"),

@@ -1,3 +1,3 @@
 SELECT DISTINCT *, status IS NULL OR status NOT BETWEEN 200 AND 399 AS failed,
-       (epoch_us(ts) + 14_999_999) // 15_000_000 * 15_000_000 AS step
+       epoch_us(ts) + (15_000_000 - epoch_us(ts) % 15_000_000) % 15_000_000 AS step
 FROM request_timings

@@ -1,5 +1,6 @@
 WITH reached AS (
-    SELECT *, unnest(generate_series((t + 14_999_999) // 15_000_000 * 15_000_000, t + 300_000_000, 15_000_000)) AS step
+    SELECT *,
+           unnest(generate_series(t + (15_000_000 - t % 15_000_000) % 15_000_000, t + 300_000_000, 15_000_000)) AS step
     FROM {{usable_samples}}
     WHERE metric IN ('nv_inference_request_success', 'nv_inference_request_failure')
 )

@@ -1,6 +1,6 @@
 -- The enclosing statement defines `lengths (window_us, step_us)`.
 WITH placed AS (
-    SELECT *, unnest(range((t + step_us - 1) // step_us * step_us, t + window_us, step_us)) AS step
+    SELECT *, unnest(range(t + (step_us - t % step_us) % step_us, t + window_us, step_us)) AS step
     FROM {{usable_samples}} s, lengths
 ), windows AS (
     SELECT metric, instance, le, step, window_us, count(*) AS n,

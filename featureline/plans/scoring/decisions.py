@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from featureline.functions.numeric import sigmoid
 from featureline.functions.time import month_start
 from featureline.ml.registry import ModelRegistry
-from featureline.ml.scoring import logit_by_version, logits_of, per_version
+from featureline.ml.scoring import logits_of, per_version, score_by_version
 from featureline.operators.evaluation import bounded_auc, classifier_quality
 from featureline.operators.reshape import union_by_name, without_nulls
 from featureline.plans.catalog import job
@@ -21,13 +21,8 @@ from featureline.scratch import materialize
 def _as_scored_then(inputs: DataFrame, registry: ModelRegistry) -> DataFrame:
     """Add the `model_version` in production at each decision's time and its `logit`; nulls if there was none."""
     dated = registry.with_version_at(inputs, PRODUCTION, EVENT_TIME)
-    version, scored = F.col("model_version"), []
-    for group in list(registry.load_in_groups(registry.versions_of(PRODUCTION))) or [[]]:
-        models = {stored.version: stored.model for stored in group}
-        # Decisions without a version go along with the first group.
-        own = dated.where(F.coalesce(version.isin(list(models)), F.lit(not scored))) if models else dated
-        scored.append(own.withColumn("logit", logit_by_version(models, version)))
-    return union_by_name(*scored)
+    groups = registry.load_in_groups(registry.versions_of(PRODUCTION))
+    return score_by_version(dated, [{stored.version: stored.model for stored in group} for group in groups])
 
 
 @job

@@ -31,6 +31,7 @@ class DriftMonitor:
         self._checkpoint = child(path, "checkpoint")
 
     def start(self, log_rows: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
+        """Follow a stream of log rows, storing each hour again whenever it changes."""
         dated = log_rows.withColumn("hour_start", hour_start(F.col("logged_at")))
         values = finite_feature_values(dated, sorted(self.model.features), ["hour_start"])
         means = values.groupBy(*_KEYS).agg(F.count("*").alias("observed"), F.avg("value").alias("mean_value"))

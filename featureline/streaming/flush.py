@@ -44,6 +44,7 @@ class FlushBatcher:
         return start_batches(arrivals, self._label, self._checkpoint, interval)
 
     def labels(self) -> DataFrame:
+        """Every labelled delivery so far, including those of batches that are still open."""
         return self._labels.read().drop("clock")
 
     def _label(self, batch: DataFrame, batch_id: int) -> None:

@@ -79,6 +79,7 @@ class ScoringService:
         return start_file_sink(answers, self._journal, self._checkpoint, interval, ["accepted"])
 
     def journal(self) -> DataFrame:
+        """One row per request served so far."""
         return self.spark.read.schema(ddl(JOURNAL_TYPES)).parquet(self._journal)
 
     def scored_records(self) -> DataFrame:
@@ -88,9 +89,11 @@ class ScoringService:
         return self.journal().select("*", scores).select("request_id", "pos", "accepted", "probability", version)
 
     def responses(self) -> DataFrame:
+        """The answer to each accepted request."""
         return self.journal().where("accepted").select("request_id", "model_version", "probabilities", "response")
 
     def rejections(self) -> DataFrame:
+        """Each rejected request with its reason and its body unchanged."""
         return self.journal().where("NOT accepted").select("request_id", "received_at", "reason", "body")
 
     def log_deliveries(self) -> DataFrame:

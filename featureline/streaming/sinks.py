@@ -87,9 +87,11 @@ class RevisedTable(KeyedTable):
         self.create(StructType([*schema, StructField("revision", LongType())]))
 
     def revise(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch's results, at most one per key, over the earlier ones."""
         append_once(self, rows.withColumn("revision", F.lit(self.current_version()).cast("long")), batch_id)
 
     def latest(self) -> DataFrame:
+        """The newest result of each key."""
         return self.read().drop("revision")
 
 
@@ -109,6 +111,7 @@ class BatchFolders:
         return self._folder.exists(_batch_name(batch_id))
 
     def append_once(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch unless it is there already."""
         if not self.has(batch_id):
             draft = self._folder.draft_name()
             rows.select(*self.types).write.parquet(child(self._folder.path, draft))
@@ -120,6 +123,7 @@ class BatchFolders:
         return self.spark.read.schema(ddl(self.types)).option("recursiveFileLookup", True).parquet(path)
 
     def read_stream(self) -> DataFrame:
+        """All rows as a stream, which goes on with each micro-batch that is added."""
         reader = self.spark.readStream.schema(ddl(self.types)).option("recursiveFileLookup", True)
         return reader.parquet(self._folder.path)
 

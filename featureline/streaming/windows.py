@@ -47,6 +47,7 @@ class RevisedWindows:
         self._checkpoint = child(path, "checkpoint")
 
     def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
+        """Follow a stream of rows that have the keys and a `ts`."""
         nothing = small_table(stream.sparkSession, [], dict(stream.dtypes))
         self._results.prepare(self._compute(nothing, self.keys).schema)
         return start_batches(stream, self._revise, self._checkpoint, interval)

@@ -68,7 +68,7 @@ _ODD_VALUES = {
         "value": [None, math.nan, math.inf, 0.0, -3.0],
     },
     "request_timings": {
-        "ts": [datetime(2018, 1, 25), datetime(2018, 3, 11, 2, 30)],
+        "ts": [datetime(2018, 1, 25), datetime(2018, 3, 11, 2, 30), datetime(1969, 12, 31, 23, 59, 7)],
         "route": [None, ""],
         "status": [None, 199, 399, 400],
         "latency_ms": [None, math.nan, math.inf, 0.0],

@@ -78,11 +78,11 @@ def test_scoring_follows_the_models_own_feature_order(spark, model):
     assert_same_rows(as_frame(spark, x, y).select("id", logit_of(model)), enumerate(expected.tolist()))
 
 
-def test_extreme_inputs_get_a_probability_and_unusable_ones_none(spark, model):
+def test_extreme_inputs_get_a_probability_and_unusable_ones_nan(spark, model):
     values = [1e30, 1.7e308, -1.7e308, None, math.nan, math.inf]
     scored = score_table(frame(spark, "a double, b double, c double", [(v, v, 0.0) for v in values]), model, 1)
     probabilities = [row.probability for row in scored.collect()]
-    assert set(probabilities[:3]) <= {0, 1} and probabilities[3:] == [None] * 3
+    assert set(probabilities[:3]) <= {0, 1} and all(map(math.isnan, probabilities[3:]))
 
 
 def test_a_record_scores_the_same_alone_and_in_a_list(spark, model):
@@ -167,6 +167,7 @@ def test_logistic_fit_is_a_stationary_point(spark, separable):
 def test_weights_move_the_labelled_rows_towards_the_served_ones(spark):
     x, y = sample(3000)
     labelled, served = as_frame(spark, x, y), as_frame(spark, *sample(1000, seed=1)).withColumn("a", F.col("a") + 1)
+    served = served.union(served.limit(1).withColumn("a", F.lit(-1.7e308)))
     weighted = labelled.withColumn("w", resemblance_weights(labelled, served))
     assert tuple(weighted.selectExpr("avg(w)", "sum(w * a) / sum(w)").first()) == pytest.approx((1, 6), abs=0.2)
 
