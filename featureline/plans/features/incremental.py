@@ -33,19 +33,17 @@ class BureauSums(KeyedTable):
         keyed = without_nulls(credits, APPLICANT)
         return keyed.groupBy(APPLICANT).agg(*partial_sums(BUREAU_FEATURES), F.max(self._marker).alias(self._last))
 
-    def merged_deliveries(self) -> list[int]:
-        """The numbers of the deliveries that the table holds, in the order of their merging."""
-        return self.snapshot().notes.get("deliveries", [])
-
     def merge_delivery(self, credits: DataFrame, delivery: int) -> bool:
         """Add a numbered delivery unless it was merged before, and tell whether it was new.
 
         Its rows and its number are published together, so a failed merge changes nothing and can be rerun.
         """
-        merged = self.merged_deliveries()
+        base = self.snapshot()
+        merged = base.notes.get("deliveries", [])
         if delivery in merged:
             return False
-        self.upsert(self.sums_of(credits.withColumn("delivery", F.lit(delivery))), {"deliveries": [*merged, delivery]})
+        sums = self.sums_of(credits.withColumn("delivery", F.lit(delivery)))
+        self.upsert(sums, {"deliveries": [*merged, delivery]}, base)
         return True
 
     def features(self) -> DataFrame:

@@ -14,7 +14,7 @@ from featureline.plans.credit import FEATURES, JSON_NAMES
 from featureline.plans.inputs import load_bodies, stream, stream_bodies
 from featureline.scratch import scratch_folder
 from featureline.sources.files import child
-from featureline.sources.log_table import DATE_LEVELS, compact_days, on_days, read_compacted
+from featureline.sources.log_table import DATE_LEVELS, compact_days, folder_date, on_days
 from featureline.sources.tables import ddl
 from featureline.sources.versioned import VersionedTable
 from featureline.streaming.flush import FlushBatcher
@@ -33,10 +33,8 @@ def checked_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def logged_predictions(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """The log rows with their `log_date`: as landed in `log_dir`, or else read from the deliveries."""
     if log_dir:
-        rows = LogWorker(spark, log_dir, JSON_NAMES).log()
-    else:
-        rows = log_rows(checked_deliveries(spark, data_dir), JSON_NAMES)
-    return rows.selectExpr("*", "date(logged_at) AS log_date")
+        return LogWorker(spark, log_dir, JSON_NAMES).log().withColumn("log_date", folder_date())
+    return log_rows(checked_deliveries(spark, data_dir), JSON_NAMES).selectExpr("*", "date(logged_at) AS log_date")
 
 
 @job
@@ -62,10 +60,9 @@ def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def log_table_compaction(
+def compact_prediction_log(
     spark: SparkSession,
-    data_dir: str,
-    log_dir: str | None = None,
+    log_dir: str,
     *,
     first_day: date | None = None,
     last_day: date | None = None,
@@ -74,14 +71,10 @@ def log_table_compaction(
     """Rewrite landed days into few large files without redeliveries, and return the whole compacted log.
 
     The compacted log lies beside the worker's own table, which the worker can go on appending to.
-    Without `log_dir`, the deliveries in `data_dir` are landed first.
     """
-    if log_dir is None:
-        log_dir = scratch_folder(spark, "log")
-        land_prediction_logs(spark, data_dir, log_dir)
     table = VersionedTable(spark, child(log_dir, "compacted"))
     compact_days(on_days(LogWorker(spark, log_dir, JSON_NAMES).log(), first_day, last_day), table, rows_per_file)
-    return read_compacted(table).select("delivery_id", "pos", "message_id", *LOG_COLUMNS)
+    return table.read()
 
 
 @job

@@ -7,33 +7,30 @@ from pyspark.sql import functions as F
 
 from featureline.sources.versioned import VersionedTable
 
+# The folder levels and their number of digits.
 DATE_LEVELS = {"year": 4, "month": 2, "day": 2}
 
 
-def date_parts(time: Column) -> dict[str, Column]:
-    """The year, month and day of a time, as numbers."""
+def date_folders(time: Column) -> dict[str, Column]:
+    """The year, month and day of a time, padded with zeros as they stand in folder names."""
     day = time.cast("date")
-    return {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)}
+    parts = {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)}
+    return {level: F.lpad(parts[level].cast("string"), digits, "0") for level, digits in DATE_LEVELS.items()}
 
 
-def date_folders(time: Column) -> dict[str, Column]:
-    """The year, month and day of a time, padded with zeros as they stand in folder names."""
-    return {level: F.lpad(part.cast("string"), DATE_LEVELS[level], "0") for level, part in date_parts(time).items()}
+def folder_date() -> Column:
+    """The date of a stored row, taken from its folders, so that a filter on it skips the other days' files."""
+    return F.make_date(*DATE_LEVELS)
 
 
 def on_days(rows: DataFrame, first: date | None, last: date | None) -> DataFrame:
-    """The rows of a range of days, both ends included and optional. Other days' folders are not opened."""
-    day = F.make_date(*DATE_LEVELS)
+    """The rows of a range of days, both ends included and optional."""
+    day = folder_date()
     if first is not None:
         rows = rows.where(day >= first)
     return rows if last is None else rows.where(day <= last)
 
 
-def append_by_day(rows: DataFrame, path: str) -> None:
-    """Add log rows to a plain dated table. No rows make no files."""
-    rows.withColumns(date_folders(F.col("logged_at"))).write.partitionBy(*DATE_LEVELS).mode("append").parquet(path)
-
-
 def compact_days(rows: DataFrame, table: VersionedTable, rows_per_file: int = 2_000_000) -> None:
     """Rewrite the days that `rows` holds into few large files of `table`, without redelivered copies.
 
@@ -42,10 +39,5 @@ def compact_days(rows: DataFrame, table: VersionedTable, rows_per_file: int = 2_
     """
     in_arrival = Window.partitionBy(F.col("logged_at").cast("date"), "message_id").orderBy("arrived_at", "delivery_id")
     # Spark applies a limit on the rank before the shuffle too, so endless redeliveries never meet in one task.
-    kept = rows.withColumn("_rank", F.rank().over(in_arrival)).where("_rank = 1").drop("_rank", *DATE_LEVELS)
+    kept = rows.withColumn("_rank", F.rank().over(in_arrival)).where("_rank = 1").drop("_rank")
     table.replace_partitions(kept, date_folders(F.col("logged_at")), rows_per_file=rows_per_file)
-
-
-def read_compacted(table: VersionedTable) -> DataFrame:
-    """The compacted log with its `year`, `month` and `day`."""
-    return table.read().withColumns(date_parts(F.col("logged_at")))

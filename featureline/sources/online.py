@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from featureline.operators.views import FeatureView
 from featureline.scratch import materialize
 from featureline.sources.files import child
-from featureline.sources.versioned import KeyedTable
+from featureline.sources.versioned import KeyedTable, Snapshot
 
 
 class OnlineTable(KeyedTable):
@@ -20,8 +20,7 @@ class OnlineTable(KeyedTable):
 
     def loaded_until(self) -> datetime | None:
         """The end of the last finished load."""
-        end = self.snapshot().notes.get("loaded_until")
-        return datetime.fromisoformat(end) if end else None
+        return _loaded_until(self.snapshot())
 
     def load(self, source: DataFrame, end: datetime) -> None:
         """Fold in the source rows dated from the previous load's end up to `end`, both included.
@@ -29,9 +28,10 @@ class OnlineTable(KeyedTable):
         The first load has no lower bound. The rows and the new end are published together, so a failed
         load changes neither. An end before the recorded one leaves nothing to load.
         """
-        start = self.loaded_until()
+        base = self.snapshot()
+        start = _loaded_until(base)
         if start is None or start <= end:
-            self.upsert(self.view.latest(source, start, end), {"loaded_until": end.isoformat()})
+            self.upsert(self.view.latest(source, start, end), {"loaded_until": end.isoformat()}, base)
 
     def backfill(self, source: DataFrame, end: datetime) -> DataFrame:
         """Fold in the rows up to `end` that arrived too late for their load, and return what changed.
@@ -44,3 +44,8 @@ class OnlineTable(KeyedTable):
         changes = materialize(due.join(stored, keys, "left").where("old IS NULL OR new > old"))
         self.upsert(changes.select(*keys, "new.*"))
         return changes
+
+
+def _loaded_until(snapshot: Snapshot) -> datetime | None:
+    end = snapshot.notes.get("loaded_until")
+    return datetime.fromisoformat(end) if end else None

@@ -34,7 +34,7 @@ _WIDENINGS = {
 
 @dataclass(frozen=True)
 class Segment:
-    """A folder of Parquet files. `level` counts how often its rows were combined with others."""
+    """A folder of Parquet files. Folders of one `level` are of a similar age, and are combined into the next."""
 
     path: str
     level: int = 0
@@ -108,13 +108,22 @@ class VersionedTable:
         return self._publish(base, df.schema, [Segment(self._write(df), level=1)], notes)
 
     def append(
-        self, df: DataFrame, notes: Mapping[str, Any] | None = None, *, span: Sequence[int] | None = None
+        self,
+        df: DataFrame,
+        notes: Mapping[str, Any] | None = None,
+        *,
+        base: Snapshot | None = None,
+        span: Sequence[int] | None = None,
     ) -> int:
-        """Add the rows of `df`, which must fit the stored schema.
+        """Add the rows of `df`, which must fit the stored schema, to a table without partitions.
 
-        `span` is the least and greatest value of something in these rows, such as their time, for `read_span`.
+        A caller that has decided what to write from a snapshot's notes passes it as `base`, so that the write
+        fails if the table has moved on. `span` is the least and greatest value of something in these rows,
+        such as their time, for `read_span`.
         """
-        base = self.snapshot()
+        base = base or self.snapshot()
+        if any(segment.partition for segment in base.segments):
+            raise ValueError(f"{self.path} has partitions, which can only be replaced")
         df = fit_schema(df, base.schema)
         segments = [*base.segments, Segment(self._write(df), span=span)]
         while _can_fold(newest := segments[-FOLD_WIDTH:]):
@@ -127,9 +136,12 @@ class VersionedTable:
         """Replace the partitions that `df` has rows for, and those named in `emptied`; keep all others.
 
         `folders` computes each level of a row's `name=value` folder, and a partition is named by that path.
+        A level that is named like a column stores that column, and filters on it skip whole folders.
         With `rows_per_file`, rows are first gathered by partition, into few files of at most that size.
         """
         base = self.snapshot()
+        if not all(segment.partition for segment in base.segments):
+            raise ValueError(f"{self.path} has no partitions to replace")
         df = fit_schema(df, base.schema)
         placed = df.withColumns(dict(folders))
         gathered = placed.hint("rebalance", *folders) if rows_per_file else placed
@@ -159,10 +171,11 @@ class VersionedTable:
             raise NotFoundError(f"nothing has been published at {self.path}")
         if not segments:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*[child(self.path, s.path) for s in segments])
+        reader = self.spark.read.schema(schema).option("basePath", child(self.path, "data"))
+        return reader.parquet(*[child(self.path, segment.path) for segment in segments]).to(schema.toNullable())
 
     def _write(self, df: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> str:
-        name = f"data/{uuid.uuid4().hex}"
+        name = f"data/write_id=w{uuid.uuid4().hex}"
         writer = df.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_by)
         writer.parquet(child(self.path, name))
         return name
@@ -196,9 +209,9 @@ class KeyedTable(VersionedTable):
         super().__init__(spark, path)
         self._merge = merge
 
-    def upsert(self, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
+    def upsert(self, changes: DataFrame, notes: Mapping[str, Any] | None = None, base: Snapshot | None = None) -> int:
         """Merge `changes`, which hold at most one row per key, into the table."""
-        return self.append(changes, notes)
+        return self.append(changes, notes, base=base)
 
     def _rows(self, schema: StructType | None, segments: Sequence[Segment]) -> DataFrame:
         rows = super()._rows(schema, segments)
@@ -227,8 +240,7 @@ def _converts(offered: str, stored: str) -> bool:
 
 
 def _can_fold(segments: Sequence[Segment]) -> bool:
-    alike = all(s.level == segments[0].level and s.partition is None for s in segments)
-    return len(segments) == FOLD_WIDTH and alike
+    return len(segments) == FOLD_WIDTH and all(segment.level == segments[0].level for segment in segments)
 
 
 def _version_file(version: int) -> str:

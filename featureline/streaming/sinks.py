@@ -69,8 +69,9 @@ def append_once(table: VersionedTable, rows: DataFrame, batch_id: int, span: Seq
     So several queries can feed one table, and a query with a new checkpoint is not taken for a replay.
     """
     note = f"last_batch:{table.spark.sparkContext.getLocalProperty(_QUERY_ID)}"
-    if batch_id > table.snapshot().notes.get(note, -1):
-        table.append(rows, {note: batch_id}, span=span)
+    base = table.snapshot()
+    if batch_id > base.notes.get(note, -1):
+        table.append(rows, {note: batch_id}, base=base, span=span)
     else:
         # A stateful query commits its state only when the micro-batch is read to its end.
         rows.write.format("noop").mode("append").save()

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 import random
 from datetime import datetime
 from pathlib import Path
@@ -105,7 +106,10 @@ def write_parts(table: pa.Table, folder: Path, parts: int, only: int | None = No
     folder.mkdir(parents=True, exist_ok=True)
     size = math.ceil(len(table) / parts)
     for part in range(parts) if only is None else [only]:
-        pq.write_table(table.slice(part * size, size), folder / f"part-{part}.parquet")
+        path = folder / f"part-{part}.parquet"
+        pq.write_table(table.slice(part * size, size), path)
+        # Streams take files in the order of their modification times.
+        os.utime(path, (1e9 + part, 1e9 + part))
 
 
 def write_odd_copy(source: str, target: Path) -> str:

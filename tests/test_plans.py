@@ -56,3 +56,12 @@ def test_filters_and_projections_reach_the_scan(plan_of):
     assert "GreaterThanOrEqual(event_timestamp" in scan and "loaded_at" not in scan
     assert "EqualTo(metric,nv_inference_load_ratio_bucket)" in plan_of("load_ratio_quantiles")
     assert "remarks" not in plan_of("score_applicants")
+
+
+def test_one_day_of_the_log_opens_only_its_own_folders(spark, small_dir, tmp_path, capsys):
+    JOBS["land_prediction_logs"](spark, small_dir, str(tmp_path))
+    summary = JOBS["log_daily_summary"](spark, small_dir, str(tmp_path)).where("log_date = DATE '2018-01-25'")
+    for one_day in (summary, JOBS["compact_prediction_log"](spark, str(tmp_path)).where("day = 25")):
+        with settings(spark, AS_FOR_LARGE_TABLES):
+            one_day.explain()
+        assert re.search(r"PartitionFilters: \[[^]]*day#[^]]*25\)", capsys.readouterr().out)
