@@ -4,7 +4,7 @@ Spine and histories are merged into one timeline per key and swept once in time
 shuffle and one sort however many histories there are, and no row is ever paired with its key's whole past.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureline.operators.reshape import union_by_name, without_nulls
-from featureline.operators.slicing import SLICE, Slicing, plan_slices
+from featureline.operators.slicing import SLICE, Slicing, plan_slices, scatter
 
 _AT = "_at"
 _IS_SPINE = "_is_spine"
@@ -28,6 +28,15 @@ class History:
     maxima: Mapping[str, Column] = field(default_factory=dict)
     sums: Mapping[str, Column] = field(default_factory=dict)
 
+    def folds(self) -> dict[str, Column]:
+        """The aggregates over `events`. They apply just as well to their own partial results."""
+        return {name: F.max(name) for name in self.maxima} | {name: F.sum(name) for name in self.sums}
+
+    def events(self, keys: Sequence[str]) -> DataFrame:
+        """The rows that can match anything, in the shape of the timeline."""
+        values = [value.alias(name) for name, value in {**self.maxima, **self.sums}.items()]
+        return without_nulls(self.rows.select(*keys, self.time.alias(_AT), *values), *keys, _AT)
+
 
 def fold_as_of(spine: DataFrame, keys: Sequence[str], time: str, histories: Sequence[History]) -> DataFrame:
     """Add to each spine row the maxima and sums over its key's history rows at or before its time.
@@ -36,52 +45,55 @@ def fold_as_of(spine: DataFrame, keys: Sequence[str], time: str, histories: Sequ
     matching row the added columns are null. Keys and times are read in advance to find oversized keys, so
     inputs that are costly to compute should be materialized.
     """
-    folds = {name: F.max for history in histories for name in history.maxima}
-    folds |= {name: F.sum for history in histories for name in history.sums}
-    payload = [name for name in spine.columns if name not in keys]
-    asking = spine.select(*keys, F.col(time).alias(_AT), F.struct(*payload).alias(_SPINE_ROW))
-    timeline = union_by_name(asking.withColumn(_IS_SPINE, F.lit(True)), *[_events(h, keys) for h in histories])
+    folds = _all_folds(histories)
+    payload = F.struct(*[name for name in spine.columns if name not in keys]).alias(_SPINE_ROW)
+    asking = spine.select(*keys, F.col(time).alias(_AT), F.lit(True).alias(_IS_SPINE), payload)
+    timeline = union_by_name(asking, *[history.events(keys) for history in histories])
 
     groups = list(keys)
     if slicing := plan_slices(timeline, keys, [_AT]):
-        timeline = _in_slices(timeline, slicing, folds)
+        timeline = union_by_name(_in_slices(timeline, slicing), _openings(histories, slicing))
         groups.append(SLICE)
 
+    # Nulls sort first, so a slice's opening precedes all its rows, and history precedes spine rows of its time.
     so_far = Window.partitionBy(*groups).orderBy(_AT, _IS_SPINE).rowsBetween(Window.unboundedPreceding, 0)
-    swept = timeline.withColumns({name: fold(name).over(so_far) for name, fold in folds.items()})
+    swept = timeline.withColumns({name: fold.over(so_far) for name, fold in folds.items()})
     return swept.where(_IS_SPINE).select(*keys, f"{_SPINE_ROW}.*", *folds).select(*spine.columns, *folds)
 
 
-def _events(history: History, keys: Sequence[str]) -> DataFrame:
-    values = [value.alias(name) for name, value in {**history.maxima, **history.sums}.items()]
-    events = history.rows.select(*keys, history.time.alias(_AT), F.lit(False).alias(_IS_SPINE), *values)
-    return without_nulls(events, *keys, _AT)
+def _all_folds(histories: Sequence[History]) -> dict[str, Column]:
+    return {name: fold for history in histories for name, fold in history.folds().items()}
 
 
-def _in_slices(timeline: DataFrame, slicing: Slicing, folds: Mapping[str, Callable[[str], Column]]) -> DataFrame:
-    """Give each row a slice, and open every slice with one row that sums up the history through its cut.
+def _in_slices(timeline: DataFrame, slicing: Slicing) -> DataFrame:
+    """Give each row its slice.
 
-    History rows that lie exactly on a cut are only counted in those opening rows. So even an instant that
-    holds a large share of all rows is aggregated before the shuffle, and its spine rows can go to any of
-    the slices that start there.
+    History rows that lie exactly on a cut are left to the `_openings`. So even an instant that holds a large
+    share of all rows is aggregated before the shuffle, and its spine rows can go to any slice that starts there.
     """
-    keys, placed, tied = slicing.keys, slicing.place(timeline), slicing.tied_cuts()
-    scatter = F.when(tied > 0, 1 + F.pmod(F.hash(F.spark_partition_id(), _SPINE_ROW), tied)).otherwise(0)
-    members = placed.where(F.col(_IS_SPINE) | (tied == 0)).withColumn(SLICE, F.col(SLICE) + scatter)
+    tied = slicing.tied_cuts()
+    onward = F.when(tied > 0, 1 + scatter(timeline.select(_SPINE_ROW), tied)).otherwise(0)
+    return slicing.place(timeline).where(F.col(_IS_SPINE) | (tied == 0)).withColumn(SLICE, F.col(SLICE) + onward)
 
-    # A slice's history opens the slices after it, up to the next one that has history of its own.
-    in_order = Window.partitionBy(*keys).orderBy(SLICE)
-    openings = (
-        placed.where(slicing.is_cut() & ~F.col(_IS_SPINE))
+
+def _openings(histories: Sequence[History], slicing: Slicing) -> DataFrame:
+    """For each slice, one row that sums up its key's history through the cut at which the slice starts."""
+    keys, folds = slicing.keys, _all_folds(histories)
+    per_slice = [
+        slicing.place(history.events(keys).where(slicing.is_cut()))
         .groupBy(*keys, SLICE)
-        .agg(*[fold(name).alias(name) for name, fold in folds.items()])
-        .withColumns({name: fold(name).over(in_order) for name, fold in folds.items()})
+        .agg(*[fold.alias(name) for name, fold in history.folds().items()])
+        for history in histories
+    ]
+    # What is known at the end of a slice opens the slices after it, up to the next one that adds to it.
+    in_order = Window.partitionBy(*keys).orderBy(SLICE)
+    return (
+        union_by_name(*per_slice)
+        .withColumns({name: fold.over(in_order) for name, fold in folds.items()})
         .withColumn("_last", F.coalesce(F.lead(SLICE).over(in_order), slicing.last_slice()))
         .where(F.col(SLICE) < F.col("_last"))
-        .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_last")))
-        .select(*keys, SLICE, F.lit(False).alias(_IS_SPINE), *folds)
+        .select(*keys, F.explode(F.sequence(F.col(SLICE) + 1, "_last")).alias(SLICE), *folds)
     )
-    return union_by_name(members, openings)
 
 
 def newest_row(time: str, tiebreak: Sequence[str], columns: Sequence[str]) -> Column:

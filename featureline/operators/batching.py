@@ -100,14 +100,14 @@ def assign_batches(
     arrival: Sequence[str],
     size: int,
     interval: timedelta,
-    open_batches: DataFrame | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Label each message with `batch_number`, `batch_pos`, `closed_by` and the `clock` after it.
 
     `arrival` names the arrival time and a unique id that orders equal times. A message closes its batch if
     it fills it ('count'), or else if it arrives `interval` or more after the clock's start ('time'). The
-    clock starts at a consumer's first message and again at every close. `open_batches`, from the function
-    of that name, carries on from earlier messages.
+    clock starts at a consumer's first message and again at every close. `earlier` holds the
+    `open_batches` of the messages before these.
     """
     if size < 1 or interval <= timedelta(0):
         raise ValueError("the batch size and interval must be positive")
@@ -115,10 +115,10 @@ def assign_batches(
     rule = _Rule(size, micros(interval))
     rows = messages.select(identity, consumer, epoch_micros(F.col(time)).alias("t"))
     types = dict(rows.drop("t").dtypes)
-    if open_batches is None:
-        open_batches = rows.limit(0).select(consumer, *[F.col("t").alias(name) for name in OPEN_BATCH_TYPES])
+    if earlier is None:
+        earlier = rows.limit(0).select(consumer, *[F.col("t").alias(name) for name in OPEN_BATCH_TYPES])
 
-    starts = open_batches.select(F.col(consumer).alias(consumer), F.lit(0).alias(SLICE), *OPEN_BATCH_TYPES)
+    starts = earlier.select(F.col(consumer).alias(consumer), F.lit(0).alias(SLICE), *OPEN_BATCH_TYPES)
     if slicing := plan_slices(rows, [consumer], ["t", identity]):
         rows = slicing.place(rows)
         divided = _slice_starts(rows.where(slicing.is_cut()), starts.where(slicing.is_cut()), consumer, rule)

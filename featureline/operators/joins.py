@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureline.operators.reshape import union_by_name
-from featureline.operators.slicing import SLICE, plan_slices
+from featureline.operators.slicing import SLICE, plan_slices, scatter
 
 # The most keys that are broadcast to cut a table down before a join.
 MAX_BROADCAST_KEYS = 500_000
@@ -32,8 +32,7 @@ def salted_join(left: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str
     on = list(keys)
     if slicing := plan_slices(left, keys):
         last_salt = slicing.tied_cuts()
-        # The partition id separates exact copies, and unlike a random number it is the same in a retried task.
-        one_salt = F.pmod(F.hash(F.spark_partition_id(), *left.columns), last_salt + 1)
+        one_salt = scatter(left, last_salt + 1)
         every_salt = F.explode(F.sequence(F.lit(0), last_salt))
         left = slicing.place(left).withColumn(_SALT, one_salt).drop(SLICE)
         tables = [slicing.place(table).withColumn(_SALT, every_salt).drop(SLICE) for table in tables]

@@ -7,12 +7,12 @@ shuffle partitions, not the size of the data.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from featureline.operators.search import with_count_below
 
@@ -88,14 +88,30 @@ def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     return Slicing(keys, order, F.from_json(F.lit(text), ArrayType(cuts.schema), _EXACT_TIMES), count, hashes)
 
 
+def scatter(df: DataFrame, choices: Column) -> Column:
+    """A number from 0 to below `choices` that spreads the rows of `df` evenly.
+
+    Unlike a random number it is the same in a retried task. The partition id separates exact copies.
+    """
+    return F.pmod(F.hash(F.spark_partition_id(), *_hashable_parts(df.schema, F.col)), choices)
+
+
+def _hashable_parts(schema: StructType, column: Callable[[str], Column]) -> Iterator[Column]:
+    for part in schema:
+        if isinstance(part.dataType, StructType):
+            yield from _hashable_parts(part.dataType, column(part.name).getField)
+        elif not isinstance(part.dataType, ArrayType | MapType | VariantType):
+            yield column(part.name)
+
+
 def _sampled_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
     """Evenly spaced rows of a sample, about `slice_rows` apart in each group. Smaller groups yield none."""
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     columns = {"position": _position(keys, order), "key": _position(keys), "key_hash": _key_hash(keys)}
     group = Window.partitionBy("key")
     return (
-        df.select(*[value.alias(name) for name, value in columns.items()])
-        .sample(stride / slice_rows, seed=0)
+        df.sample(stride / slice_rows, seed=0)
+        .select(*[value.alias(name) for name, value in columns.items()])
         .withColumn("place", F.row_number().over(group.orderBy("position")))
         .where(F.pmod("place", F.lit(stride)) == 0)
         .withColumn("repeats", F.count("*").over(group.orderBy("position").rangeBetween(0, 0)).cast("int"))

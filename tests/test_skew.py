@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from featureline.operators.asof import point_in_time_join
 from featureline.operators.joins import salted_join
 from featureline.operators.running import interpolated_quantile, running_sums, value_distribution, with_rank
 from featureline.operators.search import with_count_below
@@ -49,6 +50,29 @@ def test_running_sums_equal_brute_force(spark, slicing):
     assert_same_rows(summed.drop("place", "n"), expected)
 
 
+@pytest.mark.parametrize(
+    "typed",
+    [
+        "timestamp_micros(id - 200)",
+        "date_from_unix_date(int(id))",
+        "cast(id / 1000 AS decimal(30, 20))",
+        "float(id / 7)",
+        "binary(lpad(string(id), 3, '0'))",
+        "concat('\"ü', lpad(string(id), 3, '0'))",
+    ],
+)
+def test_groups_can_be_cut_along_any_ordered_type(spark, slicing, typed):
+    ranked = with_rank(spark.range(400).selectExpr("id", f"{typed} AS value"), [F.col("value")])
+    assert_same_rows(ranked.select("id", "rank"), [(i, i + 1) for i in range(400)])
+
+
+def test_rows_with_columns_that_cannot_be_hashed_are_spread_too(spark, slicing):
+    rows = spark.range(300).selectExpr("1 AS key", "5 AS t", "map(id, id) AS m", "struct(parse_json('1')) AS s")
+    facts = frame(spark, "key int, t int, x int", [(1, 5, 7)])
+    for joined in (salted_join(rows, [facts], ["key"]), point_in_time_join(rows, facts, ["key"], "t")):
+        assert_same_rows(joined.selectExpr("map_keys(m)[0]", "x"), [(i, 7) for i in range(300)])
+
+
 def test_rank_breaks_ties_of_a_hot_value(spark, slicing):
     rows = [(i, 0.5 if i % 3 == 0 else (i * 37 % 101) / 101) for i in range(600)]
     ranked = with_rank(frame(spark, "id int, score double", rows), [-F.col("score"), F.col("id")])
