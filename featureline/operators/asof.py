@@ -10,6 +10,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featureline.operators.reshape import union_by_name, without_nulls
 from featureline.operators.slicing import SLICE, Slicing, plan_slices, scatter
@@ -52,7 +53,7 @@ def fold_as_of(spine: DataFrame, keys: Sequence[str], time: str, histories: Sequ
 
     groups = list(keys)
     if slicing := plan_slices(timeline, keys, [_AT]):
-        timeline = union_by_name(_in_slices(timeline, slicing), _openings(histories, slicing))
+        timeline = union_by_name(_in_slices(timeline, slicing), _openings(histories, timeline.schema, slicing))
         groups.append(SLICE)
 
     # Nulls sort first, so a slice's opening precedes all its rows, and history precedes spine rows of its time.
@@ -76,11 +77,13 @@ def _in_slices(timeline: DataFrame, slicing: Slicing) -> DataFrame:
     return slicing.place(timeline).where(F.col(_IS_SPINE) | (tied == 0)).withColumn(SLICE, F.col(SLICE) + onward)
 
 
-def _openings(histories: Sequence[History], slicing: Slicing) -> DataFrame:
+def _openings(histories: Sequence[History], timeline: StructType, slicing: Slicing) -> DataFrame:
     """For each slice, one row that sums up its key's history through the cut at which the slice starts."""
     keys, folds = slicing.keys, _all_folds(histories)
+    # The cuts are in the timeline's types, which may be wider than one history's own.
+    widened = {name: F.col(name).cast(timeline[name].dataType) for name in (*keys, _AT)}
     per_slice = [
-        slicing.place(history.events(keys).where(slicing.is_cut()))
+        slicing.place(history.events(keys).withColumns(widened).where(slicing.is_cut()))
         .groupBy(*keys, SLICE)
         .agg(*[fold.alias(name) for name, fold in history.folds().items()])
         for history in histories

@@ -13,14 +13,17 @@ from featureline.operators.slicing import SLICE, plan_slices, scatter
 # The most keys that are broadcast to cut a table down before a join.
 MAX_BROADCAST_KEYS = 500_000
 
+_ASSUMED_FAN_OUT = 500
 _SALT = "_salt"
 
 
-def salted_join(left: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    left: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str], how: str = "inner", *, fans_out: bool = False
+) -> DataFrame:
     """Inner or left joins on the same keys, in which the left rows of an oversized key go to several tasks.
 
     `left` is shuffled once for all `tables`, after a first reading of its keys. Of the tables, only the
-    rows of oversized keys are copied, once per task.
+    rows of oversized keys are copied, once per task. Set `fans_out` if a left row may have very many partners.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
@@ -30,13 +33,16 @@ def salted_join(left: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str
     left, *tables = (side.withColumns(typed) for side in (left, *tables))
 
     on = list(keys)
-    if slicing := plan_slices(left, keys):
+    if slicing := plan_slices(left, keys, work_per_row=_ASSUMED_FAN_OUT if fans_out else 1):
         last_salt = slicing.tied_cuts()
         one_salt = scatter(left, last_salt + 1)
         every_salt = F.explode(F.sequence(F.lit(0), last_salt))
         left = slicing.place(left).withColumn(_SALT, one_salt).drop(SLICE)
         tables = [slicing.place(table).withColumn(_SALT, every_salt).drop(SLICE) for table in tables]
         on.append(_SALT)
+        if fans_out:
+            # Spark sizes tasks by their input, and would leave few rows with a vast output in a single one.
+            left = left.repartition(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), *on)
     return reduce(lambda joined, table: joined.join(table, on, how), tables, left).drop(_SALT)
 
 

@@ -66,16 +66,18 @@ class Slicing:
         return F.get(self.cuts[field], SLICE)
 
 
-def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Slicing | None:
+def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), work_per_row: int = 1) -> Slicing | None:
     """Choose cut points along `order` for the oversized groups of `df`.
 
     There is nothing to gain, and the result is None, if together they would not fill an average partition.
+    Rows that each cause many times the usual work are worth cutting in smaller groups.
     This reads the named columns up to twice, so `df` should be stored rather than costly to compute.
     """
     conf = df.sparkSession.conf
     rows, partitions = df.count(), int(conf.get("spark.sql.shuffle.partitions"))
     slices = max(_SLICES_PER_PARTITION * partitions, _MIN_SLICES)
-    slice_rows = max(math.ceil(rows / slices), int(conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))))
+    min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    slice_rows = math.ceil(max(rows / slices, min_rows / work_per_row, 1))
     if rows < 2 * slice_rows:
         return None
 

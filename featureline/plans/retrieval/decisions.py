@@ -90,7 +90,7 @@ def label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is de-duplicated: an applicant with m feature rows and k label rows gives m times k rows.
     """
     labels = load(spark, data_dir, "application_train", APPLICANT, LABEL)
-    joined = salted_join(application_features(spark, data_dir).drop(EVENT_TIME), [labels], [APPLICANT])
+    joined = salted_join(application_features(spark, data_dir).drop(EVENT_TIME), [labels], [APPLICANT], fans_out=True)
     return fill_missing(joined, [*APPLICATION_FEATURES, LABEL])
 
 

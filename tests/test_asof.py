@@ -63,6 +63,13 @@ def test_fold_equals_brute_force_under_hot_keys_and_instants(spark, slicing, see
     assert_same_rows(folded, [(*row, *seen_from(row)) for row in spine])
 
 
+def test_a_history_may_have_narrower_keys_and_times_than_the_spine(spark, slicing):
+    spine = frame(spark, "key bigint, t bigint", [(1, t) for t in range(300)])
+    facts = frame(spark, "key int, t int", [(1, t) for t in range(300)])
+    folded = fold_as_of(spine, ["key"], "t", [History(facts, F.col("t"), sums={"seen": F.lit(1)})])
+    assert_same_rows(folded, [(1, t, t + 1) for t in range(300)])
+
+
 @pytest.fixture
 def sources(spark):
     dated = frame(spark, "key int, ts timestamp_ntz, a int, b int", [(1, at(0), 1, 9), (1, at(0), 2, 3)])

@@ -13,6 +13,8 @@ from featureline.operators.joins import salted_join
 from featureline.operators.running import interpolated_quantile, running_sums, value_distribution, with_rank
 from featureline.operators.search import with_count_below
 from featureline.operators.slicing import MIN_SLICE_ROWS_SETTING, SLICE, plan_slices
+from featureline.plans.credit import APPLICATION_FEATURES
+from featureline.plans.retrieval.decisions import label_join
 from tests.support import assert_same_rows, frame, settings
 
 
@@ -100,3 +102,12 @@ def test_salted_join_equals_a_plain_one(spark, slicing, how):
 def test_salted_join_matches_keys_of_different_widths(spark, slicing):
     left, right = frame(spark, "key bigint", [[1]] * 200), frame(spark, "key int, b int", [(1, 7)])
     assert_same_rows(salted_join(left, [right], ["key"]), [(1, 7)] * 200)
+
+
+def test_the_pairs_of_a_key_that_is_frequent_on_both_sides_are_made_by_many_tasks(spark, tmp_path):
+    features = [f"id AS {name}" for name in APPLICATION_FEATURES]
+    export = spark.range(0, 9000, 1, 1).selectExpr("IF(id < 3000, -1, id) AS sk_id_curr", "0 AS target", *features)
+    export.write.parquet(str(tmp_path / "application_train.parquet"))
+    export.limit(0).write.parquet(str(tmp_path / "application_test.parquet"))
+    made = [row["count"] for row in label_join(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == 3000**2 + 6000 and max(made) < sum(made) / 2
