@@ -53,7 +53,8 @@ def fold_as_of(spine: DataFrame, keys: Sequence[str], time: str, histories: Sequ
 
     groups = list(keys)
     if slicing := plan_slices(timeline, keys, [_AT]):
-        timeline = union_by_name(_in_slices(timeline, slicing), _openings(histories, timeline.schema, slicing))
+        openings = _openings(histories, timeline.schema, slicing)
+        timeline = slicing.shuffle(union_by_name(_in_slices(timeline, slicing), openings))
         groups.append(SLICE)
 
     # Nulls sort first, so a slice's opening precedes all its rows, and history precedes spine rows of its time.

@@ -42,7 +42,7 @@ def salted_join(
         on.append(_SALT)
         if fans_out:
             # Spark sizes tasks by their input, and would leave few rows with a vast output in a single one.
-            left = left.repartition(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), *on)
+            left = left.repartition(slicing.partitions, *on)
     return reduce(lambda joined, table: joined.join(table, on, how), tables, left).drop(_SALT)
 
 

@@ -29,7 +29,7 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], count
         *[(F.col(f"running_{c}") - F.col(c)).alias(f"_before_{c}") for c in counts],
         *[F.col(f"total_{c}").alias(f"_total_{c}") for c in counts],
     )
-    local = _window_sums(sliced, [*keys, SLICE], order, counts)
+    local = _window_sums(slicing.shuffle(sliced), [*keys, SLICE], order, counts)
     # The offsets hold one row per slice of a divided group: at most twice the number of cuts.
     return null_safe_join(local, F.broadcast(offsets), [*keys, SLICE], "left").select(
         *df.columns,

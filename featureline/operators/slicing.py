@@ -19,8 +19,9 @@ from featureline.operators.search import with_count_below
 MIN_SLICE_ROWS_SETTING = "spark.featureline.minSliceRows"
 SLICE = "_slice"
 
+_INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _DEFAULT_MIN_SLICE_ROWS = 50_000
-# Slices are hashed to partitions, so there must be clearly more of them for the partitions to come out even.
+# Slices vary in size, so there must be clearly more of them than partitions for those to come out even.
 _SLICES_PER_PARTITION, _MIN_SLICES = 2, 64
 _SAMPLES_PER_SLICE = 32
 _EXACT_TIMES = {
@@ -42,6 +43,7 @@ class Slicing:
     cuts: Column
     cut_count: int
     key_hashes: Sequence[int]
+    partitions: int
 
     def is_cut(self) -> Column:
         """Whether a row's group is divided."""
@@ -52,6 +54,16 @@ class Slicing:
         position = F.when(self.is_cut(), _position(self.keys, self.order))
         return with_count_below(df, SLICE, self.cuts["position"], self.cut_count, position)
 
+    def shuffle(self, placed: DataFrame) -> DataFrame:
+        """Gather placed rows by key and `SLICE`, so that a window over these needs no shuffle of its own.
+
+        Slices are dealt to the partitions in turn, since hashing would pile several on some of them.
+        An undivided group's one slice is renumbered by the hash of its key.
+        """
+        by_hash = F.pmod(_key_hash(self.keys), F.lit(self.partitions)).cast("int")
+        numbered = placed.withColumn(SLICE, F.when(self.is_cut(), F.col(SLICE)).otherwise(by_hash))
+        return numbered.repartitionById(self.partitions, F.col(SLICE))
+
     def tied_cuts(self) -> Column:
         """How many cuts lie exactly on a placed row. A position that very many rows share is cut repeatedly."""
         on_it = self.is_cut() & (self._of_next_cut("position") == _position(self.keys, self.order))
@@ -74,7 +86,8 @@ def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), w
     This reads the named columns up to twice, so `df` should be stored rather than costly to compute.
     """
     conf = df.sparkSession.conf
-    rows, partitions = df.count(), int(conf.get("spark.sql.shuffle.partitions"))
+    rows = df.count()
+    partitions = int(conf.get(_INITIAL_PARTITIONS_SETTING, None) or conf.get("spark.sql.shuffle.partitions"))
     slices = max(_SLICES_PER_PARTITION * partitions, _MIN_SLICES)
     min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = math.ceil(max(rows / slices, min_rows / work_per_row, 1))
@@ -87,7 +100,8 @@ def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), w
     if count * slice_rows * partitions <= rows:
         return None
     # Through JSON, cuts of any column types become a single constant in the plan.
-    return Slicing(keys, order, F.from_json(F.lit(text), ArrayType(cuts.schema), _EXACT_TIMES), count, hashes)
+    constant = F.from_json(F.lit(text), ArrayType(cuts.schema), _EXACT_TIMES)
+    return Slicing(keys, order, constant, count, hashes, min(partitions, math.ceil(rows / slice_rows)))
 
 
 def scatter(df: DataFrame, choices: Column) -> Column:

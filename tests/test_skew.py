@@ -21,9 +21,12 @@ from tests.support import assert_same_rows, frame, settings
 def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark):
     rows = spark.range(90_000).selectExpr("IF(id < 30000, -1, id) AS key", "id * id AS t")
     with settings(spark, {MIN_SLICE_ROWS_SETTING: "1000"}):
-        placed = plan_slices(rows, ["key"], ["t"]).place(rows)
+        slicing = plan_slices(rows, ["key"], ["t"])
+    placed = slicing.place(rows)
     assert placed.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 3000
     assert placed.where((F.col("key") != -1) & (F.col(SLICE) != 0)).isEmpty()
+    per_task = slicing.shuffle(placed).groupBy(F.spark_partition_id()).count()
+    assert per_task.selectExpr("max(count) / avg(count)").first()[0] < 1.3
 
 
 def test_even_data_is_left_alone(spark):
