@@ -1,10 +1,10 @@
-"""Run a job of the credit scoring system, and show or store the table that it returns."""
+"""Run a job, and show or store the table that it returns."""
 
 import argparse
 import inspect
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
@@ -73,18 +73,18 @@ def _add_command(commands: Any, name: str, function: Job) -> None:
     parser.set_defaults(job=function)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default for those of the credit scoring system."""
     parser = argparse.ArgumentParser(prog="featureline", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         _add_command(commands, name, function)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     function, output = arguments.pop("job"), arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("featureline").setLevel(logging.INFO)

@@ -24,6 +24,11 @@ class Folder:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path_class(self.path).getFileSystem(self._settings)
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same to any process and any library."""
+        return self._system.makeQualified(self._path_class(self.path)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._resolve(name))
 
@@ -57,11 +62,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear with its whole content at once."""
         draft = self.draft_name()
         stream = self._system.create(self._resolve(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, name)
