@@ -16,7 +16,7 @@ from featureline.operators.messages import check_messages, log_rows
 from featureline.operators.reshape import feature_values, finite_feature_values
 from featureline.plans.catalog import job
 from featureline.plans.credit import FEATURES, JSON_NAMES, PRODUCTION
-from featureline.plans.inputs import stream_bodies
+from featureline.plans.inputs import stream
 from featureline.plans.logs.landing import logged_predictions
 from featureline.plans.training.dataset import labelled_inputs
 from featureline.scratch import scratch_folder
@@ -92,6 +92,6 @@ def stream_drift_monitor(
     """Watch the log stream for hours in which an input's mean strays from what the promoted model was trained on."""
     promoted = ModelRegistry(spark, registry_dir or data_dir).load_alias(PRODUCTION)
     monitor = DriftMonitor(spark, out_dir or scratch_folder(spark, "drift"), promoted.model, min_observed, max_shift)
-    deliveries = stream_bodies(spark, data_dir, "log_messages", files_per_batch)
+    deliveries = stream(spark, data_dir, "log_messages", files_per_batch)
     monitor.start(log_rows(check_messages(deliveries), JSON_NAMES), interval).awaitTermination()
     return monitor.results()

@@ -6,16 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureline.errors import NotFoundError
 from featureline.functions.time import moment
 from featureline.operators.audit import audit_keys
 from featureline.operators.measures import aggregate_at_times, aggregate_entities
 from featureline.operators.reshape import union_by_name
 from featureline.plans.catalog import job
 from featureline.plans.credit import APPLICANT, APPLICATION_FEATURES, BUREAU_FEATURES, EVENT_TIME, EXPORT_TIME
-from featureline.plans.inputs import TABLES, load
+from featureline.plans.inputs import TABLES, load, load_as_exported
 from featureline.scratch import scratch_folder
 from featureline.sources.files import child
-from featureline.sources.tables import open_table
 from featureline.sources.versioned import VersionedTable
 
 APPLICATION_EXPORTS = ("application_train", "application_test")
@@ -118,5 +118,5 @@ def bureau_features_backfill(
 def raw_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the applicant keys of the three raw exports: nulls, repeats, skew and missing counterparts."""
     counterparts = {**dict.fromkeys(APPLICATION_EXPORTS, ("bureau",)), "bureau": APPLICATION_EXPORTS}
-    exports = {name: open_table(spark, data_dir, name, TABLES[name]) for name in counterparts}
+    exports = {name: load_as_exported(spark, data_dir, name) for name in counterparts}
     return audit_keys(exports, APPLICANT, counterparts)

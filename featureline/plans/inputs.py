@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from featureline.plans.credit import APPLICANT, APPLICATION_FEATURES, EVENT_TIME, LABEL, UPDATES_VIEW
-from featureline.sources.tables import read_table, spread_if_few_files, stream_table
+from featureline.sources.tables import open_table, read_table, spread_if_few_files, stream_table
 
 TABLES = {
     "application_train": {APPLICANT: "bigint", LABEL: "int", **APPLICATION_FEATURES},
@@ -39,6 +39,13 @@ TABLES = {
         "arrived_at": "timestamp_ntz",
         "body": "string",
     },
+    "prediction_outcomes": {
+        "outcome_id": "bigint",
+        "message_id": "bigint",
+        "pos": "int",
+        LABEL: "int",
+        "reported_at": "timestamp_ntz",
+    },
     "metric_samples": {
         "metric": "string",
         "instance": "string",
@@ -64,12 +71,19 @@ TABLES = {
         "latency_us": "bigint",
     },
 }
+# The CSV exports that hold no free text. No value of theirs has a line break, so many tasks can share one file.
+ONE_LINE_PER_ROW = frozenset(TABLES) - {"application_train", "application_test", "predict_requests", "log_messages"}
 
 
 def load(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """The named columns of an input table, by default all declared ones."""
-    types = TABLES[table]
-    return read_table(spark, data_dir, table, {name: types[name] for name in columns or types})
+    types = {name: TABLES[table][name] for name in columns or TABLES[table]}
+    return read_table(spark, data_dir, table, types, line_breaks=table not in ONE_LINE_PER_ROW)
+
+
+def load_as_exported(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table with whatever columns it has."""
+    return open_table(spark, data_dir, table, TABLES[table], line_breaks=table not in ONE_LINE_PER_ROW)
 
 
 def load_bodies(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -80,8 +94,3 @@ def load_bodies(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream with its declared schema."""
     return stream_table(spark, data_dir, table, TABLES[table], files_per_batch)
-
-
-def stream_bodies(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of JSON bodies, which cost far more to parse than to move."""
-    return spread_if_few_files(stream(spark, data_dir, table, files_per_batch), data_dir, table)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from featureline.operators.messages import check_messages, log_rows
 from featureline.plans.catalog import job
 from featureline.plans.credit import FEATURES, JSON_NAMES
-from featureline.plans.inputs import load_bodies, stream, stream_bodies
+from featureline.plans.inputs import load_bodies, stream
 from featureline.scratch import scratch_folder
 from featureline.sources.files import child
 from featureline.sources.log_table import DATE_LEVELS, compact_days, folder_date, on_days
@@ -48,7 +48,7 @@ def land_prediction_logs(
 ) -> DataFrame:
     """Consume log messages, set the bad ones aside, and append the entries of the others to the dated log."""
     worker = LogWorker(spark, log_dir or scratch_folder(spark, "log"), JSON_NAMES)
-    worker.start(stream_bodies(spark, data_dir, "log_messages", files_per_batch), interval).awaitTermination()
+    worker.start(stream(spark, data_dir, "log_messages", files_per_batch), interval).awaitTermination()
     return worker.log().select("delivery_id", "pos", *LOG_COLUMNS)
 
 
@@ -90,7 +90,7 @@ def log_flush_batches(
 ) -> DataFrame:
     """Group each log worker's messages into flush batches that close at `batch_size` or after `batch_age`."""
     batcher = FlushBatcher(spark, out_dir or scratch_folder(spark, "batches"), batch_size, batch_age)
-    batcher.start(stream_bodies(spark, data_dir, "log_messages", files_per_batch), interval).awaitTermination()
+    batcher.start(stream(spark, data_dir, "log_messages", files_per_batch), interval).awaitTermination()
     return batcher.labels()
 
 

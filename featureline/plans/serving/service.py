@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from featureline.ml.registry import ModelRegistry
 from featureline.plans.catalog import job
 from featureline.plans.credit import APPLICANT, FEATURES, JSON_NAMES, PRODUCTION
-from featureline.plans.inputs import stream, stream_bodies
+from featureline.plans.inputs import stream
 from featureline.plans.retrieval.decisions import current_features
 from featureline.scratch import materialize, scratch_folder
 from featureline.sources.files import child
@@ -45,7 +45,7 @@ def serve_prediction_requests(
     """
     promoted = ModelRegistry(spark, registry_dir or data_dir).load_alias(PRODUCTION)
     service = ScoringService(spark, service_dir or scratch_folder(spark, "service"), JSON_NAMES)
-    requests = stream_bodies(spark, data_dir, "predict_requests", files_per_batch)
+    requests = stream(spark, data_dir, "predict_requests", files_per_batch)
     service.start(requests, promoted, interval).awaitTermination()
     return service.scored_records()
 
@@ -69,7 +69,7 @@ def requests_to_log_table(
     promoted = ModelRegistry(spark, registry_dir or data_dir).load_alias(PRODUCTION)
     service = ScoringService(spark, service_dir or scratch_folder(spark, "service"), JSON_NAMES)
     worker = LogWorker(spark, log_dir or scratch_folder(spark, "log"), JSON_NAMES)
-    serving = service.start(stream_bodies(spark, data_dir, "predict_requests", files_per_batch), promoted, interval)
+    serving = service.start(stream(spark, data_dir, "predict_requests", files_per_batch), promoted, interval)
     run_after(serving, lambda: worker.start(service.log_deliveries(), interval), interval)
     return worker.log().select(
         "request_id", "pos", "logged_at", "model_name", "model_version", "prediction_prob", *FEATURES, *DATE_LEVELS

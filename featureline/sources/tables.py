@@ -6,14 +6,13 @@ from collections.abc import Iterable, Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from featureline.errors import NotFoundError, SchemaError
 from featureline.sources.csv import read_csv
 from featureline.sources.files import Folder, child
 
-CSV_LINE_BREAKS_SETTING = "spark.featureline.csvLineBreaks"
-
 # The usual size of a Parquet row group, and the least compressed text that is worth a task of its own.
 _ROW_GROUP_BYTES, _MIN_TASK_BYTES = 128 << 20, 64 << 10
 
@@ -37,34 +36,46 @@ def conform(df: DataFrame, types: Mapping[str, str], what: str) -> DataFrame:
     return df.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items()])
 
 
-def open_table(spark: SparkSession, folder: str, name: str, types: Mapping[str, str]) -> DataFrame:
-    """All columns of a table. `types` only serves to type a CSV export, which is used if there is no Parquet."""
+def open_table(
+    spark: SparkSession, folder: str, name: str, types: Mapping[str, str], line_breaks: bool = True
+) -> DataFrame:
+    """All columns of a table. `types` and `line_breaks` describe a CSV export, which is used if there is no Parquet."""
     files = Folder(spark, folder)
     if files.exists(f"{name}.parquet"):
         # Read as plain Parquet, a Delta table would also yield the rows of its earlier versions.
         is_delta = files.exists(f"{name}.parquet/_delta_log")
         return spark.read.format("delta" if is_delta else "parquet").load(child(folder, f"{name}.parquet"))
     if files.exists(f"{name}.csv"):
-        line_breaks = spark.conf.get(CSV_LINE_BREAKS_SETTING, "true").lower() == "true"
         return read_csv(spark, child(folder, f"{name}.csv"), types, line_breaks=line_breaks)
     raise NotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, types: Mapping[str, str]) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, name: str, types: Mapping[str, str], line_breaks: bool = True
+) -> DataFrame:
     """The declared columns of a table; one that lacks any of them is refused."""
-    return conform(open_table(spark, folder, name, types), types, name)
+    return conform(open_table(spark, folder, name, types, line_breaks), types, name)
+
+
+def file_stream(spark: SparkSession, types: Mapping[str, str]) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those dated a week before the newest."""
+    return spark.readStream.schema(ddl(types)).option("maxFileAge", "36500d")
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, types: Mapping[str, str], files_per_batch: int | None = None
 ) -> DataFrame:
-    """A Parquet table as a stream of its files, oldest first, including those that are added later."""
-    reader = spark.readStream.schema(ddl(types))
+    """A Parquet table as a stream of its files, oldest first, including those that are added later.
+
+    A table that lacks a declared column when the stream starts is refused, since that column would read as null.
+    """
+    files, entry, reader = Folder(spark, folder), f"{name}.parquet", file_stream(spark, types)
+    if files.file_sizes(entry, limit=1):
+        require_columns(spark.read.parquet(child(folder, entry)), types, name)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    entry = f"{name}.parquet"
     # The file source takes folders and patterns only, so a single file is named by a pattern.
-    return reader.parquet(child(folder, f"{{{entry}}}" if Folder(spark, folder).is_file(entry) else entry))
+    return reader.parquet(child(folder, f"{{{entry}}}" if files.is_file(entry) else entry))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[str, str]) -> DataFrame:

@@ -20,7 +20,7 @@ from featureline.operators.requests import SINGLE_ROUTE, check_requests
 from featureline.operators.reshape import fill_missing
 from featureline.operators.retrieval import look_up
 from featureline.sources.files import child
-from featureline.sources.tables import ddl
+from featureline.sources.tables import ddl, file_stream
 from featureline.streaming.sinks import BatchFolders, start_batches, start_file_sink
 
 JOURNAL_TYPES = {
@@ -98,7 +98,7 @@ class ScoringService:
 
     def log_deliveries(self) -> DataFrame:
         """The log messages as a stream of deliveries. Each consumer follows it at its own pace."""
-        journal = self.spark.readStream.schema(ddl(JOURNAL_TYPES)).parquet(self._journal)
+        journal = file_stream(self.spark, JOURNAL_TYPES).parquet(self._journal)
         return journal.where("accepted").selectExpr(
             "request_id AS delivery_id", "request_id AS message_id", "received_at AS arrived_at", "message AS body"
         )

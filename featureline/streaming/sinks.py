@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from featureline.operators.views import latest_per_key
 from featureline.sources.files import Folder, child
-from featureline.sources.tables import ddl
+from featureline.sources.tables import ddl, file_stream
 from featureline.sources.versioned import KeyedTable, VersionedTable
 
 _QUERY_ID = "sql.streaming.queryId"
@@ -125,8 +125,7 @@ class BatchFolders:
 
     def read_stream(self) -> DataFrame:
         """All rows as a stream, which goes on with each micro-batch that is added."""
-        reader = self.spark.readStream.schema(ddl(self.types)).option("recursiveFileLookup", True)
-        return reader.parquet(self._folder.path)
+        return file_stream(self.spark, self.types).option("recursiveFileLookup", True).parquet(self._folder.path)
 
 
 def _batch_name(batch_id: int) -> str:
