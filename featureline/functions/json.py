@@ -2,18 +2,30 @@
 
 The dialect is standard JSON plus the bare numbers NaN, Infinity and -Infinity, which Python clients emit.
 Of a name given twice in one object, the last counts.
+
+No valid document is too large. But what is nested deeper than `MAX_DEPTH` reads as null once it has been checked,
+and a name is known by its first `MAX_NAME_CHARS` characters.
 """
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from featureline.functions.arrays import let, prefix_sums, record
 from featureline.functions.numeric import finite_or_null
 
+MAX_DEPTH, MAX_NAME_CHARS = 500, 20_000
+
 _READER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
 }
+# Possessive repeats need no stack, however long the text is.
+_STRING = r'"(?:[^"\\]++|\\.?)*+"?'
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_LONG_NAME_OR_STRING = rf'(?s)("{_CHARACTER}{{{MAX_NAME_CHARS}}}+){_CHARACTER}++("\s*+:)|({_STRING})'
+_BRACKET_OR_REST = rf'(?s)[\[\]{{}}]|(?:[^\[\]{{}}"]++|{_STRING})++'
 _QUOTED_DECIMAL = r'^" *([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?) *"$'
 
 
@@ -30,10 +42,46 @@ def parse_document(text: Column) -> Column:
     the text is one whole value exactly if the marker comes out in second place.
     """
     marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), _without_other_infinities(text), F.lit(","), marker, F.lit("]"))
-    readings = F.array(F.from_json(wrapped, "array<variant>", _READER_OPTIONS))
-    whole = F.filter(readings, lambda parts: F.to_json(F.get(parts, 1)) == marker)
-    return F.get(F.get(whole, 0), 0)
+    whole = F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]"))
+    wrapped = F.when(_may_exceed_limits(text), _within_limits(text, marker)).otherwise(whole)
+    readings = F.array(F.from_json(let(wrapped, _without_other_infinities), "array<variant>", _READER_OPTIONS))
+    single = F.filter(readings, lambda parts: F.to_json(F.get(parts, 1)) == marker)
+    return F.get(F.get(single, 0), 0)
+
+
+def _may_exceed_limits(text: Column) -> Column:
+    size = F.octet_length(text)
+    openings = size - F.octet_length(F.replace(F.replace(text, F.lit("[")), F.lit("{")))
+    return (size > MAX_DEPTH) & ((size > MAX_NAME_CHARS) | (openings > MAX_DEPTH))
+
+
+def _within_limits(text: Column, marker: Column) -> Column:
+    """The array of the text and its marker in a form that the parser can take, and valid exactly if the text is.
+
+    The parser recurses, so every value that opens below a multiple of `MAX_DEPTH` levels is replaced by null and
+    moved to the end of the array, where it is still checked.
+    """
+
+    def step(token: Column) -> Column:
+        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+    def placed(token: Column, index: Column, depth_after: Column) -> Column:
+        depth = F.greatest(depth_after, depth_after - step(token), F.lit(1))
+        layer = F.floor((depth - 1) / MAX_DEPTH)
+        own = record(layer=layer, index=index, text=token)
+        stand_in = record(layer=layer - 1, index=index, text=F.lit(" null "))
+        moved = F.array(stand_in, own.withField("text", F.concat(F.lit(","), token)))
+        is_moved = (step(token) == 1) & (layer > 0) & (depth % MAX_DEPTH == 1)
+        return F.when(is_moved, moved).otherwise(F.array(own))
+
+    def by_layer(tokens: Column) -> Column:
+        depths = prefix_sums(F.transform(tokens, step))
+        parts = let(depths, lambda after: F.flatten(F.transform(tokens, lambda token, i: placed(token, i, after[i]))))
+        after_text = record(layer=F.lit(0).cast("bigint"), index=F.size(tokens), text=F.concat(F.lit(","), marker))
+        return F.array_join(F.sort_array(F.array_append(parts, after_text))["text"], "")
+
+    tokens = F.regexp_extract_all(F.regexp_replace(text, _LONG_NAME_OR_STRING, "$1$2$3"), F.lit(_BRACKET_OR_REST), 0)
+    return F.concat(F.lit("["), let(tokens, by_layer), F.lit("]"))
 
 
 def _without_other_infinities(text: Column) -> Column:

@@ -84,6 +84,26 @@ def test_requests_are_checked_like_the_plain_version(spark):
         assert (reason, records) == plain_request(*requests[number]), requests[number]
 
 
+def test_no_valid_body_is_too_large_and_no_invalid_one_slips_through(spark):
+    def nested(depth, inner="1", opening="[", closing="]"):
+        return opening * depth + inner + closing * depth
+
+    name = "n\\u00e9[" * 60_000
+    valid = [*map(nested, (498, 499, 500, 1001, 100_000)), nested(1500, '"]\\"["', '{"a":[1,', ',{}],"b":2}')]
+    valid += ["9" * 1100, "0." + "3" * 5000, f'{{"{name}" : 1}}', f'["{name}", {nested(700)}, {nested(1200, "NaN")}]']
+    invalid = [nested(1001, inner) for inner in ("1,", "x", "{]", '"open', "[", "]", "+INF", "[] []")]
+    invalid += [nested(499, "[] []"), nested(499, "1[]"), "[" * 50_000, f'{{"{name}\\x": 1}}']
+    bodies = [json.dumps({"extra": "?", **record()}).replace('"?"', extra) for extra in valid + invalid]
+    df = frame(spark, "id int, route string, body string", [(i, "/predict", body) for i, body in enumerate(bodies)])
+    outcomes = [(None, [list(record().values())])] * len(valid) + [("malformed", None)] * len(invalid)
+    checked = check_requests(df, JSON_NAMES).select("id", "reason", "records")
+    assert_same_rows(checked, [(i, *outcome) for i, outcome in enumerate(outcomes)])
+
+    messages = [[json.dumps([entry(inputs=record(extra="?"))]).replace('"?"', extra)] for extra in valid]
+    landed = log_rows(check_messages(frame(spark, "body string", messages)), JSON_NAMES)
+    assert_same_rows(landed.select("amt_credit", F.size("extra_inputs")), [(2.0, 1)] * len(valid))
+
+
 def plain_message(body):
     def time_of(text):
         try:
