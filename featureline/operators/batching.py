@@ -24,6 +24,8 @@ from featureline.sources.tables import ddl
 # Tasks receive this module's code with their function, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A task holds a slice as one pandas frame, at some 200 bytes a message.
+MAX_SLICE_MESSAGES = 500_000
 # A consumer's open batch: its number, the messages it holds, and when its clock started, in microseconds.
 OPEN_BATCH_TYPES = {"batch_number": "bigint", "held": "bigint", "clock": "bigint"}
 _LABEL_TYPES = {"batch_number": "bigint", "batch_pos": "int", "closed_by": "string", "clock": "bigint"}
@@ -119,7 +121,7 @@ def assign_batches(
         earlier = rows.limit(0).select(consumer, *[F.col("t").alias(name) for name in OPEN_BATCH_TYPES])
 
     starts = earlier.select(F.col(consumer).alias(consumer), F.lit(0).alias(SLICE), *OPEN_BATCH_TYPES)
-    if slicing := plan_slices(rows, [consumer], ["t", identity]):
+    if slicing := plan_slices(rows, [consumer], ["t", identity], MAX_SLICE_MESSAGES):
         rows = slicing.place(rows)
         divided = _slice_starts(rows.where(slicing.is_cut()), starts.where(slicing.is_cut()), consumer, rule)
         starts = starts.where(~slicing.is_cut()).unionByName(divided)

@@ -7,23 +7,23 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureline.operators.reshape import union_by_name
-from featureline.operators.slicing import SLICE, plan_slices, scatter
+from featureline.operators.reshape import union_by_name, without_nulls
+from featureline.operators.slicing import SLICE, min_slice_rows, plan_slices, scatter, shuffle_partitions
+from featureline.scratch import materialize
 
 # The most keys that are broadcast to cut a table down before a join.
 MAX_BROADCAST_KEYS = 500_000
 
-_ASSUMED_FAN_OUT = 500
-_SALT = "_salt"
+_SALT, _RIGHT_SALT = "_salt", "_right_salt"
+# Parts are dealt to partitions by hash, so there must be many more of them for those to come out even.
+_PARTS_PER_PARTITION, _MIN_PARTS = 4, 256
 
 
-def salted_join(
-    left: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str], how: str = "inner", *, fans_out: bool = False
-) -> DataFrame:
+def salted_join(left: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left joins on the same keys, in which the left rows of an oversized key go to several tasks.
 
     `left` is shuffled once for all `tables`, after a first reading of its keys. Of the tables, only the
-    rows of oversized keys are copied, once per task. Set `fans_out` if a left row may have very many partners.
+    rows of oversized keys are copied, once per task. If a left row may have very many partners, see `pair_join`.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
@@ -33,19 +33,48 @@ def salted_join(
     left, *tables = (side.withColumns(typed) for side in (left, *tables))
 
     on = list(keys)
-    if slicing := plan_slices(left, keys, work_per_row=_ASSUMED_FAN_OUT if fans_out else 1):
+    if slicing := plan_slices(left, keys):
         last_salt = slicing.tied_cuts()
         one_salt = scatter(left, last_salt + 1)
         every_salt = F.explode(F.sequence(F.lit(0), last_salt))
         left = slicing.place(left).withColumn(_SALT, one_salt).drop(SLICE)
         tables = [slicing.place(table).withColumn(_SALT, every_salt).drop(SLICE) for table in tables]
         on.append(_SALT)
-        if fans_out:
-            # Spark sizes tasks by their input, and would leave few rows with a vast output in a single one.
-            left = left.repartition(slicing.partitions, *on)
     return reduce(lambda joined, table: joined.join(table, on, how), tables, left).drop(_SALT)
 
 
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that is balanced by what it makes: m times k rows for a key with m left and k right rows.
+
+    The keys of both sides are counted exactly. One that would make more than a set share of all pairs is split
+    into parts of that size, by scattering its left rows and, if those are too few, its right rows as well.
+    """
+    spark = left.sparkSession
+    partitions = shuffle_partitions(spark)
+    sides = union_by_name(left.select(*keys, F.lit(1).alias("_m")), right.select(*keys, F.lit(1).alias("_k")))
+    pairs = F.col("_m").cast("double") * F.col("_k")
+    counted = sides.groupBy(*keys).agg(F.count("_m").alias("_m"), F.count("_k").alias("_k"))
+    large = materialize(without_nulls(counted, *keys).where(pairs > min_slice_rows(spark)))
+    if not (total := large.agg(F.sum(pairs)).first()[0]):
+        return left.join(right, list(keys))
+
+    parts = F.ceil(pairs / max(total / max(_PARTS_PER_PARTITION * partitions, _MIN_PARTS), min_slice_rows(spark)))
+    left_ways = F.least(parts, "_m")
+    ways = {_SALT: left_ways, _RIGHT_SALT: F.ceil(parts / left_ways)}
+    # Fewer keys than there are parts can each exceed a part, which bounds this table.
+    split = F.broadcast(large.where(parts > 1).withColumns(ways).drop("_m", "_k"))
+
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        marked = side.join(split, list(keys), "left").fillna(1, subset=list(ways))
+        scattered = marked.withColumn(own, scatter(side, F.col(own)))
+        return scattered.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    on = [*keys, *ways]
+    # Spark sizes tasks by their input, and would leave few rows with a vast output in a single one.
+    dealt = [salted(*side).repartition(partitions, *on) for side in ((left, *ways), (right, *reversed(ways)))]
+    return dealt[0].join(dealt[1].hint("merge"), on).drop(*ways)
+
+
 def reachable_rows(tables: Mapping[str, DataFrame], lookups: DataFrame, keys: Sequence[str]) -> Mapping[str, DataFrame]:
     """As much of each table as a join with `lookups` needs.
 

@@ -2,15 +2,15 @@
 
 Windows and joins send all rows of a key to one task. Here a sample finds the keys that are too large for
 that, and cut points that divide their rows evenly along an ordering. The sample only decides where rows
-are processed: results are exact whichever cuts it yields. The number of cuts follows the number of
-shuffle partitions, not the size of the data.
+are processed: results are exact whichever cuts it yields. Unless slices are bounded, the number of cuts
+follows the number of shuffle partitions, not the size of the data.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
@@ -78,26 +78,35 @@ class Slicing:
         return F.get(self.cuts[field], SLICE)
 
 
-def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), work_per_row: int = 1) -> Slicing | None:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which a shuffle starts."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def min_slice_rows(spark: SparkSession) -> int:
+    """The fewest rows that are worth a task of their own."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+
+
+def plan_slices(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), max_rows: int | None = None
+) -> Slicing | None:
     """Choose cut points along `order` for the oversized groups of `df`.
 
     There is nothing to gain, and the result is None, if together they would not fill an average partition.
-    Rows that each cause many times the usual work are worth cutting in smaller groups.
+    Where a slice must fit in memory, `max_rows` bounds its expected size, and the slices grow in number instead.
     This reads the named columns up to twice, so `df` should be stored rather than costly to compute.
     """
-    conf = df.sparkSession.conf
-    rows = df.count()
-    partitions = int(conf.get(_INITIAL_PARTITIONS_SETTING, None) or conf.get("spark.sql.shuffle.partitions"))
+    rows, partitions = df.count(), shuffle_partitions(df.sparkSession)
     slices = max(_SLICES_PER_PARTITION * partitions, _MIN_SLICES)
-    min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = math.ceil(max(rows / slices, min_rows / work_per_row, 1))
+    slice_rows = math.ceil(min(max(rows / slices, min_slice_rows(df.sparkSession), 1), max_rows or math.inf))
     if rows < 2 * slice_rows:
         return None
 
     cuts = _sampled_cuts(df, keys, order, slice_rows)
     listed = F.to_json(F.sort_array(F.collect_list(F.struct("*"))), _EXACT_TIMES)
     text, count, hashes = cuts.agg(listed, F.count("*"), F.collect_set("key_hash")).first()
-    if count * slice_rows * partitions <= rows:
+    if count == 0 or (slice_rows != max_rows and count * slice_rows * partitions <= rows):
         return None
     # Through JSON, cuts of any column types become a single constant in the plan.
     constant = F.from_json(F.lit(text), ArrayType(cuts.schema), _EXACT_TIMES)

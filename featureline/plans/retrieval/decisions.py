@@ -10,7 +10,7 @@ from featureline.functions.numeric import is_missing
 from featureline.functions.time import epoch_micros, micros, month_start
 from featureline.operators import asof
 from featureline.operators.asof import History, fold_as_of
-from featureline.operators.joins import salted_join
+from featureline.operators.joins import pair_join
 from featureline.operators.reshape import assemble_features, fill_missing, without_nulls
 from featureline.operators.retrieval import AggregatedFeatures, DatedFeatures, features_as_of, look_up
 from featureline.plans.catalog import job
@@ -90,7 +90,7 @@ def label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is de-duplicated: an applicant with m feature rows and k label rows gives m times k rows.
     """
     labels = load(spark, data_dir, "application_train", APPLICANT, LABEL)
-    joined = salted_join(application_features(spark, data_dir).drop(EVENT_TIME), [labels], [APPLICANT], fans_out=True)
+    joined = pair_join(application_features(spark, data_dir).drop(EVENT_TIME), labels, [APPLICANT])
     return fill_missing(joined, [*APPLICATION_FEATURES, LABEL])
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureline.operators.asof import point_in_time_join
-from featureline.operators.joins import salted_join
+from featureline.operators.joins import pair_join, salted_join
 from featureline.operators.running import interpolated_quantile, running_sums, value_distribution, with_rank
 from featureline.operators.search import with_count_below
 from featureline.operators.slicing import MIN_SLICE_ROWS_SETTING, SLICE, plan_slices
@@ -107,10 +107,24 @@ def test_salted_join_matches_keys_of_different_widths(spark, slicing):
     assert_same_rows(salted_join(left, [right], ["key"]), [(1, 7)] * 200)
 
 
-def test_the_pairs_of_a_key_that_is_frequent_on_both_sides_are_made_by_many_tasks(spark, tmp_path):
-    features = [f"id AS {name}" for name in APPLICATION_FEATURES]
-    export = spark.range(0, 9000, 1, 1).selectExpr("IF(id < 3000, -1, id) AS sk_id_curr", "0 AS target", *features)
+def test_pair_join_equals_a_plain_one(spark, slicing):
+    left = frame(spark, "key int, a int", [(1, 0)] * 40 + [(2, 1), (2, 2), (None, 3), (3, 4), (4, 5)])
+    right = frame(spark, "key bigint, b int", [(1, 1), (1, 1), (None, 3), (3, 4), *((2, i) for i in range(90))])
+    assert_same_rows(pair_join(left, right, ["key"]), left.join(right, "key"))
+
+
+@pytest.mark.parametrize(("rows", "frequent"), [(9000, 3000), (1_000_000, 8000)])
+def test_the_pairs_of_a_key_that_is_frequent_on_both_sides_are_made_by_many_tasks(spark, tmp_path, rows, frequent):
+    key, features = f"IF(id < {frequent}, -1, id) AS sk_id_curr", [f"id AS {name}" for name in APPLICATION_FEATURES]
+    export = spark.range(0, rows, 1, 1).selectExpr(key, "0 AS target", *features)
     export.write.parquet(str(tmp_path / "application_train.parquet"))
     export.limit(0).write.parquet(str(tmp_path / "application_test.parquet"))
-    made = [row["count"] for row in label_join(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(made) == 3000**2 + 6000 and max(made) < sum(made) / 2
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        made = [row[1] for row in label_join(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == frequent**2 + rows - frequent and max(made) < sum(made) / 4
+
+
+def test_bounded_slices_grow_in_number_and_not_in_size(spark):
+    rows = spark.range(200_000).selectExpr("IF(id < 20000, -1, id) AS key", "id AS t")
+    placed = plan_slices(rows, ["key"], ["t"], max_rows=500).place(rows)
+    assert placed.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 1000
