@@ -14,7 +14,7 @@ from featureline.plans.credit import FEATURES, JSON_NAMES
 from featureline.plans.inputs import load_bodies, stream
 from featureline.scratch import scratch_folder
 from featureline.sources.files import child
-from featureline.sources.log_table import DATE_LEVELS, compact_days, folder_date, on_days
+from featureline.sources.log_table import DATE_LEVELS, ROWS_PER_FILE, compact_changed_days, folder_date, on_days
 from featureline.sources.tables import ddl
 from featureline.sources.versioned import VersionedTable
 from featureline.streaming.flush import FlushBatcher
@@ -31,9 +31,14 @@ def checked_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logged_predictions(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
-    """The log rows with their `log_date`: as landed in `log_dir`, or else read from the deliveries."""
+    """The log rows with their `log_date`: as stored in `log_dir`, or else read from the deliveries.
+
+    `log_dir` is a log worker's folder, or its subfolder `compacted` for the few large files without redeliveries.
+    """
     if log_dir:
-        return LogWorker(spark, log_dir, JSON_NAMES).log().withColumn("log_date", folder_date())
+        compacted = VersionedTable(spark, log_dir)
+        stored = compacted.read() if compacted.current_version() else LogWorker(spark, log_dir, JSON_NAMES).log()
+        return stored.withColumn("log_date", folder_date())
     return log_rows(checked_deliveries(spark, data_dir), JSON_NAMES).selectExpr("*", "date(logged_at) AS log_date")
 
 
@@ -66,14 +71,16 @@ def compact_prediction_log(
     *,
     first_day: date | None = None,
     last_day: date | None = None,
-    rows_per_file: int = 2_000_000,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Rewrite landed days into few large files without redeliveries, and return the whole compacted log.
 
-    The compacted log lies beside the worker's own table, which the worker can go on appending to.
+    Only days that have grown since the last run are rewritten. The result lies in the subfolder `compacted`,
+    beside the table that the worker goes on appending to. Give that as `log_dir` to have a report read it.
     """
     table = VersionedTable(spark, child(log_dir, "compacted"))
-    compact_days(on_days(LogWorker(spark, log_dir, JSON_NAMES).log(), first_day, last_day), table, rows_per_file)
+    landed = on_days(LogWorker(spark, log_dir, JSON_NAMES).log(), first_day, last_day)
+    compact_changed_days(landed, table, rows_per_file)
     return table.read()
 
 

@@ -1,6 +1,8 @@
 """The prediction log at rest: Parquet files under `year=YYYY/month=MM/day=DD`, by each row's `logged_at`."""
 
+from collections.abc import Mapping
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from featureline.sources.versioned import VersionedTable
 
 # The folder levels and their number of digits.
 DATE_LEVELS = {"year": 4, "month": 2, "day": 2}
+ROWS_PER_FILE = 2_000_000
 
 
 def date_folders(time: Column) -> dict[str, Column]:
@@ -31,7 +34,20 @@ def on_days(rows: DataFrame, first: date | None, last: date | None) -> DataFrame
     return rows if last is None else rows.where(day <= last)
 
 
-def compact_days(rows: DataFrame, table: VersionedTable, rows_per_file: int = 2_000_000) -> None:
+def compact_changed_days(landed: DataFrame, table: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """`compact_days` for those days of a landed log that have grown since they were last compacted.
+
+    A landed log only grows, so a day's number of rows tells. Parquet knows it without reading any values.
+    """
+    day, known = folder_date().cast("string"), table.snapshot().notes.get("landed_rows", {})
+    changed = {name: rows for name, rows in landed.groupBy(day).count().collect() if known.get(name) != rows}
+    if changed or not table.current_version():
+        compact_days(landed.where(day.isin(list(changed))), table, rows_per_file, {"landed_rows": known | changed})
+
+
+def compact_days(
+    rows: DataFrame, table: VersionedTable, rows_per_file: int = ROWS_PER_FILE, notes: Mapping[str, Any] | None = None
+) -> None:
     """Rewrite the days that `rows` holds into few large files of `table`, without redelivered copies.
 
     Within a day, only the first delivery of a message keeps its rows. The days change together or not at
@@ -40,4 +56,4 @@ def compact_days(rows: DataFrame, table: VersionedTable, rows_per_file: int = 2_
     in_arrival = Window.partitionBy(F.col("logged_at").cast("date"), "message_id").orderBy("arrived_at", "delivery_id")
     # Spark applies a limit on the rank before the shuffle too, so endless redeliveries never meet in one task.
     kept = rows.withColumn("_rank", F.rank().over(in_arrival)).where("_rank = 1").drop("_rank")
-    table.replace_partitions(kept, date_folders(F.col("logged_at")), rows_per_file=rows_per_file)
+    table.replace_partitions(kept, date_folders(F.col("logged_at")), notes, rows_per_file=rows_per_file)

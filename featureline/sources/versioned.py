@@ -131,7 +131,13 @@ class VersionedTable:
         return self._publish(base, df.schema, segments, notes)
 
     def replace_partitions(
-        self, df: DataFrame, folders: Mapping[str, Column], *, emptied: Iterable[str] = (), rows_per_file: int = 0
+        self,
+        df: DataFrame,
+        folders: Mapping[str, Column],
+        notes: Mapping[str, Any] | None = None,
+        *,
+        emptied: Iterable[str] = (),
+        rows_per_file: int = 0,
     ) -> int:
         """Replace the partitions that `df` has rows for, and those named in `emptied`; keep all others.
 
@@ -152,7 +158,7 @@ class VersionedTable:
         fresh = [Segment(path, partition=path.removeprefix(f"{written}/")) for path in paths]
         replaced = {*emptied, *(segment.partition for segment in fresh)}
         kept = [segment for segment in base.segments if segment.partition not in replaced]
-        return self._publish(base, df.schema, kept + fresh, None)
+        return self._publish(base, df.schema, kept + fresh, notes)
 
     def restore(self, version: int) -> int:
         """Publish an earlier version again, notes included, as the newest. No rows are copied."""

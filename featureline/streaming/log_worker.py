@@ -46,8 +46,11 @@ class LogWorker:
         }
 
     def start(self, deliveries: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
-        """Land a stream of deliveries. An entry is dated by its own time, a rejected delivery by its arrival."""
-        good = F.col("reason").isNull()
+        """Land a stream of deliveries. An entry is dated by its own time, a rejected delivery by its arrival.
+
+        A micro-batch is gathered by day, so that a day gets one file, or as many as its size calls for.
+        """
+        good, folders = F.col("reason").isNull(), ["outcome", *DATE_LEVELS]
         rows = (
             check_messages(deliveries)
             .select(*_DELIVERY_TYPES, "reason", F.when(~good, F.col("body")).alias("body"), "entries")
@@ -58,7 +61,7 @@ class LogWorker:
             .withColumns(date_folders(F.coalesce("logged_at", "arrived_at")))
             .select(*self._types)
         )
-        return start_file_sink(rows, self._table, self._checkpoint, interval, ["outcome", *DATE_LEVELS])
+        return start_file_sink(rows.hint("rebalance", *folders), self._table, self._checkpoint, interval, folders)
 
     def log(self) -> DataFrame:
         """One row per landed entry."""
