@@ -52,7 +52,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         (kind,) = set(get_args(kind)) - {NoneType}
     if kind not in _READERS and get_origin(kind) is Sequence:
         (kind,), options["nargs"] = get_args(kind), "+"
-    options["type"] = _READERS.get(kind, kind)
+    options |= {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _READERS.get(kind, kind)}
 
     flag = "--" + parameter.name.replace("_", "-")
     if parameter.default is not parameter.empty:

@@ -15,3 +15,7 @@ class NotFoundError(LookupError):
 
 class WriteConflictError(RuntimeError):
     """Another writer published the same thing first; nothing of this write is visible."""
+
+
+class ArrivalOrderError(RuntimeError):
+    """A stream met input that should have come earlier, and what it has passed on since cannot be taken back."""

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureline.functions.time import epoch_micros, micros
+from featureline.functions.time import epoch_micros, from_epoch_micros, micros
 from featureline.operators.slicing import SLICE, plan_slices
 from featureline.sources.tables import ddl
 
@@ -133,10 +133,11 @@ def assign_batches(
             return pd.DataFrame()
         part = part.sort_values(["t", identity])
         times = part["t"].to_numpy()
-        return part[[identity, consumer]].assign(**rule.labels(times, _OpenBatch.resumed(stored, times[0])))
+        return part[[identity, consumer, "t"]].assign(**rule.labels(times, _OpenBatch.resumed(stored, times[0])))
 
     slices = rows.groupBy(consumer, SLICE).cogroup(starts.groupBy(consumer, SLICE))
-    return slices.applyInPandas(label, ddl(types | _LABEL_TYPES))
+    labelled = slices.applyInPandas(label, ddl(types | _LABEL_TYPES | {"t": "bigint"}))
+    return labelled.withColumn("t", from_epoch_micros(F.col("t"))).withColumnRenamed("t", time)
 
 
 def _slice_starts(rows: DataFrame, starts: DataFrame, consumer: str, rule: _Rule) -> DataFrame:

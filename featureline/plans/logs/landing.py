@@ -107,12 +107,16 @@ def log_relay_once(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    accept_disorder: bool = False,
     files_per_batch: int | None = None,
     interval: timedelta | None = None,
 ) -> DataFrame:
-    """Relay each log message once through a durable stream, and return what a separate consumer received."""
+    """Relay each log message once through a durable stream, and return what a separate consumer received.
+
+    It stops if a message's first delivery is read only after a later one was passed on, unless `accept_disorder`.
+    """
     out_dir = out_dir or scratch_folder(spark, "relay")
-    relay = MessageRelay(spark, child(out_dir, "relay"))
+    relay = MessageRelay(spark, child(out_dir, "relay"), accept_disorder)
     received, checkpoint = child(out_dir, "consumer", "received"), child(out_dir, "consumer", "checkpoint")
     relaying = relay.start(stream(spark, data_dir, "log_messages", files_per_batch), interval)
     run_after(relaying, lambda: start_file_sink(relay.subscribe(), received, checkpoint, interval), interval)

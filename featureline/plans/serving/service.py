@@ -13,7 +13,7 @@ from featureline.plans.catalog import job
 from featureline.plans.credit import APPLICANT, FEATURES, JSON_NAMES, PRODUCTION
 from featureline.plans.inputs import stream
 from featureline.plans.retrieval.decisions import current_features
-from featureline.scratch import materialize, scratch_folder
+from featureline.scratch import scratch_folder
 from featureline.sources.files import child
 from featureline.sources.log_table import DATE_LEVELS
 from featureline.streaming.log_worker import LogWorker
@@ -90,7 +90,7 @@ def stream_decision_scoring(
     """Score a stream of loan decisions on their applicants' current features, as they were at start-up."""
     out_dir = out_dir or scratch_folder(spark, "decisions")
     promoted = ModelRegistry(spark, registry_dir or data_dir).load_alias(PRODUCTION)
-    current = {view: materialize(rows) for view, rows in current_features(spark, data_dir, online_dir).items()}
+    current = current_features(spark, data_dir, online_dir)
     lookups = stream(spark, data_dir, "loan_decisions", files_per_batch).select("decision_id", APPLICANT)
     scores = BatchFolders(spark, child(out_dir, "scores"), _SCORE_TYPES)
     checkpoint = child(out_dir, "checkpoint")

@@ -19,10 +19,6 @@ from pyspark.sql.types import StructType
 from featureline.errors import NotFoundError, SchemaError
 from featureline.sources.files import Folder, child
 
-# Appends are combined whenever this many of similar age have piled up, so that a table
-# has a logarithmic number of folders and each row is rewritten a logarithmic number of times.
-FOLD_WIDTH = 8
-
 # The stored types that a narrower appended type converts to without loss.
 _WIDENINGS = {
     "tinyint": {"smallint", "int", "bigint", "double"},
@@ -34,12 +30,10 @@ _WIDENINGS = {
 
 @dataclass(frozen=True)
 class Segment:
-    """A folder of Parquet files. Folders of one `level` are of a similar age, and are combined into the next."""
+    """A folder of Parquet files, and the name of the partition if it can be replaced on its own."""
 
     path: str
-    level: int = 0
     partition: str | None = None
-    span: Sequence[int] | None = None
 
 
 @dataclass(frozen=True)
@@ -56,11 +50,13 @@ class VersionedTable:
     """A stored table whose every write is a new version, numbered from 1.
 
     Of two writers that start from the same version, the second fails with `WriteConflictError`.
+    Each write is laid out by the columns `partition_by`, so that Spark skips folders for a filter on them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = str(path)
+        self._partition_by = partition_by
         self._folder = Folder(spark, path)
 
     def current_version(self) -> int:
@@ -82,7 +78,7 @@ class VersionedTable:
         elif not self._folder.exists(_version_file(version)):
             raise NotFoundError(f"{self.path} has no version {version}")
         stored = json.loads(self._folder.read_text(_version_file(version)))
-        segments = [Segment(**segment) for segment in stored["segments"]]
+        segments = [Segment(segment["path"], segment["partition"]) for segment in stored["segments"]]
         return Snapshot(version, StructType.fromJson(stored["schema"]), segments, stored["notes"])
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -90,12 +86,6 @@ class VersionedTable:
         snapshot = self.snapshot(version)
         return self._rows(snapshot.schema, snapshot.segments)
 
-    def read_span(self, first: int, last: int) -> DataFrame:
-        """The current rows, without the appends whose `span` lies wholly outside `first` to `last`."""
-        snapshot = self.snapshot()
-        needed = [s for s in snapshot.segments if not s.span or (s.span[0] <= last and first <= s.span[1])]
-        return self._rows(snapshot.schema, needed)
-
     def create(self, schema: StructType) -> None:
         """Publish a first version without rows, unless the table exists."""
         if self.current_version() == 0:
@@ -105,30 +95,26 @@ class VersionedTable:
         """Publish `df` as the table's whole contents. It must fit the stored schema unless `new_schema`."""
         base = self.snapshot()
         df = df if new_schema else fit_schema(df, base.schema)
-        return self._publish(base, df.schema, [Segment(self._write(df), level=1)], notes)
+        return self._publish(base, df.schema, [self._write_whole(df)], notes)
 
-    def append(
-        self,
-        df: DataFrame,
-        notes: Mapping[str, Any] | None = None,
-        *,
-        base: Snapshot | None = None,
-        span: Sequence[int] | None = None,
-    ) -> int:
-        """Add the rows of `df`, which must fit the stored schema, to a table without partitions.
+    def append(self, df: DataFrame, notes: Mapping[str, Any] | None = None, *, base: Snapshot | None = None) -> int:
+        """Add the rows of `df`, which must fit the stored schema. Nothing that is stored is read or rewritten.
 
         A caller that has decided what to write from a snapshot's notes passes it as `base`, so that the write
-        fails if the table has moved on. `span` is the least and greatest value of something in these rows,
-        such as their time, for `read_span`.
+        fails if the table has moved on.
         """
         base = base or self.snapshot()
         if any(segment.partition for segment in base.segments):
             raise ValueError(f"{self.path} has partitions, which can only be replaced")
         df = fit_schema(df, base.schema)
-        segments = [*base.segments, Segment(self._write(df), span=span)]
-        while _can_fold(newest := segments[-FOLD_WIDTH:]):
-            segments[-FOLD_WIDTH:] = [self._fold(df.schema, newest)]
-        return self._publish(base, df.schema, segments, notes)
+        return self._publish(base, df.schema, [*base.segments, self._write_whole(df)], notes)
+
+    def merge_folders(self) -> int:
+        """Publish the same rows in a single folder, and tell how many they were in. This is a job of its own."""
+        base = self.snapshot()
+        if len(base.segments) > 1:
+            self._publish(base, base.schema, [self._write_whole(self.read(base.version))], None)
+        return len(base.segments)
 
     def replace_partitions(
         self,
@@ -186,10 +172,9 @@ class VersionedTable:
         writer.parquet(child(self.path, name))
         return name
 
-    def _fold(self, schema: StructType, segments: Sequence[Segment]) -> Segment:
-        spans = [segment.span for segment in segments]
-        span = (min(s[0] for s in spans), max(s[1] for s in spans)) if all(spans) else None
-        return Segment(self._write(self._rows(schema, segments)), segments[0].level + 1, span=span)
+    def _write_whole(self, df: DataFrame) -> Segment:
+        gathered = df.hint("rebalance", *self._partition_by) if self._partition_by else df
+        return Segment(self._write(gathered, self._partition_by))
 
     def _publish(
         self, base: Snapshot, schema: StructType, segments: Sequence[Segment], notes: Mapping[str, Any] | None
@@ -208,7 +193,7 @@ class KeyedTable(VersionedTable):
 
     `merge` reduces rows of the stored schema to one per key. It must give the same result whether it sees
     rows at once or in parts that were merged before, as a sum or a maximum does. Changes are stored beside
-    the older rows and merged with them when the table is read or its folders are combined.
+    the older rows and merged with them when the table is read, until `merge_folders` stores the result.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]):
@@ -245,9 +230,5 @@ def _converts(offered: str, stored: str) -> bool:
     return offered in (stored, "void") or stored in _WIDENINGS.get(offered, ())
 
 
-def _can_fold(segments: Sequence[Segment]) -> bool:
-    return len(segments) == FOLD_WIDTH and all(segment.level == segments[0].level for segment in segments)
-
-
 def _version_file(version: int) -> str:
     return f"_versions/{version:010d}.json"

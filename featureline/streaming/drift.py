@@ -27,9 +27,14 @@ class DriftMonitor:
         self.model = model
         self.min_observed = min_observed
         self.max_shift = max_shift
-        self._hours = RevisedTable(spark, child(path, "hours"), _KEYS)
+        (self._hours,) = self.tables(spark, path)
         self._checkpoint = child(path, "checkpoint")
 
+    @staticmethod
+    def tables(spark: SparkSession, path: str) -> tuple[RevisedTable]:
+        """The stored hours."""
+        return (RevisedTable(spark, child(path, "hours"), _KEYS),)
+
     def start(self, log_rows: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of log rows, storing each hour again whenever it changes."""
         dated = log_rows.withColumn("hour_start", hour_start(F.col("logged_at")))

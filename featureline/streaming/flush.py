@@ -1,17 +1,19 @@
 """Following each log worker's flush batches through a stream of deliveries."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from featureline.operators.batching import assign_batches, furthest_open_batches, open_batches
+from featureline.operators.batching import OPEN_BATCH_TYPES, assign_batches, open_batches
+from featureline.operators.joins import salted_join
 from featureline.operators.messages import readable_messages
-from featureline.scratch import cached
+from featureline.scratch import cached, materialize
 from featureline.sources.files import child
-from featureline.sources.versioned import KeyedTable
-from featureline.streaming.sinks import BatchFolders, append_once, start_batches
+from featureline.sources.tables import ddl
+from featureline.streaming.sinks import RevisedTable, start_batches
 
 _ARRIVAL = ("arrived_at", "delivery_id")
 _LABEL_TYPES = {
@@ -21,37 +23,60 @@ _LABEL_TYPES = {
     "batch_pos": "int",
     "closed_by": "string",
     "clock": "bigint",
+    "arrived_at": "timestamp_ntz",
 }
+_OPEN_TYPES = {"worker": "string", **OPEN_BATCH_TYPES, "last": "struct<arrived_at: timestamp_ntz, delivery_id: bigint>"}
 
 
 class FlushBatcher:
     """Keeps the labels, each worker's open batch and the checkpoint in `path`.
 
     The open batches are a table rather than keyed stream state, which would send all of a busy worker's
-    deliveries through one task. Micro-batches must come in order of arrival; within one, any order will do.
+    deliveries through one task. Deliveries may come in any order. If one turns up after later ones of its worker,
+    those are labelled again; only then are stored labels read.
     """
 
     def __init__(self, spark: SparkSession, path: str, size: int, max_age: timedelta):
         self.size = size
         self.max_age = max_age
-        self._labels = BatchFolders(spark, child(path, "labels"), _LABEL_TYPES)
-        self._open = KeyedTable(spark, child(path, "open"), partial(furthest_open_batches, consumer="worker"))
+        self._labels, self._open = self.tables(spark, path)
         self._checkpoint = child(path, "checkpoint")
 
+    @staticmethod
+    def tables(spark: SparkSession, path: str) -> tuple[RevisedTable, RevisedTable]:
+        """The labels and the open batches."""
+        labels = RevisedTable(spark, child(path, "labels"), ["worker", "delivery_id"])
+        return labels, RevisedTable(spark, child(path, "open"), ["worker"])
+
     def start(self, deliveries: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Label every delivery whose body is JSON. The others join no batch and close none."""
+        self._labels.prepare(StructType.fromDDL(ddl(_LABEL_TYPES)))
+        self._open.prepare(StructType.fromDDL(ddl(_OPEN_TYPES)))
         arrivals = readable_messages(deliveries).select("delivery_id", "worker", "arrived_at")
         return start_batches(arrivals, self._label, self._checkpoint, interval)
 
     def labels(self) -> DataFrame:
         """Every labelled delivery so far, including those of batches that are still open."""
-        return self._labels.read().drop("clock")
+        return self._labels.latest().drop("clock", "arrived_at")
 
     def _label(self, batch: DataFrame, batch_id: int) -> None:
-        # The open batches follow from the stored labels, so a stop between the two writes is repaired by a replay.
-        if not self._labels.has(batch_id):
-            earlier = self._open.read() if self._open.current_version() else None
-            with cached(batch):
-                labelled = assign_batches(batch, "worker", _ARRIVAL, self.size, self.max_age, earlier)
-                self._labels.append_once(labelled, batch_id)
-        append_once(self._open, open_batches(self._labels.read(batch_id), "worker"), batch_id)
+        with cached(batch):
+            arrivals, earlier = self._with_overtaken(batch)
+            labelled = materialize(assign_batches(arrivals, "worker", _ARRIVAL, self.size, self.max_age, earlier))
+        last = labelled.groupBy("worker").agg(F.max(F.struct(*_ARRIVAL)).alias("last"))
+        # After a stop between the two writes, a replay arrives at the same labels and only adds the open batches.
+        self._labels.revise(labelled, batch_id)
+        self._open.revise(open_batches(labelled, "worker").join(last, "worker"), batch_id)
+
+    def _with_overtaken(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The batch with the labelled deliveries that arrived after its own, and the open batches before them all."""
+        arrival, stored = F.struct(*_ARRIVAL), self._open.latest()
+        firsts = batch.groupBy("worker").agg(F.min(arrival).alias("first"))
+        disturbed = materialize(firsts.join(stored, "worker").where("first < last").select("worker", "first"))
+        if disturbed.isEmpty():
+            return batch, stored.drop("last")
+        theirs = salted_join(materialize(self._labels.latest()), [disturbed], ["worker"])
+        again = theirs.where(arrival >= F.col("first")).select(*batch.columns)
+        rewound = open_batches(theirs.where(arrival < F.col("first")), "worker")
+        undisturbed = stored.drop("last").join(disturbed, "worker", "left_anti")
+        return materialize(batch.union(again).distinct()), materialize(undisturbed.unionByName(rewound))

@@ -1,31 +1,47 @@
 """A relay that turns at-least-once deliveries into a durable stream with each message once.
 
 A redelivery may come any time later, so no watermark could bound a state store of seen ids. The relay keeps
-them in a table instead, of which a micro-batch reads only the parts where its own ids can lie.
+them in a table instead, partitioned by ranges of ids, of which a micro-batch opens only those that it touches.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from featureline.errors import ArrivalOrderError
 from featureline.operators.messages import first_deliveries
+from featureline.scratch import cached
 from featureline.sources.files import child
 from featureline.sources.versioned import VersionedTable
 from featureline.streaming.sinks import BatchFolders, append_once, start_batches
 
 MESSAGE_TYPES = {"message_id": "bigint", "delivery_id": "bigint", "arrived_at": "timestamp_ntz", "body": "string"}
 
+_ARRIVAL = ("arrived_at", "delivery_id")
+# Ranges share their partitions in turn, so even scattered ids make no more folders than this.
+_IDS_PER_RANGE_BITS, _PARTITIONS = 22, 1024
+
 
 class MessageRelay:
-    """The relay whose message stream, seen ids and checkpoint lie in `path`."""
+    """The relay whose message stream, seen ids and checkpoint lie in `path`.
+
+    If a message's first delivery turns up only after a later one was passed on, the stream stops with an
+    `ArrivalOrderError`. With `accept_disorder` it goes on, and the delivery that was read first stands.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, accept_disorder: bool = False):
+        self._accept_disorder = accept_disorder
         self._messages = BatchFolders(spark, child(path, "messages"), MESSAGE_TYPES)
-        self._seen = VersionedTable(spark, child(path, "seen"))
+        (self._seen,) = self.tables(spark, path)
         self._checkpoint = child(path, "checkpoint")
 
+    @staticmethod
+    def tables(spark: SparkSession, path: str) -> tuple[VersionedTable]:
+        """The seen ids."""
+        return (VersionedTable(spark, child(path, "seen"), partition_by=["id_range"]),)
+
     def start(self, deliveries: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Pass on the first delivery of each message, with its body untouched."""
         return start_batches(deliveries.select(*MESSAGE_TYPES), self._pass_on, self._checkpoint, interval)
@@ -34,14 +50,30 @@ class MessageRelay:
         """The relayed messages as a stream. Each consumer follows it with a checkpoint of its own."""
         return self._messages.read_stream()
 
+    def seen_near(self, batch: DataFrame) -> DataFrame:
+        """The messages that were passed on, each with the arrival of its delivery, in the id ranges of a batch."""
+        touched = [id_range for (id_range,) in batch.select(_id_range()).distinct().collect()]
+        return self._seen.read().where(F.col("id_range").isin(touched)).drop("id_range")
+
     def _pass_on(self, batch: DataFrame, batch_id: int) -> None:
-        least, greatest = batch.agg(F.min("message_id"), F.max("message_id")).first()
-        if least is None:
-            return
-        fresh = first_deliveries(batch, ["message_id"], ["arrived_at", "delivery_id"])
+        firsts = first_deliveries(batch, ["message_id"], _ARRIVAL)
         if self._seen.current_version():
-            seen = self._seen.read_span(least, greatest).where(F.col("message_id").between(least, greatest))
-            fresh = fresh.join(seen, "message_id", "left_anti")
-        self._messages.append_once(fresh, batch_id)
+            with cached(firsts.join(self.seen_near(batch), "message_id", "left")) as compared:
+                self._check_order(compared)
+                self._messages.append_once(compared.where("passed IS NULL"), batch_id)
+        else:
+            self._messages.append_once(firsts, batch_id)
         # The ids follow from the stored messages, so a stop between the two writes is repaired by a replay.
-        append_once(self._seen, self._messages.read(batch_id).select("message_id"), batch_id, (least, greatest))
+        seen = self._messages.read(batch_id).select("message_id", F.struct(*_ARRIVAL).alias("passed"), _id_range())
+        append_once(self._seen, seen, batch_id)
+
+    def _check_order(self, compared: DataFrame) -> None:
+        if not self._accept_disorder and (late := compared.where(F.struct(*_ARRIVAL) < F.col("passed")).first()):
+            raise ArrivalOrderError(
+                f"message {late.message_id} was passed on with delivery {late.passed.delivery_id}, but delivery "
+                f"{late.delivery_id} arrived before it; restart with accept_disorder to let that stand"
+            )
+
+
+def _id_range() -> Column:
+    return F.pmod(F.shiftright("message_id", _IDS_PER_RANGE_BITS), F.lit(_PARTITIONS)).alias("id_range")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from featureline.functions.numeric import is_missing, sigmoid
+from featureline.functions.numeric import finite_or_null, is_missing, sigmoid
 from featureline.ml.registry import StoredModel
 from featureline.ml.scoring import record_logits, score_table
 from featureline.operators.joins import reachable_rows
@@ -19,6 +19,7 @@ from featureline.operators.messages import log_message, timestamp_text
 from featureline.operators.requests import SINGLE_ROUTE, check_requests
 from featureline.operators.reshape import fill_missing
 from featureline.operators.retrieval import look_up
+from featureline.sources.buckets import KeyBuckets
 from featureline.sources.files import child
 from featureline.sources.tables import ddl, file_stream
 from featureline.streaming.sinks import BatchFolders, start_batches, start_file_sink
@@ -107,11 +108,17 @@ class ScoringService:
 def score_keys(
     lookups: DataFrame, keys: Sequence[str], views: Mapping[str, DataFrame], stored: StoredModel
 ) -> DataFrame:
-    """Score each lookup on its key's current features, and count in `filled_features` the gaps taken as 0."""
+    """Add to each lookup its key's current features as they are stored, and their score.
+
+    For the score, gaps are taken as 0 and counted in `filled_features`. An infinite feature leaves it null.
+    """
     features = stored.model.features
     gaps = sum((is_missing(F.col(name)).cast("int") for name in features), F.lit(0))
     found = look_up(lookups, keys, reachable_rows(views, lookups, keys)).withColumn("filled_features", gaps)
-    return score_table(fill_missing(found, features), stored.model, stored.version)
+    filled = fill_missing(found.withColumn("_stored", F.struct(*features)), features)
+    restored = {name: F.col("_stored")[name] for name in features}
+    scored = score_table(filled, stored.model, stored.version)
+    return scored.withColumns(restored | {"probability": finite_or_null(F.col("probability"))}).drop("_stored")
 
 
 def start_key_scoring(
@@ -123,9 +130,14 @@ def start_key_scoring(
     checkpoint: str,
     interval: timedelta | None = None,
 ) -> StreamingQuery:
-    """Append `score_keys` of a stream to `scores`. Each micro-batch salts its own oversized keys."""
+    """Append `score_keys` of a stream to `scores`, with the views as they are at this moment.
+
+    They are stored once by key bucket. A micro-batch opens only its own buckets and salts its own oversized keys.
+    """
+    buckets = {view: KeyBuckets(rows, keys) for view, rows in views.items()}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scores.append_once(score_keys(batch, keys, views, stored), batch_id)
+        near = {view: rows.near(batch) for view, rows in buckets.items()}
+        scores.append_once(score_keys(batch, keys, near, stored), batch_id)
 
     return start_batches(lookups, handle, checkpoint, interval)

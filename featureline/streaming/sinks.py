@@ -62,7 +62,7 @@ def run_after(
     consumer.awaitTermination()
 
 
-def append_once(table: VersionedTable, rows: DataFrame, batch_id: int, span: Sequence[int] | None = None) -> None:
+def append_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
     """Add a micro-batch to a table unless it is there already. Call it from a handler of `start_batches`.
 
     The batch's number is published with its rows, under the id that the query keeps in its checkpoint.
@@ -71,7 +71,7 @@ def append_once(table: VersionedTable, rows: DataFrame, batch_id: int, span: Seq
     note = f"last_batch:{table.spark.sparkContext.getLocalProperty(_QUERY_ID)}"
     base = table.snapshot()
     if batch_id > base.notes.get(note, -1):
-        table.append(rows, {note: batch_id}, base=base, span=span)
+        table.append(rows, {note: batch_id}, base=base)
     else:
         # A stateful query commits its state only when the micro-batch is read to its end.
         rows.write.format("noop").mode("append").save()

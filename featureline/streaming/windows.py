@@ -1,25 +1,25 @@
 """Trailing-window results of a stream, revised for rows that come late, however late.
 
 A watermark would drop such rows, and without one Spark's window state would grow for ever. Here the rows
-are kept in a table. Each micro-batch recomputes only the stretches of time that it touches, with the same
-function that a batch job uses, so both give the same results.
+are kept in a table that is partitioned by hour. Each micro-batch opens only the hours that it touches and
+recomputes its stretches of them, with the same function that a batch job uses, so both give the same results.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from featureline.functions.time import epoch_micros, floor_to, from_epoch_micros, micros
+from featureline.functions.time import epoch_micros, floor_to, micros
 from featureline.operators.joins import null_safe_join
 from featureline.sources.files import child
 from featureline.sources.tables import small_table
 from featureline.sources.versioned import VersionedTable
 from featureline.streaming.sinks import RevisedTable, append_once, start_batches
 
-_STRETCH = "_stretch"
+_STRETCH, _HOUR = "_stretch", "hour"
 _WINDOWS_PER_STRETCH = 4
 
 
@@ -42,10 +42,15 @@ class RevisedWindows:
         self._compute = compute
         self._window = micros(window)
         self._stretch = _WINDOWS_PER_STRETCH * self._window
-        self._rows = VersionedTable(spark, child(path, "rows"))
-        self._results = RevisedTable(spark, child(path, "results"), [*keys, "step_ts"])
+        self._rows, self._results = self.tables(spark, path, keys)
         self._checkpoint = child(path, "checkpoint")
 
+    @staticmethod
+    def tables(spark: SparkSession, path: str, keys: Sequence[str]) -> tuple[VersionedTable, RevisedTable]:
+        """The stored rows and results."""
+        rows = VersionedTable(spark, child(path, "rows"), partition_by=[_HOUR])
+        return rows, RevisedTable(spark, child(path, "results"), [*keys, "step_ts"])
+
     def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of rows that have the keys and a `ts`."""
         nothing = small_table(stream.sparkSession, [], dict(stream.dtypes))
@@ -56,22 +61,22 @@ class RevisedWindows:
         """The newest revision of every window."""
         return self._results.latest()
 
+    def rows_near(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of those hours that the stretches of some new rows draw on."""
+        reach, t = self._stretch + self._window, epoch_micros(F.col("ts"))
+        hours = batch.select(F.explode(F.sequence(_hour(t - reach), _hour(t + reach)))).distinct().collect()
+        return self._rows.read().where(F.col(_HOUR).isin([hour for (hour,) in hours])).drop(_HOUR)
+
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        first, last = batch.agg(epoch_micros(F.min("ts")), epoch_micros(F.max("ts"))).first()
-        if first is None:
-            return
-        append_once(self._rows, batch, batch_id, span=(first, last))
+        append_once(self._rows, batch.withColumn(_HOUR, _hour(epoch_micros(F.col("ts")))), batch_id)
         alone = self._rows.current_version() == 1
-        revised = self._compute(batch, self.keys) if alone else self._recompute(batch, first, last)
-        self._results.revise(revised, batch_id)
+        self._results.revise(self._compute(batch, self.keys) if alone else self._recompute(batch), batch_id)
 
-    def _recompute(self, batch: DataFrame, first: int, last: int) -> DataFrame:
+    def _recompute(self, batch: DataFrame) -> DataFrame:
         """All windows that end in a stretch which a row of the batch reaches, for that row's key."""
-        earliest, latest = first - self._stretch - self._window, last + self._stretch + self._window
-        near = F.col("ts").between(from_epoch_micros(F.lit(earliest)), from_epoch_micros(F.lit(latest)))
         groups = [*self.keys, _STRETCH]
         touched = self._by_stretch(batch).select(*groups).distinct()
-        stored = self._by_stretch(self._rows.read_span(earliest, latest).where(near))
+        stored = self._by_stretch(self.rows_near(batch))
         windows = self._compute(null_safe_join(stored, touched, groups, "left_semi"), groups)
         return windows.where(floor_to(epoch_micros(F.col("step_ts")), self._stretch) == F.col(_STRETCH)).drop(_STRETCH)
 
@@ -79,3 +84,8 @@ class RevisedWindows:
         t = epoch_micros(F.col("ts"))
         reached = F.array(floor_to(t, self._stretch), floor_to(t + self._window, self._stretch))
         return rows.withColumn(_STRETCH, F.explode(F.array_distinct(reached)))
+
+
+def _hour(t: Column) -> Column:
+    """The number of the hour since 1970 that holds a time in microseconds."""
+    return F.call_function("div", t, F.lit(micros(timedelta(hours=1))))

@@ -46,6 +46,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def files_read(df: DataFrame) -> list[str]:
+    """The files that rows of a plain scan come from."""
+    return [path for (path,) in df.selectExpr("input_file_name()").distinct().collect()]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:

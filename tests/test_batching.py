@@ -50,7 +50,7 @@ def test_slices_and_restarts_change_nothing(spark, slicing, size):
     found, earlier = [], None
     for part in (messages[:1234], messages[1234:1240], messages[1240:]):
         labelled = materialize(label(spark, chance.sample(part, len(part)), size, earlier))
-        found += as_rows(labelled.drop("clock"))
+        found += as_rows(labelled.drop("clock", "ts"))
         now_open = open_batches(labelled, "worker")
         earlier = furthest_open_batches(earlier.union(now_open), "worker") if earlier else now_open
     assert_same_rows(found, one_by_one(messages, size))
