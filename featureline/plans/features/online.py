@@ -1,12 +1,15 @@
 """Feature views over dated sources, and the online tables that are loaded through them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureline.errors import NotFoundError
 from featureline.functions.time import moment
+from featureline.operators.reshape import union_by_name
+from featureline.operators.views import latest_per_key
 from featureline.plans.catalog import job
 from featureline.plans.credit import (
     APPLICANT,
@@ -17,13 +20,16 @@ from featureline.plans.credit import (
     EXPORT_TIME,
     UPDATES_VIEW,
 )
+from featureline.plans.features.incremental import online_bureau_sums
 from featureline.plans.features.offline import build_application_features, build_bureau_features
 from featureline.plans.inputs import load, stream
 from featureline.scratch import scratch_folder
 from featureline.sources.files import child
 from featureline.sources.online import OnlineTable
+from featureline.sources.tables import conform, small_table
 from featureline.streaming.upserts import start_upserts
 
+ONLINE_VIEWS = (APPLICATION_VIEW, UPDATES_VIEW, BUREAU_VIEW)
 QUARTER_ENDS = (datetime(2017, 4, 1), datetime(2017, 7, 1), datetime(2017, 10, 1), datetime(2018, 1, 1))
 
 
@@ -39,21 +45,51 @@ def feature_store_refresh(
 ) -> DataFrame:
     """Publish both feature tables, load them into the online tables, and return those side by side.
 
-    Rows stamped from the previous run's end up to `end` are loaded, by default up to a day after `as_of`;
-    so a new export needs a later `as_of`. Each stage is all or nothing and can be repeated, so after a
-    failure the job is simply run again.
+    The load is recorded up to `end`, by default a day after `as_of`. An export with the `as_of` of the last one
+    replaces it, and one that is older than served rows is refused before anything is published. Each stage is all
+    or nothing and can be repeated, so after a failure the job is simply run again.
     """
-    online_dir = online_dir or scratch_folder(spark, "online")
-    published = [
-        (APPLICATION_VIEW, build_application_features(spark, data_dir, features_dir, as_of=as_of)),
-        (BUREAU_VIEW, build_bureau_features(spark, data_dir, features_dir, as_of=as_of)),
-    ]
-    current = []
-    for view, offline in published:
-        table = OnlineTable(spark, online_dir, view)
-        table.load(offline, end or as_of + timedelta(days=1))
-        current.append(table.read().withColumnRenamed(EVENT_TIME, f"{view.name}_ts"))
-    return current[0].join(current[1], APPLICANT, "full")
+    online_dir, end = online_dir or scratch_folder(spark, "online"), end or as_of + timedelta(days=1)
+    if end < as_of:
+        raise ValueError(f"a load up to {end} would not reach the export of {as_of}")
+    tables = [OnlineTable(spark, online_dir, view) for view in (APPLICATION_VIEW, BUREAU_VIEW)]
+    for table in tables:
+        table.check_export(as_of)
+    builders = (build_application_features, build_bureau_features)
+    published = [build(spark, data_dir, features_dir, as_of=as_of) for build in builders]
+    for table, offline in zip(tables, published):
+        table.load_export(offline, as_of, end)
+    application, bureau = refreshed_views(spark, online_dir).values()
+    return application.join(bureau, APPLICANT, "full")
+
+
+def refreshed_views(spark: SparkSession, online_dir: str) -> dict[str, DataFrame]:
+    """The online tables that `feature_store_refresh` loads, with their times as `<view>_ts`. Both must exist."""
+    return {
+        view.name: OnlineTable(spark, online_dir, view).read().withColumnRenamed(EVENT_TIME, f"{view.name}_ts")
+        for view in (APPLICATION_VIEW, BUREAU_VIEW)
+    }
+
+
+def online_views(spark: SparkSession, online_dir: str) -> dict[str, DataFrame]:
+    """Per view, each applicant's newest row in the online store, whether a refresh or a stream put it there."""
+    application, updates, bureau = (OnlineTable(spark, online_dir, view) for view in ONLINE_VIEWS)
+    sums = online_bureau_sums(spark, online_dir)
+    stored = {
+        "application": [table.read() for table in (application, updates) if table.current_version()],
+        "bureau": [bureau.read()] if bureau.current_version() else [],
+    }
+    if sums.current_version():
+        stored["bureau"].append(sums.features().withColumnRenamed("last_reported_at", EVENT_TIME))
+
+    def newest(view: str, types: Mapping[str, str]) -> DataFrame:
+        if not stored[view]:
+            raise NotFoundError(f"the {view} features have never been loaded into {online_dir}")
+        rows = conform(union_by_name(small_table(spark, [], types), *stored[view]), types, view)
+        return latest_per_key(rows, [APPLICANT], EVENT_TIME) if len(stored[view]) > 1 else rows
+
+    wide_bureau = {name: "double" if kind == "float" else kind for name, kind in BUREAU_VIEW.types.items()}
+    return {"application": newest("application", UPDATES_VIEW.types), "bureau": newest("bureau", wide_bureau)}
 
 
 @job

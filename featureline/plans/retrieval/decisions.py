@@ -24,10 +24,9 @@ from featureline.plans.credit import (
     QUALIFIED_FEATURES,
     UPDATES_VIEW,
 )
-from featureline.plans.features.incremental import online_bureau_sums
 from featureline.plans.features.offline import application_features, bureau_features
+from featureline.plans.features.online import online_views
 from featureline.plans.inputs import load
-from featureline.sources.online import OnlineTable
 
 _SPINE = ("decision_id", APPLICANT, EVENT_TIME)
 
@@ -100,8 +99,7 @@ def current_features(spark: SparkSession, data_dir: str, online_dir: str | None
     They are read from the online tables in `online_dir`, or else computed from their sources.
     """
     if online_dir:
-        application = OnlineTable(spark, online_dir, UPDATES_VIEW).read()
-        bureau = online_bureau_sums(spark, online_dir).features()
+        application, bureau = online_views(spark, online_dir).values()
     else:
         application = UPDATES_VIEW.latest(load(spark, data_dir, "application_updates"))
         bureau = bureau_features(spark, data_dir)

@@ -4,29 +4,27 @@ With an `interval` a job keeps running. Without one it works off its input and r
 has stored so far; run again on the same folders, it takes up only what is new.
 """
 
-from datetime import timedelta
+from collections.abc import Mapping
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from featureline.ml.registry import ModelRegistry
 from featureline.plans.catalog import job
-from featureline.plans.credit import APPLICANT, FEATURES, JSON_NAMES, PRODUCTION
+from featureline.plans.credit import APPLICANT, EXPORT_TIME, FEATURES, JSON_NAMES, PRODUCTION
+from featureline.plans.features.online import feature_store_refresh, refreshed_views
 from featureline.plans.inputs import stream
 from featureline.plans.retrieval.decisions import current_features
 from featureline.scratch import scratch_folder
 from featureline.sources.files import child
 from featureline.sources.log_table import DATE_LEVELS
+from featureline.sources.tables import stream_table
 from featureline.streaming.log_worker import LogWorker
 from featureline.streaming.serving import ScoringService, start_key_scoring
 from featureline.streaming.sinks import BatchFolders, run_after
 
-_SCORE_TYPES = {
-    "decision_id": "bigint",
-    APPLICANT: "bigint",
-    "filled_features": "int",
-    "model_version": "bigint",
-    "probability": "double",
-}
+_LOOKUP_TYPES = {"decision_id": "bigint", APPLICANT: "bigint"}
+_SCORE_TYPES = {"model_version": "bigint", "probability": "double"}
 
 
 @job
@@ -88,11 +86,68 @@ def stream_decision_scoring(
     interval: timedelta | None = None,
 ) -> DataFrame:
     """Score a stream of loan decisions on their applicants' current features, as they were at start-up."""
+    views, lookups = current_features(spark, data_dir, online_dir), _keys(spark, data_dir, files_per_batch)
+    return _score_lookups(lookups, views, {"filled_features": "int"}, registry_dir or data_dir, out_dir, interval)
+
+
+@job
+def serve_from_online_store(
+    spark: SparkSession,
+    keys_dir: str,
+    online_dir: str,
+    registry_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    interval: timedelta | None = None,
+) -> DataFrame:
+    """Look up and score a stream of loan decisions in the online tables that `feature_store_refresh` has loaded.
+
+    Each gets its applicant's features exactly as stored, and their score with gaps taken as 0. No raw export is
+    read, and a store that was never loaded is refused.
+    """
+    views, lookups = refreshed_views(spark, online_dir), _keys(spark, keys_dir, files_per_batch)
+    features = {name: kind for rows in views.values() for name, kind in rows.drop(APPLICANT).dtypes}
+    return _score_lookups(lookups, views, features, registry_dir, out_dir, interval)
+
+
+@job
+def refresh_and_serve(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    features_dir: str | None = None,
+    online_dir: str | None = None,
+    registry_dir: str | None = None,
+    keys_dir: str | None = None,
+    *,
+    as_of: datetime = EXPORT_TIME,
+    files_per_batch: int | None = None,
+    interval: timedelta | None = None,
+) -> DataFrame:
+    """Chain `feature_store_refresh` and `serve_from_online_store`: from raw exports to scored lookups."""
+    online_dir = online_dir or scratch_folder(spark, "online")
+    feature_store_refresh(spark, data_dir, features_dir, online_dir, as_of=as_of)
+    folders = (keys_dir or data_dir, online_dir, registry_dir or data_dir, out_dir)
+    return serve_from_online_store(spark, *folders, files_per_batch=files_per_batch, interval=interval)
+
+
+def _keys(spark: SparkSession, keys_dir: str, files_per_batch: int | None) -> DataFrame:
+    return stream_table(spark, keys_dir, "loan_decisions", _LOOKUP_TYPES, files_per_batch)
+
+
+def _score_lookups(
+    lookups: DataFrame,
+    views: Mapping[str, DataFrame],
+    details: Mapping[str, str],
+    registry_dir: str,
+    out_dir: str | None,
+    interval: timedelta | None,
+) -> DataFrame:
+    spark = lookups.sparkSession
     out_dir = out_dir or scratch_folder(spark, "decisions")
-    promoted = ModelRegistry(spark, registry_dir or data_dir).load_alias(PRODUCTION)
-    current = current_features(spark, data_dir, online_dir)
-    lookups = stream(spark, data_dir, "loan_decisions", files_per_batch).select("decision_id", APPLICANT)
-    scores = BatchFolders(spark, child(out_dir, "scores"), _SCORE_TYPES)
+    promoted = ModelRegistry(spark, registry_dir).load_alias(PRODUCTION)
+    scores = BatchFolders(spark, child(out_dir, "scores"), {**_LOOKUP_TYPES, **details, **_SCORE_TYPES})
     checkpoint = child(out_dir, "checkpoint")
-    start_key_scoring(lookups, [APPLICANT], current, promoted, scores, checkpoint, interval).awaitTermination()
+    start_key_scoring(lookups, [APPLICANT], views, promoted, scores, checkpoint, interval).awaitTermination()
     return scores.read()

@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureline.errors import WriteConflictError
+from featureline.functions.time import moment
 from featureline.operators.views import FeatureView
 from featureline.scratch import materialize
 from featureline.sources.files import child
@@ -33,6 +35,25 @@ class OnlineTable(KeyedTable):
         if start is None or start <= end:
             self.upsert(self.view.latest(source, start, end), {"loaded_until": end.isoformat()}, base)
 
+    def check_export(self, as_of: datetime) -> None:
+        """Refuse an export that is older than rows which are being served."""
+        loaded = self.loaded_until()
+        if loaded and as_of < loaded and not self.read().where(F.col(self.view.time) > moment(as_of)).isEmpty():
+            raise WriteConflictError(f"{self.path} already holds rows from after {as_of}")
+
+    def load_export(self, source: DataFrame, as_of: datetime, end: datetime) -> None:
+        """`load` a source whose rows are all stamped `as_of`, even if that time has been loaded before.
+
+        The export then is a correction: it takes the place of all stored rows with its stamp.
+        """
+        loaded = self.loaded_until()
+        if loaded is None or loaded < as_of:
+            self.load(source, end)
+        else:
+            others = self.read().where(F.col(self.view.time) != moment(as_of))
+            corrected = self.view.latest(others.unionByName(self.view.latest(source)))
+            self.replace(corrected, {"loaded_until": max(loaded, end).isoformat()})
+
     def backfill(self, source: DataFrame, end: datetime) -> DataFrame:
         """Fold in the rows up to `end` that arrived too late for their load, and return what changed.
 
