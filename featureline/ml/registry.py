@@ -1,4 +1,7 @@
-"""The versions of one model, the history of its aliases and its training runs, as three Parquet tables.
+"""The versions of named models, the history of their aliases and their training runs, as three Parquet tables.
+
+Each name numbers its own versions and has its own aliases. The first model of a registry is its main one, which
+is meant wherever no name is given. The rows of the others carry their name in the column `other_model`.
 
 Every change appends a single file, which Spark makes visible whole or not at all, and no row is ever
 altered. One job at a time may write to a registry.
@@ -39,8 +42,15 @@ _TYPES = {
         **dict.fromkeys(["scaler_mean", "scaler_scale", "w1", "b1", "w2", "b2", "w3"], "array<double>"),
         "b3": "double",
         "run_id": "string",
+        "other_model": "string",
+    },
+    _ALIASES: {
+        "change_id": "bigint",
+        "alias_name": "string",
+        "model_version": "bigint",
+        "set_at": "timestamp_ntz",
+        "other_model": "string",
     },
-    _ALIASES: {"change_id": "bigint", "alias_name": "string", "model_version": "bigint", "set_at": "timestamp_ntz"},
     _RUNS: {
         "run_id": "string",
         "experiment": "string",
@@ -73,20 +83,36 @@ class Run:
 
 
 class ModelRegistry:
-    """The registry in a folder, which is empty until something is published."""
+    """One model of the registry in a folder, by default the main one. It is empty until something is published."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark = spark
         self.path = str(path)
+        self.name = name
         self._folder = Folder(spark, path)
 
+    def __str__(self) -> str:
+        return self.path if self.name is None else f"model {self.name!r} in {self.path}"
+
+    def named(self, name: str) -> "ModelRegistry":
+        """Another model of the same registry. Names compare exactly."""
+        return ModelRegistry(self.spark, self.path, name)
+
+    def load_all_aliased(self, alias: str) -> list[StoredModel]:
+        """The version that an alias names at this moment, of each model that has the alias."""
+        owner = F.struct("other_model").alias("owner")
+        latest = F.max_by("model_version", F.struct("set_at", "change_id")).alias("model_version")
+        named = self._read(_ALIASES).where(F.col("alias_name") == alias).groupBy(owner).agg(latest)
+        versions = self._read(_VERSIONS).select("*", owner).join(named, ["owner", "model_version"])
+        return [_stored_model(row) for row in versions.orderBy("model_name").collect()]
+
     def versions(self) -> DataFrame:
         """One row per version, with its feature order, scaler and weights."""
-        return self._read(_VERSIONS)
+        return self._own(_VERSIONS)
 
     def alias_history(self) -> DataFrame:
         """One row per move of an alias."""
-        return self._read(_ALIASES)
+        return self._own(_ALIASES)
 
     def runs(self) -> DataFrame:
         """One row per recorded run. A version names the run that made it by `run_id`."""
@@ -99,7 +125,7 @@ class ModelRegistry:
         """The version that an alias names: that of its latest move."""
         move = self._moves(alias).orderBy(F.desc("set_at"), F.desc("change_id")).first()
         if move is None:
-            raise NotFoundError(f"{self.path} has no alias {alias!r}")
+            raise NotFoundError(f"{self} has no alias {alias!r}")
         return move.model_version
 
     def load(self, version: int) -> StoredModel:
@@ -113,7 +139,7 @@ class ModelRegistry:
     def load_in_groups(self, versions: Sequence[int] | None = None) -> Iterator[list[StoredModel]]:
         """Some versions, by default all, in groups that are small enough to be applied in one pass."""
         if versions is None and not (versions := self.version_numbers()):
-            raise NotFoundError(f"{self.path} has no model versions")
+            raise NotFoundError(f"{self} has no model versions")
         return map(self._load, batched(versions, MODELS_PER_PASS))
 
     def versions_of(self, alias: str) -> list[int]:
@@ -133,9 +159,10 @@ class ModelRegistry:
         placed = with_count_below(df, "_moves", times, len(moves), F.col(time), inclusive=True)
         return placed.withColumn("model_version", F.get(versions, F.col("_moves") - 1)).drop("_moves")
 
-    def publish(self, model: Model, name: str, run_id: str | None = None) -> int:
+    def publish(self, model: Model, name: str | None = None, run_id: str | None = None) -> int:
         """Store feature order, scaler and weights as the next version, and return its number.
 
+        `name` is what the main model is to be called if this registry was opened without one.
         A run that has published before gets that version again, so a restarted job does not publish twice.
         """
         layers = list(model.network.layers())
@@ -148,17 +175,18 @@ class ModelRegistry:
         version = (highest or 0) + 1
         *arrays, (output_bias,) = [values.ravel().tolist() for layer in layers for values in layer]
         scaler = [list(model.features), model.mean.tolist(), model.scale.tolist()]
-        self._append(_VERSIONS, [(version, name, _now(), *scaler, *arrays, output_bias, run_id)])
+        name = name if self.name is None else self.name
+        self._append(_VERSIONS, [(version, name, _now(), *scaler, *arrays, output_bias, run_id, self._other_model())])
         return version
 
     def set_alias(self, alias: str, version: int) -> None:
         """Point an alias at a stored version, by adding a move to its history. A rollback is such a move."""
         if self.versions().where(F.col("model_version") == version).isEmpty():
-            raise NotFoundError(f"{self.path} has no model version {version}")
-        last_change, last_time = self.alias_history().agg(F.max("change_id"), F.max("set_at")).first()
+            raise NotFoundError(f"{self} has no model version {version}")
+        last_change, last_time = self._read(_ALIASES).agg(F.max("change_id"), F.max("set_at")).first()
         # The move must come last in the history even if this machine's clock is behind.
         set_at = max(_now(), last_time or datetime.min)
-        self._append(_ALIASES, [((last_change or 0) + 1, alias, version, set_at)])
+        self._append(_ALIASES, [((last_change or 0) + 1, alias, version, set_at, self._other_model())])
 
     def has_run(self, run_id: str) -> bool:
         return not self.runs().where(F.col("run_id") == run_id).isEmpty()
@@ -175,7 +203,17 @@ class ModelRegistry:
         """A copy in a folder that holds no registry yet."""
         for table in filter(self._folder.exists, _TYPES):
             self._read(table).write.parquet(child(path, table))
-        return ModelRegistry(self.spark, path)
+        return ModelRegistry(self.spark, path, self.name)
+
+    def _other_model(self) -> str | None:
+        """This model's name, unless it is the main one or would become it."""
+        if self.name is None:
+            return None
+        main = ModelRegistry(self.spark, self.path).versions().agg(F.max_by("model_name", "model_version")).first()[0]
+        return None if main in (None, self.name) else self.name
+
+    def _own(self, table: str) -> DataFrame:
+        return self._read(table).where(F.col("other_model").eqNullSafe(self._other_model())).drop("other_model")
 
     def _moves(self, alias: str) -> DataFrame:
         return self.alias_history().where(F.col("alias_name") == alias)
@@ -183,7 +221,7 @@ class ModelRegistry:
     def _load(self, versions: Sequence[int]) -> list[StoredModel]:
         rows = {r.model_version: r for r in self.versions().where(F.col("model_version").isin(*versions)).collect()}
         if missing := [version for version in versions if version not in rows]:
-            raise NotFoundError(f"{self.path} has no model version {missing[0]}")
+            raise NotFoundError(f"{self} has no model version {missing[0]}")
         return [_stored_model(rows[version]) for version in versions]
 
     def _read(self, table: str) -> DataFrame:

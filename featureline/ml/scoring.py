@@ -4,6 +4,7 @@ A row with a null, NaN or infinite feature gets the logit NaN, which no aggregat
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from featureline.functions.numeric import log_loss, probability_band, sigmoid
 from featureline.ml.batches import as_lists, as_matrix
 from featureline.ml.network import Model
+from featureline.ml.registry import MODELS_PER_PASS, StoredModel
 from featureline.operators.reshape import union_by_name
 
 
@@ -97,6 +99,16 @@ def score_by_version(df: DataFrame, groups: Sequence[Mapping[int, Model]]) -> Da
     return union_by_name(*[rows.withColumn("logit", logit_by_version(models, version)) for rows, models in parts])
 
 
+def score_by_name(df: DataFrame, models: Sequence[StoredModel]) -> DataFrame:
+    """Add the `model_version` and `logit` of the model that each row's `model_name` names; null if none does."""
+    # A model's place in the list stands in for its version while it is applied, since names share version numbers.
+    place = F.array_position(F.lit([stored.name for stored in models]).cast("array<string>"), F.col("model_name"))
+    groups = [dict(group) for group in batched(enumerate((stored.model for stored in models), 1), MODELS_PER_PASS)]
+    scored = score_by_version(df.withColumn("model_version", F.nullif(place, F.lit(0))), groups)
+    versions = F.lit([stored.version for stored in models]).cast("array<bigint>")
+    return scored.withColumn("model_version", F.get(versions, F.col("model_version").cast("int") - 1))
+
+
 def band_migration(df: DataFrame, old: Model, new: Model, bands: int = 10) -> DataFrame:
     """Per `old_band` and `new_band` of probability: the `rows`, and their mean and greatest absolute change."""
     scored = df.select(logits_of([old, new]).alias("logits"))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureline.functions.numeric import finite_or_null
+from featureline.functions.numeric import finite_or_null, sigmoid
 from featureline.functions.time import MICROS_PER_SECOND, epoch_micros
 from featureline.ml.registry import ModelRegistry
-from featureline.ml.scoring import score_table
+from featureline.ml.scoring import score_by_name, score_table
 from featureline.operators.messages import input_field_usage
 from featureline.plans.catalog import job
 from featureline.plans.credit import FEATURES, PRODUCTION
@@ -59,3 +59,15 @@ def log_replay(
         "probability",
         (F.col("probability") - finite_or_null(F.col("prediction_prob"))).alias("score_change"),
     )
+
+
+@job
+def score_logged_inputs(spark: SparkSession, data_dir: str, registry_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Score every logged input with the promoted version of the model that it names.
+
+    A name that has none gets nulls, and a row without ten finite inputs gets no score.
+    """
+    promoted = ModelRegistry(spark, registry_dir).load_all_aliased(PRODUCTION)
+    logged = logged_predictions(spark, data_dir, log_dir).select("delivery_id", "pos", "model_name", *FEATURES)
+    probability = finite_or_null(sigmoid(F.col("logit"))).alias("probability")
+    return score_by_name(logged, promoted).select("delivery_id", "pos", "model_name", "model_version", probability)

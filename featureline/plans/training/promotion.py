@@ -67,12 +67,14 @@ def train_and_promote(
 
 
 @job
-def set_model_alias(spark: SparkSession, registry_dir: str, *, version: int, alias: str = PRODUCTION) -> DataFrame:
+def set_model_alias(
+    spark: SparkSession, registry_dir: str, *, version: int, alias: str = PRODUCTION, model: str | None = None
+) -> DataFrame:
     """Promote a stored model version or roll back to one, and return the alias moves, latest first.
 
     Batch jobs use the version from their next run on, and streams from their next start.
     """
-    registry = ModelRegistry(spark, registry_dir)
+    registry = ModelRegistry(spark, registry_dir, model)
     registry.set_alias(alias, version)
     return registry.alias_history().orderBy(F.desc("change_id"))
 
