@@ -21,11 +21,6 @@ def is_missing(value: Column) -> Column:
     return value.isNull() | F.isnan(value)
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """The nearest number from `low` to `high`; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
 def sigmoid(logit: Column) -> Column:
     """The probability of a logit. Extreme logits give exactly 0 or 1."""
     return 1.0 / (1.0 + F.exp(-logit))

@@ -4,14 +4,13 @@ The data sets are read several times, so they should be stored or materialized.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureline.functions.numeric import clamp
-from featureline.ml.logistic import fit_logistic
 from featureline.ml.network import Model
 from featureline.ml.registry import MODELS_PER_PASS, Run
 from featureline.ml.scoring import logit_by_version, logit_of, logits_of
@@ -23,8 +22,6 @@ from featureline.operators.split import VALIDATION, stratified_folds, stratified
 
 log = logging.getLogger(__name__)
 
-_MAX_SERVED_DEVIATIONS = 10.0
-
 
 @dataclass(frozen=True)
 class Validation:
@@ -121,11 +118,12 @@ def train_with_early_stopping(
     settings: Settings,
     *,
     watch_share: float = 0.2,
-    weight: Column | None = None,
+    logit_limit: float = math.inf,
 ) -> tuple[Model, int]:
     """Train until a share of `train` that is only watched stops improving, for `settings.epochs` at most.
 
-    Returns the best model and the number of epochs run.
+    Returns the best model and the number of epochs run. With a `logit_limit`, the watched rows' logits count as
+    at most that far from 0, so that one wild outlier cannot decide when to stop. It never touches a gradient.
     """
     features = feature_order(train)
     scaler = fit_scaler(train, features)
@@ -133,25 +131,5 @@ def train_with_early_stopping(
     watched = stratified_split(train, keys, label, watch_share, settings.seed + 1) == VALIDATION
     base_rate = (train.where(F.col(label) == 1).count() + 1) / (scaler.row_count + 2)
     trainee = Trainee.fresh(scaler, settings, held_out=1 if scaler.row_count > 1 else None).starting_at(base_rate)
-    with trainer_for(train, features, label, part=watched.cast("int"), weight=weight) as trainer:
-        return trainer.run_until_converged(trainee, settings.epochs)
-
-
-def resemblance_weights(labelled: DataFrame, served: DataFrame, max_ratio: float = 10.0) -> Column:
-    """Weights under which the labelled rows are distributed like the served ones (Shimodaira, 2000).
-
-    A linear model learns to tell served from labelled inputs. Its odds, corrected for the two sizes,
-    estimate the ratio of the densities. The ratio is bounded so that a few rows cannot take over the loss.
-    """
-    features = feature_order(labelled)
-    scaler = fit_scaler(labelled, features)
-    # Callers can send any number, and one absurd value must not decide the fit.
-    tamed = scaler.clip(served, _MAX_SERVED_DEVIATIONS)
-    pooled = union_by_name(
-        labelled.select(*features, F.lit(0).alias("_served")), tamed.select(*features, F.lit(1).alias("_served"))
-    )
-    fit = fit_logistic(pooled, scaler, "_served", penalty=0.001)
-    if fit is None:
-        return F.lit(1.0)
-    ratio = F.exp(logit_of(fit.model)) * ((1 - fit.positive_rate) / fit.positive_rate)
-    return clamp(ratio, 1 / max_ratio, max_ratio)
+    with trainer_for(train, features, label, part=watched.cast("int")) as trainer:
+        return trainer.run_until_converged(replace(trainee, held_out_limit=logit_limit), settings.epochs)

@@ -22,11 +22,10 @@ _LAST_STEP = 1e-6
 
 @dataclass(frozen=True, eq=False)
 class LogisticFit:
-    """The model, a network without hidden layers, its mean log loss without the penalty, and the mean label."""
+    """The model, a network without hidden layers, and its mean log loss without the penalty."""
 
     model: Model
     log_loss: float
-    positive_rate: float
 
     @property
     def coefficients(self) -> dict[str, float]:
@@ -59,7 +58,7 @@ def fit_logistic(df: DataFrame, scaler: Scaler, label: str, penalty: float) -> L
             point, lowest = point + step, objective
             step = -np.linalg.solve(hessian + np.diag(2 * ridge), gradient + 2 * ridge * point)
             if np.abs(step).max() < _LAST_STEP:
-                return LogisticFit(model_at(point + step), float(loss + gradient @ step), rate)
+                return LogisticFit(model_at(point + step), float(loss + gradient @ step))
     raise FloatingPointError("logistic regression did not converge: check that the features are finite")
 
 

@@ -23,8 +23,6 @@ log = logging.getLogger(__name__)
 
 # Adam's decay rates for the mean and the mean square of the gradient, and the guard of its division.
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
-# Held-out logits are bounded by this, so that a single wild outlier cannot decide when training stops.
-_MAX_HELD_OUT_LOGIT = 15.0
 
 
 @dataclass(frozen=True)
@@ -49,7 +47,10 @@ def behind_scaler(network: Network, scaler: Scaler) -> Model:
 
 @dataclass(frozen=True, eq=False)
 class Trainee:
-    """A model in training with its optimizer state. Rows of the part `held_out` never reach its gradient."""
+    """A model in training with its optimizer state. Rows of the part `held_out` never reach its gradient.
+
+    In their loss, a logit counts as at most `held_out_limit` away from 0.
+    """
 
     model: Model
     learning_rate: float
@@ -57,6 +58,7 @@ class Trainee:
     epoch: int = 0
     first_moment: np.ndarray | float = 0.0
     second_moment: np.ndarray | float = 0.0
+    held_out_limit: float = math.inf
 
     @classmethod
     def fresh(cls, scaler: Scaler, settings: Settings, held_out: int | None = None) -> "Trainee":
@@ -110,20 +112,20 @@ class Trainer:
     def measure(self, trainees: Sequence[Trainee]) -> list[Measurement]:
         """Take the losses and gradients of all trainees in a single pass."""
         features = list(self.features)
-        jobs = [(trainee.model, trainee.held_out) for trainee in trainees]
+        jobs = [(trainee.model, trainee.held_out, trainee.held_out_limit) for trainee in trainees]
 
         def sums(rows: np.ndarray) -> np.ndarray:
             labels, weights, parts = rows[:, len(features) :].T
             found = []
-            for model, held_out in jobs:
+            for model, held_out, limit in jobs:
                 inputs, out = model.standardized(rows, features), parts == held_out
                 loss, gradient = model.network.loss_and_gradient(inputs[~out], labels[~out], weights[~out])
-                out_logits = model.network.logits(inputs[out]).clip(-_MAX_HELD_OUT_LOGIT, _MAX_HELD_OUT_LOGIT)
+                out_logits = model.network.logits(inputs[out]).clip(-limit, limit)
                 out_loss = summed_log_loss(out_logits, labels[out], weights[out])
                 found += [[weights[~out].sum(), loss, weights[out].sum(), out_loss], gradient]
             return np.concatenate(found)
 
-        ends = np.cumsum([4 + len(model.network.parameters) for model, _ in jobs])
+        ends = np.cumsum([4 + len(model.network.parameters) for model, *_ in jobs])
         return [_averaged(totals) for totals in np.split(self.passes.total(sums), ends[:-1])]
 
     def run(self, trainees: Sequence[Trainee], epochs: int) -> list[list[Epoch]]:

@@ -7,8 +7,6 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from featureline.functions.numeric import clamp
-
 
 @dataclass(frozen=True)
 class Scaler:
@@ -24,12 +22,6 @@ class Scaler:
         statistics = zip(self.features, self.mean, self.scale)
         return df.withColumns({name: (F.col(name) - F.lit(mean)) / F.lit(scale) for name, mean, scale in statistics})
 
-    def clip(self, df: DataFrame, deviations: float) -> DataFrame:
-        """Pull in each feature to at most that many of its scales from its mean, without standardizing it."""
-        reach = [deviations * scale for scale in self.scale]
-        limits = zip(self.features, self.mean, reach)
-        return df.withColumns({name: clamp(F.col(name), mean - far, mean + far) for name, mean, far in limits})
-
 
 def scaler_statistics(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and feature: `pos`, `row_count`, `mean_value` and `scale`, from a single aggregation.

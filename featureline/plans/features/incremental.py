@@ -59,10 +59,15 @@ def online_bureau_sums(spark: SparkSession, online_dir: str) -> BureauSums:
     return BureauSums(spark, child(online_dir, "bureau_sums"), "reported_at")
 
 
+def delivered_bureau_sums(spark: SparkSession, features_dir: str) -> BureauSums:
+    """The table that `merge_bureau_delivery` adds to."""
+    return BureauSums(spark, child(features_dir, "delivered_bureau_sums"))
+
+
 @job
 def merge_bureau_delivery(spark: SparkSession, data_dir: str, features_dir: str, *, delivery: int) -> DataFrame:
     """Merge the bureau export in `data_dir`, one numbered delivery, into the stored features, and return them."""
-    table = BureauSums(spark, child(features_dir, "delivered_bureau_sums"))
+    table = delivered_bureau_sums(spark, features_dir)
     table.merge_delivery(undated_credits(spark, data_dir), delivery)
     return table.features()
 

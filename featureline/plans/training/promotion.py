@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureline.ml.experiments import Outcome, train_and_validate
-from featureline.ml.registry import ModelRegistry
+from featureline.ml.experiments import train_and_validate
+from featureline.ml.network import Model
+from featureline.ml.registry import ModelRegistry, Run
 from featureline.ml.resumable import train_resumably
 from featureline.ml.scoring import score_table
 from featureline.ml.training import Settings, Trainee, trainer_for
@@ -23,17 +24,22 @@ from featureline.sources.tables import small_table
 from featureline.sources.versioned import VersionedTable
 
 
-def promote(registry: ModelRegistry, outcome: Outcome, run_id: str | None = None) -> int:
+def registry_to_publish_in(spark: SparkSession, data_dir: str, registry_dir: str | None) -> ModelRegistry:
+    """The registry in `registry_dir`, or else a scratch copy of the one in `data_dir`."""
+    if registry_dir:
+        return ModelRegistry(spark, registry_dir)
+    return ModelRegistry(spark, data_dir).copy_to(scratch_folder(spark, "registry"))
+
+
+def promote(registry: ModelRegistry, model: Model, run: Run) -> int:
     """Record a run, publish its model and point production at it, whatever its quality.
 
     The alias moves last, so a failure leaves production as it was. Repeating this with the same `run_id`
     publishes nothing new.
     """
-    run = outcome.as_run("train_and_promote")
-    run = replace(run, run_id=run_id or run.run_id)
     if not registry.has_run(run.run_id):
         registry.record_runs([run])
-    version = registry.publish(outcome.model, MODEL_NAME, run.run_id)
+    version = registry.publish(model, MODEL_NAME, run.run_id)
     registry.set_alias(PRODUCTION, version)
     return version
 
@@ -55,11 +61,8 @@ def train_and_promote(
     """
     rows = materialize(build_training_set(spark, data_dir, features_dir, as_of=as_of))
     outcome = train_and_validate(*split_parts(rows), LABEL, Settings(learning_rate=learning_rate, epochs=epochs))
-    if registry_dir:
-        registry = ModelRegistry(spark, registry_dir)
-    else:
-        registry = ModelRegistry(spark, data_dir).copy_to(scratch_folder(spark, "registry"))
-    promote(registry, outcome)
+    registry = registry_to_publish_in(spark, data_dir, registry_dir)
+    promote(registry, outcome.model, outcome.as_run("train_and_promote"))
     promoted = registry.load_alias(PRODUCTION)
     val_auc = F.lit(outcome.final.auc).cast("double").alias("val_auc")
     scored = score_table(rows, promoted.model, promoted.version)
@@ -122,7 +125,8 @@ def raw_files_to_scores(spark: SparkSession, data_dir: str, work_dir: str | None
 
     def train() -> None:
         rows = materialize(build_training_set(spark, data_dir, features_dir))
-        promote(registry, train_and_validate(*split_parts(rows), LABEL, Settings()), _run_id(work))
+        outcome = train_and_validate(*split_parts(rows), LABEL, Settings())
+        promote(registry, outcome.model, replace(outcome.as_run("train_and_promote"), run_id=_run_id(work)))
 
     def score() -> None:
         promoted = registry.load_alias(PRODUCTION)

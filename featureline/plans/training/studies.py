@@ -6,13 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureline.functions.numeric import is_finite, sigmoid
+from featureline.functions.numeric import sigmoid
 from featureline.functions.time import moment
 from featureline.ml.experiments import (
     Outcome,
     compare_settings,
     cross_validate,
-    resemblance_weights,
     train_and_validate,
     train_with_early_stopping,
 )
@@ -24,7 +23,6 @@ from featureline.operators.scaling import fit_scaler
 from featureline.operators.split import TRAIN, VALIDATION, split_parts
 from featureline.plans.catalog import job
 from featureline.plans.credit import APPLICANT, EVENT_TIME, FEATURES, LABEL
-from featureline.plans.logs.landing import logged_predictions
 from featureline.plans.retrieval.decisions import labelled_decision_inputs
 from featureline.plans.training.dataset import build_training_set, labelled_inputs
 from featureline.scratch import materialize, scratch_folder
@@ -32,6 +30,7 @@ from featureline.sources.tables import small_table
 
 # For runs that stop by themselves: large steps, and an epoch limit that is rarely reached.
 CONVERGING = Settings(learning_rate=0.01, epochs=200)
+LOGIT_LIMIT = 15.0
 VALIDATION_START = datetime(2017, 10, 1)
 
 
@@ -55,10 +54,16 @@ def training_history(spark: SparkSession, data_dir: str, features_dir: str | Non
 
 
 @job
-def train_until_converged(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
-    """Train until rows held out of the train split stop improving, and score every labelled applicant."""
+def train_until_converged(
+    spark: SparkSession, data_dir: str, features_dir: str | None = None, *, logit_limit: float = LOGIT_LIMIT
+) -> DataFrame:
+    """Train until rows held out of the train split stop improving, and score every labelled applicant.
+
+    In deciding when to stop, no row's logit counts as further from 0 than `logit_limit`; `inf` lifts that.
+    """
     rows = materialize(build_training_set(spark, data_dir, features_dir))
-    model, epochs_run = train_with_early_stopping(split_parts(rows)[0], [APPLICANT], LABEL, CONVERGING)
+    train, _ = split_parts(rows)
+    model, epochs_run = train_with_early_stopping(train, [APPLICANT], LABEL, CONVERGING, logit_limit=logit_limit)
     probability = sigmoid(logit_of(model)).alias("probability")
     return rows.select(APPLICANT, LABEL, "split", probability, F.lit(epochs_run).alias("epochs_run"))
 
@@ -129,28 +134,17 @@ def _decisions_split_by_time(spark: SparkSession, data_dir: str, validation_star
 
 @job
 def retrain_out_of_time(
-    spark: SparkSession, data_dir: str, *, validation_start: datetime = VALIDATION_START
-) -> DataFrame:
-    """Train on earlier loan decisions, with features as of each, and score them and the later ones."""
-    rows = _decisions_split_by_time(spark, data_dir, validation_start)
-    model, _ = train_with_early_stopping(split_parts(rows)[0], ["decision_id"], LABEL, CONVERGING)
-    return rows.select("decision_id", LABEL, "split", sigmoid(logit_of(model)).alias("probability"))
-
-
-@job
-def retrain_from_prediction_logs(
-    spark: SparkSession, data_dir: str, log_dir: str | None = None, *, validation_start: datetime = VALIDATION_START
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    validation_start: datetime = VALIDATION_START,
+    logit_limit: float = LOGIT_LIMIT,
 ) -> DataFrame:
-    """Retrain for the inputs that the prediction log has collected, and score the labelled decisions.
+    """Train on earlier loan decisions, with features as of each, and score them and the later ones.
 
-    The log holds neither outcomes nor an applicant key to find them by, and training on its own scores would
-    only teach the model its old mistakes. So the outcomes come from past decisions, each with a `weight` that
-    says how typical its inputs are of the served traffic. Later decisions are kept for validation.
+    It stops as `train_until_converged` does, with the same use of `logit_limit`.
     """
     rows = _decisions_split_by_time(spark, data_dir, validation_start)
     train, _ = split_parts(rows)
-    logged = materialize(logged_predictions(spark, data_dir, log_dir).select(*FEATURES))
-    weight = resemblance_weights(train, logged.where(F.forall(F.array(*FEATURES), is_finite)))
-    model, _ = train_with_early_stopping(train, ["decision_id"], LABEL, CONVERGING, weight=weight)
-    probability = sigmoid(logit_of(model)).alias("probability")
-    return rows.select("decision_id", LABEL, "split", weight.alias("weight"), probability)
+    model, _ = train_with_early_stopping(train, ["decision_id"], LABEL, CONVERGING, logit_limit=logit_limit)
+    return rows.select("decision_id", LABEL, "split", sigmoid(logit_of(model)).alias("probability"))

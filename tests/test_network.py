@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featureline.ml import passes
 from featureline.ml.estimator import NetworkClassifier
-from featureline.ml.experiments import compare_settings, cross_validate, resemblance_weights, train_and_validate
+from featureline.ml.experiments import compare_settings, cross_validate, train_and_validate
 from featureline.ml.logistic import fit_logistic
 from featureline.ml.network import Model, Network
 from featureline.ml.resumable import train_resumably
@@ -164,14 +164,6 @@ def test_logistic_fit_is_a_stationary_point(spark, separable):
     assert fit_logistic(rows.where("y = 0"), fit_scaler(rows, NAMES), "y", 0.0005) is None
 
 
-def test_weights_move_the_labelled_rows_towards_the_served_ones(spark):
-    x, y = sample(3000)
-    labelled, served = as_frame(spark, x, y), as_frame(spark, *sample(1000, seed=1)).withColumn("a", F.col("a") + 1)
-    served = served.union(served.limit(1).withColumn("a", F.lit(-1.7e308)))
-    weighted = labelled.withColumn("w", resemblance_weights(labelled, served))
-    assert tuple(weighted.selectExpr("avg(w)", "sum(w * a) / sum(w)").first()) == pytest.approx((1, 6), abs=0.2)
-
-
 def test_estimator_works_in_a_saved_pipeline(spark, tmp_path):
     rows = as_frame(spark, *sample(300))
     classifier = NetworkClassifier(inputCols=NAMES, labelCol="y", hidden=[6, 4], maxIter=3, stepSize=0.01)
