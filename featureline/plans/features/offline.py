@@ -12,7 +12,14 @@ from featureline.operators.audit import audit_keys
 from featureline.operators.measures import aggregate_at_times, aggregate_entities
 from featureline.operators.reshape import union_by_name
 from featureline.plans.catalog import job
-from featureline.plans.credit import APPLICANT, APPLICATION_FEATURES, BUREAU_FEATURES, EVENT_TIME, EXPORT_TIME
+from featureline.plans.credit import (
+    APPLICANT,
+    APPLICATION_FEATURES,
+    BUREAU_FEATURES,
+    EVENT_TIME,
+    EXPORT_TIME,
+    UPDATES_VIEW,
+)
 from featureline.plans.inputs import TABLES, load, load_as_exported
 from featureline.scratch import scratch_folder
 from featureline.sources.files import child
@@ -44,9 +51,9 @@ def feature_table(spark: SparkSession, features_dir: str, view: str) -> Versione
     return VersionedTable(spark, child(features_dir, f"{view}_features"))
 
 
-def published_as_of(table: VersionedTable) -> datetime:
-    """The time with which the rows of a feature table are stamped."""
-    notes = table.snapshot().notes
+def published_as_of(table: VersionedTable, version: int | None = None) -> datetime:
+    """The time with which the rows of a feature table are stamped, by default in its current version."""
+    notes = table.snapshot(version).notes
     if "as_of" not in notes:
         raise NotFoundError(f"no feature table has been published at {table.path}")
     return datetime.fromisoformat(notes["as_of"])
@@ -114,6 +121,13 @@ def bureau_features_backfill(
     return table.read()
 
 
+@job
+def publish_application_updates(spark: SparkSession, data_dir: str, features_dir: str) -> DataFrame:
+    """Publish the application updates as a dated feature table, beside that of the bureau backfill."""
+    table = feature_table(spark, features_dir, "dated_application")
+    return table.read(table.replace(load(spark, data_dir, "application_updates", *UPDATES_VIEW.types)))
+
+
 @job
 def raw_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the applicant keys of the three raw exports: nulls, repeats, skew and missing counterparts."""

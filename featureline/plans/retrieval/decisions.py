@@ -60,15 +60,43 @@ def _with_features(decisions: DataFrame, data_dir: str, wanted: Sequence[str]) -
     return features_as_of(decisions, [APPLICANT], EVENT_TIME, sources, wanted)
 
 
+def with_published_features(decisions: DataFrame, features_dir: str, wanted: Sequence[str]) -> DataFrame:
+    """Add features from the published dated tables alone. Each view also offers its row's time as `<view>_ts`."""
+
+    def published(view: str, features: Sequence[str], tiebreak: Sequence[str] = ()) -> DatedFeatures:
+        rows, matched_time = feature_table(decisions.sparkSession, features_dir, f"dated_{view}").read(), f"{view}_ts"
+        timed = rows.withColumn(matched_time, F.col(EVENT_TIME))
+        return DatedFeatures(timed, EVENT_TIME, [matched_time, *features], tiebreak)
+
+    sources = {
+        "application": published("application", list(APPLICATION_FEATURES), ["update_id"]),
+        "bureau": published("bureau", list(BUREAU_FEATURES)),
+    }
+    return features_as_of(decisions, [APPLICANT], EVENT_TIME, sources, wanted)
+
+
 @job
 def historical_features(
-    spark: SparkSession, data_dir: str, *, features: Sequence[str] = QUALIFIED_FEATURES
+    spark: SparkSession, data_dir: str, features_dir: str | None = None, *, features: Sequence[str] = QUALIFIED_FEATURES
 ) -> DataFrame:
-    """Fetch `view:feature` names for every loan decision, each as it stood at the moment of the decision."""
-    fetched = _with_features(load(spark, data_dir, "loan_decisions", *_SPINE, LABEL), data_dir, features)
+    """Fetch `view:feature` names for every loan decision, each as it stood at the moment of the decision.
+
+    They come from the dated tables that are published in `features_dir`, or else from the raw rows.
+    """
+    decisions = load(spark, data_dir, "loan_decisions", *_SPINE, LABEL)
+    if features_dir:
+        fetched = with_published_features(decisions, features_dir, features)
+    else:
+        fetched = _with_features(decisions, data_dir, features)
     return fetched.select(*fetched.drop(LABEL).columns, LABEL)
 
 
+def labelled_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decisions that have a time and a known outcome."""
+    decisions = load(spark, data_dir, "loan_decisions", *_SPINE, LABEL)
+    return decisions.where(F.col(EVENT_TIME).isNotNull() & F.col(LABEL).isin(0, 1))
+
+
 def decision_inputs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Every decision with the named columns of its own and the model's inputs as of its moment, gaps as 0."""
     decisions = load(spark, data_dir, "loan_decisions", *_SPINE, *columns)
@@ -76,9 +104,8 @@ def decision_inputs(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
 
 
 def labelled_decision_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`decision_inputs` of the decisions that have a time and a known outcome."""
-    decisions = load(spark, data_dir, "loan_decisions", *_SPINE, LABEL)
-    labelled = decisions.where(F.col(EVENT_TIME).isNotNull() & F.col(LABEL).isin(0, 1))
+    """`decision_inputs` of the `labelled_decisions`."""
+    labelled = labelled_decisions(spark, data_dir)
     return assemble_features(_with_features(labelled, data_dir, QUALIFIED_FEATURES), FEATURES)
 
 
