@@ -68,6 +68,12 @@ def validate(rows: DataFrame, label: str, models: Sequence[Model]) -> list[Valid
     return found
 
 
+def train_model(train: DataFrame, label: str, settings: Settings) -> Model:
+    """Fit scaler and network on `train`."""
+    _, (epochs,) = _train_side_by_side(train, label, [settings])
+    return epochs[-1].model
+
+
 def train_and_validate(train: DataFrame, validation: DataFrame, label: str, settings: Settings) -> Outcome:
     """Fit scaler and network on `train`, and measure the model of every epoch on `validation`."""
     train_rows, (epochs,) = _train_side_by_side(train, label, [settings])

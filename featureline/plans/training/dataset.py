@@ -4,6 +4,7 @@ Features come from the published feature tables if `features_dir` is given, and
 the raw exports in the same way. Labels always come from the raw export: they never enter the feature store.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,17 +53,22 @@ def applicants(spark: SparkSession, data_dir: str, *exports: str) -> DataFrame:
 
 
 def with_features(
-    entities: DataFrame, data_dir: str, features_dir: str | None = None, as_of: datetime | None = None
+    entities: DataFrame,
+    data_dir: str | None,
+    features_dir: str | None = None,
+    as_of: datetime | None = None,
+    versions: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Add the ten features, gaps and all, to one row per applicant.
 
     They are fetched as of a time, by default the one at which the feature tables hold. An earlier time is
-    refused: it would match nothing, and the zero fill would hide that.
+    refused: it would match nothing, and the zero fill would hide that. `versions` pins each view's table.
     """
     spark, views = entities.sparkSession, (APPLICATION_VIEW, BUREAU_VIEW)
     if features_dir:
-        stored = [feature_table(spark, features_dir, view.name) for view in views]
-        stamp, tables = max(map(published_as_of, stored)), [table.read() for table in stored]
+        stored = [(feature_table(spark, features_dir, view.name), (versions or {}).get(view.name)) for view in views]
+        stamp = max(published_as_of(table, version) for table, version in stored)
+        tables = [table.read(version) for table, version in stored]
     else:
         stamp = as_of or EXPORT_TIME
         tables = [application_features(spark, data_dir, stamp), bureau_features(spark, data_dir, stamp)]
@@ -98,10 +104,14 @@ def build_training_set(
 
     The columns carry the feature order with them; see `feature_order`.
     """
-    labelled = labels(spark, data_dir)
+    labelled = materialize(labels(spark, data_dir))
+    return split_inputs(labelled, with_features(labelled, data_dir, features_dir, as_of), validation_share, seed)
+
+
+def split_inputs(labelled: DataFrame, fetched: DataFrame, validation_share: float, seed: int) -> DataFrame:
+    """The training set, from the stored labels and the same rows with their features."""
     split = stratified_split(labelled, [APPLICANT], LABEL, validation_share, seed)
-    inputs = with_inputs(labelled, data_dir, features_dir, as_of)
-    return inputs.select(APPLICANT, *FEATURES, LABEL, split.alias("split"))
+    return assemble_features(fetched, FEATURES).select(APPLICANT, *FEATURES, LABEL, split.alias("split"))
 
 
 @job

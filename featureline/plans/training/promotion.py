@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureline.ml.experiments import train_and_validate
+from featureline.ml.experiments import Outcome, train_and_validate
 from featureline.ml.network import Model
 from featureline.ml.registry import ModelRegistry, Run
 from featureline.ml.resumable import train_resumably
@@ -16,8 +16,11 @@ from featureline.ml.training import Settings, Trainee, trainer_for
 from featureline.operators.split import split_parts
 from featureline.plans.catalog import job
 from featureline.plans.credit import APPLICANT, FEATURES, LABEL, MODEL_NAME, PRODUCTION
+from featureline.plans.features.offline import APPLICATION_EXPORTS
 from featureline.plans.features.online import feature_store_refresh
+from featureline.plans.inputs import load_as_exported
 from featureline.plans.training.dataset import applicants, build_training_set, labelled_inputs, with_inputs
+from featureline.plans.training.lineage import TrainingData
 from featureline.scratch import materialize, scratch_folder
 from featureline.sources.files import Folder, child
 from featureline.sources.tables import small_table
@@ -44,6 +47,27 @@ def promote(registry: ModelRegistry, model: Model, run: Run) -> int:
     return version
 
 
+def _train_into(
+    registry: ModelRegistry,
+    data_dir: str,
+    features_dir: str | None,
+    settings: Settings,
+    as_of: datetime | None = None,
+    run_id: str | None = None,
+) -> tuple[DataFrame, Outcome]:
+    """Train on the labelled applicants and `promote`. A run on published tables records what it was trained on."""
+    if features_dir:
+        data = TrainingData.pin(registry, data_dir, features_dir, as_of)
+        rows = materialize(data.rows(registry, features_dir))
+    else:
+        data, rows = None, materialize(build_training_set(registry.spark, data_dir, as_of=as_of))
+    outcome = train_and_validate(*split_parts(rows), LABEL, settings)
+    run = outcome.as_run("train_and_promote")
+    run = replace(run, run_id=run_id or run.run_id)
+    promote(registry, outcome.model, data.recorded_in(run) if data else run)
+    return rows, outcome
+
+
 @job
 def train_and_promote(
     spark: SparkSession,
@@ -58,11 +82,11 @@ def train_and_promote(
     """Train, validate, publish and promote a model, and score the training set with it as reloaded.
 
     Without `registry_dir`, the model goes into a scratch copy of the registry in `data_dir`.
+    With `features_dir`, the run can later be repeated by `reproduce_model`.
     """
-    rows = materialize(build_training_set(spark, data_dir, features_dir, as_of=as_of))
-    outcome = train_and_validate(*split_parts(rows), LABEL, Settings(learning_rate=learning_rate, epochs=epochs))
     registry = registry_to_publish_in(spark, data_dir, registry_dir)
-    promote(registry, outcome.model, outcome.as_run("train_and_promote"))
+    settings = Settings(learning_rate=learning_rate, epochs=epochs)
+    rows, outcome = _train_into(registry, data_dir, features_dir, settings, as_of)
     promoted = registry.load_alias(PRODUCTION)
     val_auc = F.lit(outcome.final.auc).cast("double").alias("val_auc")
     scored = score_table(rows, promoted.model, promoted.version)
@@ -113,28 +137,36 @@ def raw_files_to_scores(spark: SparkSession, data_dir: str, work_dir: str | None
     """Run the whole chain: raw exports, feature tables, training, promotion and scores for the test export.
 
     Each stage reads what the earlier ones stored in `work_dir` and is marked there when it is done, so a
-    stopped run resumes at its first unfinished stage and still publishes only one model version.
+    stopped run resumes at its first unfinished stage and still publishes only one model version. CSV exports are
+    first landed as Parquet, so that each is parsed once.
     """
     work = Folder(spark, work_dir or scratch_folder(spark, "installation"))
     features_dir = child(work.path, "features")
     registry = ModelRegistry(spark, child(work.path, "registry"))
     scores = VersionedTable(spark, child(work.path, "scores"))
+    exports, given = (*APPLICATION_EXPORTS, "bureau"), Folder(spark, data_dir)
+    raw_dir = data_dir if all(given.exists(f"{name}.parquet") for name in exports) else child(work.path, "raw")
+
+    def land() -> None:
+        for name in exports:
+            if raw_dir != data_dir and not work.exists(f"raw/{name}.parquet"):
+                draft = work.draft_name()
+                load_as_exported(spark, data_dir, name).write.parquet(child(work.path, draft))
+                work.publish(draft, f"raw/{name}.parquet")
 
     def refresh_features() -> None:
-        feature_store_refresh(spark, data_dir, features_dir, child(work.path, "online"))
+        feature_store_refresh(spark, raw_dir, features_dir, child(work.path, "online"))
 
     def train() -> None:
-        rows = materialize(build_training_set(spark, data_dir, features_dir))
-        outcome = train_and_validate(*split_parts(rows), LABEL, Settings())
-        promote(registry, outcome.model, replace(outcome.as_run("train_and_promote"), run_id=_run_id(work)))
+        _train_into(registry, raw_dir, features_dir, Settings(), run_id=_run_id(work))
 
     def score() -> None:
         promoted = registry.load_alias(PRODUCTION)
-        inputs = with_inputs(applicants(spark, data_dir, "application_test"), data_dir, features_dir)
+        inputs = with_inputs(applicants(spark, raw_dir, "application_test"), raw_dir, features_dir)
         scored = score_table(inputs, promoted.model, promoted.version)
         scores.replace(scored.select(APPLICANT, *FEATURES, "model_version", "probability"))
 
-    for stage in (refresh_features, train, score):
+    for stage in (land, refresh_features, train, score):
         if not work.exists(f"finished/{stage.__name__}"):
             stage()
             work.publish_text(f"finished/{stage.__name__}", "")
