@@ -19,7 +19,7 @@ from featureline.streaming.flush import FlushBatcher
 from featureline.streaming.relay import MessageRelay
 from featureline.streaming.windows import RevisedWindows
 
-_TABLES: dict[str, Callable[[SparkSession, str], Sequence[VersionedTable]]] = {
+KEPT_TABLES: dict[str, Callable[[SparkSession, str], Sequence[VersionedTable]]] = {
     "online": lambda spark, path: [OnlineTable(spark, path, view) for view in ONLINE_VIEWS],
     "stream_bureau_features": lambda spark, path: [online_bureau_sums(spark, path)],
     "merge_bureau_delivery": lambda spark, path: [delivered_bureau_sums(spark, path)],
@@ -39,7 +39,7 @@ def merge_stored_changes(spark: SparkSession, folder: str, *, kept_by: str = "on
     `kept_by` is `online` for the online tables of the views, or else the job that writes to the folder. Run it
     while that job is stopped: of two writers at once, the slower fails and changes nothing.
     """
-    if kept_by not in _TABLES:
-        raise NotFoundError(f"tables are kept by {', '.join(_TABLES)}, not by {kept_by}")
-    merged = [(table.path, table.merge_folders()) for table in _TABLES[kept_by](spark, folder)]
+    if kept_by not in KEPT_TABLES:
+        raise NotFoundError(f"tables are kept by {', '.join(KEPT_TABLES)}, not by {kept_by}")
+    merged = [(table.path, table.merge_folders()) for table in KEPT_TABLES[kept_by](spark, folder)]
     return small_table(spark, merged, {"table": "string", "folders": "int"})

@@ -21,6 +21,7 @@ _IDS = {
     "loan_decisions": "decision_id",
     "predict_requests": "request_id",
     "log_messages": "delivery_id",
+    "prediction_outcomes": "outcome_id",
     "request_timings": "call_id",
     "sweep_timings": "timing_id",
 }
@@ -63,6 +64,12 @@ _ODD_VALUES = {
         "worker": ["worker-odd"],
         "arrived_at": [datetime(2018, 1, 25), datetime(2018, 3, 11, 2, 30)],
     },
+    "prediction_outcomes": {
+        "message_id": [None, 1],
+        "pos": [None, 0, -1],
+        "target": [None, 0, 1, 2],
+        "reported_at": [datetime(2016, 1, 1), datetime(2019, 1, 1)],
+    },
     "metric_samples": {
         "instance": ["server-odd"],
         "le": [None, math.nan, 0.0, -1.0],
@@ -101,15 +108,15 @@ _ODD_BODIES = {
 }
 
 
-def write_parts(table: pa.Table, folder: Path, parts: int, only: int | None = None) -> None:
-    """Write a table as consecutive files, or just the file numbered `only`."""
+def write_parts(table: pa.Table, folder: Path, parts: int, only: int | None = None, age: int = 0) -> None:
+    """Write a table as consecutive files, or just the file numbered `only`, dated `age` seconds earlier."""
     folder.mkdir(parents=True, exist_ok=True)
     size = math.ceil(len(table) / parts)
     for part in range(parts) if only is None else [only]:
         path = folder / f"part-{part}.parquet"
         pq.write_table(table.slice(part * size, size), path)
         # Streams take files in the order of their modification times.
-        os.utime(path, (1e9 + part, 1e9 + part))
+        os.utime(path, (1e9 + part - age,) * 2)
 
 
 def write_odd_copy(source: str, target: Path) -> str:
