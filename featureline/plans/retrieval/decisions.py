@@ -24,7 +24,7 @@ from featureline.plans.credit import (
     QUALIFIED_FEATURES,
     UPDATES_VIEW,
 )
-from featureline.plans.features.offline import application_features, bureau_features
+from featureline.plans.features.offline import application_features, bureau_features, feature_table
 from featureline.plans.features.online import online_views
 from featureline.plans.inputs import load
 
