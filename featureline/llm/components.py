@@ -7,8 +7,8 @@ through a salted join. So even the centre of a component that holds most of the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureline.llm.expressions import record
-from featureline.llm.ranges import shuffle_partitions
+from featureline.functions.arrays import record
+from featureline.operators.slicing import shuffle_partitions
 from featureline.scratch import materialize
 
 

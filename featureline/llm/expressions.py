@@ -1,6 +1,4 @@
-"""Column expressions on texts and arrays that several operators share."""
-
-from collections.abc import Callable
+"""Column expressions that several operators share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,40 +12,8 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def record(**fields: Column) -> Column:
-    """A struct of the named fields. Structs sort by their fields, in this order."""
-    return F.struct(*[value.alias(name) for name, value in fields.items()])
-
-
 def unpack(df: DataFrame, row: str, *added: str) -> DataFrame:
     """The fields of the struct column `row` and then the `added` columns, which replace fields of their name."""
     replaced = {name.lower() for name in added}
     kept = [name for name in df.schema[row].dataType.names if name.lower() not in replaced]
     return df.select(*[F.col(row)[name].alias(name) for name in kept], *added)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Inside a lambda, Spark would compute it anew for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def count_leading(size: Column, holds: Callable[[Column], Column]) -> Column:
-    """How many of the indexes below `size` satisfy `holds`, by binary search. Those that do must come first."""
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when((found + step <= size) & holds(found + step - 1), found + step).otherwise(found)
-
-    return F.aggregate(F.reverse(_powers_of_two(size)), F.lit(0), advance)
-
-
-def running_sums(numbers: Column) -> Column:
-    """The sum of each prefix of an array. Doubling the reach takes log n passes, where appending would take n."""
-
-    def widen(sums: Column, reach: Column) -> Column:
-        return F.transform(sums, lambda own, index: own + F.coalesce(F.get(sums, index - reach), F.lit(0)))
-
-    return let(numbers, lambda given: F.aggregate(_powers_of_two(F.size(given)), given, widen))
-
-
-def _powers_of_two(limit: Column) -> Column:
-    return F.slice(F.lit([2**bit for bit in range(31)]), 1, F.length(F.bin(limit)))

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureline.llm.expressions import let
+from featureline.functions.arrays import let
 
 _NODES = "array<struct<feature: int, threshold: double, low: int, high: int, vote: int>>"
 _SPLIT_OR_LEAF = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")

@@ -17,7 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureline.llm.expressions import WORD, record, unpack, whole_text
+from featureline.functions.arrays import record
+from featureline.llm.expressions import WORD, unpack, whole_text
 from featureline.scratch import materialize
 
 TARGET_ENTROPY, MAX_EPOCHS = 0.999, 1.25

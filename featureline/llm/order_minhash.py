@@ -11,7 +11,8 @@ row that takes n log n steps for n words: there is no shuffle and no Python.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureline.llm.expressions import WHITESPACE, WORD_GAP, count_leading, let, record, whole_text
+from featureline.functions.arrays import count_leading, let, record
+from featureline.llm.expressions import WHITESPACE, WORD_GAP, whole_text
 
 KMER_WORDS, TUPLE_LENGTH, SLOTS = 5, 2, 64
 

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from featureline.operators.search import with_count_below
+from featureline.operators.slicing import shuffle_partitions
 
 _SAMPLES_PER_RANGE = 32
 
@@ -37,7 +38,3 @@ def even_ranges(df: DataFrame, value: Column, wanted: int | None = None) -> Rang
     cuts = F.filter("sample", lambda _, index: ((index + 1) % F.ceil(size / wanted) == 0) & (index + 1 < size))
     text, count = ordered.select(F.to_json(cuts), F.size(cuts)).first()
     return Ranges(F.from_json(F.lit(text), ArrayType(values.schema))["value"], count + 1)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureline.llm.expressions import let, record, running_sums, unpack, whole_text
+from featureline.functions.arrays import let, prefix_sums, record
+from featureline.llm.expressions import unpack, whole_text
 from featureline.llm.forest import Forest
 from featureline.llm.secret_features import finding_features
 from featureline.scratch import materialize
@@ -96,7 +97,7 @@ def _scanned(docs: DataFrame, forest: Forest, threshold: float, text_col: str, p
         def redact(piece: Column) -> Column:
             return F.concat(piece["kept"], F.when(piece["score"] >= threshold, PLACEHOLDER).otherwise(piece["value"]))
 
-        ends = running_sums(F.transform(judged, lambda piece: F.length(piece["kept"]) + F.length(piece["value"])))
+        ends = prefix_sums(F.transform(judged, lambda piece: F.length(piece["kept"]) + F.length(piece["value"])))
         return record(
             n_candidates=F.size(judged),
             secrets=F.filter(F.zip_with(judged, ends, locate), lambda found: found["score"] >= threshold),
