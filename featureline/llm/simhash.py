@@ -6,7 +6,8 @@ fingerprints differ. Two points within a distance d share a cell that lies d/2 s
 turns the range join into an equi-join on cells, whose matches are then verified bit by bit.
 
 Copies are collapsed before the join, so a cell holds only distinct fingerprints with nearly the same counts.
-With segments of two bits, two unrelated fingerprints come within two steps once in some 5e10 pairs.
+With segments of two bits, two unrelated fingerprints come within two steps once in some 5e10 pairs. A cell that
+is crowded all the same is shared among tasks, and only its verified links leave the join.
 """
 
 from functools import partial
@@ -23,6 +24,7 @@ from featureline.functions.arrays import record
 from featureline.llm.components import connected_components, salt_of, with_least
 from featureline.llm.expressions import whole_text
 from featureline.llm.tasks import map_texts, to_numpy
+from featureline.operators.joins import salted_join
 from featureline.scratch import materialize
 
 SHINGLE_WORDS, MAX_DISTANCE, SEGMENT_BITS = 3, 2, 2
@@ -59,7 +61,7 @@ def close_pairs(
     # Fingerprints on the same point meet in all cells around it, of which its own is enough.
     is_needed = (point != _bit_counts(b, segment_bits)) | (point == F.col("cell"))
     is_close = F.bit_count(a.bitwiseXOR(b)) <= max_distance
-    return left.join(right, "cell").where((a < b) & is_close & is_needed).select("a", "b")
+    return salted_join(left, [right], ["cell"]).where((a < b) & is_close & is_needed).select("a", "b")
 
 
 def near_duplicate_groups(

@@ -64,6 +64,13 @@ def test_grid_join_finds_exactly_the_close_pairs(spark, distance, segment_bits):
     assert set(as_rows(found)) == {tuple(sorted(map(signed, pair))) for pair in close}
 
 
+def test_a_crowded_grid_point_loses_no_link(spark, slicing):
+    # Every segment holds one set bit, so all of these lie on one point. Each has nine neighbours two bits away.
+    values = [0x5555555555555555 ^ sum(3 << 2 * bit for bit in range(9) if n >> bit & 1) for n in range(512)]
+    found = as_rows(close_pairs(frame(spark, "fingerprint bigint", [(value,) for value in values])))
+    assert len(set(found)) == len(found) == 512 * 9 / 2 and {(a ^ b).bit_count() for a, b in found} == {2}
+
+
 def test_components_of_a_path_a_star_and_loops(spark):
     path, star = [(n, n + 1) for n in range(40)], [(900, leaf) for leaf in range(100, 400)]
     links = frame(spark, "a bigint, b bigint", [*path, *star, *star, (50, 50), (61, 60), (None, 70)])
