@@ -61,11 +61,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(
     spark: SparkSession, data_dir: str, ledger_dir: str | None = None, policy: int = CURRENT_POLICY.version
 ) -> DataFrame:
-    """Store the quality ledger of all documents in a new folder, and judge each entry by a version of the policy."""
+    """Store the quality ledger of all documents in a new folder, and judge each entry by a version of the policy.
+
+    Where a single rule rejects a document, `decided_docs` tells how many would come back without that rule.
+    """
     ledger_dir = ledger_dir or scratch_folder(spark, "quality-ledger")
     quality_ledger(documents(spark, data_dir)).write.parquet(ledger_dir)
     ledger = spark.read.parquet(ledger_dir)
+    per_rule = rule_ablations(ledger, POLICIES[policy]).selectExpr("rule AS reasons", "decided_docs")
     judged = apply_policy(ledger, POLICIES[policy]).withColumn("base_failed", fails(BASE_POLICY))
+    judged = judged.join(F.broadcast(per_rule), "reasons", "left")
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*leading, *judged.drop(*leading).columns)
 
