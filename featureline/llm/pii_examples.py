@@ -20,6 +20,7 @@ from featureline.llm.tasks import ship_package
 _ENTITIES = [
     ("email", "|||email: |mail to |contact ", ["w@w.<com|org|de>", "w.w@w.w", "w_w9@w.w.w", "w.99@w9.w.<com|net>"]),
     ("email", "|email: |write to ", ["w <at> w <dot> <com|org>", "w [<at>] w [<dot>] <com|net>", "w(<at>)w(<dot>)w"]),
+    ("email", "|reach me: ", ["w <dot> w <at> w <dot> <com|org>", "w.w <at> w <dot> <com|net>", "w.w [<at>] w.<com>"]),
     ("ip", "||ip |from |host: ", ["o.o.o.o", "o.o.o.o", "hhhh:" * 7 + "hhhh", "hhhh:hhh::hhhh:hh"]),
     ("card", "|||card |visa: |card number ", ["9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999"]),
     ("card", "|card |amex ", ["9999999999999999", "9999 999999 99999", "999999999999999"]),
