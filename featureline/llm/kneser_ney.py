@@ -114,6 +114,7 @@ def score_texts(docs: DataFrame, model: KneserNeyModel, text_col: str = "text")
     Also added are `n_tokens`, the `n_known` of them that occur in training, and as a yardstick the
     `unigram_score` under add-one smoothing. All unknown words together are one more entry of the vocabulary, so
     scores are finite. A null or empty text is scored as one end token, and repeated rows stay repeated.
+    The added columns replace any of their names, and an empty table stays empty.
     """
     scores = map_texts(text_col, partial(_score, model=model), ", ".join(map(" ".join, _SCORES.items())))
     scored = docs.withColumn("score", scores).withColumns({name: F.col("score")[name] for name in _SCORES})

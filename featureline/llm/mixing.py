@@ -97,6 +97,7 @@ def mix_sources(
 
     A document counts its words and one end token, unless `tokens` is given; null or less than 1 counts as 1.
     Null is a source like any other, null ids are passed on, and each copy of a repeated row is drawn on its own.
+    Texts of any length count whole, a detail replaces a column of its name, and an empty table stays empty.
     """
     text = whole_text(text_col)
     counted = F.regexp_count(text, F.lit(WORD)) + 1 if tokens is None else tokens

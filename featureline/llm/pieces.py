@@ -37,8 +37,9 @@ def tokenizer_file(name: str) -> Path:
 def encode_pieces(docs: DataFrame, model_file: str = DEFAULT_MODEL, text_col: str = "text") -> DataFrame:
     """Add `ids` to every row: the pieces of its whole text, without begin or end ids.
 
-    A null or empty text has no ids, and repeated rows stay repeated. A model that normalizes text, lacks byte
-    fallback or is not of the merge type is refused with a ValueError.
+    A null or empty text has no ids, and of merges with equal rank the leftmost comes first. Repeated rows stay
+    repeated, an empty table stays empty, and a column named `ids` is replaced. A model that normalizes text, lacks
+    byte fallback or is not of the merge type is refused with a ValueError.
     """
     model = _checked_model(model_file)
     return docs.withColumn("ids", map_texts(text_col, lambda texts: _codec(model).encode(texts), "array<int>"))

@@ -110,7 +110,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "text"
 
     A span has a `kind`, a `start` and an exclusive `end` in code points. Spans are ordered by start, and then as
     in `PATTERN_KINDS`; those of different patterns may overlap. A null or empty text has none, and repeated rows
-    stay repeated.
+    stay repeated. Texts of any length are searched whole, the added columns replace any of their names, and an
+    empty table stays empty.
     """
 
     def find(texts: pa.Array) -> pa.Array:

@@ -2,7 +2,7 @@
 
 A token sequence is the encoding of its text exactly if every two neighbours, encoded on their own, stay those
 two tokens. So each prefix of a text has one possible last token: among the tokens that end there, the one that
-is compatible with the last token of the prefix before it (Berglund and van der Merwe, 2023).
+is compatible with the last token of the prefix before it.
 """
 
 import math

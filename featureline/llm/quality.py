@@ -82,7 +82,8 @@ def quality_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Every row's id, its `MEASUREMENTS` and its `failure_bits`, without a shuffle.
 
     A null or empty text measures 0 throughout and fails only `too_few_words`. A value exactly on a threshold
-    passes. Null ids are passed on, and repeated rows stay repeated.
+    passes. Null ids are passed on, and repeated rows stay repeated. Texts of any length count whole, other
+    columns are not read, and an empty table gives no rows.
     """
     return _judged(docs, F.col(id_col), text_col).withColumnRenamed("carried", id_col)
 
@@ -100,7 +101,10 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
 
 
 def keep_quality(docs: DataFrame, policy: Policy = CURRENT_POLICY, text_col: str = "text") -> DataFrame:
-    """The rows, unchanged, that a policy keeps. Their ledger entries travel with them, so nothing is joined."""
+    """The rows that a policy keeps, with columns of any name unchanged. Odd rows are judged as in `quality_ledger`.
+
+    Their ledger entries travel with them, so nothing is joined.
+    """
     return _judged(docs, F.struct("*"), text_col).where(~fails(policy)).select("carried.*")
 
 

@@ -70,7 +70,8 @@ def scan_secrets(
 
     A secret has a `start` and an exclusive `end` in code points, and as `score` the share of the trees that voted
     for it, which is `threshold` or more. A null or empty text has no candidates and stays as it is. A null path
-    counts as empty, and repeated rows stay repeated.
+    counts as empty, and repeated rows stay repeated. Texts of any length are scanned whole, the added columns
+    replace any of their names, and an empty table stays empty.
     """
     return unpack(_scanned(docs, forest, threshold, text_col, path_col), "row", "n_candidates", "secrets", "redacted")
 

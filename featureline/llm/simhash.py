@@ -76,6 +76,7 @@ def near_duplicate_groups(
 
     Texts that are null or without words share fingerprint 0, and so a group. Repeated rows stay repeated.
     A row without an id is linked like any other; `component_id` is null only if its whole group has none.
+    Texts of any length count whole, other columns are not read, and an empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).alias("id"), simhash(text_col, shingle_words).alias("fingerprint"))
     rows = materialize(rows.withColumn("salt", salt_of(rows, "id")))
@@ -97,6 +98,7 @@ def drop_near_duplicates(
 
     Rows without an id come last. Ties are settled by a hash of the text and then of the row, and of a repeated
     row one copy stays. The texts are shuffled once, by id, so a large group of copies does not gather anywhere.
+    Columns of any name pass through unchanged, and an empty table stays empty.
     """
     id_ = F.col(id_col)
     identity = record(missing=id_.isNull(), id=id_, digest=F.xxhash64(whole_text(text_col))).alias("id")

@@ -87,7 +87,8 @@ def write_token_files(
 
     There are about `shards` shards, by default one for each shuffle partition. A null or empty text is only its
     end id. Null ids come first, equal ids are ordered by a hash of their text, and repeated rows are all written.
-    An empty table gives a manifest without shards. A folder that has a manifest already is refused.
+    Texts of any length are kept whole, other columns are not read, and an empty table gives a manifest without
+    shards. A folder that has a manifest already is refused.
     """
     folder = Folder(docs.sparkSession, token_dir)
     if folder.exists(_MANIFEST):

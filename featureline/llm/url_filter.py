@@ -44,7 +44,8 @@ def judge_urls(
 
     The host is what follows the first `://`, with A to Z in lower case; `bare_hosts` also takes off a user, a port
     and a final dot. A URL that is null or lacks `://` has an empty host and path. Where no rule fits, the verdict
-    is `default`. Null ids are passed on, and repeated rows stay repeated. Only ids and URLs are read.
+    is `default`. Null ids are passed on, and repeated rows stay repeated. URLs of any length count whole, other
+    columns are not read, and an empty table gives no rows.
     """
     host, path = (F.regexp_extract(whole_text(url_col), _HOST_AND_PATH, group) for group in (1, 2))
     if bare_hosts:
