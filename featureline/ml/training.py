@@ -115,8 +115,8 @@ class Trainer:
         jobs = [(trainee.model, trainee.held_out, trainee.held_out_limit) for trainee in trainees]
 
         def sums(rows: np.ndarray) -> np.ndarray:
-            labels, weights, parts = rows[:, len(features) :].T
-            found = []
+            labels, parts = rows[:, len(features) :].T
+            weights, found = np.ones(len(rows)), []
             for model, held_out, limit in jobs:
                 inputs, out = model.standardized(rows, features), parts == held_out
                 loss, gradient = model.network.loss_and_gradient(inputs[~out], labels[~out], weights[~out])
@@ -171,18 +171,12 @@ def _averaged(totals: np.ndarray) -> Measurement:
 
 @contextmanager
 def trainer_for(
-    df: DataFrame,
-    features: Sequence[str],
-    label: str,
-    *,
-    part: Column | None = None,
-    weight: Column | None = None,
-    networks: int = 1,
+    df: DataFrame, features: Sequence[str], label: str, *, part: Column | None = None, networks: int = 1
 ) -> Iterator[Trainer]:
     """Cache the rows of `df` for training `networks` networks at a time.
 
-    `part` numbers the parts that a trainee can hold out, and `weight` weighs the rows in the loss.
+    `part` numbers the parts that a trainee can hold out.
     """
-    extras = [F.col(label), F.lit(1) if weight is None else weight, F.lit(0) if part is None else part]
+    extras = [F.col(label), F.lit(0) if part is None else part]
     with row_passes(df, [*map(F.col, features), *extras], networks) as passes:
         yield Trainer(passes, features)
