@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder. Its result is
 stored as Parquet in the cluster's shared folder, so that a lost executor costs only tasks of the running stage.
+
+Every stage takes texts whole, passes on nulls, repeated rows and extra columns unless it says otherwise, and
+leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
