@@ -41,6 +41,8 @@ _LOOK_ALIKES = [
     (None, "order |invoice |tracking number |serial: |ISBN ", ["9999999999", "999-9-99-999999-9", "999999999999"]),
     (None, '|commit |id = "|key: ', ["h" * 8, "h" * 32, "h" * 40, "h" * 64, "hhhhhhhh-hhhh-hhhh-hhhh-hhhhhhhhhhhh"]),
     (None, "|under |see ", ["XX XX-XX 9.9", "W W W, w 9", "W 9.9", "W (w) 9999 W W", "w9", "@w", "w.<com|org>/w/9999"]),
+    (None, "||code |up ", ["X+9999", "+9.9%", "+99", "9 W W", "99 | W W", '"w9" W W', "(X9 W W", "999_9999_9999"]),
+    (None, "its name. |same name. |a dot. ", ["W", "W w"]),
     (None, "the name of |name |a dot |dear |signed |regards |Dear |9 ms ", ["w", "w w", "<the|all|and> w"]),
 ]
 # Frequent words of ordinary text, among them some that also occur in cues and addresses.

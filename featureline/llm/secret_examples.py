@@ -39,6 +39,7 @@ _PLACEHOLDERS = [
     "concat(a, '.', b, '_', c)",
     "concat('get', initcap(a), initcap(b), '()')",
     "concat(a, b)",
+    "initcap(letters)",
     "repeat('x', 8 + size)",
     "repeat('*', 8 + size)",
     "repeat('0', 8 + size)",
