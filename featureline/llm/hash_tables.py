@@ -26,6 +26,9 @@ from featureline.sources.files import child
 # Keys, and the columns of numbers that are to be summed by them.
 Terms = tuple[np.ndarray, Sequence[np.ndarray]]
 
+# A key that recurs in a chunk of text is sent or looked up once, so large chunks pay.
+CHUNK_BYTES = 8 << 20
+
 _BLOCKS = pa.schema({"shard": pa.int32(), "block": pa.binary()})
 _HEADER_BYTES = 16
 # Sums of fractions differ in their last bits with the order of their terms. Rounding makes them equal again.
@@ -90,7 +93,7 @@ def sum_into_table(
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column(0)):
+            for chunk in chunks(batch.column(0), CHUNK_BYTES):
                 keys, sums = _sum_by_key(*terms_of(chunk))
                 blocks = {shard: _compress(keys[part], sums[part]) for shard, part in _by_shard(keys, shards)}
                 yield pa.record_batch([list(blocks), list(blocks.values())], _BLOCKS)

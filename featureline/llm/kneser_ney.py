@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from featureline.llm.expressions import whole_text
-from featureline.llm.hash_tables import HashTable, Terms, sum_into_table
+from featureline.llm.hash_tables import CHUNK_BYTES, HashTable, Terms, sum_into_table
 from featureline.llm.tasks import Parts, map_texts, to_numpy
 from featureline.scratch import scratch_folder
 from featureline.sources.files import Folder
+from featureline.sources.tables import ddl
 
 ORDER = 3
 # The discounts of counts of 1, 2 and more, where a corpus is too small or too odd to estimate them.
@@ -116,7 +117,7 @@ def score_texts(docs: DataFrame, model: KneserNeyModel, text_col: str = "text")
     scores are finite. A null or empty text is scored as one end token, and repeated rows stay repeated.
     The added columns replace any of their names, and an empty table stays empty.
     """
-    scores = map_texts(text_col, partial(_score, model=model), ", ".join(map(" ".join, _SCORES.items())))
+    scores = map_texts(text_col, partial(_score, model=model), ddl(_SCORES), CHUNK_BYTES)
     scored = docs.withColumn("score", scores).withColumns({name: F.col("score")[name] for name in _SCORES})
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 

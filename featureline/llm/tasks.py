@@ -18,8 +18,10 @@ from featureline.llm.expressions import whole_text
 from featureline.scratch import scratch_folder
 from featureline.sources.files import Folder, child
 
-# How much text a task works on at once. Its temporary arrays are some twenty times as large.
-CHUNK_BYTES = 8 << 20
+ArrowFunction = Callable[[pa.Array], pa.Array]
+
+# How much text a task works on at once. Its temporary arrays are up to forty times as large.
+CHUNK_BYTES = 2 << 20
 
 _ARCHIVE = "featureline.zip"
 
@@ -38,34 +40,36 @@ def ship_package(spark: SparkSession) -> None:
     context.addPyFile(child(folder.uri, _ARCHIVE))
 
 
-def map_chunks(values: Column, function: Callable[[pa.Array], pa.Array], return_type: str) -> Column:
-    """Apply `function` to a column of strings or arrays, in chunks of about `CHUNK_BYTES`."""
+def map_chunks(values: Column, function: ArrowFunction, return_type: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
+    """Apply `function` to a column of strings or arrays, in chunks of about `chunk_bytes`."""
     ship_package(SparkSession.active())
 
     @F.arrow_udf(return_type)
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, chunks(batch))
+            yield from map(function, chunks(batch, chunk_bytes))
 
     return in_chunks(values)
 
 
-def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], return_type: str) -> Column:
+def map_texts(text: Column | str, function: ArrowFunction, return_type: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
     """`map_chunks` for a text column; `function` sees no nulls."""
-    return map_chunks(whole_text(text), function, return_type)
+    return map_chunks(whole_text(text), function, return_type, chunk_bytes)
 
 
-def chunks(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about `CHUNK_BYTES`. A single value is never cut."""
+def chunks(values: pa.Array, chunk_bytes: int) -> Iterator[pa.Array]:
+    """Consecutive slices of about `chunk_bytes`. A single value is never cut."""
     is_list = pa.types.is_list(values.type)
     sizes = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0).to_numpy().astype(np.int64)
-    for first, end in chunk_bounds(sizes * (values.type.value_type.byte_width if is_list else 1)):
+    for first, end in chunk_bounds(sizes * (values.type.value_type.byte_width if is_list else 1), chunk_bytes):
         yield values[first:end]
+        # Arrow would keep the memory that the chunk has used, for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
-def chunk_bounds(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+def chunk_bounds(sizes: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """The index ranges that cut items of the given sizes in bytes into chunks."""
-    _, firsts = np.unique((np.cumsum(sizes) - sizes) // CHUNK_BYTES, return_index=True)
+    _, firsts = np.unique((np.cumsum(sizes) - sizes) // chunk_bytes, return_index=True)
     return pairwise([*firsts.tolist(), len(sizes)])
 
 

@@ -29,7 +29,7 @@ class WordMemo:
         self,
         encode_words: Callable[[Sequence[str]], Iterable[Sequence[int]]],
         is_cut: Callable[[np.ndarray, np.ndarray], np.ndarray],
-        capacity: int = 64 << 20,
+        capacity: int = 40 << 20,
     ):
         self._encode_words, self._is_cut, self._capacity = encode_words, is_cut, capacity
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)

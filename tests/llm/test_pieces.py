@@ -10,10 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from featureline.llm import tasks
 from featureline.llm.pieces import DEFAULT_MODEL, decode_pieces, encode_pieces, tokenizer_file
 from featureline.llm.prefix_table import PrefixTableEncoder
 from featureline.llm.queries import sentencepiece_round_trip
+from featureline.llm.tasks import chunks
 from featureline.llm.word_memo import WordMemo
 from tests.llm.corpus import LONG_TEXTS, ODD_TEXTS, documents, sample_rows, with_clashing_columns, with_odd_rows
 from tests.support import assert_same_rows, frame
@@ -74,9 +74,8 @@ def test_a_full_memo_forgets_words_without_changing_results():
         assert memo.encode(pa.array(texts)).to_pylist() == [list(text.encode()) for text in texts]
 
 
-def test_chunks_are_bounded_and_keep_values_whole(monkeypatch):
-    monkeypatch.setattr(tasks, "CHUNK_BYTES", 4)
-    parts = [chunk.to_pylist() for chunk in tasks.chunks(pa.array(["ab", "cd", "a long one", "", "e"]))]
+def test_chunks_are_bounded_and_keep_values_whole():
+    parts = [chunk.to_pylist() for chunk in chunks(pa.array(["ab", "cd", "a long one", "", "e"]), 4)]
     assert parts == [["ab", "cd"], ["a long one"], ["", "e"]]
 
 
