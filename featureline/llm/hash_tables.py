@@ -28,7 +28,10 @@ Terms = tuple[np.ndarray, Sequence[np.ndarray]]
 
 # A key that recurs in a chunk of text is sent or looked up once, so large chunks pay.
 CHUNK_BYTES = 8 << 20
+MAX_COPY_SETTING = "spark.featureline.maxCopiedTableBytes"
 
+_DEFAULT_MAX_COPY_BYTES = 32 << 30
+_RECEIPTS = "shard bigint, file string, size bigint, summary array<double>"
 _BLOCKS = pa.schema({"shard": pa.int32(), "block": pa.binary()})
 _HEADER_BYTES = 16
 # Sums of fractions differ in their last bits with the order of their terms. Rounding makes them equal again.
@@ -43,11 +46,18 @@ class HashTable:
     name: str
     files: Sequence[str | None]
     width: int
+    size: int
 
     def distribute(self, spark: SparkSession) -> None:
-        """Make the files mappable. A mounted folder is mapped in place; any other is copied to each executor."""
-        if not self._is_mounted and any(self.files):
-            spark.sparkContext.addFile(child(self.folder, self.name), recursive=True)
+        """Make the files mappable. On a mount they are mapped in place, whatever their `size` in bytes.
+
+        From any other store they are copied to each executor, up to the size that `MAX_COPY_SETTING` allows.
+        """
+        if self._is_mounted or not self.size:
+            return
+        if self.size > int(spark.conf.get(MAX_COPY_SETTING, str(_DEFAULT_MAX_COPY_BYTES))):
+            raise ValueError(f"{self.size} bytes are too many to copy: mount {self.folder} or raise {MAX_COPY_SETTING}")
+        spark.sparkContext.addFile(child(self.folder, self.name), recursive=True)
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """A row of sums for each key; zeros for one that the table lacks."""
@@ -107,18 +117,19 @@ def sum_into_table(
         system, path = FileSystem.from_uri(child(folder, name))
         system.create_dir(path)
         with system.open_output_stream(child(path, file)) as stream:
-            stream.write(_serialize(keys.tobytes(), sums))
-        return pa.table({"shard": [shard], "file": [file], "summary": [np.array(summarize(sums), float)]})
+            size = stream.write(_serialize(keys.tobytes(), sums))
+        summary = np.array(summarize(sums), float)
+        return pa.table({"shard": [shard], "file": [file], "size": [size], "summary": [summary]})
 
     ship_package(texts.sparkSession)
     blocks = texts.mapInArrow(partial_sums, "shard int, block binary").repartitionById(shards, "shard")
-    written = blocks.groupBy("shard").applyInArrow(write_shard, "shard bigint, file string, summary array<double>").rdd
+    written = blocks.groupBy("shard").applyInArrow(write_shard, _RECEIPTS).rdd
     receipts = written.collect()
     # The blocks are nearly as large as the table, and would otherwise stay until the next garbage collection.
     written.cleanShuffleDependencies(blocking=True)
 
-    files = {receipt.shard: receipt.file for receipt in receipts}
-    table = HashTable(folder, name, [files.get(shard) for shard in range(shards)], width)
+    files, size = {receipt.shard: receipt.file for receipt in receipts}, sum(receipt.size for receipt in receipts)
+    table = HashTable(folder, name, [files.get(shard) for shard in range(shards)], width, size)
     table.distribute(texts.sparkSession)
     return table, np.sum([summarize(np.zeros((0, width))), *(receipt.summary for receipt in receipts)], axis=0)
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from featureline.llm.hash_tables import MAX_COPY_SETTING
 from featureline.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, score_texts, train_kneser_ney
 from featureline.llm.queries import language_model_scores
 from tests.llm.corpus import (
@@ -19,7 +20,7 @@ from tests.llm.corpus import (
     with_odd_rows,
     words,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 SCORES = ["doc_id", "n_tokens", "n_known", "unigram_score", "score"]
 
@@ -86,6 +87,10 @@ def test_a_moved_model_scores_the_same_from_a_store_that_cannot_be_mapped(spark,
     shutil.move(tmp_path / "first model", tmp_path / "moved")
     spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./all", tmp_path.as_uri())
     assert_same_rows(score_texts(docs, KneserNeyModel.load(spark, "viewfs://models/all/moved")), expected)
+    with settings(spark, {MAX_COPY_SETTING: "100"}):
+        assert_same_rows(score_texts(docs, KneserNeyModel.load(spark, str(tmp_path / "moved"))), expected)
+        with pytest.raises(ValueError, match="too many to copy"):
+            KneserNeyModel.load(spark, "viewfs://models/all/moved")
 
 
 def test_empty_table(spark):
