@@ -1,12 +1,16 @@
 """Standardizing features by their mean and population standard deviation."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from operator import mul
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+_LARGE_UNIT = 2.0**600
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -43,8 +47,17 @@ def scaler_statistics(df: DataFrame, features: Sequence[str], by: Sequence[str]
 
 
 def fit_scaler(df: DataFrame, features: Sequence[str]) -> Scaler:
-    """Learn the statistics of `features` from all rows of `df`."""
-    return _scaler(scaler_statistics(df, features).collect())
+    """Learn the statistics of `features` from all rows of `df`.
+
+    If a feature's values are so large that their squares overflow, it is measured again in a larger unit.
+    """
+    scaler = _scaler(scaler_statistics(df, features).collect())
+    units = [1.0 if scale is None or math.isfinite(scale) else _LARGE_UNIT for scale in scaler.scale]
+    if _LARGE_UNIT not in units:
+        return scaler
+    shrunk = df.withColumns({name: F.col(name) / unit for name, unit in zip(features, units)})
+    scaler = _scaler(scaler_statistics(shrunk, features).collect())
+    return replace(scaler, mean=list(map(mul, scaler.mean, units)), scale=list(map(mul, scaler.scale, units)))
 
 
 def fit_scalers(df: DataFrame, features: Sequence[str], by: str) -> dict[Any, Scaler]:

@@ -141,6 +141,14 @@ def test_unusable_training_data_is_refused(spark, rows):
         train_and_validate(df, df, "y", SMALL)
 
 
+def test_values_whose_squares_overflow_are_trained_on(spark):
+    x, y = sample(101)
+    x[0, 0] = 1.01e300
+    rows = as_frame(spark, x, y)
+    model = train_and_validate(rows, rows, "y", SMALL).model
+    assert (model.mean[0], model.scale[0], model.scale[2]) == pytest.approx((1e298, 1e299, 1))
+
+
 def test_a_resumed_run_continues_where_it_stopped(spark, model, tmp_path):
     other_start = Trainee(Model(NAMES, np.zeros(3), np.ones(3), Network.random(3, (2, 2), 9)), 0.01)
     with trainer_for(as_frame(spark, *sample(100)), NAMES, "y") as trainer:
