@@ -150,7 +150,8 @@ def _encoder(definition: str) -> WordMemo:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
 
     by_word = WordMemo(encode, _between_words)
-    if tokenizer.pre_tokenizer is not None and by_word.encode(pa.array([_PROBE])).to_pylist() == encode([_PROBE]):
+    probe = " a ".join([*(token.content for token in tokenizer.get_added_tokens_decoder().values()), _PROBE])
+    if tokenizer.pre_tokenizer is not None and by_word.encode(pa.array([probe])).to_pylist() == encode([probe]):
         return by_word
     return WordMemo(encode, lambda before, after: np.zeros(len(after), bool), capacity=0)
 
