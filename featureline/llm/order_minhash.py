@@ -8,14 +8,18 @@ slot thus has a uniformly random order, and one sort serves them all. Everything
 row that takes n log n steps for n words: there is no shuffle and no Python.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureline.functions.arrays import count_leading, let, record
+from featureline.functions.arrays import count_leading, let
 from featureline.llm.expressions import WHITESPACE, WORD_GAP, whole_text
 
 KMER_WORDS, TUPLE_LENGTH, SLOTS = 5, 2, 64
 
+_POSITION_MASK = 2**31 - 1
+
 
 def order_minhash(
     text: Column | str, kmer_words: int = KMER_WORDS, tuple_length: int = TUPLE_LENGTH, slots: int = SLOTS
@@ -28,12 +32,21 @@ def order_minhash(
     if min(kmer_words, tuple_length, slots) < 1:
         raise ValueError("kmer_words, tuple_length and slots must be positive")
     origins = F.array(*[F.lit(slot * 2**64 // slots - 2**63).cast("bigint") for slot in range(slots)])
-    ring = F.sort_array(_numbered(_kmers(whole_text(text), kmer_words)))
-    return let(ring, lambda items: F.transform(origins, lambda origin: _slot_hash(items, origin, tuple_length)))
+
+    def signature(kmers: Column, ring: Column) -> Column:
+        def slot_hash(origin: Column) -> Column:
+            return F.hash(F.transform(_chosen_positions(ring, origin, tuple_length), lambda at: kmers[at]))
+
+        return F.transform(origins, slot_hash)
+
+    return let(_kmers(whole_text(text), kmer_words), lambda kmers: let(_ring(kmers), partial(signature, kmers)))
 
 
 def fingerprint_documents(docs: DataFrame, text_col: str = "text", name: str = "signature", **shape: int) -> DataFrame:
-    """Add the `order_minhash` of every row's text, with the given shape. Repeated rows stay repeated."""
+    """Add the `order_minhash` of every row's text, with the given shape.
+
+    Repeated rows stay repeated, a column of the same name is replaced, and an empty table stays empty.
+    """
     return docs.withColumn(name, order_minhash(text_col, **shape))
 
 
@@ -50,32 +63,42 @@ def as_hex(signature: Column | str) -> Column:
 
 
 def _kmers(text: Column, kmer_words: int) -> Column:
-    """The hash and position of every k-mer."""
+    """The hash of the k-mer at each position."""
     words = F.split(F.btrim(text, F.lit(WHITESPACE)), WORD_GAP)
     overhang = F.array_repeat(F.lit(0).cast("bigint"), kmer_words - 1)
 
     def windows(hashes: Column) -> Column:
-        return F.transform(hashes, lambda _, at: record(kmer=F.xxhash64(F.slice(hashes, at + 1, kmer_words)), at=at))
+        return F.transform(hashes, lambda _, at: F.xxhash64(F.slice(hashes, at + 1, kmer_words)))
 
     return let(F.concat(overhang, F.transform(words, lambda word: F.xxhash64(word))), windows)
 
 
-def _numbered(kmers: Column) -> Column:
-    """Each k-mer with its `rank` on the ring, which hashes it together with how often it occurred before."""
+def _ring(kmers: Column) -> Column:
+    """The sorted items, each ranked by a hash of its k-mer together with how often that occurred before."""
+
+    def ranked(by_kmer: Column, item: Column, index: Column) -> Column:
+        least_equal = item.bitwiseAND(~_POSITION_MASK)
+        first = count_leading(index, lambda other: by_kmer[other] < least_equal)
+        occurrence = F.when(F.get(by_kmer, index - 1) >= least_equal, index - first).otherwise(0)
+        return _item(F.xxhash64(kmers[_position(item)], occurrence), item.bitwiseAND(_POSITION_MASK))
+
+    ordered = F.sort_array(F.transform(kmers, _item))
+    return F.sort_array(let(ordered, lambda by_kmer: F.transform(by_kmer, lambda item, i: ranked(by_kmer, item, i))))
+
+
+def _chosen_positions(ring: Column, origin: Column, count: int) -> Column:
+    """The positions of the first items from `origin` on, ascending."""
 
-    def ranked(ordered: Column, item: Column, index: Column) -> Column:
-        first = count_leading(index, lambda other: ordered[other]["kmer"] < item["kmer"])
-        occurrence = F.when(F.get(ordered, index - 1)["kmer"] == item["kmer"], index - first).otherwise(0)
-        return record(rank=F.xxhash64(item["kmer"], occurrence), at=item["at"], kmer=item["kmer"])
+    def from_index(first: Column) -> Column:
+        return F.transform(F.sequence(first, first + (count - 1)), lambda index: _position(ring[index % F.size(ring)]))
 
-    return let(F.sort_array(kmers), lambda ordered: F.transform(ordered, lambda item, i: ranked(ordered, item, i)))
+    return F.sort_array(let(count_leading(F.size(ring), lambda index: ring[index] < origin), from_index))
 
 
-def _slot_hash(ring: Column, origin: Column, tuple_length: int) -> Column:
-    """The hash of the k-mers of the first items from `origin` on, in the order of the text."""
+def _item(hashed: Column, position: Column) -> Column:
+    """The upper bits of a hash above a position. Such longs sort several times faster than structs of the two."""
+    return hashed.bitwiseAND(~_POSITION_MASK).bitwiseOR(position)
 
-    def in_text_order(first: Column) -> Column:
-        items = F.transform(F.sequence(first, first + (tuple_length - 1)), lambda index: ring[index % F.size(ring)])
-        return F.sort_array(F.transform(items, lambda item: record(at=item["at"], kmer=item["kmer"])))["kmer"]
 
-    return F.hash(let(count_leading(F.size(ring), lambda index: ring[index]["rank"] < origin), in_text_order))
+def _position(item: Column) -> Column:
+    return item.bitwiseAND(_POSITION_MASK).cast("int")
