@@ -68,7 +68,7 @@ def test_odd_long_and_random_texts_come_back_in_order(spark, tmp_path, name, end
 @pytest.mark.parametrize(("prefix", "added"), [("Text:", []), ("", ["more words"])])
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path, prefix, added):
     tokenizer, path = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json"))), str(tmp_path / "prefixed.json")
-    tokenizer.normalizer = normalizers.Prepend(prefix)
+    tokenizer.normalizer = normalizers.Prepend(prefix) if prefix else None
     tokenizer.add_tokens(added)
     tokenizer.save(path)
     write_token_files(documents(spark, [(1, "some more words")]), str(tmp_path / "ids"), None, path)
