@@ -96,8 +96,10 @@ def write_token_files(
     definition = tokenizer_file(tokenizer).read_text(encoding="utf-8")
     id_bytes = 2 if max(end_id or 0, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else 4
 
-    place = record(id=F.col(id_col).cast("bigint"), digest=F.xxhash64(whole_text(text_col)))
-    ranges = even_ranges(docs, place, shards)
+    doc_id = F.col(id_col).cast("bigint")
+    place = record(id=doc_id, digest=F.xxhash64(whole_text(text_col)))
+    # Any hash is spread as the digests are, so the cuts are chosen without reading the texts.
+    ranges = even_ranges(docs, record(id=doc_id, digest=F.xxhash64(F.monotonically_increasing_id())), shards)
     packed = map_texts(text_col, partial(_pack, definition=definition, end_id=end_id, id_bytes=id_bytes), "binary")
     folder.create()
     receipts = (
