@@ -40,6 +40,8 @@ from featureline.sources.tables import ddl, small_table
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _MANIFEST = "manifest.json"
+# Every chunk of text costs a pass over the remembered words, which is much of the work here.
+_CHUNK_BYTES = 6 << 20
 _RECEIPT = {"name": "string", "docs": "bigint", "tokens": "bigint"}
 # A text with every kind of place at which `_between_words` cuts.
 _PROBE = "It's one, two.Three  ﬁve e\u0301 \u0301x ?.\n\nΣΟΣ 12.5,\tend...\n  (a)\u00a0 b \n"
@@ -100,7 +102,8 @@ def write_token_files(
     place = record(id=doc_id, digest=F.xxhash64(whole_text(text_col)))
     # Any hash is spread as the digests are, so the cuts are chosen without reading the texts.
     ranges = even_ranges(docs, record(id=doc_id, digest=F.xxhash64(F.monotonically_increasing_id())), shards)
-    packed = map_texts(text_col, partial(_pack, definition=definition, end_id=end_id, id_bytes=id_bytes), "binary")
+    pack = partial(_pack, definition=definition, end_id=end_id, id_bytes=id_bytes)
+    packed = map_texts(text_col, pack, "binary", _CHUNK_BYTES)
     folder.create()
     receipts = (
         ranges.number(docs.select(place.alias("place"), packed.alias("ids")), "shard", F.col("place"))
