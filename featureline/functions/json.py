@@ -3,8 +3,8 @@
 The dialect is standard JSON plus the bare numbers NaN, Infinity and -Infinity, which Python clients emit.
 Of a name given twice in one object, the last counts.
 
-No valid document is too large. But what is nested deeper than `MAX_DEPTH` reads as null once it has been checked,
-and a name is known by its first `MAX_NAME_CHARS` characters.
+Any valid document is read that fits the 128 MiB of a variant. But what is nested deeper than `MAX_DEPTH` reads as
+null once it has been checked, and a name is known by its first `MAX_NAME_CHARS` characters.
 """
 
 from pyspark.sql import Column, SparkSession
