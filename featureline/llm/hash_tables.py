@@ -4,13 +4,18 @@ Each task adds up its own rows and sends every shard one compressed block. A sha
 shards are even whatever the frequencies, and a frequent key costs one entry per block. The task that merges a
 shard writes it as a file: its sorted keys, its distinct rows of sums, and for each key the number of its row.
 Counts repeat so much that this takes 9 or 10 bytes a key.
+
+Among very many shards a block would shrink to a few keys. A block then covers a run of neighbouring shards, and
+goes to one of as many relays as the run has shards, which merges what it gets and cuts that up by shard.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
+from typing import NamedTuple
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -18,19 +23,18 @@ import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
-from featureline.llm.tasks import chunks, ship_package, to_numpy
+from featureline.llm.tasks import to_numpy
 from featureline.sources.files import child
 
 # Keys, and the columns of numbers that are to be summed by them.
 Terms = tuple[np.ndarray, Sequence[np.ndarray]]
 
-# A key that recurs in a chunk of text is sent or looked up once, so large chunks pay.
-CHUNK_BYTES = 8 << 20
-MAX_COPY_SETTING = "spark.featureline.maxCopiedTableBytes"
+BLOCKS = "shard int, block binary"
 
-_DEFAULT_MAX_COPY_BYTES = 32 << 30
+_MAX_BLOCKS_PER_CHUNK = 4096
 _RECEIPTS = "shard bigint, file string, size bigint, summary array<double>"
 _BLOCKS = pa.schema({"shard": pa.int32(), "block": pa.binary()})
 _HEADER_BYTES = 16
@@ -38,9 +42,32 @@ _HEADER_BYTES = 16
 _DECIMALS = 9
 
 
+class Sharding(NamedTuple):
+    """The number of `shards` of a table, and the `run` of neighbouring ones that one block of a chunk covers."""
+
+    shards: int
+    run: int
+
+    @classmethod
+    def into(cls, shards: int) -> "Sharding":
+        return cls(shards, math.ceil(shards / _MAX_BLOCKS_PER_CHUNK))
+
+
+class Shard(NamedTuple):
+    """Sorted `keys`, the distinct `rows` of their sums, and for each key the number of its row."""
+
+    keys: np.ndarray
+    rows: np.ndarray
+    row_numbers: np.ndarray
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        nearest = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return self.rows.take(self.row_numbers[nearest], axis=0) * (self.keys[nearest] == keys)[:, None]
+
+
 @dataclass(frozen=True)
 class HashTable:
-    """The shards in `folder`/`name`: for each the name of its file, or None if it is empty."""
+    """The shards in `folder`/`name`, of `size` bytes together: for each its file's name, or None if it is empty."""
 
     folder: str
     name: str
@@ -49,15 +76,10 @@ class HashTable:
     size: int
 
     def distribute(self, spark: SparkSession) -> None:
-        """Make the files mappable. On a mount they are mapped in place, whatever their `size` in bytes.
-
-        From any other store they are copied to each executor, up to the size that `MAX_COPY_SETTING` allows.
-        """
-        if self._is_mounted or not self.size:
-            return
-        if self.size > int(spark.conf.get(MAX_COPY_SETTING, str(_DEFAULT_MAX_COPY_BYTES))):
-            raise ValueError(f"{self.size} bytes are too many to copy: mount {self.folder} or raise {MAX_COPY_SETTING}")
-        spark.sparkContext.addFile(child(self.folder, self.name), recursive=True)
+        """Prepare for `look_up`. Files on a mount are mapped in place; others are copied to each executor once."""
+        context = spark.sparkContext
+        if self.size and not self._is_mounted and not any(self.name in path for path in context.listFiles):
+            context.addFile(child(self.folder, self.name), recursive=True)
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """A row of sums for each key; zeros for one that the table lacks."""
@@ -65,17 +87,21 @@ class HashTable:
         sums = np.zeros((len(distinct), self.width))
         for shard, part in _by_shard(distinct, len(self.files)):
             if self.files[shard]:
-                stored, rows, row_numbers = self._shards[shard]
-                nearest = np.minimum(np.searchsorted(stored, distinct[part]), len(stored) - 1)
-                sums[part] = rows.take(row_numbers[nearest], axis=0) * (stored[nearest] == distinct[part])[:, None]
+                sums[part] = self._shards[shard].look_up(distinct[part])
         return sums.take(places, axis=0)
 
+    def read_shard(self, number: int) -> Shard:
+        """One shard that is not empty, straight from the store."""
+        system, path = FileSystem.from_uri(child(self.folder, self.name, self.files[number]))
+        with system.open_input_file(path) as file:
+            return _parse(file.read_buffer(), self.width)
+
     @property
     def _is_mounted(self) -> bool:
         return urlparse(self.folder).scheme == "file"
 
     @cached_property
-    def _shards(self) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _shards(self) -> dict[int, Shard]:
         root = unquote(urlparse(self.folder).path) if self._is_mounted else SparkFiles.getRootDirectory()
         shards = {}
         for shard, file in enumerate(self.files):
@@ -85,34 +111,31 @@ class HashTable:
         return shards
 
 
-def sum_into_table(
-    texts: DataFrame,
-    terms_of: Callable[[pa.Array], Terms],
-    summarize: Callable[[np.ndarray], Sequence[float]],
-    *,
-    width: int,
-    shards: int,
-    folder: str,
+def partial_sums(terms: Terms, sharding: Sharding) -> pa.RecordBatch:
+    """The sums of one chunk's terms, as `BLOCKS` for `merge_into_table`."""
+    return _as_blocks(*_sum_by_key(*terms), *sharding)
+
+
+def merge_into_table(
+    blocks: DataFrame, summarize: Callable[[np.ndarray], Sequence[float]], *, width: int, sharding: Sharding, folder: str
 ) -> tuple[HashTable, np.ndarray]:
-    """Sum the terms of every chunk of a one-column table into a new table under the URI `folder`.
+    """Add up the blocks of `partial_sums` into a new table under the URI `folder`.
 
     Also returns the total over all shards of what `summarize` makes of a shard's rows of sums. Every attempt of a
     task writes under a name of its own and only the names of finished tasks count, so retries do no harm.
     """
-    name = f"table-{uuid.uuid4().hex}"
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch.column(0), CHUNK_BYTES):
-                keys, sums = _sum_by_key(*terms_of(chunk))
-                blocks = {shard: _compress(keys[part], sums[part]) for shard, part in _by_shard(keys, shards)}
-                yield pa.record_batch([list(blocks), list(blocks.values())], _BLOCKS)
-
-    def write_shard(blocks: pa.Table) -> pa.Table:
-        keys, sums = map(np.concatenate, zip(*[_expand(block.as_buffer(), width) for block in blocks["block"]]))
-        keys, sums = _sum_by_key(keys, sums.T)
+    name, (shards, run) = f"table-{uuid.uuid4().hex}", sharding
+
+    def gathered(df: DataFrame) -> GroupedData:
+        return df.repartitionById(shards, "shard").groupBy("shard")
+
+    def relay(received: pa.Table) -> pa.Table:
+        return pa.table(_as_blocks(*_merge(received["block"], width), shards))
+
+    def write_shard(received: pa.Table) -> pa.Table:
+        keys, sums = _merge(received["block"], width)
         sums.round(_DECIMALS, out=sums)
-        shard = blocks["shard"][0].as_py()
+        shard = received["shard"][0].as_py()
         file = f"{shard:06}-{uuid.uuid4().hex}.hashes"
         system, path = FileSystem.from_uri(child(folder, name))
         system.create_dir(path)
@@ -121,19 +144,35 @@ def sum_into_table(
         summary = np.array(summarize(sums), float)
         return pa.table({"shard": [shard], "file": [file], "size": [size], "summary": [summary]})
 
-    ship_package(texts.sparkSession)
-    blocks = texts.mapInArrow(partial_sums, "shard int, block binary").repartitionById(shards, "shard")
-    written = blocks.groupBy("shard").applyInArrow(write_shard, _RECEIPTS).rdd
+    if run > 1:
+        # The relay follows from the partition alone, so a retried task sends it the same sums in any order of rows.
+        dealt = blocks.withColumn("shard", F.col("shard") + F.spark_partition_id() % run)
+        blocks = gathered(dealt).applyInArrow(relay, BLOCKS)
+    written = gathered(blocks).applyInArrow(write_shard, _RECEIPTS).rdd
     receipts = written.collect()
     # The blocks are nearly as large as the table, and would otherwise stay until the next garbage collection.
     written.cleanShuffleDependencies(blocking=True)
 
     files, size = {receipt.shard: receipt.file for receipt in receipts}, sum(receipt.size for receipt in receipts)
     table = HashTable(folder, name, [files.get(shard) for shard in range(shards)], width, size)
-    table.distribute(texts.sparkSession)
     return table, np.sum([summarize(np.zeros((0, width))), *(receipt.summary for receipt in receipts)], axis=0)
 
 
+def shard_numbers(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Which of `shards` equal ranges of hashes each key lies in."""
+    return ((keys >> 32) * shards >> 32).astype(np.int64)
+
+
+def _as_blocks(sorted_keys: np.ndarray, sums: np.ndarray, shards: int, run: int = 1) -> pa.RecordBatch:
+    blocks = {shard: _compress(sorted_keys[part], sums[part]) for shard, part in _by_shard(sorted_keys, shards, run)}
+    return pa.record_batch([list(blocks), list(blocks.values())], _BLOCKS)
+
+
+def _merge(blocks: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    keys, sums = map(np.concatenate, zip(*[_expand(block.as_buffer(), width) for block in blocks]))
+    return _sum_by_key(keys, sums.T)
+
+
 def _sum_by_key(keys: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     distinct, places = np.unique(keys, return_inverse=True)
     sums = np.empty((len(distinct), len(columns)))
@@ -142,8 +181,9 @@ def _sum_by_key(keys: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[np.nda
     return distinct, sums
 
 
-def _by_shard(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    numbers = ((sorted_keys >> 32) * shards >> 32).astype(np.int64)
+def _by_shard(sorted_keys: np.ndarray, shards: int, run: int = 1) -> Iterator[tuple[int, slice]]:
+    """The keys of each `run` of neighbouring shards, with the number of its first shard."""
+    numbers = shard_numbers(sorted_keys, shards) // run * run
     firsts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
     return ((int(numbers[first]), slice(first, end)) for first, end in pairwise([*firsts, len(numbers)]))
 
@@ -157,12 +197,12 @@ def _serialize(key_bytes: bytes, sums: np.ndarray) -> bytes:
     return b"".join([header, key_bytes, coded.dictionary.buffers()[1][: rows * sums[0].nbytes], row_numbers])
 
 
-def _parse(content: pa.Buffer | bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _parse(content: pa.Buffer | bytes, width: int) -> Shard:
     count, row_count = np.frombuffer(content, np.uint64, 2).tolist()
     keys = np.frombuffer(content, np.uint64, count, _HEADER_BYTES)
     rows = np.frombuffer(content, float, row_count * width, _HEADER_BYTES + keys.nbytes).reshape(-1, width)
     after_rows = _HEADER_BYTES + keys.nbytes + rows.nbytes
-    return keys, rows, np.frombuffer(content, np.min_scalar_type(row_count), count, after_rows)
+    return Shard(keys, rows, np.frombuffer(content, np.min_scalar_type(row_count), count, after_rows))
 
 
 def _compress(keys: np.ndarray, sums: np.ndarray) -> bytes:

@@ -1,7 +1,8 @@
 """An n-gram language model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
 Every n-gram of the training texts is counted; nothing is sampled or pruned. Each order is one Spark aggregation
-into a `HashTable`, from the highest order down, and scoring maps those tables without any shuffle.
+into a `HashTable`, from the highest order down. Scoring maps those tables without any shuffle, unless they are
+too large for a worker; see `Lookups`.
 
 The lower orders count distinct longer n-grams, not occurrences. To get that from hashes alone, a pass lets each
 occurrence of a longer n-gram that was seen r times count as 1/r. So words themselves are never shuffled.
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from featureline.llm.expressions import whole_text
-from featureline.llm.hash_tables import CHUNK_BYTES, HashTable, Terms, sum_into_table
-from featureline.llm.tasks import Parts, map_texts, to_numpy
+from featureline.llm.hash_tables import BLOCKS, HashTable, Sharding, Terms, merge_into_table, partial_sums
+from featureline.llm.lookups import LookUp, Lookups
+from featureline.llm.tasks import Parts, to_numpy
 from featureline.scratch import scratch_folder
 from featureline.sources.files import Folder
 from featureline.sources.tables import ddl
@@ -74,8 +76,6 @@ class KneserNeyModel:
         folder = Folder(spark, model_dir)
         stored = json.loads(folder.read_text(_MANIFEST))
         orders = [Order(HashTable(**o["table"] | {"folder": folder.uri}), o["discounts"]) for o in stored["orders"]]
-        for order in orders:
-            order.table.distribute(spark)
         return cls(**stored | {"orders": orders})
 
 
@@ -89,16 +89,16 @@ def train_kneser_ney(
     """
     if order < 1:
         raise ValueError("the order must be positive")
-    spark, texts = docs.sparkSession, docs.select(whole_text(text_col).alias("text"))
+    spark = docs.sparkSession
     folder = Folder(spark, model_dir or scratch_folder(spark, "language-model"))
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    shards = max(spark.sparkContext.defaultParallelism, math.ceil(size / _TEXT_BYTES_PER_SHARD))
+    size = docs.agg(F.sum(F.octet_length(whole_text(text_col)) + 1)).first()[0] or 0
+    sharding = Sharding.into(max(spark.sparkContext.defaultParallelism, math.ceil(size / _TEXT_BYTES_PER_SHARD)))
 
     orders: list[Order] = []
     for length in range(order, 0, -1):
-        terms = partial(_terms, length=length, longer=orders[0] if orders else None)
+        blocks = _counted(docs, text_col, length, orders[0] if orders else None, sharding)
         width = 4 if orders else 1
-        table, summary = sum_into_table(texts, terms, _summary, width=width, shards=shards, folder=folder.uri)
+        table, summary = merge_into_table(blocks, _summary, width=width, sharding=sharding, folder=folder.uri)
         tokens, extensions, distinct, *by_count = summary.tolist()
         orders.insert(0, Order(table, _estimate_discounts(*by_count)))
 
@@ -117,8 +117,9 @@ def score_texts(docs: DataFrame, model: KneserNeyModel, text_col: str = "text")
     scores are finite. A null or empty text is scored as one end token, and repeated rows stay repeated.
     The added columns replace any of their names, and an empty table stays empty.
     """
-    scores = map_texts(text_col, partial(_score, model=model), ddl(_SCORES), CHUNK_BYTES)
-    scored = docs.withColumn("score", scores).withColumns({name: F.col("score")[name] for name in _SCORES})
+    lookups = Lookups([order.table for order in model.orders], lambda texts: _ngrams(texts, len(model.orders))[0])
+    scored = lookups.with_column(docs, "score", text_col, partial(_score, model=model), f"struct<{ddl(_SCORES)}>")
+    scored = scored.withColumns({name: F.col("score")[name] for name in _SCORES})
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -157,22 +158,32 @@ def _ngrams(texts: pa.Array, longest: int) -> tuple[list[np.ndarray], np.ndarray
     return ngrams, tokens != _BEGIN
 
 
-def _terms(texts: pa.Array, length: int, longer: Order | None) -> Terms:
+def _counted(docs: DataFrame, text_col: str, length: int, longer: Order | None, sharding: Sharding) -> DataFrame:
+    """The partial sums of the n-grams of one length, which below the highest order depend on the `longer` ones."""
+
+    def count(texts: pa.Array, look_ups: Sequence[LookUp]) -> pa.RecordBatch:
+        return partial_sums(_terms(texts, look_ups, length, longer), sharding)
+
+    lookups = Lookups([longer.table] if longer else [], lambda texts: _ngrams(texts, length + 1)[0][-1:])
+    return lookups.map_chunks(docs, text_col, count, BLOCKS)
+
+
+def _terms(texts: pa.Array, look_ups: Sequence[LookUp], length: int, longer: Order | None) -> Terms:
     ngrams, is_token = _ngrams(texts, length + bool(longer))
     if longer is None:
         return ngrams[-1], [is_token]
-    sums = longer.table.look_up(ngrams[-1])
+    sums = look_ups[0](ngrams[-1])
     share, counts = is_token / np.maximum(sums[:, _SEEN], 1), sums[:, _COUNT]
     # A longer n-gram continues the one that ends where it does, and extends the one that ends a place before.
     return ngrams[-2], [is_token, np.roll(share * counts, -1), np.roll(share * longer.discount(counts), -1), share]
 
 
-def _score(texts: pa.Array, model: KneserNeyModel) -> pa.StructArray:
+def _score(texts: pa.Array, look_ups: Sequence[LookUp], model: KneserNeyModel) -> pa.StructArray:
     ngrams, is_token = _ngrams(texts, len(model.orders))
     probability = np.full(len(is_token), 1 / (model.vocabulary + 1))
     extensions, discounted = model.extensions, model.discounted
-    for order, keys in zip(model.orders, ngrams):
-        sums = order.table.look_up(keys)
+    for order, look_up, keys in zip(model.orders, look_ups, ngrams):
+        sums = look_up(keys)
         mass = sums[:, _COUNT] - order.discount(sums[:, _COUNT]) + discounted * probability
         # After a history that training never saw, the shorter history's probability stands.
         np.divide(mass, extensions, out=probability, where=extensions > 0)

@@ -7,8 +7,9 @@ from collections import Counter
 
 import pytest
 
-from featureline.llm.hash_tables import MAX_COPY_SETTING
+from featureline.llm import hash_tables, kneser_ney, lookups
 from featureline.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, score_texts, train_kneser_ney
+from featureline.llm.lookups import MAX_MAPPED_SETTING
 from featureline.llm.queries import language_model_scores
 from tests.llm.corpus import (
     LONG_TEXTS,
@@ -87,10 +88,39 @@ def test_a_moved_model_scores_the_same_from_a_store_that_cannot_be_mapped(spark,
     shutil.move(tmp_path / "first model", tmp_path / "moved")
     spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./all", tmp_path.as_uri())
     assert_same_rows(score_texts(docs, KneserNeyModel.load(spark, "viewfs://models/all/moved")), expected)
-    with settings(spark, {MAX_COPY_SETTING: "100"}):
+    with settings(spark, {MAX_MAPPED_SETTING: "100"}):
         assert_same_rows(score_texts(docs, KneserNeyModel.load(spark, str(tmp_path / "moved"))), expected)
-        with pytest.raises(ValueError, match="too many to copy"):
-            KneserNeyModel.load(spark, "viewfs://models/all/moved")
+
+
+def test_tables_too_large_for_a_worker_are_trained_and_read_by_shard(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "_SHUFFLED_CHUNK_BYTES", 50_000)
+    known = with_odd_rows([*ODD_TEXTS, *(prose(seed, 80, 600) for seed in range(60)), *LONG_TEXTS, *["a copy"] * 40])
+    rows = [*known, (900, prose(99, 200, 900)), (901, "never seen before")]
+    docs, plain = with_clashing_columns(documents(spark, rows)), PlainModel([text for _, text in known])
+    with settings(spark, {MAX_MAPPED_SETTING: "0"}):
+        model = train_kneser_ney(with_clashing_columns(documents(spark, known)))
+        scored = score_texts(docs, model)
+    assert_same_rows(scored.select(*SCORES), [(doc_id, *plain.scores(text)) for doc_id, text in rows], 1e-7)
+    assert scored.dtypes == score_texts(docs, model).dtypes
+
+
+def test_reading_by_shard_takes_empty_shards_and_an_empty_table(spark):
+    model, text = train_kneser_ney(documents(spark, [(1, "a")]), order=2), prose(0, 50)
+    with settings(spark, {MAX_MAPPED_SETTING: "0"}):
+        scored = score_texts(documents(spark, [(1, text)]), model)
+        assert_same_rows(scored.select(*SCORES), [(1, *PlainModel(["a"], 2).scores(text))], 1e-7)
+        assert score_texts(documents(spark, []), model).collect() == []
+
+
+def test_counts_that_pass_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_TEXT_BYTES_PER_SHARD", 2000)
+    monkeypatch.setattr(hash_tables, "_MAX_BLOCKS_PER_CHUNK", 5)
+    rows = [(seed, prose(seed, 80, 600)) for seed in range(60)]
+    docs, plain = documents(spark, rows).repartition(7), PlainModel([text for _, text in rows], 2)
+    model = train_kneser_ney(docs, order=2)
+    assert hash_tables.Sharding.into(len(model.orders[0].table.files)).run > 1
+    scored = score_texts(docs, model)
+    assert_same_rows(scored.select(*SCORES), [(doc_id, *plain.scores(text)) for doc_id, text in rows], 1e-7)
 
 
 def test_empty_table(spark):
