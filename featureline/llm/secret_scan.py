@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from featureline.functions.arrays import let, prefix_sums, record
 from featureline.llm.expressions import unpack, whole_text
 from featureline.llm.forest import Forest
-from featureline.llm.secret_features import finding_features
+from featureline.llm.secret_features import SECRET_WORDS, finding_features
 from featureline.scratch import materialize
 
 PLACEHOLDER = "[SECRET]"
@@ -24,13 +24,18 @@ _FINDING = ("value", "before", "after", "path")
 # What a match may hold in front of the value: the user in a URL, or an assignment and its opening quote.
 _URL_USER, _ASSIGNMENT = r"://[^\s:/@]{0,64}+:", r"[:=][ \t]{0,8}+"
 _LEAD = rf"""\A(?:{_URL_USER}|{_ASSIGNMENT}["']?)"""
-# Repeats are possessive and of single characters, so matching takes linear time and no stack.
+# An assigned key block, URL or further assignment of a credential is left to the candidates within it, which
+# would otherwise be judged as part of one long and harmless-looking value.
+_NO_WRAPPER = rf"(?!-----BEGIN |[\w+.:-]{{1,32}}://|[\w.-]{{0,32}}(?i:(?:{SECRET_WORDS})(?:[_-]?key)?)[:=])"
+_KEY_LABEL = "[A-Z ]{0,16}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADERS = r"(?:(?:\s|\\[rn]){1,32}+(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]{0,200}+){0,8}+"
+# Repeats are bounded, or possessive and of single characters, so matching takes linear time and little stack.
 _CANDIDATE = "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----[A-Za-z0-9+/=\\\s]++(?:-----END [A-Z ]{0,16}PRIVATE KEY-----)?",
+        rf"-----BEGIN {_KEY_LABEL}{_KEY_HEADERS}[A-Za-z0-9+/=\\\s]++(?:-----END {_KEY_LABEL})?",
         rf"{_URL_USER}[^\s/@]{{3,}}+(?=@)",
-        rf"""{_ASSIGNMENT}["'][^\s"']{{6,}}+(?=["'])""",
-        rf"""{_ASSIGNMENT}(?!//)[^\s"'`,;&]{{6,}}+""",
+        rf"""{_ASSIGNMENT}["']{_NO_WRAPPER}[^\s"']{{6,}}+(?=["'])""",
+        rf"""{_ASSIGNMENT}(?!//){_NO_WRAPPER}[^\s"'`,;&]{{6,}}+""",
         r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9]|AKIA|ASIA)[\w+/-]{16,}+(?:\.[\w-]{8,}+){0,2}(?:={1,2}+(?![\w\"']))?",
     ]
 )
