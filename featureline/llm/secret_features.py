@@ -53,7 +53,7 @@ def finding_features(value: Column, before: Column, after: Column, path: Column)
         line_before.rlike(rf"(?i)(?:{SECRET_WORDS})(?:[_-]?key)?(?: is)?\W*\z"),
         line_before.rlike(rf"(?i){SECRET_WORDS}"),
         line_before.rlike(rf"(?i)(?<![a-z])(?:{HARMLESS_WORDS})(?: is)?\W*\z"),
-        line_before.rlike(r"""[:=][ \t]*["']?\z"""),
+        line_before.rlike(r"""(?:[:=>]|--[\w-]+ )[ \t]*["']?\z"""),
         line_before.rlike(r"://[^\s/]*:\z"),
         line_before.rlike(r"(?:://|base64,)\S*\z"),
         line_after.rlike(r"(?i)example|sample|dummy|fake|placeholder"),

@@ -1,8 +1,9 @@
 """Finding and redacting credentials, with DataFrame functions only.
 
-A generous pattern proposes candidates: private key blocks, passwords in URLs, assigned values and long tokens.
-Most of those are harmless, so a random forest that has learned from labelled findings removes the false
-positives. The scan of a text is one expression on its own row, and needs no shuffle or join.
+A generous pattern proposes candidates: private key blocks, passwords in URLs, assigned values, the values of
+options and XML elements that name a credential, and long tokens. Most of those are harmless, so a random forest
+that has learned from labelled findings removes the false positives. The scan of a text is one expression on its
+own row, and needs no shuffle or join.
 """
 
 from collections.abc import Callable
@@ -21,12 +22,15 @@ MAX_TRAINING_ROWS = 20_000
 
 _CONTEXT_CHARS = 60
 _FINDING = ("value", "before", "after", "path")
-# What a match may hold in front of the value: the user in a URL, or an assignment and its opening quote.
-_URL_USER, _ASSIGNMENT = r"://[^\s:/@]{0,64}+:", r"[:=][ \t]{0,8}+"
-_LEAD = rf"""\A(?:{_URL_USER}|{_ASSIGNMENT}["']?)"""
+_SECRET_NAME = rf"[\w.-]{{0,32}}(?i:(?:{SECRET_WORDS})(?:[_-]?key)?)"
+# What a match may hold in front of the value: the user in a URL, an opening tag, or an assignment or a command's
+# option with its opening quote.
+_URL_USER, _ASSIGNMENT = r"://[^\s:/@]{0,64}+:", r"[:=]>?+[ \t]{0,8}+"
+_TAG, _OPTION = f"<{_SECRET_NAME}>", f"--(?=[A-Za-z]){_SECRET_NAME} "
+_LEAD = rf"""\A(?:{_URL_USER}|{_TAG}|(?:{_ASSIGNMENT}|{_OPTION})["']?)"""
 # An assigned key block, URL or further assignment of a credential is left to the candidates within it, which
 # would otherwise be judged as part of one long and harmless-looking value.
-_NO_WRAPPER = rf"(?!-----BEGIN |[\w+.:-]{{1,32}}://|[\w.-]{{0,32}}(?i:(?:{SECRET_WORDS})(?:[_-]?key)?)[:=])"
+_NO_WRAPPER = rf"(?!-----BEGIN |[\w+.:-]{{1,32}}://|{_SECRET_NAME}[:=])"
 _KEY_LABEL = "[A-Z ]{0,16}PRIVATE KEY(?: BLOCK)?-----"
 _KEY_HEADERS = r"(?:(?:\s|\\[rn]){1,32}+(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]{0,200}+){0,8}+"
 # Repeats are bounded, or possessive and of single characters, so matching takes linear time and little stack.
@@ -36,6 +40,8 @@ _CANDIDATE = "|".join(
         rf"{_URL_USER}[^\s/@]{{3,}}+(?=@)",
         rf"""{_ASSIGNMENT}["']{_NO_WRAPPER}[^\s"']{{6,}}+(?=["'])""",
         rf"""{_ASSIGNMENT}(?!//){_NO_WRAPPER}[^\s"'`,;&]{{6,}}+""",
+        rf"""{_OPTION}["']?+(?!-){_NO_WRAPPER}[^\s"'`,;&]{{6,}}+""",
+        rf"{_TAG}[^\s<]{{6,}}+(?=</)",
         r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9]|AKIA|ASIA)[\w+/-]{16,}+(?:\.[\w-]{8,}+){0,2}(?:={1,2}+(?![\w\"']))?",
     ]
 )
