@@ -1,5 +1,6 @@
 """Cutting an ordering into ranges of about equal size, so that ordered work is shared among tasks."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql.types import ArrayType
 from featureline.operators.search import with_count_below
 from featureline.operators.slicing import shuffle_partitions
 
+MAX_RANGE_ROWS = 2_000_000
+
 _SAMPLES_PER_RANGE = 32
 
 
@@ -25,14 +28,15 @@ class Ranges:
 
 
 def even_ranges(df: DataFrame, value: Column, wanted: int | None = None) -> Ranges:
-    """About `wanted` ranges of `value`, by default one for each shuffle partition.
+    """About `wanted` ranges of `value`: by default one per shuffle partition, or per `MAX_RANGE_ROWS` if that is more.
 
     The cuts come from a sample of a fixed size per range, which decides where rows go but never what is
     computed. They are constants of the plan, so a retried task places its rows as the first attempt did.
     """
-    wanted = wanted or shuffle_partitions(df.sparkSession)
     values = df.select(value.alias("value"))
-    sample = values.sample(min(1.0, wanted * _SAMPLES_PER_RANGE / max(values.count(), 1)), seed=0)
+    rows = max(values.count(), 1)
+    wanted = wanted or max(shuffle_partitions(df.sparkSession), math.ceil(rows / MAX_RANGE_ROWS))
+    sample = values.sample(min(1.0, wanted * _SAMPLES_PER_RANGE / rows), seed=0)
     ordered = sample.agg(F.sort_array(F.collect_list(F.struct("value"))).alias("sample"))
     size = F.size("sample")
     cuts = F.filter("sample", lambda _, index: ((index + 1) % F.ceil(size / wanted) == 0) & (index + 1 < size))

@@ -87,7 +87,7 @@ def write_token_files(
 ) -> None:
     """Encode all texts with a file of the tokenizers library, append `end_id` to each, and store them.
 
-    There are about `shards` shards, by default one for each shuffle partition. A null or empty text is only its
+    There are about `shards` shards; by default their number grows with the rows. A null or empty text is only its
     end id. Null ids come first, equal ids are ordered by a hash of their text, and repeated rows are all written.
     Texts of any length are kept whole, other columns are not read, and an empty table gives a manifest without
     shards. A folder that has a manifest already is refused.
