@@ -6,6 +6,7 @@ from featureline.llm import queries
 JOBS = (
     queries.sentencepiece_round_trip,
     queries.simhash_groups,
+    queries.document_fingerprints,
     queries.quality_verdicts,
     queries.quality_ablations,
     queries.source_mixture,

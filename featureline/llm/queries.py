@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from featureline.llm.kneser_ney import score_texts, train_kneser_ney
 from featureline.llm.mixing import MAX_EPOCHS, TARGET_ENTROPY, mix_sources
+from featureline.llm.order_minhash import as_hex, fingerprint_documents
 from featureline.llm.pieces import DEFAULT_MODEL, round_trip_pieces
 from featureline.llm.pii import PATTERN_KINDS, find_personal_data, train_span_model
 from featureline.llm.pii_examples import starter_lines
@@ -58,6 +59,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its Order MinHash fingerprint in hex."""
+    return fingerprint_documents(documents(spark, data_dir)).select("doc_id", as_hex("signature").alias("fingerprint"))
+
+
 def quality_verdicts(
     spark: SparkSession, data_dir: str, ledger_dir: str | None = None, policy: int = CURRENT_POLICY.version
 ) -> DataFrame:

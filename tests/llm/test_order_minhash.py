@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from featureline.llm.order_minhash import as_hex, fingerprint_documents, likeness, order_minhash
+from featureline.llm.queries import document_fingerprints
 from tests.llm.corpus import LONG_TEXTS, ODD_TEXTS, documents, prose, with_clashing_columns, with_odd_rows, words
 from tests.support import assert_same_rows, frame
 
@@ -70,3 +71,9 @@ def test_hex_form(spark):
 
 def test_empty_table(spark):
     assert fingerprint_documents(documents(spark, [])).collect() == []
+
+
+def test_job_gives_equal_fingerprints_to_equal_words_only(spark, tmp_path):
+    documents(spark, [(1, "a b c"), (2, " a\nb c"), (3, "c b a")]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = dict(document_fingerprints(spark, str(tmp_path)).collect())
+    assert found[1] == found[2] != found[3]
