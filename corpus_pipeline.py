@@ -10,6 +10,8 @@ leaves an empty table empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureline.cli import main
+from featureline.errors import WriteConflictError
 from featureline.llm.mixing import mix_sources
 from featureline.llm.pieces import encode_pieces
 from featureline.llm.quality import keep_quality
@@ -18,7 +20,9 @@ from featureline.llm.secret_examples import starter_findings
 from featureline.llm.secret_scan import redact_secrets, train_secret_forest
 from featureline.llm.simhash import drop_near_duplicates
 from featureline.scratch import scratch_folder
-from featureline.sources.files import child
+from featureline.sources.files import Folder, child
+
+_INPUT_DIGEST = "input.digest"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +60,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table of a folder."""
-    work_dir, docs = scratch_folder(spark, "corpus"), documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` table of a folder.
+
+    A stage's result appears in `work_dir` under its name once it is complete, and another run on that folder goes
+    on after the last finished stage. A folder that was begun on other input files is refused.
+    """
+    folder, docs = Folder(spark, work_dir or scratch_folder(spark, "corpus")), documents(spark, sf_dir)
+    if work_dir:
+        _tie_to_input(spark, folder, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(child(work_dir, name))
-        docs = spark.read.parquet(child(work_dir, name))
+        if not folder.exists(name):
+            draft = folder.draft_name()
+            stage(spark, docs, sf_dir).write.parquet(child(folder.path, draft))
+            folder.publish(draft, name)
+        docs = spark.read.parquet(child(folder.path, name))
     return docs
+
+
+def _tie_to_input(spark: SparkSession, folder: Folder, sf_dir: str) -> None:
+    """Record the names, sizes and dates of the input files, or check them against the record. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(child(sf_dir, "documents.*"))
+    digest = str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    if not folder.exists(_INPUT_DIGEST):
+        folder.publish_text(_INPUT_DIGEST, digest)
+    elif folder.read_text(_INPUT_DIGEST) != digest:
+        raise WriteConflictError(f"{folder.path} was begun on other documents than those now in {sf_dir}")
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

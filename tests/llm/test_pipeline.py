@@ -1,10 +1,13 @@
 """The corpus pipeline, stage by stage and as a whole, and the plans of the operators."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from featureline.cli import build_parser
+from featureline.errors import WriteConflictError
 from featureline.llm.__main__ import JOBS
 from featureline.llm.order_minhash import fingerprint_documents
 from featureline.llm.pieces import DEFAULT_MODEL, round_trip_pieces, tokenizer_file
@@ -43,6 +46,30 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name):
     assert name == "sentencepiece" or result.dtypes == docs.dtypes
 
 
+def test_a_run_resumes_after_its_last_finished_stage_unless_the_input_changed(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, text):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            return docs.withColumn("text", text)
+
+        return name, apply
+
+    def run(second_text):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", F.upper("text")), stage("second", second_text)])
+        return [row.text for row in corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work")).collect()]
+
+    writer = frame(spark, SCHEMA, [(1, "ab", "en", "web", 2)]).write.mode("append")
+    writer.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(SparkRuntimeException, match="broken"):
+        run(F.raise_error(F.lit("broken")).cast("string"))
+    assert run(F.reverse("text")) == ["BA"] and started == ["first", "second", "second"]
+    writer.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(WriteConflictError, match="other documents"):
+        run(F.reverse("text"))
+
+
 def test_empty_table(spark, tmp_path):
     frame(spark, SCHEMA, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
@@ -61,3 +88,5 @@ def test_row_wise_operators_shuffle_nothing_and_repeat_no_work(spark, small_dir,
 def test_every_job_is_a_command():
     parser = build_parser({job.__name__: job for job in JOBS})
     assert parser.parse_args(["source_mixture", "corpus", "--max-epochs", "4"]).max_epochs == 4
+    parser = build_parser({"run": corpus_pipeline.run})
+    assert parser.parse_args(["run", "corpus", "--work-dir", "stages"]).work_dir == "stages"
