@@ -26,6 +26,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from featureline.llm.hash_arrays import distinct_hashes, find_hashes
 from featureline.llm.tasks import to_numpy
 from featureline.sources.files import child
 
@@ -61,8 +62,10 @@ class Shard(NamedTuple):
     row_numbers: np.ndarray
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
-        nearest = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return self.rows.take(self.row_numbers[nearest], axis=0) * (self.keys[nearest] == keys)[:, None]
+        nearest = find_hashes(self.keys, keys)
+        sums = self.rows.take(self.row_numbers.take(nearest), axis=0)
+        sums[np.flatnonzero(self.keys.take(nearest) != keys)] = 0
+        return sums
 
 
 @dataclass(frozen=True)
@@ -83,7 +86,7 @@ class HashTable:
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """A row of sums for each key; zeros for one that the table lacks."""
-        distinct, places = np.unique(keys, return_inverse=True)
+        distinct, places = distinct_hashes(keys)
         sums = np.zeros((len(distinct), self.width))
         for shard, part in _by_shard(distinct, len(self.files)):
             if self.files[shard]:
@@ -174,7 +177,7 @@ def _merge(blocks: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _sum_by_key(keys: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, places = np.unique(keys, return_inverse=True)
+    distinct, places = distinct_hashes(keys)
     sums = np.empty((len(distinct), len(columns)))
     for index, column in enumerate(columns):
         sums[:, index] = np.bincount(places, column)

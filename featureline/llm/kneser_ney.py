@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from featureline.llm.expressions import whole_text
+from featureline.llm.hash_arrays import GOLDEN_RATIO, word_hashes
 from featureline.llm.hash_tables import BLOCKS, HashTable, Sharding, Terms, merge_into_table, partial_sums
 from featureline.llm.lookups import LookUp, Lookups
-from featureline.llm.tasks import Parts, to_numpy
 from featureline.scratch import scratch_folder
 from featureline.sources.files import Folder
 from featureline.sources.tables import ddl
@@ -142,18 +142,16 @@ def _ngrams(texts: pa.Array, longest: int) -> tuple[list[np.ndarray], np.ndarray
 
     The texts follow one another, each as a begin mark, its words and its end token.
     """
-    words = Parts.words(pc.ascii_lower(texts))
-    hashes = np.fromiter(map(xxh3_64_intdigest, to_numpy(words.distinct.cast(pa.large_binary()))), np.uint64)
-    tokens = np.full(len(words.codes) + 2 * len(texts), _END)
-    tokens[np.arange(len(words.codes)) + 2 * words.owners + 1] = hashes[words.codes]
-    places = words.count() + 2
-    begins = np.cumsum(places) - places
+    hashes, words = word_hashes(pc.ascii_lower(texts))
+    ends = np.cumsum(words)
+    tokens = np.insert(hashes, np.concatenate([ends - words, ends]), _END)
+    begins = ends - words + 2 * np.arange(len(texts))
     tokens[begins] = _BEGIN
 
     ngrams = [tokens]
     while len(ngrams) < longest:
         history = np.roll(ngrams[-1], 1)
-        ngrams.append((history ^ history >> 31) * np.uint64(0x9E3779B97F4A7C15) + tokens)
+        ngrams.append((history ^ history >> 31) * GOLDEN_RATIO + tokens)
         ngrams[-1][begins] = _BEGIN
     return ngrams, tokens != _BEGIN
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.llm.expressions import whole_text
+from featureline.llm.hash_arrays import distinct_hashes
 from featureline.llm.hash_tables import HashTable, shard_numbers
 from featureline.llm.tasks import chunks, map_texts, ship_package, to_numpy
 from featureline.scratch import materialize
@@ -105,7 +106,7 @@ class Lookups:
 
         def ask(rows: pa.Table) -> pa.Table:
             requests = []
-            for number, keys in enumerate(map(np.unique, self.keys_of(rows["text"].combine_chunks()))):
+            for number, (keys, _) in enumerate(map(distinct_hashes, self.keys_of(rows["text"].combine_chunks()))):
                 origin = {"chunk": pa.repeat(rows["chunk"][0], len(keys)), "table": pa.repeat(number, len(keys))}
                 shards = shard_numbers(keys, len(self.tables[number].files))
                 requests.append(pa.table(origin | {"shard": shards, "key": keys.view(np.int64)}))

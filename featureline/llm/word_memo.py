@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from featureline.llm.tasks import to_numpy
+from featureline.llm.tasks import to_numpy, utf8_bytes
 
 ID_LISTS = pa.list_(pa.int32())
 
@@ -36,7 +36,7 @@ class WordMemo:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        data, offsets = _utf8_bytes(texts)
+        data, offsets = utf8_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
         cuts[1:-1] = self._is_cut(data[:-1], data[1:])
         cuts[offsets] = True
@@ -59,11 +59,3 @@ class WordMemo:
         kept = len(words) if words.nbytes + ids.nbytes <= self._capacity else len(self._words) // 2
         self._words, self._ids = words[:kept], ids[:kept]
         return ids.take(rows)
-
-
-def _utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in a row, and where each text starts and the last one ends."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
