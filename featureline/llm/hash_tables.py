@@ -120,7 +120,12 @@ def partial_sums(terms: Terms, sharding: Sharding) -> pa.RecordBatch:
 
 
 def merge_into_table(
-    blocks: DataFrame, summarize: Callable[[np.ndarray], Sequence[float]], *, width: int, sharding: Sharding, folder: str
+    blocks: DataFrame,
+    summarize: Callable[[np.ndarray], Sequence[float]],
+    *,
+    width: int,
+    sharding: Sharding,
+    folder: str,
 ) -> tuple[HashTable, np.ndarray]:
     """Add up the blocks of `partial_sums` into a new table under the URI `folder`.
 
