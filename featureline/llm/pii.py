@@ -1,7 +1,7 @@
 """Finding and masking personal data: strict patterns, and a semi-Markov CRF for what patterns cannot state.
 
 The patterns find e-mail addresses, IPv4 addresses, card numbers that pass the Luhn check and international phone
-numbers. The model scores whole candidate segments and chooses boundaries and types together. It adds names,
+numbers. The model scores every segment of every line and chooses boundaries and types together. It adds names,
 postal addresses, birth dates, account and national numbers, and the mistyped, local or spelled-out forms of the
 four patterns. Detection needs no shuffle, and training moves only weights.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureline.llm.expressions import whole_text
-from featureline.llm.pii_segments import ANCHOR, Line, anchored_lines
+from featureline.llm.pii_segments import Tokens
 from featureline.llm.semi_crf import Segments, SemiCrf
 from featureline.llm.tasks import map_texts, ship_package, to_numpy
 from featureline.scratch import materialize
@@ -31,7 +31,7 @@ MAX_TRAINING_ROWS = 20_000
 
 Span = tuple[str, int, int]
 
-_TRAINING_PARTS = 6
+_TRAINING_PARTS, _WEIGHT_SLICES = 6, 64
 _MAX_VOCABULARY, _MIN_WORD_COUNT = 2000, 5
 
 
@@ -69,10 +69,9 @@ class SpanModel:
     crf: SemiCrf
 
     def spans(self, text: str) -> Iterator[Span]:
-        for offset, content in anchored_lines(text):
-            line = Line(content, self.vocabulary)
-            for start, end, kind in self.crf.best_labelling(line.segments()):
-                yield self.kinds[kind], offset + int(line.firsts[start]), offset + int(line.ends[end - 1])
+        tokens = Tokens(text, self.vocabulary)
+        for start, end, kind in self.crf.best_labelling(tokens.segments()):
+            yield self.kinds[kind], int(tokens.firsts[start]), int(tokens.ends[end - 1])
 
 
 def train_span_model(examples: DataFrame, epochs: int = 3, max_rows: int = MAX_TRAINING_ROWS) -> SpanModel:
@@ -97,11 +96,10 @@ def train_span_model(examples: DataFrame, epochs: int = 3, max_rows: int = MAX_T
     parts = sample.withColumn("part", F.pmod("turn", F.lit(_TRAINING_PARTS)).cast("int"))
     parts = parts.repartitionById(_TRAINING_PARTS, "part").groupBy("part")
     for _ in range(epochs):
-        steps = parts.applyInArrow(lambda part: _learn(part, model), "part int, rows binary, changes binary")
-        results, total = sorted(steps.collect()), np.zeros_like(model.crf.weights)
-        for step in results:
-            total[np.frombuffer(step.rows, int)] += np.frombuffer(step.changes, np.float32).reshape(-1, len(kinds))
-        model = SpanModel(kinds, vocabulary, SemiCrf(model.crf.weights + total / len(results)))
+        steps = parts.applyInArrow(lambda part: _learn(part, model), "part int, slice int, changes binary")
+        means = sorted(steps.groupBy("slice").applyInArrow(_average, "slice int, changes binary").collect())
+        changes = np.frombuffer(b"".join(mean.changes for mean in means), np.float32).reshape(-1, len(kinds))
+        model = SpanModel(kinds, vocabulary, SemiCrf(model.crf.weights + changes))
     return model
 
 
@@ -142,14 +140,13 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _detect(texts: pa.Array, model: SpanModel) -> list[tuple[list[Span], list[Span]]]:
-    results = [([], [])] * len(texts)
-    # Neither a pattern nor the model finds anything without an anchor.
-    for row in np.flatnonzero(to_numpy(pc.match_substring_regex(texts, ANCHOR))):
-        text = texts[row].as_py()
-        matched = pattern_spans(text)
+    results = []
+    # Every match of a strict pattern holds a digit or an @. The model reads all texts.
+    for text, may_match in zip(to_numpy(texts), to_numpy(pc.match_substring_regex(texts, "[0-9@]"))):
+        matched = pattern_spans(text) if may_match else []
         starts, reach = [span[1] for span in matched], [0, *accumulate((span[2] for span in matched), max)]
         added = [span for span in model.spans(text) if reach[bisect_left(starts, span[2])] <= span[1]]
-        results[row] = (matched, sorted(matched + added, key=lambda span: span[1]))
+        results.append((matched, sorted(matched + added, key=lambda span: span[1])))
     return results
 
 
@@ -166,19 +163,25 @@ def _mask(texts: pa.Array, model: SpanModel) -> pa.Array:
 
 
 def _learn(part: pa.Table, model: SpanModel) -> pa.Table:
-    """The rows of the weights that a pass over some examples changes, and by how much."""
+    """By how much a pass over some examples changes each slice of the weights."""
 
     def annotated() -> Iterator[tuple[Segments, np.ndarray]]:
         for example in part.sort_by("turn").to_pylist():
-            for offset, content in anchored_lines(example["text"]):
-                line = Line(content, model.vocabulary)
-                for block in filter(lambda block: len(block.starts), line.segments()):
-                    firsts, ends = offset + line.firsts[block.starts], offset + line.ends[block.ends - 1]
-                    truth = np.zeros((len(firsts), len(model.kinds)))
-                    for span in example["spans"]:
-                        truth[(firsts == span["start"]) & (ends == span["end"]), model.kinds.index(span["kind"])] = 1
-                    yield block, truth
+            tokens = Tokens(example["text"], model.vocabulary)
+            for block in tokens.segments_by_line():
+                firsts, ends = tokens.firsts[block.starts], tokens.ends[block.ends - 1]
+                truth = np.zeros((len(firsts), len(model.kinds)))
+                for span in example["spans"]:
+                    truth[(firsts == span["start"]) & (ends == span["end"]), model.kinds.index(span["kind"])] = 1
+                yield block, truth
 
     changes = model.crf.improved(annotated()).weights - model.crf.weights
-    rows = np.flatnonzero(changes.any(axis=1))
-    return pa.table({"part": part["part"][:1], "rows": [rows.tobytes()], "changes": [changes[rows].tobytes()]})
+    slices = [some.tobytes() for some in np.array_split(changes, _WEIGHT_SLICES)]
+    numbers = np.arange(_WEIGHT_SLICES, dtype=np.int32)
+    return pa.table({"part": pa.repeat(part["part"][0], _WEIGHT_SLICES), "slice": numbers, "changes": slices})
+
+
+def _average(steps: pa.Table) -> pa.Table:
+    """The mean of all parts' changes to one slice, summed in a fixed order."""
+    changes = [np.frombuffer(some, np.float32) for some in steps.sort_by("part")["changes"].to_pylist()]
+    return pa.table({"slice": steps["slice"][:1], "changes": [(sum(changes) / len(changes)).tobytes()]})

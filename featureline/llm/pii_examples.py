@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from featureline.llm.pii import ARROW_SPANS, SPANS
 from featureline.llm.tasks import ship_package
 
-# In a form, 9 is a digit, X a capital, h a hex digit, o an octet, w a word and W a capitalized one; <...> is
-# a choice of literal texts. Each kind has the cues that may precede it, and its forms.
+# In a form, 9 is a digit, X a capital, h a hex digit, o an octet, w a word, W a capitalized one and R such a
+# word repeated; <...> is a choice of literal texts. Each kind has the cues that may precede it, in which ~ is any
+# word, and its forms.
+_FULL_NAMES = ["W W", "W W", "W W", "W X. W", "W W-W"]
+_THINGS = "<License|Foundation|University|Company|Group|Project|System|Library|Server|Edition|City|River>"
 _ENTITIES = [
     ("email", "|||email: |mail to |contact ", ["w@w.<com|org|de>", "w.w@w.w", "w_w9@w.w.w", "w.99@w9.w.<com|net>"]),
     ("email", "|email: |write to ", ["w <at> w <dot> <com|org>", "w [<at>] w [<dot>] <com|net>", "w(<at>)w(<dot>)w"]),
@@ -28,7 +31,11 @@ _ENTITIES = [
     ("phone", "|call |tel. |fax: ", ["(999) 999-9999", "999-999-9999", "999.999.9999", "+9-999-999-9999"]),
     ("phone", "call |tel: |phone |mobile: ", ["9999999999", "99999 999999", "999 9999 9999", "999-9999"]),
     ("name", "Mr. |Mrs. |Ms |Dr. |Prof. |Herr |Frau |Mme |Sra. |Dear ", ["W", "W W", "W W", "W X. W", "W W-W"]),
+    ("name", "Mr. |Mrs. |Ms |Dr. |Prof. |Herr |Frau |Mme |Sra. |Dear ", ["W"]),
     ("name", "my name is |Name: |Regards, |signed by ", ["W W", "W X. W"]),
+    ("name", "Regards,\n|Sincerely, |Sincerely,\n|Best,\n|Thanks,\n|Cheers,\n|Name:\n|From: ", _FULL_NAMES),
+    ("name", "ask |with |by |to |from |and |thank |met |contact |call |Hello |Hi ", _FULL_NAMES),
+    ("name", "~ |~ ~ |~ ~ |~, ", _FULL_NAMES),
     ("address", "|lives at |address: ", ["999 W <Street|Road|Avenue|Lane>", "99 W W <St|Ave|Drive>, W, XX 99999"]),
     ("birth_date", "born |born on |DOB: |date of birth: ", ["99/99/9999", "9999-99-99", "99.99.9999", "99 W 9999"]),
     ("national_id", "|SSN |SSN: |social security number ", ["999-99-9999"]),
@@ -42,11 +49,16 @@ _LOOK_ALIKES = [
     (None, '|commit |id = "|key: ', ["h" * 8, "h" * 32, "h" * 40, "h" * 64, "hhhhhhhh-hhhh-hhhh-hhhh-hhhhhhhhhhhh"]),
     (None, "|under |see ", ["XX XX-XX 9.9", "W W W, w 9", "W 9.9", "W (w) 9999 W W", "w9", "@w", "w.<com|org>/w/9999"]),
     (None, "||code |up ", ["X+9999", "+9.9%", "+99", "9 W W", "99 | W W", '"w9" W W', "(X9 W W", "999_9999_9999"]),
+    (None, "the |under the |a |~ |with |", [f"W {_THINGS}", f"W W {_THINGS}", f"XXX W W {_THINGS}"]),
+    (None, "~ |~ |with |to |~, |~. ", ["W", "W", "R", "R", "W\nW"]),
+    (None, "~. |~.\n", ["W W", "W w"]),
     (None, "its name. |same name. |a dot. ", ["W", "W w"]),
     (None, "the name of |name |a dot |dear |signed |regards |Dear |9 ms ", ["w", "w w", "<the|all|and> w"]),
 ]
 # Frequent words of ordinary text, among them some that also occur in cues and addresses.
 _COMMON_WORDS = "the of and to in is at on by from with for a".split()
+# What follows a name that opens a sentence, where a capital says little.
+_VERBS = "said says wrote asked told called works lives".split()
 
 
 def starter_lines(spark: SparkSession, lines: int = 4000, seed: int = 0) -> DataFrame:
@@ -68,24 +80,34 @@ def _line(rng: random.Random) -> dict:
     text, spans = _filler(rng, rng.randint(0, 4), gap, is_capital=True), []
     for _ in range(rng.randint(1, 3)):
         kind, cues, forms = rng.choice(_ENTITIES + _LOOK_ALIKES)
-        text += rng.choice(cues.split("|"))
+        text = _maybe_broken(rng, text) + re.sub("~", lambda _: _word(rng), rng.choice(cues.split("|")))
         value = re.sub(r"<[^>]*>|.", lambda part: _fill(rng, part[0]), rng.choice(forms))
         if kind:
             value = value.capitalize() if kind == "email" and rng.random() < 0.2 else value
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
         mark = rng.choice(["", "", "", "", ",", ".", '"', ")"])
         is_capital = mark == "." or (kind != "name" and rng.random() < 0.3)
-        text += value + mark + gap + _filler(rng, rng.randint(0, 3), gap, is_capital)
+        text += _maybe_broken(rng, value + mark + gap) + _filler(rng, rng.randint(0, 3), gap, is_capital)
+    if rng.random() < 0.1:
+        text = rng.choice([text.rstrip() + ". ", text.rstrip() + ".\n", text + "\n"]) if spans else ""
+        name = "".join(_fill(rng, part) for part in rng.choice(_FULL_NAMES))
+        spans.append({"kind": "name", "start": len(text), "end": len(text) + len(name)})
+        text += f"{name} {rng.choice(_VERBS)} {_filler(rng, rng.randint(0, 3), gap, is_capital=False)}"
     is_shouted = rng.random() < 0.08 and not any(span["kind"] == "name" for span in spans)
     return {"text": text.upper() if is_shouted else text, "spans": spans}
 
 
+def _maybe_broken(rng: random.Random, text: str) -> str:
+    return text.rstrip(" ") + "\n" if rng.random() < 0.15 else text
+
+
 def _filler(rng: random.Random, words: int, gap: str, is_capital: bool) -> str:
     text = ""
     for _ in range(words):
         word = rng.choice(_COMMON_WORDS) if rng.random() < 0.3 else _word(rng)
         mark = rng.choice(["", "", "", "", "", ",", "."])
         text += (word.capitalize() if is_capital else word) + mark + gap
+        text = _maybe_broken(rng, text) if mark == "." else text
         is_capital = mark == "." or rng.random() < 0.1
     return text
 
@@ -104,6 +126,8 @@ def _fill(rng: random.Random, part: str) -> str:
             return rng.choice(_COMMON_WORDS) if rng.random() < 0.1 else _word(rng)
         case "W":
             return _word(rng).capitalize()
+        case "R":
+            return " ".join([_fill(rng, "w").capitalize()] * rng.randint(2, 4))
     return rng.choice(part[1:-1].split("|")) if len(part) > 1 else part
 
 

@@ -1,124 +1,176 @@
-"""The candidate segments of a line that may be personal data, and the features of each as a whole."""
+"""Every segment of a text's lines up to a length, and the features of each as a whole."""
 
 import re
+import struct
 import zlib
-from collections.abc import Iterator, Set
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 from featureline.llm.semi_crf import FEATURE_BITS, Segments
 
 MAX_ENTITY_TOKENS = 16
-# What personal data holds or closely follows: a digit, an @, a spelled-out dot, or a word that leads up to a name.
-ANCHOR = r"(?i)[0-9@]|\b(?:dot|mr|mrs|ms|dr|prof|herr|frau|mme|sr|sra|dear|name|regards|signed)\b"
 
-_ANCHOR, _TOKEN = re.compile(ANCHOR, re.ASCII), re.compile(r"[^\W_]+|\S")
+# Besides digits, the tokens that personal data often holds or closely follows. They are one feature among others.
+_ANCHORS = frozenset("@ dot mr mrs ms dr prof herr frau mme sr sra dear name regards signed".split())
+_GAP_AND_TOKEN = re.compile(r"\s*+(?:[^\W_]+|\S)")
+_TOUCHING, _SPACE, _LINE_BREAK = range(3)
+_TRAITS = struct.Struct("8I")
 _CONTEXT_TOKENS = 3
 _STARTS_PER_BLOCK = 1024
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIER = np.uint32(0x9E3779B5)
+_BLOCK_TOKENS = _STARTS_PER_BLOCK + MAX_ENTITY_TOKENS + 2 * _CONTEXT_TOKENS
+_POWERS = np.cumprod(np.full(_BLOCK_TOKENS, _MULTIPLIER), dtype=np.uint32)
+_INVERSE_POWERS = np.cumprod(np.full(_BLOCK_TOKENS, pow(int(_MULTIPLIER), -1, 2**32)), dtype=np.uint32)
 
 
-def anchored_lines(text: str) -> Iterator[tuple[int, str]]:
-    """The lines of a text that have an anchor, each with its offset."""
-    offset = 0
-    for line in text.split("\n"):
-        if _ANCHOR.search(line):
-            yield offset, line
-        offset += len(line) + 1
+class _SpanHash(NamedTuple):
+    """Values for each token, from which a span's hash is `sums[last] * scale[first] + head[first] + tail[last]`."""
 
+    sums: np.ndarray
+    scale: np.ndarray
+    head: np.ndarray
+    tail: np.ndarray
 
-class Line:
-    """A line as tokens, which are runs of letters and digits, and single other characters.
 
-    Only the words of `vocabulary` are features themselves; any other token is known by its shape.
+class Tokens:
+    """A text as tokens, which are runs of letters and digits, and single other characters.
+
+    Only the words of `vocabulary` are features themselves; any other token is known by its shape. A segment lies
+    within one line, but its context reaches into the lines around it.
     """
 
-    def __init__(self, line: str, vocabulary: Set[str]):
-        tokens = _TOKEN.findall(line)
-        self.firsts, self.ends = np.array([token.span() for token in _TOKEN.finditer(line)]).T
+    def __init__(self, text: str, vocabulary: frozenset[str]):
         margin = [""] * _CONTEXT_TOKENS
-        padded = [*margin, *tokens, *margin]
-        traits = np.array(list(map(_traits, padded)), np.uint64)
-        self._shapes, self._classes, self._digits, is_word, is_anchor = traits.T
-        known = np.array([_hash(word) if word in vocabulary else 0 for word in map(str.lower, padded)], np.uint64)
-        self._words = np.where(known > 0, known, self._classes)
-        self._spaced = np.ones(len(padded), np.uint64)
-        self._spaced[_CONTEXT_TOKENS + 1 : -_CONTEXT_TOKENS] = self.firsts[1:] > self.ends[:-1]
-        self._may_end = is_word > 0
-        self._may_start = self._may_end | np.array([token in ("+", "(") for token in padded])
-        self._anchors_before = np.cumsum(is_anchor) - is_anchor
+        padded = [*margin, *_GAP_AND_TOKEN.findall("\n" + text.rstrip()), *margin]
+        traits = np.frombuffer(b"".join(map(_traits, padded)), np.uint32).reshape(len(padded), -1).T
+        widths, lengths, gaps = traits[:3, _CONTEXT_TOKENS:-_CONTEXT_TOKENS].astype(np.int64)
+        self.ends = np.cumsum(widths) - 1
+        self.firsts = self.ends - lengths
+        self._line_bounds = np.append(np.flatnonzero(gaps == _LINE_BREAK), len(gaps))
+        self._traits, self._vocabulary = traits[2:], _sorted_hashes(vocabulary)
 
     def segments(self) -> Iterator[Segments]:
-        """All spans of up to `MAX_ENTITY_TOKENS` that hold an anchor or closely follow one, in blocks."""
-        starts = np.flatnonzero(self._may_start)
-        for block in range(0, len(starts), _STARTS_PER_BLOCK):
-            yield self._segments_from(starts[block : block + _STARTS_PER_BLOCK])
-
-    def _segments_from(self, starts: np.ndarray) -> Segments:
-        covered = np.minimum(starts[:, None] + np.arange(MAX_ENTITY_TOKENS), len(self._words) - 2)
-        is_anchored = self._anchors_before[covered + 1] > self._anchors_before[starts - _CONTEXT_TOKENS, None]
-        wanted = np.nonzero(self._may_end[covered] & is_anchored)
-        first, last = starts[wanted[0]], covered[wanted]
-
-        def total(values: np.ndarray) -> np.ndarray:
-            return np.cumsum(values[covered], axis=1)[wanted]
-
-        def pattern(values: np.ndarray) -> np.ndarray:
+        """All spans of up to `MAX_ENTITY_TOKENS` on every line, in blocks."""
+        return self._blocks(0, len(self.ends))
+
+    def segments_by_line(self) -> Iterator[Segments]:
+        """The same spans, with a new block for each line."""
+        for start, end in pairwise(self._line_bounds.tolist()):
+            yield from self._blocks(start, end)
+
+    def _blocks(self, start: int, end: int) -> Iterator[Segments]:
+        for block in range(start, end, _STARTS_PER_BLOCK):
+            yield self._starting_between(block, min(block + _STARTS_PER_BLOCK, end))
+
+    def _starting_between(self, start: int, end: int) -> Segments:
+        starts = np.arange(start, end)
+        line_ends = self._line_bounds[np.searchsorted(self._line_bounds, starts, "right")]
+        counts = np.minimum(line_ends - starts, MAX_ENTITY_TOKENS)
+        last = np.arange(counts.sum()) + (starts - start - np.cumsum(counts) + counts).repeat(counts)
+        covered = int(last[-1]) + 1
+        traits = np.ascontiguousarray(self._traits[:, start : start + covered + 2 * _CONTEXT_TOKENS])
+        gaps, spellings, shapes, classes, digits, anchors = traits
+        is_known = self._vocabulary.take(np.searchsorted(self._vocabulary, spellings)) == spellings
+        words, spaced = np.where(is_known, spellings, classes), np.minimum(gaps, _SPACE)
+
+        def near(values: np.ndarray, offset: int = 0) -> np.ndarray:
+            """The value that many tokens away from each token that a span covers."""
+            return values[_CONTEXT_TOKENS + offset : _CONTEXT_TOKENS + offset + covered]
+
+        def total(number: int, values: np.ndarray, between: np.ndarray | int = 0) -> _SpanHash:
+            """A hash of the sum of `values` over a span's tokens, and of `between` over all but the first."""
+            sums = np.cumsum(values + between, dtype=np.uint32) * _MULTIPLIER
+            return _SpanHash(zeros, zeros, _mix(number, values) - sums, sums)
+
+        def pattern(number: int, values: np.ndarray) -> _SpanHash:
             """A hash of the values of a span's tokens in their order, and of the spaces between them."""
-            inner_spaces = self._spaced[covered] * (np.arange(MAX_ENTITY_TOKENS) > 0)
-            weights = np.cumprod(np.full(MAX_ENTITY_TOKENS, _MULTIPLIER))
-            return np.cumsum((2 * values[covered] + inner_spaces) * weights, axis=1)[wanted]
-
-        words, shapes, classes, spaced = self._words, self._shapes, self._classes, self._spaced
-        size, digits, spaces = (last - first).astype(np.uint64), total(self._digits), total(spaced) - spaced[first]
-        outline, inner = pattern(classes), np.minimum(first + 1, last)
-        features = [
-            (size,),
-            (digits,),
-            (digits, total((classes == _hash("a")).astype(np.uint64))),
-            (spaces, total((classes == _hash("@")).astype(np.uint64))),
-            tuple(total((words == _hash(word)).astype(np.uint64)) for word in ("at", "dot")),
-            (pattern(shapes),),
-            (pattern(words),),
-            (outline,),
-            (outline, digits),
-            (shapes[first],),
-            (shapes[last],),
-            (words[first], words[inner], spaced[inner]),
-            (words[last],),
-            (words[last], words[np.maximum(last - 1, first)], spaced[last]),
-            (words[first - 1], spaced[first]),
-            (words[first - 1], classes[first], spaced[first]),
-            (words[first - 2],),
-            (words[first - 2], words[first - 1], classes[first]),
-            (words[first - 3],),
-            (words[last + 1], spaced[last + 1]),
-            (classes[last + 1], spaced[last + 1], spaced[last + 2], classes[last + 2]),
+            heads, scale = _mix(number, values), _INVERSE_POWERS[: len(values)]
+            sums = np.cumsum(_mix(number, heads, near(spaced)) * _POWERS[: len(values)], dtype=np.uint32)
+            return _SpanHash(sums, scale, heads - sums * scale, zeros)
+
+        def pair(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+            """Two counts in one number, so that they are summed at once."""
+            return low + (high.astype(np.uint32) << 18)
+
+        zeros = np.zeros(covered, np.uint32)
+        word, kind, gap, next_gap = near(words), near(classes), near(gaps), near(gaps, 1)
+        is_repeated = (near(spellings) == near(spellings, -1)) | (near(spellings) == near(spellings, 1))
+        openings = [
+            _mix(1, near(shapes)),
+            _mix(2, word, near(words, 1), next_gap),
+            _mix(3, near(words, -1), gap),
+            _mix(4, near(words, -1), kind, near(spaced)),
+            _mix(5, near(words, -2)),
+            _mix(6, near(words, -2), near(words, -1), kind),
+            _mix(7, near(words, -3)),
+            _mix(8, near(anchors, -1) | near(anchors, -2) | near(anchors, -3), kind),
+            _mix(9, kind, is_repeated),
         ]
-        hashed = np.column_stack([_feature(number, parts) for number, parts in enumerate(features)])
-        return Segments(first - _CONTEXT_TOKENS, last + 1 - _CONTEXT_TOKENS, hashed)
+        closings = [
+            _mix(10, near(shapes)),
+            _mix(11, word),
+            _mix(12, word, near(words, -1), gap),
+            _mix(13, near(words, 1), next_gap),
+            _mix(14, near(classes, 1), next_gap, near(spaced, 2), near(classes, 2)),
+            _mix(15, kind, is_repeated),
+        ]
+        outline, digit_count = pattern(16, kind), total(17, near(digits))
+        wholes = [
+            outline,
+            digit_count,
+            outline._replace(head=outline.head + digit_count.head, tail=digit_count.tail),
+            outline._replace(head=outline.head + _mix(18, near(classes, -1), gap)),
+            outline._replace(tail=_mix(19, near(words, 1), next_gap)),
+            total(20, pair(zeros + 1, near(anchors))),
+            total(21, pair(near(digits), kind == _hash("a"))),
+            total(22, pair(zeros, kind == _hash("@")), between=near(spaced)),
+            total(23, pair(word == _hash("at"), word == _hash("dot"))),
+            pattern(24, near(shapes)),
+            pattern(25, word),
+        ]
+        sums, scale, head, tail = np.ascontiguousarray(np.array(wholes).transpose(1, 2, 0))
+        hashes = sums.take(last, axis=0)
+        hashes *= scale[: len(starts)].repeat(counts, axis=0)
+        hashes += head[: len(starts)].repeat(counts, axis=0)
+        hashes += tail.take(last, axis=0)
+        hashes >>= 32 - FEATURE_BITS
+        edges = tuple(np.array(mixed).T >> (32 - FEATURE_BITS) for mixed in (openings, closings))
+        return Segments(starts.repeat(counts), last + (start + 1), hashes, edges)
 
 
-def _feature(number: int, parts: tuple[np.ndarray, ...]) -> np.ndarray:
-    mixed = np.uint64(number << 40)
-    for part in parts:
-        mixed = ((mixed ^ mixed >> 29) + part) * _MULTIPLIER
-    return (mixed >> (64 - FEATURE_BITS)).astype(np.int32)
+def _mix(number: int, first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    mixed = (first + (number << 24)) * _MULTIPLIER
+    for part in others:
+        mixed = ((mixed ^ mixed >> 15) + part) * _MULTIPLIER
+    return mixed
 
 
 @lru_cache(maxsize=1 << 16)
-def _traits(token: str) -> tuple[int, int, int, bool, bool]:
-    """A token's shape, its coarser class, its digits, and whether it is a word and whether an anchor."""
-    digits = sum(map(str.isdecimal, token))
+def _traits(spaced_token: str) -> bytes:
+    """A token's length with and without its gap, the gap, its spelling, shape, class, digits and anchor flag."""
+    token = spaced_token.lstrip()
+    gap = _LINE_BREAK if "\n" in spaced_token else _SPACE if token != spaced_token else _TOUCHING
+    word, digits = token.lower(), 0 if token.isalpha() else sum(map(str.isdecimal, token))
     if not token.isalnum():
         kind = token
     elif digits:
         kind = "0" if digits == len(token) else "A0" if token[:2].isalpha() and token.isupper() else "a0"
     else:
         kind = "A" if token.isupper() else "Aa" if token[0].isupper() else "a"
-    shape = f"{kind}:{min(len(token), 33)}" if digits else kind
-    return _hash(shape), _hash(kind), digits, token.isalnum(), bool(digits or _ANCHOR.fullmatch(token))
+    coarse = _hash(kind)
+    shape = _hash(f"{kind}:{min(len(token), 33)}") if digits else coarse
+    is_anchor = digits > 0 or word in _ANCHORS
+    return _TRAITS.pack(len(spaced_token), len(token), gap, _hash(word), shape, coarse, digits, is_anchor)
+
+
+@lru_cache(maxsize=4)
+def _sorted_hashes(words: frozenset[str]) -> np.ndarray:
+    """The hashes of the words in order, and then a number above all hashes."""
+    return np.array([*sorted(map(_hash, words)), 2**32], np.uint64)
 
 
 def _hash(text: str) -> int:

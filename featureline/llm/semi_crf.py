@@ -7,6 +7,7 @@ transition weight wherever one segment directly follows another. Tokens outside
 from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -14,14 +15,37 @@ import numpy as np
 FEATURE_BITS = 18
 
 _LEARNING_RATE = 0.4
+_ROUNDING_MARGIN = 0.01
 
 
 class Segments(NamedTuple):
-    """Candidates from token `starts` to before token `ends`, each with a row of hashed `features`."""
+    """Candidates from token `starts` to before token `ends`, each with a row of hashed `features`.
+
+    Features of a first or last token alone are given once, as `edges`: those of the candidates that open with a
+    token, and those of the candidates that close with it, in a row for each token from the earliest start on.
+    """
 
     starts: np.ndarray
     ends: np.ndarray
     features: np.ndarray
+    edges: tuple[np.ndarray, ...] = ()
+
+    def edge_rows(self) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+        """Each table of `edges`, with the row of each candidate in it."""
+        earliest = self.starts.min()
+        return zip(self.edges, (self.starts - earliest, self.ends - (earliest + 1)))
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """For each candidate, the sum of the weights of all its features."""
+        sums = weights.take(self.features.T, axis=0).sum(axis=0)
+        for table, rows in self.edge_rows():
+            sums += weights.take(table.T, axis=0).sum(axis=0).take(rows, axis=0)
+        return sums
+
+    def standalone(self, chosen: np.ndarray | slice = slice(None)) -> "Segments":
+        """The chosen candidates with all their features in their own rows."""
+        features = np.hstack([self.features[chosen], *(table[rows[chosen]] for table, rows in self.edge_rows())])
+        return Segments(self.starts[chosen], self.ends[chosen], features)
 
 
 @dataclass(frozen=True)
@@ -38,16 +62,25 @@ class SemiCrf:
     def transitions(self) -> np.ndarray:
         return self.weights[2**FEATURE_BITS :]
 
+    @cached_property
+    def _best_weights(self) -> np.ndarray:
+        """Each feature's weight for the type that it favours most. No type's score exceeds the sum of these."""
+        return self.weights.max(axis=1)
+
     def scores(self, segments: Segments) -> np.ndarray:
-        return self.weights[segments.features.T].sum(axis=0)
+        return segments.sums(self.weights)
 
     def best_labelling(self, blocks: Iterable[Segments]) -> list[tuple[int, int, int]]:
         """The start, end and type of the segments of the labelling with the highest score, in order."""
         # A segment that stays negative with the best transition on both sides is in no best labelling.
         floor, hopeful = -2 * max(self.transitions.max(), 0), []
-        for block in blocks:
+        for whole in blocks:
+            reaching = np.flatnonzero(whole.sums(self._best_weights) > floor - _ROUNDING_MARGIN)
+            if not len(reaching):
+                continue
+            block = whole.standalone(reaching)
             scores = self.scores(block)
-            rows, types = np.nonzero(scores > floor)
+            rows, types = np.divmod(np.flatnonzero(scores > floor), scores.shape[1])
             columns = (block.ends[rows], block.starts[rows], types, scores[rows, types])
             hopeful += zip(*(column.tolist() for column in columns))
 
@@ -85,7 +118,9 @@ class SemiCrf:
         """The model after an AdaGrad step on the likelihood of each example: candidates, and 1 at each true type."""
         model, squares = SemiCrf(self.weights.copy()), np.ones_like(self.weights)
         types = self.weights.shape[1]
-        for segments, truth in examples:
+        for block, truth in examples:
+            starts, ends, all_features, _ = block.standalone()
+            segments = Segments(starts - starts.min(), ends - starts.min(), all_features)
             expected, expected_transitions = model.marginals(segments)
             features, places = np.unique(segments.features.ravel(), return_inverse=True)
             errors = np.repeat(truth - expected, segments.features.shape[1], axis=0)

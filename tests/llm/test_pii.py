@@ -21,6 +21,7 @@ from featureline.llm.pii import (
     train_span_model,
 )
 from featureline.llm.pii_examples import starter_lines
+from featureline.llm.pii_segments import MAX_ENTITY_TOKENS, Tokens
 from featureline.llm.queries import personal_data_spans
 from featureline.llm.semi_crf import Segments, SemiCrf
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns, with_odd_rows
@@ -44,6 +45,16 @@ MASKED = {
     "both +1 (555) 555-0100 4068516892505468 at once": "both [PHONE] [CARD] at once",
     "In 2019 version 3.11.4 cost $1,299.00 at 10:30": "In 2019 version 3.11.4 cost $1,299.00 at 10:30",
 }
+MASKED_WITHOUT_ANCHOR = {
+    "Please ask Imra Voskel about it": "Please ask [NAME] about it",
+    "yesterday we visited Tolvar Quennet again": "yesterday we visited [NAME] again",
+    "Imra Voskel said so": "[NAME] said so",
+    "Sincerely, Jane Doe": "Sincerely, [NAME]",
+    "Regards,\nJane Doe": "Regards,\n[NAME]",
+    "See page 3.\r\nRegards,\r\n\r\n  Jane Doe\r\n": "See page 3.\r\nRegards,\r\n\r\n  [NAME]\r\n",
+    "jo.doe [at] example.com": "[EMAIL]",
+    "Nothing here is personal.\nIt is only text.": "Nothing here is personal.\nIt is only text.",
+}
 
 
 def plain_spans(text):
@@ -102,6 +113,29 @@ def test_hand_written_lines_are_masked(spark, model):
     assert {row.text: row.masked for row in masked.collect()} == {**MASKED, None: None}
 
 
+def test_personal_data_without_an_anchor_on_its_line_is_masked(spark, model):
+    masked = mask_personal_data(documents(spark, enumerate(MASKED_WITHOUT_ANCHOR)), model)
+    assert {row.text: row.masked for row in masked.collect()} == MASKED_WITHOUT_ANCHOR
+
+
+def test_every_segment_of_every_line_is_scored_alike_in_any_block():
+    def scored(blocks, scores):
+        return [row for block in blocks for row in zip(block.starts, block.ends, scores(block)[:, 0])]
+
+    tokens = Tokens("- plain words ;\n\n" + "and so on , " * 600 + "\nend", frozenset(["so"]))
+    crf = SemiCrf.untrained(1)
+    crf.weights[:] = np.random.default_rng(0).integers(-99, 99, crf.weights.shape)
+    expected = [
+        (start, end)
+        for first, line_end in pairwise([0, 4, 2404, 2405])
+        for start in range(first, line_end)
+        for end in range(start + 1, min(start + MAX_ENTITY_TOKENS, line_end) + 1)
+    ]
+    found = scored(tokens.segments(), crf.scores)
+    assert [row[:2] for row in found] == expected
+    assert found == scored(tokens.segments_by_line(), lambda block: crf.weights[block.standalone().features].sum(1))
+
+
 def test_held_out_lines(spark, model):
     lines = starter_lines(spark, 600, seed=1).collect()
     true = {(n, *span) for n, line in enumerate(lines) for span in line.spans}
