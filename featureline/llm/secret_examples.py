@@ -19,6 +19,7 @@ _ISSUED = [
     "concat('AKIA', upper(left(alnum, 16)))",
     "concat('AIza', left(alnum, 35))",
     "concat('ghp_', left(alnum, 36))",
+    "concat('hf_', left(regexp_replace(alnum, '[0-9]', ''), 34))",
     "concat('sk_live_', left(alnum, 24))",
     "concat('xoxb-', left(digits, 12), '-', left(alnum, 24))",
     "concat('eyJ', left(alnum, 30), '.eyJ', right(alnum, 40), '.', substr(alnum, 20, 43))",
@@ -27,6 +28,7 @@ _ISSUED = [
 _PASSWORDS = [
     "concat(left(alnum, 7 + size % 8), left(digits, 1))",
     "concat(left(alnum, 5), '!', left(digits, 2), right(alnum, 4))",
+    "concat(left(alnum, 3), substr('&,;', 1 + size % 3, 1), left(digits, 2), right(alnum, 4))",
     "concat(initcap(letters), left(digits, 1 + size % 4), '#')",
     "concat(letters, left(digits, 1 + size % 4))",
 ]
@@ -57,6 +59,13 @@ _NAMES = [
     "letters",
     "initcap(letters)",
 ]
+_WORDS = ["a", "letters", "initcap(a)", "upper(a)", "left(letters, 1 + size % 5)", "concat(a, '-', b)", "string(size)"]
+_PREFIXED_NAMES = [
+    "concat('hf_', a, '_', letters)",
+    "concat('npm_', a)",
+    "concat('sk-', letters)",
+    "upper(concat('asia', left(letters, 1 + size % 4)))",
+]
 
 # Lines in which {} stands for the value.
 _CREDENTIAL_LINES = [
@@ -68,10 +77,12 @@ _CREDENTIAL_LINES = [
     "DB_PASSWORD = '{}'",
     'authToken: "{}"',
     "SECRET_KEY = '{}'",
+    "Password={};Database=main",
     "postgres://admin:{}@db.example.com/main",
     "https://api.example.com/items?access_token={}&page=2",
 ]
 _SPOKEN_LINES = ["Authorization: Bearer {}", "the api key is {}", "my token {}"]
+_PASSWORD_LINES = ["my password is {}", "with the password {}.", 'set_password("{}")']
 _CHECKSUM_LINES = [
     "commit {}",
     "sha256: {}",
@@ -96,6 +107,9 @@ _FAMILIES = [
     (True, _HASHES + _RANDOM + _ISSUED, _CREDENTIAL_LINES, _CODE_PATHS),
     (True, _ISSUED, _PLAIN_LINES + _SPOKEN_LINES + ["access_key_id = {}"], _ALL_PATHS),
     (True, _PASSWORDS, _CREDENTIAL_LINES, _CODE_PATHS),
+    (True, _PASSWORDS, _PASSWORD_LINES + _SPOKEN_LINES, _CODE_PATHS),
+    (False, _WORDS + _PLACEHOLDERS, _PASSWORD_LINES + _SPOKEN_LINES, _ALL_PATHS),
+    (False, _PREFIXED_NAMES, _PLAIN_LINES, _ALL_PATHS),
     (False, _HASHES + _RANDOM, _CHECKSUM_LINES, _ALL_PATHS),
     (False, _HASHES + _PASSWORDS + _PLACEHOLDERS, _PLAIN_LINES, _ALL_PATHS),
     (False, _PLACEHOLDERS, _CREDENTIAL_LINES, _ALL_PATHS),
@@ -116,7 +130,7 @@ def starter_findings(spark: SparkSession, lines: int = 6000, seed: int = 0) -> D
     labels, values, templates, paths = zip(*_FAMILIES)
     recipes = sorted(set().union(*values))
     recipe = pick(of_family([[recipes.index(sql) for sql in some] for some in values]), "value")
-    line = F.replace(pick(of_family(templates), "line"), F.lit("{}"), F.get(F.array(*map(F.expr, recipes)), recipe))
+    line = F.replace(pick(of_family(templates), "line"), F.lit("{}"), F.col("planted"))
     made_up = (
         spark.range(lines)
         .selectExpr(f"int(id % {len(_FAMILIES)}) AS family", f"sha2(concat({seed}, ':', id), 512) AS hex")
@@ -124,10 +138,14 @@ def starter_findings(spark: SparkSession, lines: int = 6000, seed: int = 0) -> D
         .selectExpr("*", "translate(hex, 'abcdef', '') AS digits", "translate(base64, '+/', '') AS alnum")
         .selectExpr("*", "left(regexp_replace(lower(alnum), '[0-9]', ''), 6 + size % 7) AS letters")
         .withColumns({name: pick(F.split(F.lit(" ".join(DICTIONARY)), " "), name) for name in "abc"})
+        .withColumn("planted", F.get(F.array(*map(F.expr, recipes)), recipe))
         .select(
+            "planted",
             F.concat_ws(" ", F.reverse("letters"), line, F.reverse("a")).alias("text"),
             pick(of_family(paths), "path").alias("source"),
             F.lit(list(labels))[F.col("family")].alias("is_secret"),
         )
     )
-    return candidate_findings(made_up).drop("text", "source")
+    # Other candidates on the line of a secret, such as the word "Bearer", are no secrets.
+    is_secret = F.col("is_secret") & (F.contains("value", "planted") | F.contains("planted", "value"))
+    return candidate_findings(made_up).withColumn("is_secret", is_secret).drop("planted", "text", "source")

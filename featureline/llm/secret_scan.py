@@ -1,9 +1,9 @@
 """Finding and redacting credentials, with DataFrame functions only.
 
 A generous pattern proposes candidates: private key blocks, passwords in URLs, assigned values, the values of
-options and XML elements that name a credential, and long tokens. Most of those are harmless, so a random forest
-that has learned from labelled findings removes the false positives. The scan of a text is one expression on its
-own row, and needs no shuffle or join.
+options and XML elements that name a credential, tokens that follow a credential word or begin like an issued key,
+and long tokens. Most of those are harmless, so a random forest that has learned from labelled findings removes the
+false positives. The scan of a text is one expression on its own row, and needs no shuffle or join.
 """
 
 from collections.abc import Callable
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from featureline.functions.arrays import let, prefix_sums, record
 from featureline.llm.expressions import unpack, whole_text
 from featureline.llm.forest import Forest
-from featureline.llm.secret_features import SECRET_WORDS, finding_features
+from featureline.llm.secret_features import ISSUER_PREFIXES, SECRET_WORDS, finding_features
 from featureline.scratch import materialize
 
 PLACEHOLDER = "[SECRET]"
@@ -22,15 +22,23 @@ MAX_TRAINING_ROWS = 20_000
 
 _CONTEXT_CHARS = 60
 _FINDING = ("value", "before", "after", "path")
-_SECRET_NAME = rf"[\w.-]{{0,32}}(?i:(?:{SECRET_WORDS})(?:[_-]?key)?)"
-# What a match may hold in front of the value: the user in a URL, an opening tag, or an assignment or a command's
-# option with its opening quote.
+_SECRET_WORD = f"(?i:(?:{SECRET_WORDS})(?:[_-]?key)?)"
+_SECRET_NAME = rf"[\w.-]{{0,32}}{_SECRET_WORD}"
+# What a match may hold in front of the value: the user in a URL, an opening tag, or an assignment, a command's
+# option or a credential word with its opening quote.
 _URL_USER, _ASSIGNMENT = r"://[^\s:/@]{0,64}+:", r"[:=]>?+[ \t]{0,8}+"
 _TAG, _OPTION = f"<{_SECRET_NAME}>", f"--(?=[A-Za-z]){_SECRET_NAME} "
-_LEAD = rf"""\A(?:{_URL_USER}|{_TAG}|(?:{_ASSIGNMENT}|{_OPTION})["']?)"""
+_AFTER_WORD = r"""(?:[ \t]++(?i:is[ \t]++)?+|\((?=["']))["'`(\[<{]*+"""
+_LEAD = rf"""\A(?:{_URL_USER}|{_TAG}|(?:{_ASSIGNMENT}|{_OPTION})["']?|{_SECRET_WORD}?{_AFTER_WORD})"""
 # An assigned key block, URL or further assignment of a credential is left to the candidates within it, which
 # would otherwise be judged as part of one long and harmless-looking value.
 _NO_WRAPPER = rf"(?!-----BEGIN |[\w+.:-]{{1,32}}://|{_SECRET_NAME}[:=])"
+_NO_ASSIGNMENT = rf"""(?!{_OPTION}|(?<=<){_SECRET_NAME}>|[:=]|[A-Za-z_.-]++["']?(?::|=++\S))"""
+# Outside a URL's query, a credential's unquoted value holds any mark but one that closes it or opens the next one.
+_AFTER_SECRET_NAME = rf"""(?=[:=])(?<={_SECRET_WORD}["']?[ \t]{{0,8}})(?<![?&][\w.-]{{1,64}})"""
+_UNQUOTED = rf"""(?:[^\s"'`,;&]|(?:[,;&](?=[^\s"'`])|["'`](?=\w))(?!{_SECRET_NAME}[:=]))"""
+_IN_SENTENCE = r"""(?:[^\s"'`.,;)\]>}]|[.,;)\]>}]++(?=[^\s"'`]))"""
+_TOKEN_END = r"(?:\.[\w-]{8,}+){0,2}(?:={1,2}+(?![\w\"']))?"
 _KEY_LABEL = "[A-Z ]{0,16}PRIVATE KEY(?: BLOCK)?-----"
 _KEY_HEADERS = r"(?:(?:\s|\\[rn]){1,32}+(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]{0,200}+){0,8}+"
 # Repeats are bounded, or possessive and of single characters, so matching takes linear time and little stack.
@@ -39,10 +47,14 @@ _CANDIDATE = "|".join(
         rf"-----BEGIN {_KEY_LABEL}{_KEY_HEADERS}[A-Za-z0-9+/=\\\s]++(?:-----END {_KEY_LABEL})?",
         rf"{_URL_USER}[^\s/@]{{3,}}+(?=@)",
         rf"""{_ASSIGNMENT}["']{_NO_WRAPPER}[^\s"']{{6,}}+(?=["'])""",
+        rf"""{_AFTER_SECRET_NAME}{_ASSIGNMENT}(?!//|["'`]){_NO_WRAPPER}{_UNQUOTED}{{6,}}+""",
         rf"""{_ASSIGNMENT}(?!//){_NO_WRAPPER}[^\s"'`,;&]{{6,}}+""",
         rf"""{_OPTION}["']?+(?!-){_NO_WRAPPER}[^\s"'`,;&]{{6,}}+""",
         rf"{_TAG}[^\s<]{{6,}}+(?=</)",
-        r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9]|AKIA|ASIA)[\w+/-]{16,}+(?:\.[\w-]{8,}+){0,2}(?:={1,2}+(?![\w\"']))?",
+        rf"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{{16,}}+{_TOKEN_END}",
+        rf"(?<!\w)(?:{ISSUER_PREFIXES})[\w+/-]++(?:(?==)|{_TOKEN_END})",
+        # The credential word may be the end of the candidate before, as in "Authorization: Bearer".
+        rf"(?:{_SECRET_WORD}|\G(?<={_SECRET_WORD})){_AFTER_WORD}{_NO_WRAPPER}{_NO_ASSIGNMENT}{_IN_SENTENCE}++",
     ]
 )
 
