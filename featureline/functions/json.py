@@ -3,8 +3,9 @@
 The dialect is standard JSON plus the bare numbers NaN, Infinity and -Infinity, which Python clients emit.
 Of a name given twice in one object, the last counts.
 
-Any valid document is read that fits the 128 MiB of a variant. But what is nested deeper than `MAX_DEPTH` reads as
-null once it has been checked, and a name is known by its first `MAX_NAME_CHARS` characters.
+Any valid document is read that fits the 128 MiB of a variant. The parser takes `MAX_DEPTH` levels and names of
+`MAX_NAME_CHARS` UTF-16 units. Deeper values and longer names are carried through it as strings, in stand-ins marked
+with the document's `stand_in_tag`, from which `with_whole_names` and `as_json_text` restore them.
 """
 
 from pyspark.sql import Column, SparkSession
@@ -13,19 +14,22 @@ from pyspark.sql import functions as F
 from featureline.functions.arrays import let, prefix_sums, record
 from featureline.functions.numeric import finite_or_null
 
-MAX_DEPTH, MAX_NAME_CHARS = 500, 20_000
+MAX_DEPTH, MAX_NAME_CHARS = 1000, 50_000
 
 _READER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
     "maxStringLen": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
+    # One more level for the array around a document, and one for a stand-in.
+    "maxNestingDepth": str(MAX_DEPTH + 2),
 }
 # Possessive repeats need no stack, however long the text is.
 _STRING = r'"(?:[^"\\]++|\\.?)*+"?'
 _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
-_LONG_NAME_OR_STRING = rf'(?s)("{_CHARACTER}{{{MAX_NAME_CHARS}}}+){_CHARACTER}++("\s*+:)|({_STRING})'
-_BRACKET_OR_REST = rf'(?s)[\[\]{{}}]|(?:[^\[\]{{}}"]++|{_STRING})++'
+# A character is up to two UTF-16 units.
+_LONG_NAME = rf'"{_CHARACTER}{{{MAX_NAME_CHARS // 2},}}+"[ \t\r\n]*+:'
+_TOKEN = rf'(?s)[\[\]{{}}]|{_LONG_NAME}|(?:[^\[\]{{}}"]++|(?!{_LONG_NAME}){_STRING})++'
 _QUOTED_DECIMAL = r'^" *([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?) *"$'
 
 
@@ -43,23 +47,40 @@ def parse_document(text: Column) -> Column:
     """
     marker = F.xxhash64(text).cast("string")
     whole = F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]"))
-    wrapped = F.when(_may_exceed_limits(text), _within_limits(text, marker)).otherwise(whole)
+    rewritten = let(stand_in_tag(text), lambda tag: _within_limits(text, marker, tag))
+    wrapped = F.when(_may_exceed_limits(text), rewritten).otherwise(whole)
     readings = F.array(F.from_json(let(wrapped, _without_other_infinities), "array<variant>", _READER_OPTIONS))
     single = F.filter(readings, lambda parts: F.to_json(F.get(parts, 1)) == marker)
     return F.get(F.get(single, 0), 0)
 
 
+def stand_in_tag(text: Column) -> Column:
+    """What marks the stand-ins of a document: its own hash, which it cannot contain. Null if it needs none."""
+    return F.when(_may_exceed_limits(text), F.sha2(text, 256))
+
+
+def with_whole_names(fields: Column, tag: Column) -> Column:
+    """An object of the document with that `stand_in_tag`, given as a map, with its long names restored."""
+
+    def whole(name: Column, _: Column) -> Column:
+        return F.when(name.startswith(tag), fields[F.btrim(name, F.lit("+"))].cast("string")).otherwise(name)
+
+    own = F.map_filter(fields, lambda name, _: ~name.startswith(tag) | name.endswith("+"))
+    return F.when(tag.isNull(), fields).otherwise(F.transform_keys(own, whole))
+
+
 def _may_exceed_limits(text: Column) -> Column:
     size = F.octet_length(text)
     openings = size - F.octet_length(F.replace(F.replace(text, F.lit("[")), F.lit("{")))
     return (size > MAX_DEPTH) & ((size > MAX_NAME_CHARS) | (openings > MAX_DEPTH))
 
 
-def _within_limits(text: Column, marker: Column) -> Column:
+def _within_limits(text: Column, marker: Column, tag: Column) -> Column:
     """The array of the text and its marker in a form that the parser can take, and valid exactly if the text is.
 
     The parser recurses, so every value that opens below a multiple of `MAX_DEPTH` levels is replaced by null and
-    moved to the end of the array, where it is still checked.
+    moved to the end of the array, where it is still checked. In the document itself, ["<tag>:<its text>:<tag>"]
+    stands in for such a value.
     """
 
     def step(token: Column) -> Column:
@@ -68,11 +89,16 @@ def _within_limits(text: Column, marker: Column) -> Column:
     def placed(token: Column, index: Column, depth_after: Column) -> Column:
         depth = F.greatest(depth_after, depth_after - step(token), F.lit(1))
         layer = F.floor((depth - 1) / MAX_DEPTH)
-        own = record(layer=layer, index=index, text=token)
-        stand_in = record(layer=layer - 1, index=index, text=F.lit(" null "))
-        moved = F.array(stand_in, own.withField("text", F.concat(F.lit(","), token)))
-        is_moved = (step(token) == 1) & (layer > 0) & (depth % MAX_DEPTH == 1)
-        return F.when(is_moved, moved).otherwise(F.array(own))
+        is_edge = (layer > 0) & (depth % MAX_DEPTH == 1)
+        opens, closes = is_edge & (step(token) == 1), is_edge & (step(token) == -1)
+        own = record(layer=layer, index=index, text=F.concat_ws("", F.when(opens, ","), _short_name(token, tag)))
+        opening, closing = F.concat(F.lit('["'), tag, F.lit(":")), F.concat(F.lit(":"), tag, F.lit('"]'))
+        is_outer = layer == 1
+        quoted = F.concat_ws("", F.when(opens & is_outer, opening), _escaped(token), F.when(closes & is_outer, closing))
+        carried = record(layer=F.lit(0).cast("bigint"), index=index, text=quoted)
+        gap = record(layer=layer - 1, index=index, text=F.lit(" null "))
+        deep = F.when(opens & (layer > 1), F.array(own, carried, gap)).otherwise(F.array(own, carried))
+        return F.when(layer > 0, deep).otherwise(F.array(own))
 
     def by_layer(tokens: Column) -> Column:
         depths = prefix_sums(F.transform(tokens, step))
@@ -80,10 +106,31 @@ def _within_limits(text: Column, marker: Column) -> Column:
         after_text = record(layer=F.lit(0).cast("bigint"), index=F.size(tokens), text=F.concat(F.lit(","), marker))
         return F.array_join(F.sort_array(F.array_append(parts, after_text))["text"], "")
 
-    tokens = F.regexp_extract_all(F.regexp_replace(text, _LONG_NAME_OR_STRING, "$1$2$3"), F.lit(_BRACKET_OR_REST), 0)
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
     return F.concat(F.lit("["), let(tokens, by_layer), F.lit("]"))
 
 
+def _short_name(token: Column, tag: Column) -> Column:
+    """For a name that is too long, `"<key>": <name>, "<key>+":` with a key of the tag and its hash; else the token."""
+    quoted = F.btrim(token, F.lit(" \t\r\n:"))
+
+    def replaced(name: Column) -> Column:
+        key = F.concat(F.lit('"'), tag, F.sha2(name, 256))
+        is_long = F.octet_length(F.encode(name, "UTF-16BE")) > 2 * MAX_NAME_CHARS
+        return F.when(is_long, F.concat(key, F.lit('":'), quoted, F.lit(","), key, F.lit('+":')))
+
+    may_be_long = (F.octet_length(token) > MAX_NAME_CHARS) & token.rlike(rf"\A{_LONG_NAME}\z")
+    return F.coalesce(F.when(may_be_long, let(_unquoted(quoted), replaced)), token)
+
+
+def _escaped(text: Column) -> Column:
+    return let(F.to_json(F.array(text)), lambda listed: F.substr(listed, F.lit(3), F.length(listed) - 4))
+
+
+def _unquoted(string: Column) -> Column:
+    return F.get(F.from_json(F.concat(F.lit("["), string, F.lit("]")), "array<string>", _READER_OPTIONS), 0)
+
+
 def _without_other_infinities(text: Column) -> Column:
     """Escape a letter of INF and +Infinity: the same text inside a string, an error outside of one."""
     escaped = text
@@ -94,7 +141,7 @@ def _without_other_infinities(text: Column) -> Column:
 
 def as_string(value: Column) -> Column:
     """The text of a JSON string; null for every other kind of value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(_scalar_type(value) == "STRING", value.cast("string"))
 
 
 def as_finite_number(value: Column) -> Column:
@@ -114,10 +161,26 @@ def as_finite_number_or_numeral(value: Column) -> Column:
     return F.coalesce(as_finite_number(value), finite_or_null(spelled))
 
 
-def as_json_text(value: Column) -> Column:
-    """The value written as JSON, with NaN and the infinities left bare."""
-    return F.coalesce(_if_double(value).cast("string"), F.to_json(value))
+def as_json_text(value: Column, tag: Column) -> Column:
+    """A value of the document with that `stand_in_tag` written as JSON, with NaN and the infinities left bare."""
+
+    def restored(part: Column, index: Column) -> Column:
+        return F.when(index % 2 == 1, _unquoted(F.concat(F.lit('"'), part, F.lit('"')))).otherwise(part)
+
+    def tagged(pattern: str) -> Column:
+        return F.replace(F.lit(pattern), F.lit("TAG"), tag)
+
+    text = F.coalesce(_if_double(value).cast("string"), F.to_json(value))
+    # A variant sorts its names, so the two fields that stand in for a long name are written side by side.
+    named = F.regexp_replace(text, tagged(r'TAG\w{64}":"|,"TAG\w{64}\+"'), F.lit(""))
+    parts = F.split(named, tagged(r'\["TAG:|:TAG"\]'))
+    return F.when(text.contains(tag), F.array_join(F.transform(parts, restored), "")).otherwise(text)
 
 
 def _if_double(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "DOUBLE", value.cast("double"))
+    return F.when(_scalar_type(value) == "DOUBLE", value.cast("double"))
+
+
+def _scalar_type(value: Column) -> Column:
+    """The type of a value, or null for an array or object: spelling out that of a deep one overflows the stack."""
+    return F.schema_of_variant(F.when(~F.substring(F.to_json(value), 1, 1).isin("[", "{"), value))

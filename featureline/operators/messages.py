@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureline.functions.arrays import let
 from featureline.functions.json import (
     allow_repeated_names,
     as_finite_number,
@@ -17,6 +18,8 @@ from featureline.functions.json import (
     as_number,
     as_string,
     parse_document,
+    stand_in_tag,
+    with_whole_names,
 )
 from featureline.operators.reshape import with_column_once
 from featureline.operators.running import running_sums
@@ -61,14 +64,19 @@ def check_messages(deliveries: DataFrame) -> DataFrame:
     """
     allow_repeated_names(deliveries.sparkSession)
 
-    def typed(raw: Column) -> Column:
+    def typed(raw: Column, tag: Column) -> Column:
         return F.struct(
             as_string(raw["timestamp"]).alias("timestamp"),
             as_string(raw["model_name"]).alias("model_name"),
             as_number(raw["prediction_prob"]).alias("prediction_prob"),
-            *[raw[name].alias(name) for name in ("inputs", "model_version", "request_id")],
+            with_whole_names(raw["inputs"], tag).alias("inputs"),
+            *[raw[name].alias(name) for name in ("model_version", "request_id")],
+            tag.alias("stand_in_tag"),
         )
 
+    def entries(tag: Column) -> Column:
+        return F.transform(F.col("_document").try_cast(_RAW_ENTRIES), lambda raw: typed(raw, tag))
+
     def is_incomplete(entry: Column) -> Column:
         texts = entry["timestamp"].isNull() | entry["model_name"].isNull()
         return texts | entry["prediction_prob"].isNull() | entry["inputs"].isNull()
@@ -77,7 +85,7 @@ def check_messages(deliveries: DataFrame) -> DataFrame:
         return ~entry["timestamp"].rlike(_ISO_TIME) | entry["timestamp"].try_cast("timestamp_ntz").isNull()
 
     parsed = with_column_once(deliveries, "_document", parse_document(F.col("body")))
-    parsed = with_column_once(parsed, "entries", F.transform(F.col("_document").try_cast(_RAW_ENTRIES), typed))
+    parsed = with_column_once(parsed, "entries", let(stand_in_tag(F.col("body")), entries))
     reason = (
         F.when(F.col("_document").isNull(), "malformed")
         .when(F.col("entries").isNull(), "not_a_list")
@@ -101,7 +109,7 @@ def entry_columns(entry: Column, fields: Mapping[str, str]) -> dict[str, Column]
         "request_id": F.to_json(entry["request_id"]).try_cast("long"),
         "prediction_prob": entry["prediction_prob"],
         **{feature: as_number(inputs[name]) for feature, name in fields.items()},
-        "extra_inputs": F.transform_values(others, lambda _, value: as_json_text(value)),
+        "extra_inputs": F.transform_values(others, lambda _, value: as_json_text(value, entry["stand_in_tag"])),
     }
 
 

@@ -12,7 +12,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from featureline.operators.messages import check_messages, log_rows, timestamp_text
+from featureline.operators.messages import check_messages, input_field_usage, log_rows, timestamp_text
 from featureline.operators.requests import accepted_and_rejected, check_requests, field_problems
 from featureline.plans.credit import FEATURES, JSON_NAMES
 from featureline.plans.serving.requests import log_envelopes, validate_requests
@@ -144,6 +144,29 @@ def test_input_fields_beyond_the_features_are_kept_as_json(spark):
     assert {name: json.loads(text) for name, text in kept.items()} == extras
 
 
+def checked_inputs(spark, inputs):
+    bodies = [json.dumps([entry(inputs="?")]).replace('"?"', text) for text in inputs]
+    return check_messages(frame(spark, "id int, body string", enumerate(bodies)))
+
+
+def test_long_names_are_kept_whole_and_apart(spark):
+    names = [start + end for start in ("n" * 20_000, "n" * 49_999, '"[' * 25_000, "🙂" * 25_000) for end in "ab"]
+    fields = [f"{json.dumps(name)}: null, {json.dumps(name, ensure_ascii=False)} : 1" for name in names]
+    checked = checked_inputs(spark, ["{" + ",".join(fields) + "}"])
+    assert_same_rows(input_field_usage(checked).select("field_name", "finite_values"), [(name, 1) for name in names])
+    assert log_rows(checked, JSON_NAMES).first().extra_inputs == dict.fromkeys(names, "1")
+
+
+def test_deep_values_and_the_long_names_in_them_are_landed_whole(spark):
+    inner = json.dumps({"a": '"]\\\n', "n" * 50_001: [1], "é": None}, separators=(",", ":"), ensure_ascii=False)
+    values = ["[" * depth + "1" + "]" * depth for depth in (600, 997, 998, 3500)]
+    values += ['{"a":' * 997 + "1" + "}" * 997, '{"a":[1,' * 1200 + inner + ',{}],"b":2}' * 1200]
+    values += ['[{"' + "n" * 50_001 + '":' + values[3] + "}]"]
+    checked = checked_inputs(spark, [f'{{"extra": {value}, "AMT_CREDIT": {value}}}' for value in values])
+    landed = log_rows(checked, JSON_NAMES).select("id", "amt_credit", F.col("extra_inputs")["extra"])
+    assert_same_rows(landed, [(i, None, value) for i, value in enumerate(values)])
+
+
 def test_every_bad_field_of_a_request_is_counted(spark):
     lacking = {name: value for name, value in record(amt_credit=1).items() if name != "AMT_CREDIT"}
     body = json.dumps([lacking, lacking, record(AMT_CREDIT=None, DAYS_BIRTH="old"), record()])
